@@ -1,0 +1,57 @@
+"""Named, ordered rewrites of column values, applied silently or with a trace of every change."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from wreckon.functions.sql import assign, literal, quoted, struct
+
+
+class Step(NamedTuple):
+    """A rule name and the function that turns a value's SQL into the rewritten value's SQL."""
+
+    rule: str
+    rewrite: Callable[[str], str]
+
+
+Recipe = Mapping[str, Sequence[Step]]
+
+
+def apply_steps(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Run each column through its steps, with one projection per step depth and no shuffle."""
+    for layer in _layers(recipe):
+        rows = assign(rows, **{name: step.rewrite(quoted(name)) for name, step in layer.items()})
+    return rows
+
+
+def trace_steps(rows: DataFrame, recipe: Recipe, keep: Sequence[str]) -> DataFrame:
+    """One row each time a step changes a value, found in a single pass.
+
+    Gives the ``keep`` columns as they are after all steps, then ``coluna``, ``regra``,
+    ``valor_anterior`` and ``valor_posterior``.
+    """
+    changes = []
+    for depth, layer in enumerate(_layers(recipe)):
+        computed = {}
+        for name, step in layer.items():
+            saved = f"_before_{depth}_{name}"
+            before, after = quoted(saved), quoted(name)
+            computed |= {saved: after, name: step.rewrite(after)}
+            record = struct(
+                coluna=literal(name),
+                regra=literal(step.rule),
+                valor_anterior=before,
+                valor_posterior=after,
+            )
+            changes.append(f"IF({before} <=> {after}, NULL, {record})")
+        rows = assign(rows, **computed)
+    return rows.selectExpr(*map(quoted, keep), f"inline(array_compact(array({', '.join(changes)})))")
+
+
+def _layers(recipe: Recipe) -> list[dict[str, Step]]:
+    depths = range(max(map(len, recipe.values()), default=0))
+    return [
+        {name: steps[depth] for name, steps in recipe.items() if depth < len(steps)}
+        for depth in depths
+    ]
