@@ -12,10 +12,10 @@ from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
 from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
-from wreckon.functions.text import fold, yes_no
+from wreckon.functions.text import by_fold, fold, yes_no
 from wreckon.operators import rollup
 from wreckon.operators.joins import Lookup
-from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, WEEKEND
+from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, WEEKEND, YES
 
 CONFLICT_REASON = "colunas de ocorrencia com valores divergentes dentro do mesmo id"
 NULL_KEY_REASON = "null key"
@@ -52,7 +52,8 @@ def entities(rows: DataFrame, config: Config) -> DataFrame:
     values = assign(
         standardize(needed, config),
         **{name: to_integer(name) for name in INDICATORS},
-        is_main_cause=f"{fold('causa_principal')} = 'sim'",
+        is_main_cause=f"{by_fold('causa_principal', {'sim': YES})} = {literal(YES)}",
+        is_first_event="ordem_tipo_acidente = '1'",
     )
     return rollup.entities(
         values,
@@ -60,7 +61,7 @@ def entities(rows: DataFrame, config: Config) -> DataFrame:
         _ENTITY_IDENTIFIERS,
         **{name: f"min_by({name}, linha_origem)" for name in INDICATORS},
         main_cause_line="min(IF(is_main_cause, linha_origem, NULL))",
-        first_event_line="min(IF(ordem_tipo_acidente = '1', linha_origem, NULL))",
+        first_event_line="min(IF(is_first_event, linha_origem, NULL))",
     )
 
 
@@ -122,7 +123,8 @@ def with_calendar(accidents: DataFrame) -> DataFrame:
         mes_nome=dates.month_name("_day"),
         faixa_horaria=dates.clock_band("hora"),
     )
-    same_weekday = f"{fold('dia_semana')} <=> {fold('dia_semana_calculado')}"
+    recorded, calculated = "dia_semana", "dia_semana_calculado"
+    same_weekday = f"{recorded} <=> {calculated} OR {fold(recorded)} <=> {fold(calculated)}"
     return assign(
         labelled.drop("_day"),
         dia_semana_divergente=yes_no(f"NOT ({same_weekday})"),

@@ -10,24 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wreckon.config import Config
+from wreckon.config import Config, RawField
 from wreckon.functions.numbers import to_number
 from wreckon.functions.sql import (
     aggregate,
     assign,
     case,
+    let,
     literal,
-    looked_up,
     one_of,
     project,
     quoted,
     text_array,
 )
-from wreckon.functions.text import as_read, components, fold, tidy
+from wreckon.functions.text import as_read, by_fold, components, fold, is_plain, matches, tidy
 from wreckon.operators.joins import Lookup
 from wreckon.operators.profiling import melt
-from wreckon.operators.rewrite import Recipe, Step, apply_steps, trace_steps
-from wreckon.schema import RAW_FIELDS
+from wreckon.operators.rewrite import Step, cells_where, chain, trace_steps
+from wreckon.schema import ABSENCE_MARKERS, RAW_FIELDS
 
 LAYOUT = "tracado_via"
 MAX_AGE = 120
@@ -50,19 +50,25 @@ def read_fields(rows: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFram
 
 def tidy_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Read and tidy ``fields``: the part of cleaning that needs no configuration."""
-    return assign(read_fields(rows, fields), **{name: tidy(quoted(name)) for name in fields})
+    return assign(rows, **{name: _cleaned(quoted(name), []) for name in fields})
+
+
+def standard_value(field: str, config: Config) -> str:
+    """SQL for the standardized value of a raw field."""
+    return _cleaned(quoted(field), _field_steps(config)[field])
 
 
 def standardize(rows: DataFrame, config: Config) -> DataFrame:
-    """Standardize whichever raw fields ``rows`` has; other columns pass through."""
-    recipe = _recipe(config, rows.columns)
-    return apply_steps(read_fields(rows, list(recipe)), recipe)
+    """Standardize whichever raw fields ``rows`` has, in one projection; other columns stay."""
+    steps = _field_steps(config)
+    return assign(
+        rows, **{name: _cleaned(quoted(name), steps[name]) for name in rows.columns if name in steps}
+    )
 
 
 def with_accident_id(rows: DataFrame, config: Config) -> DataFrame:
     """Add the standardized id as ``accident``, leaving the raw fields as they are."""
-    steps = _recipe(config, ["id"])["id"]
-    return apply_steps(assign(rows, accident=as_read("id")), {"accident": steps})
+    return assign(rows, accident=standard_value("id", config))
 
 
 def category_rule(field: str) -> str:
@@ -72,11 +78,14 @@ def category_rule(field: str) -> str:
 
 def audit(rows: DataFrame, config: Config) -> DataFrame:
     """Every change that a cleaning step makes to a value, with the value before and after."""
-    recipe = _recipe(config, rows.columns)
-    origin = ["linha_origem", "arquivo_origem", "id"]
-    changes = trace_steps(read_fields(rows, list(recipe)), recipe, origin)
-    return changes.selectExpr(
-        "linha_origem", "coluna", "regra", "arquivo_origem", "id AS id_origem",
+    steps = _field_steps(config)
+    may_change = {name: _may_change(quoted(name), steps[name]) for name in steps}
+    origin = {name: name for name in ("linha_origem", "arquivo_origem")}
+    cells = cells_where(rows, may_change, **origin, id_origem=standard_value("id", config))
+    tidying = Step(TIDY_RULE, lambda value: f"IF({is_plain(value)}, {value}, {tidy(value)})")
+    return project(
+        trace_steps(cells, {name: [tidying, *steps[name]] for name in steps}),
+        "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
         "valor_anterior", "valor_posterior",
     )
 
@@ -141,41 +150,55 @@ def fields_for_review(rows: DataFrame) -> DataFrame:
     )
 
 
-def _recipe(config: Config, columns: Sequence[str]) -> Recipe:
+def _cleaned(value: str, steps: Sequence[Step]) -> str:
+    """SQL for a raw value after reading, tidying and the further ``steps`` of its field."""
+    tidied = let(tidy(value), partial(chain, steps)) if steps else tidy(value)
+    return case({is_plain(value): chain(steps, value), _is_present(value): tidied})
+
+
+def _may_change(value: str, steps: Sequence[Step]) -> str:
+    changed = f"NOT ({chain(steps, value)} <=> {value})" if steps else "FALSE"
+    return f"IF({is_plain(value)}, {changed}, {_is_present(value)})"
+
+
+def _is_present(value: str) -> str:
+    return f"NOT {one_of(value, ABSENCE_MARKERS)}"
+
+
+def _field_steps(config: Config) -> dict[str, list[Step]]:
+    """The steps that follow tidying, for each raw field."""
     return {
-        field.name: list(_steps(field.name, field.absence_tokens, config.category_maps))
+        field.name: list(_steps(field, config.category_maps.get(field.name, {})))
         for field in config.dictionary
-        if field.name in columns
     }
 
 
-def _steps(
-    field: str, tokens: Sequence[str], maps: Mapping[str, Mapping[str, str]]
-) -> Iterator[Step]:
-    labels = maps.get(field, {})
-    yield Step(TIDY_RULE, tidy)
+def _steps(field: RawField, labels: Mapping[str, str]) -> Iterator[Step]:
+    def labelled(value: str) -> str:
+        return by_fold(value, labels) if labels else value
+
+    rule, tokens = category_rule(field.name), field.absence_tokens
     if tokens:
         yield Step(TOKEN_RULE, lambda value: f"IF({one_of(value, tokens)}, NULL, {value})")
-    if field == LAYOUT:
-        yield Step(category_rule(field), partial(_canonical_layout, labels=labels))
-    elif field == "uf":
-        yield Step(category_rule(field), lambda value: f"upper({_labelled(value, labels)})")
+    if field.name == LAYOUT:
+        yield Step(rule, partial(_canonical_layout, labels=labels))
+    elif field.name == "uf":
+        yield Step(rule, lambda value: f"upper({labelled(value)})")
     elif labels:
-        yield Step(category_rule(field), partial(_labelled, labels=labels))
-    if field == "idade":
+        yield Step(rule, labelled)
+    if field.name == "idade":
         yield Step(AGE_RULE, lambda value: f"IF({_impossible_age(value)}, NULL, {value})")
 
 
-def _labelled(value: str, labels: Mapping[str, str]) -> str:
-    return f"coalesce({looked_up(fold(value), labels)}, {value})" if labels else value
-
-
 def _canonical_layout(value: str, labels: Mapping[str, str]) -> str:
-    mapped = f"transform({components(value)}, part -> {_labelled('part', labels)})"
+    """SQL for the sorted, distinct labels of a tidied layout; null if it has no component."""
+    mapped = f"transform({components(value)}, part -> {by_fold('part', labels)})"
     joined = f"array_join(sort_array(array_distinct({mapped})), ';')"
-    has_component = literal(r"[^;\p{IsWhite_Space}]")
-    return f"IF({value} RLIKE {has_component}, {joined}, NULL)"
+    several = let(joined, lambda text: f"IF({text} = '', NULL, {text})")
+    return f"IF(contains({value}, ';'), {several}, {by_fold(value, labels)})"
 
 
 def _impossible_age(value: str) -> str:
-    return f"({to_number(value)} NOT BETWEEN 0 AND {MAX_AGE})"
+    """SQL for whether a text is a number outside the plausible ages; two digits never are."""
+    implausible = let(to_number(value), lambda age: f"{age} NOT BETWEEN 0 AND {MAX_AGE}")
+    return f"(NOT {matches(value, '[0-9]{1,2}')} AND {implausible})"

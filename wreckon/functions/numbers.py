@@ -1,11 +1,11 @@
 """Reading and formatting numbers. Unreadable text gives null, never an error."""
 
-from wreckon.functions.sql import literal
+from wreckon.functions.sql import case, literal
 from wreckon.functions.text import matches, trim
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_INTEGER = rf"{_PADDING}-?[0-9]{{1,9}}{_PADDING}"
-_NUMBER = rf"{_PADDING}-?[0-9]{{1,9}}(?:[,.][0-9]++)?{_PADDING}"
+_DIGITS = "-?[0-9]{1,9}"
+_NUMBER = rf"{_PADDING}{_DIGITS}(?:[,.][0-9]++)?{_PADDING}"
 
 _SCALE = 20
 _EXCESS_DIGITS = literal(rf"(?<=\.[0-9]{{{_SCALE - 1}}})0*+[1-9][0-9]*+")
@@ -13,7 +13,10 @@ _EXCESS_DIGITS = literal(rf"(?<=\.[0-9]{{{_SCALE - 1}}})0*+[1-9][0-9]*+")
 
 def to_integer(value: str) -> str:
     """The INT written as an optional minus and one to nine digits, edge spaces aside."""
-    return f"IF({matches(value, _INTEGER)}, CAST({trim(value)} AS INT), NULL)"
+    return case({
+        matches(value, _DIGITS): f"CAST({value} AS INT)",
+        matches(value, _PADDING + _DIGITS + _PADDING): f"CAST({trim(value)} AS INT)",
+    })
 
 
 def to_number(value: str) -> str:

@@ -1,7 +1,7 @@
 """Safe spelling of names and constants in SQL text, and DataFrame steps that accept such text."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -56,6 +56,15 @@ def case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
 
+def let(value: str, body: Callable[[str], str]) -> str:
+    """``body`` of a costly ``value``, which is computed once however often the body uses it.
+
+    Spark interprets the result instead of generating code for it, which suits a branch that is
+    long but rarely taken.
+    """
+    return f"transform(array({value}), bound -> {body('bound')})[0]"
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The array of names whose condition is true, in the order given; null counts as false."""
     picks = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())

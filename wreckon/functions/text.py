@@ -1,6 +1,10 @@
 """Unicode-aware text functions."""
 
-from wreckon.functions.sql import case, literal, one_of
+import re
+import unicodedata
+from collections.abc import Mapping
+
+from wreckon.functions.sql import let, literal, looked_up, one_of
 from wreckon.schema import ABSENCE_MARKERS, MISSING, NO, YES
 
 # Every character with the Unicode White_Space property.
@@ -12,11 +16,13 @@ WHITE_SPACE = "".join(map(chr, (
 # No-break space, zero-width characters, byte order mark, tab and line ends.
 _INVISIBLE_RUN = literal(r"[\xa0\x{200b}-\x{200d}\x{feff}\t\r\n]+")
 _SPACE_RUN = literal(r"\p{IsWhite_Space}{2,}")
+_COMPONENT = literal(r"[^;\p{IsWhite_Space}]++(?:\p{IsWhite_Space}++[^;\p{IsWhite_Space}]++)*+")
 _COMBINING_MARKS = literal(r"\p{M}+")
 
 # Printable words between single spaces. Nearly every value has this shape and skips the slow path.
-_PLAIN_LATIN = literal(r"\A[!-~\xa1-\xff]++(?: [!-~\xa1-\xff]++)*+\z")
-_PLAIN_ASCII = literal(r"\A[!-~]++(?: [!-~]++)*+\z")
+_PLAIN_LATIN = r"[!-~\xa1-\xff]++(?: [!-~\xa1-\xff]++)*+"
+_PLAIN_LETTERS = r"[!-~\xc0-\xff]++(?: [!-~\xc0-\xff]++)*+"
+_NO_MARKER = rf"(?!(?:{'|'.join(map(re.escape, ABSENCE_MARKERS))})\z)"
 
 # Spark has no normalisation function, but it ships ICU, whose static methods SQL can call.
 _NORMALIZER = literal("com.ibm.icu.text.Normalizer")
@@ -32,22 +38,40 @@ def trim(value: str) -> str:
     return f"btrim({value}, {literal(WHITE_SPACE)})"
 
 
+def is_plain(value: str) -> str:
+    """A quick test that most values pass: neither :func:`as_read` nor :func:`tidy` changes it."""
+    return matches(value, _NO_MARKER + _PLAIN_LATIN)
+
+
 def tidy(value: str) -> str:
     """Compose accents, blank out invisible characters, collapse spaces and trim; null if blank."""
-    composed = f"java_method({_NORMALIZER}, 'compose', {value}, FALSE)"
+    composed = f"java_method({_NORMALIZER}, 'compose', coalesce({value}, ''), FALSE)"
     visible = f"regexp_replace({composed}, {_INVISIBLE_RUN}, ' ')"
     collapsed = f"regexp_replace({visible}, {_SPACE_RUN}, ' ')"
-    return f"IF({value} NOT RLIKE {_PLAIN_LATIN}, nullif({trim(collapsed)}, ''), {value})"
+    return let(trim(collapsed), lambda text: f"IF({text} = '', NULL, {text})")
 
 
 def fold(value: str) -> str:
     """A comparison key that ignores case, accents, edge spaces and the length of space runs."""
     decomposed = f"java_method({_NORMALIZER}, 'decompose', lower({trim(value)}), TRUE)"
     unaccented = f"regexp_replace({decomposed}, {_COMBINING_MARKS}, '')"
-    return case({
-        f"{value} RLIKE {_PLAIN_ASCII}": f"lower({value})",
-        f"{value} IS NOT NULL": f"regexp_replace({unaccented}, {_SPACE_RUN}, ' ')",
-    })
+    return f"IF({value} IS NULL, NULL, regexp_replace({unaccented}, {_SPACE_RUN}, ' '))"
+
+
+def by_fold(value: str, labels: Mapping[str, str]) -> str:
+    """The label that ``labels`` holds for the :func:`fold` of a value, or else the value itself.
+
+    The usual spellings are folded here, once, so that most values need only an exact lookup.
+    """
+    usual = {}
+    for word in (*labels.values(), *labels, YES, NO):
+        for spelling in (word, word.lower(), word.capitalize()):
+            if re.fullmatch(_PLAIN_LETTERS, spelling):
+                folded = unicodedata.normalize("NFKD", spelling.lower())
+                key = "".join(letter for letter in folded if not unicodedata.combining(letter))
+                usual[spelling] = labels.get(key, spelling)
+    unusual = let(value, lambda text: f"coalesce({looked_up(fold(text), labels)}, {text})")
+    return f"coalesce({looked_up(value, usual)}, {unusual})"
 
 
 def matches(value: str, pattern: str) -> str:
@@ -63,7 +87,7 @@ def pieces(value: str) -> str:
 
 def components(value: str) -> str:
     """The trimmed, non-blank pieces of a ``;`` list."""
-    return f"array_remove({pieces(value)}, '')"
+    return f"regexp_extract_all({value}, {_COMPONENT}, 0)"
 
 
 def or_missing(cell: str) -> str:

@@ -5,7 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import assign, literal, quoted, struct
+from wreckon.functions.sql import (
+    assign,
+    case,
+    inline,
+    literal,
+    one_of,
+    project,
+    quoted,
+    struct,
+)
 
 
 class Step(NamedTuple):
@@ -15,43 +24,41 @@ class Step(NamedTuple):
     rewrite: Callable[[str], str]
 
 
-Recipe = Mapping[str, Sequence[Step]]
+def chain(steps: Sequence[Step], value: str) -> str:
+    """SQL for ``value`` after all the ``steps``."""
+    for step in steps:
+        value = step.rewrite(value)
+    return value
 
 
-def apply_steps(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """Run each column through its steps, with one projection per step depth and no shuffle."""
-    for layer in _layers(recipe):
-        rows = assign(rows, **{name: step.rewrite(quoted(name)) for name, step in layer.items()})
-    return rows
+def cells_where(rows: DataFrame, conditions: Mapping[str, str], **kept: str) -> DataFrame:
+    """In long form, only the cells whose column's condition holds, beside the ``kept`` values."""
+    cells = ", ".join(
+        f"IF({condition}, {struct(coluna=literal(name), valor=quoted(name))}, NULL)"
+        for name, condition in conditions.items()
+    )
+    picked = project(rows, **kept, _cells=f"array({cells})")
+    return picked.selectExpr(*map(quoted, kept), "inline(array_compact(_cells))")
 
 
-def trace_steps(rows: DataFrame, recipe: Recipe, keep: Sequence[str]) -> DataFrame:
-    """One row each time a step changes a value, found in a single pass.
+def trace_steps(cells: DataFrame, recipe: Mapping[str, Sequence[Step]]) -> DataFrame:
+    """Run long-form cells through their column's steps; one row each time a step changes one.
 
-    Gives the ``keep`` columns as they are after all steps, then ``coluna``, ``regra``,
-    ``valor_anterior`` and ``valor_posterior``.
+    ``valor`` gives way to ``regra``, ``valor_anterior`` and ``valor_posterior``.
     """
-    changes = []
-    for depth, layer in enumerate(_layers(recipe)):
-        computed = {}
-        for name, step in layer.items():
-            saved = f"_before_{depth}_{name}"
-            before, after = quoted(saved), quoted(name)
-            computed |= {saved: after, name: step.rewrite(after)}
-            record = struct(
-                coluna=literal(name),
-                regra=literal(step.rule),
-                valor_anterior=before,
-                valor_posterior=after,
-            )
-            changes.append(f"IF({before} <=> {after}, NULL, {record})")
-        rows = assign(rows, **computed)
-    return rows.selectExpr(*map(quoted, keep), f"inline(array_compact(array({', '.join(changes)})))")
-
-
-def _layers(recipe: Recipe) -> list[dict[str, Step]]:
-    depths = range(max(map(len, recipe.values()), default=0))
-    return [
-        {name: steps[depth] for name, steps in recipe.items() if depth < len(steps)}
-        for depth in depths
-    ]
+    kept = [quoted(name) for name in cells.columns if name != "valor"]
+    before, transitions = "valor", []
+    for depth in range(max(map(len, recipe.values()))):
+        columns_of: dict[Step, list[str]] = {}
+        for name, steps in recipe.items():
+            if depth < len(steps):
+                columns_of.setdefault(steps[depth], []).append(name)
+        applies = {one_of("coluna", columns): step for step, columns in columns_of.items()}
+        rewritten = case({test: step.rewrite(before) for test, step in applies.items()}, before)
+        rule = case({test: literal(step.rule) for test, step in applies.items()})
+        after = f"_after_{depth}"
+        cells = assign(cells, **{after: rewritten})
+        transitions.append(struct(regra=rule, valor_anterior=before, valor_posterior=after))
+        before = after
+    steps_taken = cells.selectExpr(*kept, inline(transitions))
+    return steps_taken.where("NOT (valor_anterior <=> valor_posterior)")

@@ -8,9 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# HotSpot never compiles a method above 8,000 bytes. Fusing a 40-column projection into one method
-# passes that size and runs several times slower than the split code Spark falls back to.
-RECOMMENDED_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+RECOMMENDED_SETTINGS = {
+    # HotSpot never compiles a method above 8,000 bytes. A 40-column projection fused into one
+    # method passes that size and runs far slower than the split code that Spark falls back to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Accident text compresses twentyfold, so even a megabyte of Parquet is worth a task.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+}
 
 
 def tune(spark: SparkSession) -> SparkSession:

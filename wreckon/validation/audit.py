@@ -5,7 +5,7 @@ it offends; only counts of marks are shuffled. ``scope`` names the columns that
 into separately audited files, and is empty when they are one file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -181,8 +181,10 @@ def mark_rows(cells: DataFrame, book: Rulebook) -> DataFrame:
     """Add ``regras``, the rules that each row breaks by itself, and the ``counters`` it feeds."""
     tests = book.row_tests
     counters = {name: test for name, test in book.counters.items() if name not in tests}
-    counted = assign(book.readings.add_to(cells), counters=names_where(counters))
-    return compute_once(counted, regras=names_where(tests))
+    tested = assign(
+        book.readings.add_to(cells), _broken=_joined_names(tests), _counted=_joined_names(counters)
+    )
+    return compute_once(tested, regras=_split_names("_broken"), counters=_split_names("_counted"))
 
 
 def rule_results(files: DataFrame, book: Rulebook) -> DataFrame:
@@ -221,3 +223,13 @@ def violation_counts(cells: DataFrame, book: Rulebook, scope: Sequence[str]) ->
     severities = {name: rule.severity for name, rule in book.rules.items()}
     severity = F.element_at(constant(severities, "MAP<STRING, STRING>"), F.col("regra"))
     return counts.select(*scope, "regra", severity.alias("severidade"), "violacoes", "primeira_linha")
+
+
+def _joined_names(conditions: Mapping[str, str]) -> str:
+    """The names whose condition holds, as one text: unlike a filtered array, this is compiled."""
+    picks = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())
+    return f"concat_ws(';', {picks})"
+
+
+def _split_names(joined: str) -> str:
+    return f"IF({joined} = '', array(), split({joined}, ';'))"

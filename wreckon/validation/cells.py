@@ -1,12 +1,16 @@
 """The validator's own readings of literal cells."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import assign, literal, quoted
+from wreckon.functions.sql import assign, let, literal, one_of, quoted
 
 _SPACE = r"\p{IsWhite_Space}"
 _PADDED = literal(rf"(?s)\A(?:{_SPACE}|.*+(?<={_SPACE}))")
 _BLANK = literal(rf"\A{_SPACE}*+\z")
+_PLAIN_INTEGER = literal(r"\A-?[0-9]{1,9}\z")
+_PLAIN_NUMBER = literal(r"\A-?[0-9]{1,9}(?:,[0-9]{1,17})?\z")
 _INTEGER = literal(rf"\A{_SPACE}*+(-?[0-9]{{1,9}}){_SPACE}*+\z")
 _NUMBER = literal(rf"\A{_SPACE}*+(-?[0-9]{{1,9}}(?:[,.][0-9]++)?){_SPACE}*+\z")
 _COMPONENT = literal(rf"[^;{_SPACE}](?:[^;]*[^;{_SPACE}])?")
@@ -14,17 +18,17 @@ _DATE = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 _TIME = literal(r"\A[0-2][0-9]:[0-5][0-9]:[0-5][0-9]\z")
 
 # Digits past the 17th decimal collapse into a final 1, which keeps comparisons with bounds exact.
-_FAR_DIGITS = literal(r"(\.[0-9]{17})0*+[1-9][0-9]*+")
+_FAR_DIGITS = literal(r"([,.][0-9]{17})0*+[1-9][0-9]*+")
 
 
 def is_empty(column: str) -> str:
     """Whether a cell is null or the empty text; the two are the same value."""
-    return f"({quoted(column)} IS NULL OR {quoted(column)} = '')"
+    return f"(coalesce({quoted(column)}, '') = '')"
 
 
 def is_filled(column: str) -> str:
     """Whether a cell holds any text."""
-    return f"({quoted(column)} IS NOT NULL AND {quoted(column)} <> '')"
+    return f"(NOT {is_empty(column)})"
 
 
 def is_blank(column: str) -> str:
@@ -58,17 +62,32 @@ class Readings:
     def __init__(self) -> None:
         self._expressions: dict[str, str] = {}
 
+    def plain_integer(self, column: str) -> str:
+        """Whether a cell is a short integer without padding, which settles most rules about it."""
+        return self._define(column, "plain_integer", _is(column, _PLAIN_INTEGER))
+
+    def plain_number(self, column: str) -> str:
+        """Whether a cell is a short comma decimal without padding."""
+        return self._define(column, "plain_number", _is(column, _PLAIN_NUMBER))
+
+    def plain_label(self, column: str, labels: Iterable[str]) -> str:
+        """Whether a cell is one of the ``labels`` that are neither empty nor padded."""
+        listed = one_of(quoted(column), (label for label in labels if label == label.strip() != ""))
+        return self._define(column, "plain_label", f"{listed} IS TRUE")
+
     def integer(self, column: str) -> str:
         """An optional minus and up to nine digits, edge spaces aside."""
-        digits = f"regexp_extract({quoted(column)}, {_INTEGER}, 1)"
-        return self._define(column, "integer", f"CAST(nullif({digits}, '') AS BIGINT)")
+        cell = quoted(column)
+        padded = let(f"regexp_extract({cell}, {_INTEGER}, 1)", _null_if_unmatched)
+        digits = f"IF({_is(column, _PLAIN_INTEGER)}, {cell}, {padded})"
+        return self._define(column, "integer", f"CAST({digits} AS BIGINT)")
 
     def number(self, column: str) -> str:
         """An integer with an optional fraction after a comma or a point."""
-        text = f"replace(regexp_extract({quoted(column)}, {_NUMBER}, 1), ',', '.')"
-        shortened = f"regexp_replace({text}, {_FAR_DIGITS}, '$11')"
-        digits = f"IF(octet_length({quoted(column)}) > 19, {shortened}, {text})"
-        return self._define(column, "number", f"CAST(nullif({digits}, '') AS DECIMAL(28, 18))")
+        cell = quoted(column)
+        shortened = f"regexp_replace(regexp_extract({cell}, {_NUMBER}, 1), {_FAR_DIGITS}, '$11')"
+        digits = f"IF({_is(column, _PLAIN_NUMBER)}, {cell}, {let(shortened, _null_if_unmatched)})"
+        return self._define(column, "number", f"CAST(replace({digits}, ',', '.') AS DECIMAL(28, 18))")
 
     def date(self, column: str) -> str:
         """A real day written exactly as yyyy-MM-dd."""
@@ -94,3 +113,11 @@ class Readings:
         name = f"_{kind}_of_{column}"
         self._expressions[name] = expression
         return quoted(name)
+
+
+def _is(column: str, pattern: str) -> str:
+    return f"(({quoted(column)} RLIKE {pattern}) IS TRUE)"
+
+
+def _null_if_unmatched(extracted: str) -> str:
+    return f"IF({extracted} = '', NULL, {extracted})"

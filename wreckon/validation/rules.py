@@ -129,43 +129,53 @@ class Rulebook:
 
     def _column_rules(self) -> Iterator[Rule]:
         for spec in self.config.columns:
-            column = (spec.name,)
-            absence = f"C10-{spec.name}"
-            if spec.nullable:
-                self.counters[absence] = is_empty(spec.name)
-                yield Rule(absence, INFORMATIVE, column, "May be empty.", status=literal(PASSED))
-            else:
-                yield Rule(absence, spec.severity, column, "Is never empty.", is_empty(spec.name))
-            yield Rule(f"C11-{spec.name}", WARNING, column, "Has no edge spaces.", is_padded(spec.name))
+            column, plain = (spec.name,), self._is_plain(spec)
+            for code, description, test in self._form_checks(spec):
+                name, test = f"{code}-{spec.name}", f"NOT {plain} AND {test}"
+                if code == "C10" and spec.nullable:
+                    self.counters[name] = test
+                    yield Rule(name, INFORMATIVE, column, "May be empty.", status=literal(PASSED))
+                else:
+                    severity = WARNING if code == "C11" else spec.severity
+                    yield Rule(name, severity, column, description, test)
             for code, description, test in self._value_checks(spec):
                 yield Rule(f"{code}-{spec.name}", spec.severity, column, description, test)
 
+    def _is_plain(self, spec: ColumnSpec) -> str:
+        """One cheap test that, for a sound cell, stands in for all the checks of its form."""
+        if spec.kind == "inteiro":
+            return self.readings.plain_integer(spec.name)
+        if spec.kind == "decimal":
+            return self.readings.plain_number(spec.name)
+        return self.readings.plain_label(spec.name, spec.domain) if spec.domain else "FALSE"
+
+    def _form_checks(self, spec: ColumnSpec) -> Iterator[tuple[str, str, str]]:
+        """How a cell must be written. A category column without a domain admits any label."""
+        name = spec.name
+        yield "C10", "Is never empty.", is_empty(name)
+        yield "C11", "Has no edge spaces.", is_padded(name)
+        if spec.kind in _TYPE_PATTERNS:
+            yield "C30", f"Is written as {spec.kind}.", fails_pattern(name, _TYPE_PATTERNS[spec.kind])
+        if spec.kind == "categoria":
+            allowed = "TRUE" if spec.domain is None else one_of(quoted(name), (*spec.domain, ""))
+            yield "C50", "Is one of the allowed labels.", f"NOT {allowed}"
+
     def _value_checks(self, spec: ColumnSpec) -> Iterator[tuple[str, str, str]]:
-        """The checks of a filled cell. A category column without a domain admits any label."""
-        name, has_domain = spec.name, spec.domain is not None
+        name = spec.name
         if spec.pattern is not None:
             yield "C20", f"Matches {spec.pattern}.", fails_pattern(name, spec.pattern)
-        if spec.kind in _TYPE_PATTERNS:
-            yield "C30", f"Is written as {spec.kind}.", fails_pattern(name, _TYPE_PATTERNS[spec.kind])
+        bounds = {"<": spec.minimum, ">": spec.maximum}
+        bounds = {sign: literal(bound) for sign, bound in bounds.items() if bound is not None}
+        if bounds and spec.kind in _TYPE_PATTERNS:
             read = self.readings.integer if spec.kind == "inteiro" else self.readings.number
-            bounds = {"<": spec.minimum, ">": spec.maximum}
-            outside = [
-                f"{read(name)} {sign} {literal(bound)}"
-                for sign, bound in bounds.items()
-                if bound is not None
-            ]
-            if outside:
-                yield "C40", "Lies within its bounds.", " OR ".join(outside)
-        elif spec.kind == "categoria":
-            unknown = f"NOT {one_of(quoted(name), (*spec.domain, ''))}" if has_domain else "FALSE"
-            yield "C50", "Is one of the allowed labels.", unknown
-        elif spec.kind == "categoria_multivalorada":
+            outside = " OR ".join(f"{read(name)} {sign} {bound}" for sign, bound in bounds.items())
+            yield "C40", "Lies within its bounds.", outside
+        if spec.kind == "categoria_multivalorada":
             parts = self.readings.components(name)
-            unknown = (
-                f"size(array_except({parts}, {text_array(spec.domain)})) > 0" if has_domain else "FALSE"
-            )
-            yield "C51", "Has only allowed components.", unknown
-            yield "C52", "Is sorted without repeats.", f"{parts} <> sort_array(array_distinct({parts}))"
+            allowed = parts if spec.domain is None else text_array(spec.domain)
+            yield "C51", "Has only allowed components.", f"size(array_except({parts}, {allowed})) > 0"
+            unsorted = f"size({parts}) > 1 AND {parts} <> sort_array(array_distinct({parts}))"
+            yield "C52", "Is sorted without repeats.", unsorted
 
     def _temporal_rules(self) -> Iterator[Rule]:
         day, hour = self.readings.date("data_inversa"), self.readings.hour("horario")
