@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that statement, run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -95,10 +97,28 @@ STATEMENTS = {
     operations.stream_daily_severity: operations_sql.DAILY_SEVERITY,
     operations.stream_rule_monitor: operations_sql.VIOLATIONS_PER_EXPORT,
 }
+DATASETS = ("supplied", "awkward", "empty")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run ahead in a few threads: on small data Spark mostly plans."""
+
+    def compare(query, folder):
+        assert_same_rows(rows_of(query(spark, folder)), run_sql(STATEMENTS[query], folder))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["dataset"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(case["dataset"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["supplied", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, request, query, dataset):
-    folder = request.getfixturevalue(dataset)
-    assert_same_rows(rows_of(query(spark, folder)), run_sql(STATEMENTS[query], folder))
+def test_query_equals_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()

@@ -268,8 +268,10 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
         for name, key in (("pares", PERSON_KEY), ("combinacoes", ROW_KEY))
     }
     with_keys = assign(read_fields(rows, ROW_KEY), **keys)
-    cells = raw_cells(with_keys, (*RAW_FIELDS, *keys))
-    return profiling.approx_distinct(assign(cells, valor="CAST(valor AS BINARY)"))
+    names = (*RAW_FIELDS, *keys)
+    cells = assign(raw_cells(with_keys, names), valor="CAST(valor AS BINARY)")
+    every_name = small_table(rows.sparkSession, ({"coluna": name} for name in names), "coluna STRING")
+    return profiling.approx_distinct(union_all(cells, every_name))
 
 
 def approx_dominant_values(rows: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:

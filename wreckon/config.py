@@ -3,12 +3,15 @@
 import json
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from wreckon.errors import InputError
 from wreckon.sources import files
 
+DEFAULT_FOLDER = f"file://{Path(__file__).resolve().with_name('defaults')}"
+
 # Configuration is compiled into query plans, so a table beyond this size is a mistake.
 MAX_TABLE_BYTES = 4 * 1024 * 1024
 
@@ -61,7 +64,7 @@ class Config:
     A table is read on first use, so a job needs only the tables it consults.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str = DEFAULT_FOLDER):
         self.spark = spark
         self.folder = folder
 

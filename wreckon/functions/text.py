@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections.abc import Mapping
 
-from wreckon.functions.sql import let, literal, looked_up, one_of
+from wreckon.functions.sql import case, let, literal, looked_up, one_of
 from wreckon.schema import ABSENCE_MARKERS, MISSING, NO, YES
 
 # Every character with the Unicode White_Space property.

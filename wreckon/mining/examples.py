@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
 from wreckon.functions.text import or_missing
 from wreckon.schema import CLASS_COLUMN, CLASSES, YES
-from wreckon.sources import scratch
 from wreckon.sources.tables import require_columns
 
 VALIDATOR_MIN_SUPPORT = 30
@@ -15,6 +14,7 @@ TRAINING_MIN_SUPPORT = 50
 
 CLASS_COUNTS = {name: f"count_if(classe = {literal(label)})" for name, label in CLASSES.items()}
 CLASS_SUMS = {name: f"coalesce(sum({name}), 0)" for name in CLASSES}
+CLASS_COUNTS_DDL = ", ".join(f"{name} BIGINT" for name in CLASSES)
 
 _ELIGIBLE = f"elegivel_modelo = {literal(YES)}"
 
@@ -36,18 +36,6 @@ def categories(inputs: Sequence[str]) -> str:
     return f"array({', '.join(or_missing(quoted(name)) for name in inputs)})"
 
 
-def profiles(examples: DataFrame, inputs: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Class counts per distinct combination of ``categories`` and ``keys``, checkpointed.
-
-    All inputs are categorical, so these counts hold everything that a model can learn, and
-    iterative algorithms pass over them instead of over the examples.
-    """
-    counts = aggregate(examples, [*keys, *inputs], **CLASS_COUNTS)
-    packed = project(counts, *keys, *CLASSES, categories=categories(inputs))
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    return scratch.checkpoint(packed.repartition(tasks, "categories"))
-
-
 def class_support(base: DataFrame) -> DataFrame:
     """Per label of the eligible accidents, whether it has enough rows, and its balancing weight."""
     labels = project(base.where(_ELIGIBLE), classe=or_missing(CLASS_COLUMN))

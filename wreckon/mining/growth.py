@@ -7,97 +7,152 @@ off the deepest tree. Only the winning split of each node is collected.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wreckon.functions.sql import aggregate, assign, constant
-from wreckon.mining.examples import CLASS_SUMS
-from wreckon.mining.tree import ROOT, TOLERANCE, Node, Routes, Tree
+from wreckon.mining import histograms
+from wreckon.mining.examples import CLASS_COUNTS, CLASS_COUNTS_DDL, CLASS_SUMS
+from wreckon.mining.tree import ROOT, TOLERANCE, Node, Tree
 from wreckon.schema import CLASSES
+from wreckon.sources import scratch
+from wreckon.sources.tables import small_table
 
 MIN_LEAF = 50
 
 
+class Profiles:
+    """Class counts per fold and distinct combination of inputs, checkpointed across the cluster.
+
+    All inputs are categorical, so these counts hold everything that a tree can learn, and each
+    level passes over them instead of over the examples. ``fold`` is SQL for an example's fold.
+    """
+
+    def __init__(self, examples: DataFrame, inputs: Sequence[str], fold: str = "0"):
+        counts = aggregate(assign(examples, fold=fold), ["fold", *inputs], **CLASS_COUNTS)
+        self.inputs = tuple(inputs)
+        self._table = scratch.checkpoint(counts)
+        self._folds = aggregate(self._table, ["fold"], **CLASS_SUMS).collect()
+
+    def class_sizes(self, folds: Sequence[int]) -> dict[str, int]:
+        """The examples of each class in the given folds."""
+        return {name: sum(row[name] for row in self._folds if row.fold in folds) for name in CLASSES}
+
+    def grow(
+        self,
+        fold_sets: Sequence[Sequence[int]],
+        depth: int,
+        balanced: bool,
+        min_leaf: int = MIN_LEAF,
+    ) -> list[Tree]:
+        """One tree per set of folds, learned from those folds alone.
+
+        With ``balanced``, every class weighs the same among the examples that a tree sees.
+        ``min_leaf`` always counts examples, not weight.
+        """
+        roots = (Node(tuple(self.class_sizes(folds).values())) for folds in fold_sets)
+        trees = [Tree(self.inputs, balanced, {ROOT: root}) for root in roots]
+        for level in range(depth):
+            numbered = _Numbered(trees, fold_sets)
+            for split in self._best_splits(numbered, level, min_leaf):
+                index, path = numbered.nodes[split.node]
+                equal = tuple(split[name] for name in CLASSES)
+                trees[index].split(path, self.inputs[split.input], split.category, equal)
+        return trees
+
+    def outcomes(self, trees: Sequence[Tree], folds: Sequence[int], depths: Sequence[int]) -> DataFrame:
+        """What each tree, cut at each depth, predicts for the examples of its own fold.
+
+        Gives, per leaf and depth, ``dobra``, ``profundidade``, ``prevista`` and one count per
+        actual class, null where no example reaches the leaf.
+        """
+        numbered = _Numbered(trees, [[fold] for fold in folds])
+        counting = partial(histograms.count_leaves, numbered.forest, numbered.walks)
+        leaves = self._table.mapInArrow(counting, f"node BIGINT, {CLASS_COUNTS_DDL}")
+        labels = {(index, path): trees[index].prediction(path) for index, path in numbered.nodes}
+        verdicts = [
+            {"node": node, "dobra": folds[index], "profundidade": cut, "prevista": labels[index, path[: cut + 1]]}
+            for node, (index, path) in enumerate(numbered.nodes)
+            if trees[index].nodes[path].is_leaf
+            for cut in depths
+        ]
+        ddl = "node BIGINT, dobra INT, profundidade INT, prevista STRING"
+        reached = aggregate(leaves, ["node"], **CLASS_SUMS)
+        return small_table(leaves.sparkSession, verdicts, ddl).join(F.broadcast(reached), "node", "left")
+
+    def _best_splits(self, numbered: "_Numbered", level: int, min_leaf: int) -> list[Row]:
+        frontier = numbered.frontier(level, min_leaf)
+        if not frontier:
+            return []
+        counting = partial(histograms.count_categories, numbered.forest, numbered.walks, list(frontier))
+        partial_counts = self._table.mapInArrow(
+            counting, f"node BIGINT, input BIGINT, category STRING, {CLASS_COUNTS_DDL}"
+        )
+        candidates = aggregate(partial_counts, ["node", "input", "category"], **CLASS_SUMS)
+        parents = constant(
+            [frontier.get(node) for node in range(len(numbered.nodes))],
+            "ARRAY<STRUCT<counts ARRAY<BIGINT>, weights ARRAY<DOUBLE>>>",
+        )
+        whole = [f"parent.counts[{index}]" for index in range(len(CLASSES))]
+        equal = list(CLASSES)
+        other = [f"({total} - {part})" for total, part in zip(whole, equal)]
+        allowed = f"least({' + '.join(equal)}, {' + '.join(other)}) >= {min_leaf}"
+        gain = f"{_impurity(whole)} - {_impurity(equal)} - {_impurity(other)}"
+        scored = candidates.withColumn("parent", F.get(parents, F.expr("int(node)"))).selectExpr(
+            "node",
+            f"struct(input, category, {', '.join(equal)}) AS split",
+            f"explode(IF({allowed}, array({gain}), NULL)) AS gain",
+        )
+        tied = assign(scored, best="max(gain) OVER (PARTITION BY node)").where(
+            f"best > {TOLERANCE} AND gain >= best - {TOLERANCE}"
+        )
+        return aggregate(tied, ["node"], split="min(split)").selectExpr("node", "split.*").collect()
+
+
 def grow_tree(
-    profiles: DataFrame, inputs: Sequence[str], depth: int, balanced: bool, min_leaf: int = MIN_LEAF
+    examples: DataFrame, inputs: Sequence[str], depth: int, balanced: bool, min_leaf: int = MIN_LEAF
 ) -> Tree:
-    """One tree on all ``profiles``."""
-    return grow_trees(assign(profiles, dobra="0"), inputs, [None], depth, balanced, min_leaf)[0]
-
-
-def grow_trees(
-    profiles: DataFrame,
-    inputs: Sequence[str],
-    left_out: Sequence[int | None],
-    depth: int,
-    balanced: bool,
-    min_leaf: int = MIN_LEAF,
-) -> list[Tree]:
-    """One tree per entry of ``left_out``, each blind to the fold ``dobra`` that the entry names.
-
-    With ``balanced``, every class weighs the same among the examples that a tree sees.
-    ``min_leaf`` always counts examples, not weight.
-    """
-    folds = aggregate(profiles, ["dobra"], **CLASS_SUMS).collect()
-    trees = []
-    for skipped in left_out:
-        seen = [fold for fold in folds if fold.dobra != skipped]
-        root = Node(tuple(sum(fold[name] for fold in seen) for name in CLASSES))
-        trees.append(Tree(tuple(inputs), balanced, {ROOT: root}))
-
-    for level in range(depth):
-        routes = Routes(trees)
-        for split in _best_splits(profiles, routes, left_out, level, min_leaf):
-            index, path = routes.nodes[split.node]
-            nodes = trees[index].nodes
-            counts, equal = nodes[path].counts, tuple(split[name] for name in CLASSES)
-            nodes[path] = Node(counts, inputs[split.input], split.category)
-            nodes[path + "1"] = Node(equal)
-            nodes[path + "0"] = Node(tuple(whole - part for whole, part in zip(counts, equal)))
-    return trees
-
-
-def _best_splits(
-    profiles: DataFrame, routes: Routes, left_out: Sequence[int | None], level: int, min_leaf: int
-) -> list[Row]:
-    frontier = _frontier(routes, level, min_leaf)
-    if not any(frontier):
-        return []
-    starts = [{"start": routes.root(index), "skipped": fold} for index, fold in enumerate(left_out)]
-    memberships = profiles.select(
-        "*", F.inline(constant(starts, "ARRAY<STRUCT<start INT, skipped INT>>"))
-    ).where("NOT (dobra <=> skipped)")
-
-    growing = constant([entry is not None for entry in frontier], "ARRAY<BOOLEAN>")
-    tests = routes.place(memberships, "start").withColumn("growing", growing).selectExpr(
-        "node", *CLASSES, "posexplode(IF(growing[node], categories, NULL)) AS (input, category)"
-    )
-    candidates = aggregate(tests, ["node", "input", "category"], **CLASS_SUMS)
-
-    parents = constant(frontier, "ARRAY<STRUCT<counts ARRAY<BIGINT>, weights ARRAY<DOUBLE>>>")
-    whole = [f"parent.counts[{index}]" for index in range(len(CLASSES))]
-    equal = list(CLASSES)
-    other = [f"({total} - {part})" for total, part in zip(whole, equal)]
-    allowed = candidates.withColumn("parent", F.get(parents, "node")).where(
-        f"least({' + '.join(equal)}, {' + '.join(other)}) >= {min_leaf}"
-    )
-    gain = f"{_impurity(whole)} - {_impurity(equal)} - {_impurity(other)}"
-    scored = assign(allowed, gain=gain, best=f"max({gain}) OVER (PARTITION BY node)")
-    tied = scored.where(f"best > {TOLERANCE} AND gain >= best - {TOLERANCE}")
-    winners = aggregate(tied, ["node"], split=f"min(struct(input, category, {', '.join(equal)}))")
-    return winners.selectExpr("node", "split.*").collect()
-
-
-def _frontier(routes: Routes, level: int, min_leaf: int) -> list[dict | None]:
-    """Per numbered node, its class counts and weights if it may be split at this level."""
-    weights = [list(map(float, tree.weights)) for tree in routes.trees]
-    frontier = []
-    for index, path in routes.nodes:
-        counts = routes.trees[index].nodes[path].counts
-        is_open = len(path) == level + 1 and 2 * min_leaf <= sum(counts) != max(counts)
-        frontier.append({"counts": counts, "weights": weights[index]} if is_open else None)
-    return frontier
+    """One tree on all ``examples``."""
+    return Profiles(examples, inputs).grow([[0]], depth, balanced, min_leaf)[0]
+
+
+class _Numbered:
+    """The nodes of several trees in one numbered list, in the form that tasks walk."""
+
+    def __init__(self, trees: Sequence[Tree], fold_sets: Sequence[Sequence[int]]):
+        self.trees = trees
+        self.nodes = [(index, path) for index, tree in enumerate(trees) for path in tree.nodes]
+        numbers = {key: number for number, key in enumerate(self.nodes)}
+        tests = [trees[index].nodes[path] for index, path in self.nodes]
+        inputs = trees[0].inputs
+
+        def children(branch: str) -> list[int]:
+            return [numbers.get((index, path + branch), own) for (index, path), own in numbers.items()]
+
+        self.walks = [
+            histograms.Walk(numbers[index, ROOT], list(folds)) for index, folds in enumerate(fold_sets)
+        ]
+        self.forest = histograms.Forest(
+            inputs=inputs,
+            classes=tuple(CLASSES),
+            depth=max(len(path) for _, path in self.nodes) - 1,
+            tested_input=[0 if node.is_leaf else inputs.index(node.input) for node in tests],
+            tested_category=[node.category for node in tests],
+            if_equal=children("1"),
+            if_other=children("0"),
+        )
+
+    def frontier(self, level: int, min_leaf: int) -> dict[int, dict]:
+        """The class counts and weights of this level's nodes that are large and mixed enough."""
+        frontier = {}
+        for number, (index, path) in enumerate(self.nodes):
+            tree = self.trees[index]
+            counts = tree.nodes[path].counts
+            if len(path) == level + 1 and sum(counts) >= 2 * min_leaf and max(counts) < sum(counts):
+                frontier[number] = {"counts": counts, "weights": list(map(float, tree.weights))}
+        return frontier
 
 
 def _impurity(counts: Sequence[str]) -> str:

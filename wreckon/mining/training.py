@@ -2,25 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, assign, constant, literal, one_of, project
+from wreckon.functions.sql import aggregate, assign, literal, one_of, project
 from wreckon.mining import metrics
-from wreckon.mining.examples import CLASS_COUNTS, CLASS_SUMS, profiles
-from wreckon.mining.growth import grow_trees
+from wreckon.mining.examples import CLASS_COUNTS, CLASS_COUNTS_DDL
+from wreckon.mining.growth import Profiles
 from wreckon.mining.split import FOLDS, held_out, require_disjoint, split_examples
-from wreckon.mining.tree import Routes, Tree
+from wreckon.mining.tree import Tree
 from wreckon.operators.joins import union_all
 from wreckon.schema import CLASSES
 from wreckon.session import concurrently
-from wreckon.sources.tables import small_table
+from wreckon.sources.tables import records, small_table
 
 DEPTHS = (3, 4, 5, 6, 8, 10)
 TREE_MODEL, BASELINE_MODEL = "arvore", "referencia"
 
-_COUNTS_DDL = ", ".join(f"{name} BIGINT" for name in CLASSES)
+_TEST_FOLD = -1
+
 SEARCH_DDL = (
     "profundidade INT, dobra INT, exemplos BIGINT, macro_f1 DOUBLE, media DOUBLE, escolhida BOOLEAN"
 )
@@ -45,15 +46,12 @@ class Experiment:
 
         split = split_examples(examples)
         _, self._profiles = concurrently(
-            self.spark, lambda: require_disjoint(split), lambda: profiles(split, inputs, ["dobra"])
+            self.spark,
+            lambda: require_disjoint(split),
+            lambda: Profiles(split, inputs, fold=f"coalesce(dobra, {_TEST_FOLD})"),
         )
-        folds = aggregate(self._profiles, ["dobra"], **CLASS_SUMS).collect()
-        self.training_sizes = {
-            name: sum(fold[name] for fold in folds if fold.dobra is not None) for name in CLASSES
-        }
-        self.test_sizes = {
-            name: sum(fold[name] for fold in folds if fold.dobra is None) for name in CLASSES
-        }
+        self.training_sizes = self._profiles.class_sizes(range(FOLDS))
+        self.test_sizes = self._profiles.class_sizes([_TEST_FOLD])
 
     def has_two_classes(self, min_examples: int = 1) -> bool:
         """Whether at least two classes have ``min_examples`` training examples each."""
@@ -62,25 +60,16 @@ class Experiment:
     @cached_property
     def search(self) -> list[dict]:
         """Per depth and held-out fold, the macro-F1, the depth's mean, and whether it is chosen."""
-        outcomes = self._outcomes(self._trees[:FOLDS], range(FOLDS), self.depths)
-        scored = metrics.macro_f1(outcomes, ["profundidade", "dobra"]).collect()
-        scores = {(depth, fold): (0, 0.0) for depth in self.depths for fold in range(FOLDS)}
-        scores |= {(row.profundidade, row.dobra): (row.exemplos, row.macro_f1) for row in scored}
+        outcomes = self._profiles.outcomes(self._trees[:FOLDS], range(FOLDS), self.depths)
+        scores = records(metrics.macro_f1(outcomes, ["profundidade", "dobra"]))
         means = {
-            depth: sum(scores[depth, fold][1] for fold in range(FOLDS)) / FOLDS
+            depth: fmean(score["macro_f1"] for score in scores if score["profundidade"] == depth)
             for depth in self.depths
         }
         best = max(self.depths, key=means.get)
         return [
-            {
-                "profundidade": depth,
-                "dobra": fold,
-                "exemplos": size,
-                "macro_f1": score,
-                "media": means[depth],
-                "escolhida": depth == best,
-            }
-            for (depth, fold), (size, score) in scores.items()
+            score | {"media": means[score["profundidade"]], "escolhida": score["profundidade"] == best}
+            for score in scores
         ]
 
     @property
@@ -95,12 +84,11 @@ class Experiment:
 
     def report(self) -> DataFrame:
         """Confusion counts and metrics on the test set, for the tree and for the baseline."""
+        of_tree = self._profiles.outcomes([self.tree], [_TEST_FOLD], [self.depth])
+        of_baseline = _majority_outcomes(self.spark, self.training_sizes, self.test_sizes)
         outcomes = union_all(
-            assign(self._outcomes([self.tree], [None], [self.depth]), modelo=literal(TREE_MODEL)),
-            assign(
-                _majority_outcomes(self.spark, self.training_sizes, self.test_sizes),
-                modelo=literal(BASELINE_MODEL),
-            ),
+            assign(of_tree, modelo=literal(TREE_MODEL)),
+            assign(of_baseline, modelo=literal(BASELINE_MODEL)),
         )
         report = metrics.class_report(outcomes, ["modelo", "profundidade"])
         leading = ("modelo", "classe", "profundidade")
@@ -110,26 +98,9 @@ class Experiment:
     @cached_property
     def _trees(self) -> list[Tree]:
         """One tree without each fold, and last the tree of all folds, at the greatest depth."""
-        training = self._profiles.where("dobra IS NOT NULL")
-        return grow_trees(training, self.inputs, [*range(FOLDS), None], self.depths[-1], self.balanced)
-
-    def _outcomes(
-        self, trees: Sequence[Tree], folds: Sequence[int | None], depths: Sequence[int]
-    ) -> DataFrame:
-        """What each tree, cut at each depth, predicts for its fold; ``None`` is the test set."""
-        routes = Routes(trees)
-        starts = [{"start": routes.root(index), "tested": fold} for index, fold in enumerate(folds)]
-        tested = self._profiles.select(
-            "*", F.inline(constant(starts, "ARRAY<STRUCT<start INT, tested INT>>"))
-        ).where("dobra <=> tested")
-        leaves = aggregate(routes.place(tested, "start"), ["dobra", "node"], **CLASS_SUMS)
-        labels = {(index, path): trees[index].prediction(path) for index, path in routes.nodes}
-        verdicts = [
-            [{"profundidade": depth, "prevista": labels[index, path[: depth + 1]]} for depth in depths]
-            for index, path in routes.nodes
-        ]
-        by_node = constant(verdicts, "ARRAY<ARRAY<STRUCT<profundidade INT, prevista STRING>>>")
-        return leaves.select("dobra", *CLASSES, F.inline(F.get(by_node, "node")))
+        folds = range(FOLDS)
+        fold_sets = [[fold for fold in folds if fold != held] for held in folds]
+        return self._profiles.grow([*fold_sets, folds], self.depths[-1], self.balanced)
 
 
 def majority_baseline(examples: DataFrame) -> DataFrame:
@@ -147,7 +118,7 @@ def majority_baseline(examples: DataFrame) -> DataFrame:
 
 def _majority_outcomes(spark: SparkSession, training: Mapping[str, int], test: Mapping[str, int]) -> DataFrame:
     commonest = min(CLASSES, key=lambda name: (-training[name], CLASSES[name]))
-    return small_table(spark, [{"prevista": CLASSES[commonest], **test}], f"prevista STRING, {_COUNTS_DDL}")
+    return small_table(spark, [{"prevista": CLASSES[commonest], **test}], f"prevista STRING, {CLASS_COUNTS_DDL}")
 
 
 def _classes_among(report: DataFrame, sizes: Mapping[str, int]) -> DataFrame:

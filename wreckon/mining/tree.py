@@ -1,4 +1,4 @@
-"""A decision tree over categorical inputs, and the SQL that walks rows through it.
+"""A decision tree over categorical inputs: its predictions, rules and importances.
 
 Every split asks whether one input equals one category, which is a split on that category's one-hot
 column. A category unseen in training equals nothing.
@@ -11,8 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import assign, constant
-from wreckon.mining.examples import categories
+from wreckon.functions.sql import literal, project, quoted
+from wreckon.functions.text import or_missing
+from wreckon.mining.examples import CLASS_COUNTS_DDL
 from wreckon.schema import CLASSES
 
 ROOT = "r"
@@ -20,6 +21,12 @@ ROOT = "r"
 # Gains and class weights that differ by no more than this are tied.
 TOLERANCE = 1e-12
 
+NODES_DDL = (
+    "caminho STRING, profundidade INT, entrada STRING, categoria STRING, "
+    f"{CLASS_COUNTS_DDL}, classe_prevista STRING"
+)
+IMPORTANCES_DDL = "atributo STRING, posicao INT, importancia DOUBLE, divisoes BIGINT"
+
 
 @dataclass(frozen=True)
 class Node:
@@ -29,6 +36,11 @@ class Node:
     input: str | None = None
     category: str | None = None
 
+    @property
+    def is_leaf(self) -> bool:
+        """Whether the node has no test."""
+        return self.input is None
+
 
 @dataclass
 class Tree:
@@ -50,6 +62,13 @@ class Tree:
         shares = [self.class_count * count if self.balanced else sum(counts) for count in counts]
         return [Fraction(1, share) if share else Fraction(0) for share in shares]
 
+    def split(self, path: str, tested: str, category: str, equal: tuple[int, ...]) -> None:
+        """Give a leaf a test; ``equal`` counts its examples of each class that pass it."""
+        counts = self.nodes[path].counts
+        self.nodes[path] = Node(counts, tested, category)
+        self.nodes[path + "1"] = Node(equal)
+        self.nodes[path + "0"] = Node(tuple(whole - part for whole, part in zip(counts, equal)))
+
     def prediction(self, path: str) -> str:
         """The heaviest class of a node; among ties, the first in text order."""
         masses = dict(zip(CLASSES.values(), map(float, self._masses(path))))
@@ -64,12 +83,10 @@ class Tree:
         }
         return replace(self, nodes=nodes)
 
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the predicted class of each row as ``column``, without a shuffle."""
-        routes = Routes([self])
-        placed = routes.place(assign(rows, categories=categories(self.inputs)), start="0")
-        predictions = constant([self.prediction(path) for _, path in routes.nodes], "ARRAY<STRING>")
-        return placed.select(*rows.columns, predictions[placed["node"]].alias(column))
+    def predict(self, rows: DataFrame, /, **kept: str) -> DataFrame:
+        """The ``kept`` values of each row beside its ``classe_prevista``, without a shuffle."""
+        inputs = project(rows, **kept, **{name: or_missing(quoted(name)) for name in self.inputs})
+        return project(inputs, *kept, classe_prevista=self._as_sql(ROOT))
 
     def describe(self) -> list[dict]:
         """One record per node, with its test, class counts and prediction."""
@@ -88,7 +105,7 @@ class Tree:
     def rules(self, path: str = ROOT, tests: Sequence[str] = ()) -> Iterator[str]:
         """One readable line per leaf."""
         node = self.nodes[path]
-        if node.input is None:
+        if node.is_leaf:
             conditions = " & ".join(tests) or "(todos)"
             yield f"{conditions} -> {self.prediction(path)} (n={sum(node.counts)})"
         else:
@@ -99,7 +116,7 @@ class Tree:
         """The ``top`` attributes by their share of all gain, ranked in exact arithmetic."""
         gains: dict[str, list[Fraction]] = {}
         for path, node in self.nodes.items():
-            if node.input is not None:
+            if not node.is_leaf:
                 gain = self._impurity(path) - self._impurity(path + "1") - self._impurity(path + "0")
                 gains.setdefault(f"{node.input}_{node.category}", []).append(gain)
         totals = {name: sum(values) for name, values in gains.items()}
@@ -128,61 +145,17 @@ class Tree:
         }
         return cls(tuple(document["inputs"]), document["balanced"], nodes)
 
+    def _as_sql(self, path: str) -> str:
+        node = self.nodes[path]
+        if node.is_leaf:
+            return literal(self.prediction(path))
+        equal, other = self._as_sql(path + "1"), self._as_sql(path + "0")
+        test = f"{quoted(node.input)} = {literal(node.category)}"
+        return equal if equal == other else f"IF({test}, {equal}, {other})"
+
     def _masses(self, path: str) -> list[Fraction]:
         return [count * weight for count, weight in zip(self.nodes[path].counts, self.weights)]
 
     def _impurity(self, path: str) -> Fraction:
         masses = self._masses(path)
         return sum(masses) - sum(mass * mass for mass in masses) / sum(masses)
-
-
-NODES_DDL = (
-    "caminho STRING, profundidade INT, entrada STRING, categoria STRING, "
-    + "".join(f"{name} BIGINT, " for name in CLASSES)
-    + "classe_prevista STRING"
-)
-IMPORTANCES_DDL = "atributo STRING, posicao INT, importancia DOUBLE, divisoes BIGINT"
-
-
-class Routes:
-    """The nodes of several trees in one numbered list, for walking rows down inside the JVM.
-
-    The trees travel as a constant array rather than as nested conditions, so the generated code
-    is the same for any tree and is compiled only once.
-    """
-
-    def __init__(self, trees: Sequence[Tree]):
-        self.trees = trees
-        self.nodes = [(index, path) for index, tree in enumerate(trees) for path in tree.nodes]
-        self.numbers = {node: number for number, node in enumerate(self.nodes)}
-
-    def root(self, index: int) -> int:
-        """The number of a tree's root."""
-        return self.numbers[index, ROOT]
-
-    def place(self, rows: DataFrame, start: str) -> DataFrame:
-        """Add ``node``: the number of the leaf that a row's ``categories`` reach from ``start``."""
-        tests = constant(
-            [self._test(index, path) for index, path in self.nodes],
-            "ARRAY<STRUCT<input INT, category STRING, equal INT, other INT>>",
-        )
-        step = (
-            "CASE WHEN _tests[at] IS NULL THEN at "
-            "WHEN categories[_tests[at].input] = _tests[at].category THEN _tests[at].equal "
-            "ELSE _tests[at].other END"
-        )
-        depth = max(len(path) for _, path in self.nodes) - 1
-        walk = f"aggregate(array_repeat(0, {depth}), {start}, (at, unused) -> {step})"
-        return assign(rows.withColumn("_tests", tests), node=walk).drop("_tests")
-
-    def _test(self, index: int, path: str) -> dict | None:
-        tree = self.trees[index]
-        node = tree.nodes[path]
-        if node.input is None:
-            return None
-        return {
-            "input": tree.inputs.index(node.input),
-            "category": node.category,
-            "equal": self.numbers[index, path + "1"],
-            "other": self.numbers[index, path + "0"],
-        }

@@ -15,16 +15,24 @@ from wreckon.validation.rules import Rulebook
 def run(
     base: DataFrame, book: Rulebook | None, output: str, min_group: int = severity.MIN_GROUP
 ) -> DataFrame:
-    """Write the severity tables and ``summary.json``, and return the composition table.
+    """Validate ``base``, then :func:`describe` it. ``None`` for ``book`` skips validation.
 
-    ``composition`` has one partition per dimension; the others are ``class_distribution``,
-    ``volume_series`` and ``category_comparison``. A base that ``book`` rejects raises
-    :class:`~wreckon.errors.RejectedBase` before anything is written; ``None`` skips validation.
+    A rejected base raises :class:`~wreckon.errors.RejectedBase` before anything is written.
     """
-    spark = base.sparkSession
-    require_columns(base, (CLASS_COLUMN, *severity.DIMENSIONS), "the analysed base")
     verdict = gate.enforce(base, book).status_global if book else None
+    return describe(base, verdict, output, min_group)
+
+
+def describe(
+    base: DataFrame, verdict: str | None, output: str, min_group: int = severity.MIN_GROUP
+) -> DataFrame:
+    """Write the severity tables and a ``summary.json`` with the ``verdict`` of the base's audit.
 
+    Returns ``composition``, which has one partition per dimension. The other tables are
+    ``class_distribution``, ``volume_series`` and ``category_comparison``.
+    """
+    spark = base.sparkSession
+    require_columns(base, (CLASS_COLUMN, *severity.DIMENSIONS), "the analysed base")
     sizes = aggregate(base, linhas="count(*)", linhas_com_classe=f"count_if({CLASS_COLUMN} <> '')")
     composition, _, (summary,) = concurrently(
         spark,

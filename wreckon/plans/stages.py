@@ -115,7 +115,8 @@ class StagedRun:
         return {"criticas": decision["criticas"], "avisos": decision["avisos"]}
 
     def _analyze(self, folder: str) -> dict[str, int]:
-        return {"grupos": analyze.run(self._base(), None, folder).count()}
+        verdict = self._verdict()["status_global"]
+        return {"grupos": analyze.describe(self._base(), verdict, folder).count()}
 
     def _train(self, folder: str) -> dict[str, int]:
         try:
@@ -133,11 +134,13 @@ class StagedRun:
     def _reconciliation(self) -> dict:
         return records(read_table(self.spark, f"{self.output}/limpeza/reconciliation"))[0]
 
+    def _verdict(self) -> dict:
+        return files.read_json(self.spark, f"{self.output}/validacao/verdict.json")
+
     def _require_approval(self) -> None:
         receipt = self._receipt("validacao")
         if receipt and receipt["figures"]["criticas"]:
-            verdict = files.read_json(self.spark, f"{self.output}/validacao/verdict.json")
-            raise RejectedBase(verdict["regras_criticas"])
+            raise RejectedBase(self._verdict()["regras_criticas"])
 
     def _receipt(self, stage: str) -> dict | None:
         """The receipt of a finished stage; a missing, torn or outdated one gives None."""

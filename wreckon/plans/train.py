@@ -7,13 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.errors import TooFewClasses
-from wreckon.functions.sql import project
 from wreckon.mining import training
 from wreckon.mining.examples import TRAINING_MIN_SUPPORT, select_examples
 from wreckon.mining.tree import IMPORTANCES_DDL, Tree
 from wreckon.schema import CLASS_COLUMN, CLASSES
 from wreckon.sources import files
-from wreckon.sources.tables import records, small_table, write_tables
+from wreckon.sources.tables import records, require_columns, small_table, write_tables
 from wreckon.validation import gate
 from wreckon.validation.rules import Rulebook
 
@@ -46,10 +45,9 @@ def run(
     are fewer than two classes; ``None`` for ``book`` skips validation.
     """
     spark = base.sparkSession
-    examples = select_examples(base, inputs)
     if book:
         gate.enforce(base, book)
-    experiment = training.Experiment(examples, inputs, balanced, depths)
+    experiment = training.Experiment(select_examples(base, inputs), inputs, balanced, depths)
     if not experiment.has_two_classes():
         raise TooFewClasses("training needs examples of at least two severity classes")
 
@@ -100,5 +98,5 @@ def load_tree(spark: SparkSession, path: str) -> Tree:
 
 def score(tree: Tree, base: DataFrame) -> DataFrame:
     """Each accident's predicted class, beside its recorded class and never in its place."""
-    accidents = project(base, "id", *tree.inputs, classe_registrada=CLASS_COLUMN)
-    return project(tree.predict(accidents, "classe_prevista"), "id", "classe_registrada", "classe_prevista")
+    require_columns(base, ("id", *tree.inputs, CLASS_COLUMN), "the scored base")
+    return tree.predict(base, id="id", classe_registrada=CLASS_COLUMN)

@@ -96,8 +96,7 @@ def score_new_accidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _balanced_tree(data: Dataset, depth: int) -> Tree:
     inputs = data.config.model_inputs
-    profiles = examples.profiles(examples.select_examples(data.base(), inputs), inputs)
-    return grow_tree(profiles, inputs, depth, balanced=True)
+    return grow_tree(examples.select_examples(data.base(), inputs), inputs, depth, balanced=True)
 
 
 def _train(spark: SparkSession, folder: str, balanced: bool) -> DataFrame:

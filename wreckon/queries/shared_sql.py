@@ -153,7 +153,8 @@ spellings AS (
     LEFT JOIN category_maps AS maps ON maps.coluna = parts.coluna AND chave = {fold("part")}
     GROUP BY ALL
 ), outcomes AS (
-    SELECT spellings.*, CASE coluna WHEN 'uf' THEN upper(label) ELSE label END AS labelled,
+    SELECT spellings.*,
+           CASE coluna WHEN 'uf' THEN upper(replace(label, 'ß', 'SS')) ELSE label END AS labelled,
            CASE WHEN coluna = 'idade' AND {number("label")} NOT BETWEEN 0 AND 120 THEN NULL
                 ELSE labelled END AS plausible
     FROM spellings LEFT JOIN mapped USING (coluna, present)

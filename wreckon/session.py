@@ -1,5 +1,6 @@
 """Spark session settings that the jobs rely on, and concurrent submission of independent jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
 }
 
+# For sessions that this package starts itself. A job compiles more classes than the default cache
+# holds, and with the web page off nobody reads the long plan descriptions, which are slow to write.
+LAUNCH_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+}
+
+_SETTINGS_LOCK = threading.RLock()
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended settings, leaving alone any that the session sets itself."""
@@ -27,7 +38,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def get_session() -> SparkSession:
     """The tuned session of a command-line run; master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("wreckon").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("wreckon").config(map=LAUNCH_SETTINGS)
     return tune(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
@@ -38,18 +49,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the duration of a block."""
-    previous = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply session settings for the duration of a block, one such block at a time."""
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in overrides}
+        try:
+            for key, value in overrides.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -73,20 +73,20 @@ def read_header(spark: SparkSession, path: str) -> str:
 
 
 def read_cells(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True
 ) -> DataFrame:
     """Reopen an export as literal text: nothing is trimmed or typed, and ``NA`` stays text.
 
-    Columns go by header name; one that the header lacks is empty, and of two with the same name
-    the first counts. Turn ``multiline`` off when no cell holds a line end, as in a cleaned base,
-    and large files are read in parallel splits.
+    Gives the header's columns, or exactly ``columns``, where one that the header lacks is empty.
+    Of two columns with the same name the first counts. Turn ``multiline`` off when no cell holds
+    a line end, as in a cleaned base, and large files are read in parallel splits.
     """
     names = read_header(spark, path).split(";")
     places = StructType([StructField(f"_{place}", StringType()) for place in range(len(names))])
     reader = spark.read.schema(places).options(**READ_OPTIONS, multiLine=multiline)
     cells = {
         name: f"_{names.index(name)}" if name in names else "CAST(NULL AS STRING)"
-        for name in columns
+        for name in columns or filter(None, names)
     }
     return project(reader.csv(path), **cells)
 

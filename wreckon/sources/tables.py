@@ -5,11 +5,13 @@ from functools import partial
 from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wreckon.errors import InputError
-from wreckon.functions.sql import constant, project
+from wreckon.functions.sql import project
 from wreckon.session import concurrently
 from wreckon.sources import files
 
@@ -19,6 +21,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, path))
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is Parquet rather than text, judging by file names."""
+    return path.rstrip("/").endswith(".parquet") or files.exists(spark, f"{path}/*.parquet")
+
+
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
@@ -44,9 +51,9 @@ def records(report: DataFrame, by: str | None = None) -> list[dict]:
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few rows, built without starting a Python worker."""
-    return spark.range(1, numPartitions=1).select(
-        F.inline(constant(list(rows), f"ARRAY<STRUCT<{ddl}>>"))
-    )
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:

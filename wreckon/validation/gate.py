@@ -60,6 +60,8 @@ def decision(results: DataFrame) -> DataFrame:
 
 def enforce(cells: DataFrame, book: Rulebook) -> Row:
     """Audit ``cells`` as one file and return the :func:`decision`, or raise if it is a rejection."""
+    if not set(book.cells) <= set(cells.columns):
+        raise RejectedBase(["E001"])
     (outcome,) = decision(Audit(cells, book).results()).collect()
     if not outcome.liberada:
         raise RejectedBase(outcome.regras_criticas)
