@@ -1,22 +1,17 @@
 """Reports that account for what cleaning did to the raw rows and to the balance of the base."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from wreckon.accidents import cleaning
-from wreckon.accidents.diagnosis import raw_cells
-from wreckon.accidents.standardization import read_fields, standardize, with_accident_id
+from wreckon.accidents.standardization import read_fields, standardize
 from wreckon.config import Config
 from wreckon.functions.ratios import percent
-from wreckon.functions.sql import aggregate, assign, inline, literal, one_of, project, struct
+from wreckon.functions.sql import aggregate, assign, inline, literal, project, struct
 from wreckon.functions.text import or_missing
 from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup, union_all
-from wreckon.operators.profiling import melt
 from wreckon.schema import CLASS_COLUMN, RAW_FIELDS, YES
 from wreckon.sources import scratch
-from wreckon.sources.tables import small_table
 
 # The field that identifies an entity of each level within its accident.
 LEVEL_IDENTIFIERS = {
@@ -67,22 +62,13 @@ def before_after(rows: DataFrame, base: DataFrame, reconciled: DataFrame) -> Dat
 
     Repeats come from the :func:`reconciliation`. The base is grouped by id and so has none.
     """
-    measured = list(dict.fromkeys(DISTINCT_MEASURED + NULLS_MEASURED))
-    base_text = project(base, **{name: f"CAST({name} AS STRING)" for name in measured})
-    metrics = [
-        "linhas",
-        *(f"distintos_{name}" for name in DISTINCT_MEASURED),
-        *(f"nulos_{name}" for name in NULLS_MEASURED),
-    ]
-    fixed = [{"metrica": name, "antes": 0, "depois": 0} for name in metrics]
-    fixed.append({"metrica": "colunas", "antes": len(RAW_FIELDS), "depois": len(base.columns)})
+    raw = _quality(read_fields(rows, DISTINCT_MEASURED + NULLS_MEASURED), len(RAW_FIELDS), "antes")
     figures = union_all(
-        _cell_measures(raw_cells(rows, measured), metrics, "antes"),
-        _cell_measures(melt(base_text, measured), metrics, "depois"),
+        raw,
+        _quality(base, len(base.columns), "depois"),
         project(reconciled, metrica="'duplicatas_exatas'", antes="duplicatas", depois="0L"),
-        small_table(rows.sparkSession, fixed, "metrica STRING, antes BIGINT, depois BIGINT"),
     )
-    return aggregate(figures, ["metrica"], antes="sum(antes)", depois="sum(depois)")
+    return aggregate(figures, ["metrica"], antes="max(antes)", depois="max(depois)")
 
 
 def eligibility_summary(base: DataFrame) -> DataFrame:
@@ -111,16 +97,14 @@ def level_consistency(rows: DataFrame, config: Config) -> DataFrame:
 
     ``perdidos_na_primeira`` counts the values that taking an entity's first row would lose.
     """
-    fields_of = {
-        level: [field.name for field in config.dictionary if field.level == level]
-        for level in LEVEL_IDENTIFIERS
-    }
     held = cleaning.held_ids(cleaning.attributes(rows, config))
-    kept = held.excluding(with_accident_id(rows, config))
-    return union_all(*(
-        _level_conflicts(standardize(project(kept, "accident", "linha_origem", *fields), config), level)
-        for level, fields in fields_of.items()
-    ))
+
+    def kept_variants(level: str) -> DataFrame:
+        fields = [field.name for field in config.dictionary if field.level == level]
+        variants = aggregate(rows, ["id", *fields], linha_origem="min(linha_origem)")
+        return held.excluding(standardize(variants, config).withColumnRenamed("id", "accident"))
+
+    return union_all(*(_level_conflicts(kept_variants(level), level) for level in LEVEL_IDENTIFIERS))
 
 
 def victims_by_cause(rows: DataFrame, config: Config) -> DataFrame:
@@ -142,17 +126,16 @@ def victims_by_cause(rows: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def _cell_measures(cells: DataFrame, metrics: Sequence[str], side: str) -> DataFrame:
-    # Only the columns whose distinct values are wanted carry their values into the shuffle.
-    reduced = assign(
-        cells, valor=f"IF(valor IS NULL OR {one_of('coluna', DISTINCT_MEASURED)}, valor, '')"
+def _quality(table: DataFrame, width: int, side: str) -> DataFrame:
+    nulls = {f"nulos_{name}": f"count_if({name} IS NULL)" for name in NULLS_MEASURED}
+    variants = aggregate(table, DISTINCT_MEASURED, linhas="count(*)", **nulls)
+    figures = aggregate(
+        variants,
+        colunas=f"{width}L",
+        **{name: f"coalesce(sum({name}), 0)" for name in ("linhas", *nulls)},
+        **{f"distintos_{name}": f"count(DISTINCT {name})" for name in DISTINCT_MEASURED},
     )
-    figures = aggregate(reduced, ["coluna", "valor"], cells="count(*)").selectExpr(inline([
-        struct(metrica="'linhas'", figure="IF(coluna = 'id', cells, 0L)"),
-        struct(metrica="concat('distintos_', coluna)", figure="IF(valor IS NULL, 0L, 1L)"),
-        struct(metrica="concat('nulos_', coluna)", figure="IF(valor IS NULL, cells, 0L)"),
-    ]))
-    return figures.where(one_of("metrica", metrics)).withColumnRenamed("figure", side)
+    return figures.unpivot([], figures.columns, "metrica", side)
 
 
 def _level_conflicts(rows: DataFrame, level: str) -> DataFrame:

@@ -7,7 +7,13 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import read_fields, standardize, with_accident_id
+from wreckon.accidents.standardization import (
+    read_fields,
+    standard_integer,
+    standard_value,
+    standardize,
+    with_accident_id,
+)
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
@@ -47,11 +53,15 @@ def attributes(rows: DataFrame, config: Config) -> DataFrame:
 
 def entities(rows: DataFrame, config: Config) -> DataFrame:
     """One row per person, vehicle, cause and event type of each id, described by its first row."""
-    flags = ("causa_principal", "ordem_tipo_acidente")
-    needed = project(rows, "linha_origem", "id", *_ENTITY_IDENTIFIERS, *flags, *INDICATORS)
+    texts = ("id", *_ENTITY_IDENTIFIERS, "causa_principal", "ordem_tipo_acidente")
+    values = project(
+        rows,
+        "linha_origem",
+        **{name: standard_value(name, config) for name in texts},
+        **{name: standard_integer(name, config) for name in INDICATORS},
+    )
     values = assign(
-        standardize(needed, config),
-        **{name: to_integer(name) for name in INDICATORS},
+        values,
         is_main_cause=f"{by_fold('causa_principal', {'sim': YES})} = {literal(YES)}",
         is_first_event="ordem_tipo_acidente = '1'",
     )

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wreckon.config import Config, RawField
-from wreckon.functions.numbers import to_number
+from wreckon.functions.numbers import to_integer, to_number
 from wreckon.functions.sql import (
     aggregate,
     assign,
@@ -23,10 +23,10 @@ from wreckon.functions.sql import (
     quoted,
     text_array,
 )
-from wreckon.functions.text import as_read, by_fold, components, fold, is_plain, matches, tidy
+from wreckon.functions.steps import Step, chain, change_records
+from wreckon.functions.text import as_read, by_fold, components, empty_as_null, fold, is_plain, matches, tidy
 from wreckon.operators.joins import Lookup
 from wreckon.operators.profiling import melt
-from wreckon.operators.rewrite import Step, cells_where, chain, trace_steps
 from wreckon.schema import ABSENCE_MARKERS, RAW_FIELDS
 
 LAYOUT = "tracado_via"
@@ -58,6 +58,14 @@ def standard_value(field: str, config: Config) -> str:
     return _cleaned(quoted(field), _field_steps(config)[field])
 
 
+def standard_integer(field: str, config: Config) -> str:
+    """SQL for the integer of a raw field's standardized value."""
+    value, general = quoted(field), let(standard_value(field, config), to_integer)
+    if _field_steps(config)[field]:
+        return general
+    return f"IF({value} IN ('0', '1'), CAST({value} AS INT), {general})"
+
+
 def standardize(rows: DataFrame, config: Config) -> DataFrame:
     """Standardize whichever raw fields ``rows`` has, in one projection; other columns stay."""
     steps = _field_steps(config)
@@ -78,13 +86,21 @@ def category_rule(field: str) -> str:
 
 def audit(rows: DataFrame, config: Config) -> DataFrame:
     """Every change that a cleaning step makes to a value, with the value before and after."""
-    steps = _field_steps(config)
-    may_change = {name: _may_change(quoted(name), steps[name]) for name in steps}
-    origin = {name: name for name in ("linha_origem", "arquivo_origem")}
-    cells = cells_where(rows, may_change, **origin, id_origem=standard_value("id", config))
-    tidying = Step(TIDY_RULE, lambda value: f"IF({is_plain(value)}, {value}, {tidy(value)})")
+    of_plain, of_untidy = [], []
+    for name, steps in _field_steps(config).items():
+        value = quoted(name)
+        of_plain += [f"IF({is_plain(value)}, {record}, NULL)" for record in change_records(name, steps, value)]
+        of_untidy.append(_by_form(value, plain="NULL", untidy=_untidy_changes(name, steps)))
+    changes = project(
+        rows,
+        "linha_origem",
+        "arquivo_origem",
+        id_origem=standard_value("id", config),
+        of_plain=f"array({', '.join(of_plain)})",
+        of_untidy=f"array({', '.join(of_untidy)})",
+    ).selectExpr("*", "inline(array_compact(concat(of_plain, flatten(array_compact(of_untidy)))))")
     return project(
-        trace_steps(cells, {name: [tidying, *steps[name]] for name in steps}),
+        changes,
         "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
         "valor_anterior", "valor_posterior",
     )
@@ -152,17 +168,23 @@ def fields_for_review(rows: DataFrame) -> DataFrame:
 
 def _cleaned(value: str, steps: Sequence[Step]) -> str:
     """SQL for a raw value after reading, tidying and the further ``steps`` of its field."""
-    tidied = let(tidy(value), partial(chain, steps)) if steps else tidy(value)
-    return case({is_plain(value): chain(steps, value), _is_present(value): tidied})
+    tidied = let(tidy(value), partial(chain, steps))
+    return _by_form(value, plain=chain(steps, value), untidy=tidied)
+
+
+def _untidy_changes(field: str, steps: Sequence[Step]) -> str:
+    """SQL for the change records of a value that has to be tidied before its ``steps``."""
 
+    def records(tidied: str) -> str:
+        tidying = Step(TIDY_RULE, lambda _: tidied)
+        return f"array({', '.join(change_records(field, [tidying, *steps], quoted(field)))})"
 
-def _may_change(value: str, steps: Sequence[Step]) -> str:
-    changed = f"NOT ({chain(steps, value)} <=> {value})" if steps else "FALSE"
-    return f"IF({is_plain(value)}, {changed}, {_is_present(value)})"
+    return let(tidy(quoted(field)), records)
 
 
-def _is_present(value: str) -> str:
-    return f"NOT {one_of(value, ABSENCE_MARKERS)}"
+def _by_form(value: str, plain: str, untidy: str) -> str:
+    """Choose the quick or the thorough treatment of a raw value; an absence marker gives null."""
+    return case({is_plain(value): plain, f"NOT {one_of(value, ABSENCE_MARKERS)}": untidy})
 
 
 def _field_steps(config: Config) -> dict[str, list[Step]]:
@@ -194,8 +216,7 @@ def _canonical_layout(value: str, labels: Mapping[str, str]) -> str:
     """SQL for the sorted, distinct labels of a tidied layout; null if it has no component."""
     mapped = f"transform({components(value)}, part -> {by_fold('part', labels)})"
     joined = f"array_join(sort_array(array_distinct({mapped})), ';')"
-    several = let(joined, lambda text: f"IF({text} = '', NULL, {text})")
-    return f"IF(contains({value}, ';'), {several}, {by_fold(value, labels)})"
+    return f"IF(contains({value}, ';'), {empty_as_null(joined)}, {by_fold(value, labels)})"
 
 
 def _impossible_age(value: str) -> str:

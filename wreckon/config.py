@@ -1,10 +1,13 @@
 """The four small tables that steer every job: dictionary, category maps and quality contract."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from io import BytesIO
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from wreckon.errors import InputError
@@ -71,11 +74,7 @@ class Config:
     @cached_property
     def dictionary(self) -> tuple[RawField, ...]:
         """The raw fields in file order."""
-        records = self._records(
-            "raw_dictionary",
-            required="coluna STRING, posicao INT, nivel STRING, categorica BOOLEAN",
-            optional="padrao STRING, tokens_ausencia ARRAY<STRING>, grafias ARRAY<STRING>",
-        )
+        records = self._records("raw_dictionary", ("coluna", "posicao", "nivel", "categorica"))
         return tuple(
             RawField(
                 name=record["coluna"],
@@ -92,20 +91,15 @@ class Config:
     def category_maps(self) -> dict[str, dict[str, str]]:
         """For each mapped field, its standard labels by folded spelling."""
         maps: dict[str, dict[str, str]] = {}
-        for record in self._records("category_maps", "coluna STRING, chave STRING, rotulo STRING"):
+        for record in self._records("category_maps", ("coluna", "chave", "rotulo")):
             maps.setdefault(record["coluna"], {})[record["chave"]] = record["rotulo"]
         return maps
 
     @cached_property
     def columns(self) -> tuple[ColumnSpec, ...]:
         """The contract's columns in export order."""
-        records = self._records(
-            "contract_columns",
-            required="coluna STRING, posicao INT, tipo STRING, papel STRING, "
-            "nulo_permitido BOOLEAN, severidade STRING",
-            optional="padrao STRING, minimo DOUBLE, maximo DOUBLE, dominio ARRAY<STRING>, "
-            "ordem_entrada INT",
-        )
+        required = ("coluna", "posicao", "tipo", "papel", "nulo_permitido", "severidade")
+        records = self._records("contract_columns", required)
         return tuple(
             ColumnSpec(
                 name=record["coluna"],
@@ -125,9 +119,7 @@ class Config:
     @cached_property
     def rules(self) -> dict[str, RuleSpec]:
         """The contract's structural, temporal, cross-field and modelling rules by name."""
-        records = self._records(
-            "contract_rules", "regra STRING, severidade STRING", optional="colunas ARRAY<STRING>"
-        )
+        records = self._records("contract_rules", ("regra", "severidade"))
         return {
             record["regra"]: RuleSpec(record["severidade"], tuple(record.get("colunas") or ()))
             for record in records
@@ -142,28 +134,28 @@ class Config:
             raise InputError(f"the contract allows inputs that leak: {', '.join(leaking)}")
         return tuple(column.name for column in sorted(allowed, key=lambda spec: spec.input_order))
 
-    def _records(self, table: str, required: str, optional: str = "") -> list[dict]:
-        parquet, lines = f"{self.folder}/{table}.parquet", f"{self.folder}/{table}.jsonl"
-        path = next((path for path in (parquet, lines) if files.exists(self.spark, path)), None)
+    def _records(self, table: str, required: Sequence[str]) -> list[dict]:
+        candidates = (f"{self.folder}/{table}.{kind}" for kind in ("parquet", "jsonl"))
+        path = next((path for path in candidates if files.exists(self.spark, path)), None)
         if path is None:
             raise InputError(f"configuration table {table} not found in {self.folder}")
         if files.size(self.spark, path) > MAX_TABLE_BYTES:
             raise InputError(f"{path} is too large for a configuration table")
-
-        if path == parquet:
-            ddl = ", ".join(filter(None, (required, optional)))
-            records = [row.asDict() for row in self.spark.read.schema(ddl).parquet(path).collect()]
-        else:
-            records = self._json_lines(path)
-
-        for name in (declaration.split()[0] for declaration in required.split(",")):
+        try:
+            records = self._parquet(path) if path.endswith(".parquet") else self._json_lines(path)
+        except (TypeError, ValueError) as error:
+            raise InputError(f"{path} is unreadable: {error}") from error
+        for name in required:
             if any(record.get(name) is None for record in records):
                 raise InputError(f"{path} has a row without {name}")
         return records
 
+    def _parquet(self, path: str) -> list[dict]:
+        is_file = files.is_file(self.spark, path)
+        parts = [path] if is_file else files.matching(self.spark, f"{path}/[!_.]*")
+        readers = (pq.ParquetFile(BytesIO(files.read_bytes(self.spark, part))) for part in parts)
+        return [record for reader in readers for record in reader.read().to_pylist()]
+
     def _json_lines(self, path: str) -> list[dict]:
-        try:
-            lines = files.read_text(self.spark, path).split("\n")
-            return [dict(json.loads(line)) for line in lines if line.strip()]
-        except (TypeError, ValueError) as error:
-            raise InputError(f"unreadable JSON in {path}: {error}") from error
+        lines = files.read_bytes(self.spark, path).splitlines()
+        return [dict(json.loads(line)) for line in lines if line.strip()]

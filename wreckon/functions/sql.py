@@ -38,7 +38,7 @@ def text_array(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
 
 
-def one_of(value: str, choices: Iterable[str]) -> str:
+def one_of(value: str, choices: Iterable[str | int]) -> str:
     """Whether ``value`` is exactly one of the constant ``choices``."""
     listed = ", ".join(map(literal, choices))
     return f"({value} IN ({listed}))" if listed else "FALSE"

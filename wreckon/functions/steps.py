@@ -1,0 +1,35 @@
+"""Named, ordered rewrites of a value, applied silently or with a record of every change."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from wreckon.functions.sql import literal, struct
+
+
+class Step(NamedTuple):
+    """A rule name and the function that turns a value's SQL into the rewritten value's SQL."""
+
+    rule: str
+    rewrite: Callable[[str], str]
+
+
+def chain(steps: Sequence[Step], value: str) -> str:
+    """SQL for ``value`` after all the ``steps``."""
+    for step in steps:
+        value = step.rewrite(value)
+    return value
+
+
+def change_records(column: str, steps: Sequence[Step], value: str) -> list[str]:
+    """Per step, SQL for a record of what it does to ``value``; null where it changes nothing."""
+    records = []
+    for step in steps:
+        before, value = value, step.rewrite(value)
+        record = struct(
+            coluna=literal(column),
+            regra=literal(step.rule),
+            valor_anterior=before,
+            valor_posterior=value,
+        )
+        records.append(f"IF({before} <=> {value}, NULL, {record})")
+    return records

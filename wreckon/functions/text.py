@@ -38,6 +38,11 @@ def trim(value: str) -> str:
     return f"btrim({value}, {literal(WHITE_SPACE)})"
 
 
+def empty_as_null(value: str) -> str:
+    """Null for the empty text. Unlike ``nullif`` in a branch, this computes ``value`` only once."""
+    return f"get(array_remove(array({value}), ''), 0)"
+
+
 def is_plain(value: str) -> str:
     """A quick test that most values pass: neither :func:`as_read` nor :func:`tidy` changes it."""
     return matches(value, _NO_MARKER + _PLAIN_LATIN)
@@ -48,7 +53,7 @@ def tidy(value: str) -> str:
     composed = f"java_method({_NORMALIZER}, 'compose', coalesce({value}, ''), FALSE)"
     visible = f"regexp_replace({composed}, {_INVISIBLE_RUN}, ' ')"
     collapsed = f"regexp_replace({visible}, {_SPACE_RUN}, ' ')"
-    return let(trim(collapsed), lambda text: f"IF({text} = '', NULL, {text})")
+    return empty_as_null(trim(collapsed))
 
 
 def fold(value: str) -> str:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, assign, constant, project, text_array
+from wreckon.functions.sql import aggregate, assign, constant, one_of, project, text_array
 from wreckon.mining.examples import CLASS_COUNTS, CLASS_SUMS, categories
 from wreckon.schema import CLASSES
 from wreckon.sources import scratch
@@ -128,8 +128,7 @@ def _supported_patterns(coded: DataFrame, supported: str, max_size: int) -> Iter
         if not found:
             return
         yield from found
-        survivors = small_table(coded.sparkSession, ({"code": row.code} for row in found), "code BIGINT")
-        matches = matches.join(F.broadcast(survivors), "code", "semi")
+        matches = matches.where(one_of("code", (row.code for row in found)))
 
 
 def _class_sizes(examples: DataFrame) -> dict[str, int]:

@@ -49,12 +49,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _locate(spark, require(spark, path))
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -67,7 +67,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     try:
-        return json.loads(read_text(spark, path))
+        return json.loads(read_bytes(spark, path))
     except ValueError as error:
         raise InputError(f"unreadable JSON in {path}: {error}") from error
 

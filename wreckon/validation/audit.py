@@ -27,6 +27,7 @@ from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup, union_all
 from wreckon.operators.ranking import leading_rows
 from wreckon.schema import CLASS_COLUMN
+from wreckon.session import spread
 from wreckon.sources import scratch
 from wreckon.sources.tables import require_columns
 from wreckon.validation.rules import (
@@ -63,7 +64,7 @@ class Audit:
 
     def tallies(self, marked: DataFrame | None = None) -> DataFrame:
         """One row per file, whose ``tallies`` map each mark to the number of rows that carry it."""
-        marked = mark_rows(self.cells, self.book) if marked is None else marked
+        marked = self._marked() if marked is None else marked
         marks = project(marked, *self.scope, mark="explode(concat(regras, counters))")
         counts = [aggregate(marks, [*self.scope, "mark"], n="count(*)")]
         if REPEATED_ID in self.book.rules:
@@ -81,13 +82,13 @@ class Audit:
 
         Pass this to :meth:`tallies` and :meth:`examples` to evaluate the rules just once for both.
         """
-        marked = self._with_cells(mark_rows(self.cells, self.book))
+        marked = self._with_cells(self._marked())
         return scratch.stage(project(marked, *self.scope, "linha", "regras", "counters", "cells"))
 
     def violating_rows(self, keep: Sequence[str] = ()) -> DataFrame:
         """Each offending row with the rules it breaks and the gravest of their severities."""
         identity = ("linha", *keep, "id")
-        own = mark_rows(self.cells, self.book).where("size(regras) > 0")
+        own = self._marked().where("size(regras) > 0")
         findings = union_all(
             project(own, *identity, "regras"), project(self._repeat_findings(), *identity, "regras")
         )
@@ -104,7 +105,7 @@ class Audit:
 
     def examples(self, marked: DataFrame | None = None, k: int = EXAMPLES_PER_RULE) -> DataFrame:
         """Each broken rule's first ``k`` offending rows, with the cells that the rule reads."""
-        marked = self._with_cells(mark_rows(self.cells, self.book)) if marked is None else marked
+        marked = self._with_cells(self._marked()) if marked is None else marked
         needed = (*self.scope, "linha", "regras", "cells")
         findings = union_all(
             project(marked, *needed), project(self._with_cells(self._repeat_findings()), *needed)
@@ -127,6 +128,9 @@ class Audit:
             *self.scope, "regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes"
         )
 
+    def _marked(self) -> DataFrame:
+        return mark_rows(spread(self.cells), self.book)
+
     @cached_property
     def _repeats(self) -> "Repeats":
         return Repeats(self.cells, self.book.cells, self.scope)
