@@ -5,7 +5,15 @@ from datetime import UTC, datetime
 from random import Random
 
 from tests.builders import FIGURES, WITHOUT_CLASS, base_row, manifest, numbered, raw_line, raw_row
-from wreckon.schema import ACCIDENT_ATTRIBUTES, BASE_COLUMNS, FATAL, INDICATORS, INJURED, NO_VICTIMS, RAW_FIELDS
+from wreckon.schema import (
+    ACCIDENT_ATTRIBUTES,
+    BASE_COLUMNS,
+    FATAL,
+    INDICATORS,
+    INJURED,
+    NO_VICTIMS,
+    RAW_FIELDS,
+)
 
 EM_SPACE, ZERO_WIDTH, BYTE_ORDER_MARK = chr(0x2003), chr(0x200B), chr(0xFEFF)
 
@@ -69,7 +77,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 def _spoiled(random: Random, row: dict, fields, chance: float) -> dict:
     odd = {
-        name: random.choice(BY_FIELD[name] if name in BY_FIELD and random.random() < 0.7 else ANYWHERE)
+        name: random.choice(
+            BY_FIELD[name] if name in BY_FIELD and random.random() < 0.7 else ANYWHERE
+        )
         for name in fields
         if random.random() < chance
     }
@@ -81,7 +91,9 @@ def _disguised(random: Random, row: dict, fields, chance: float) -> dict:
     return row | {name: random.choice(DISGUISES)(row[name]) for name in chosen}
 
 
-def _accident(random: Random, accident_id: str | None, size: int, month: int | None = None) -> list[dict]:
+def _accident(
+    random: Random, accident_id: str | None, size: int, month: int | None = None
+) -> list[dict]:
     shared = _spoiled(random, raw_row(id=accident_id), ACCIDENT_ATTRIBUTES, 0.35)
     details = [name for name in RAW_FIELDS if name not in ("id", *ACCIDENT_ATTRIBUTES)]
     rows = []
@@ -100,7 +112,9 @@ def _accident(random: Random, accident_id: str | None, size: int, month: int | N
             random.choice(ACCIDENT_ATTRIBUTES): None,
         }
         if size < 50:
-            row = _disguised(random, _spoiled(random, row, ACCIDENT_ATTRIBUTES, 0.003), RAW_FIELDS, 0.04)
+            row = _disguised(
+                random, _spoiled(random, row, ACCIDENT_ATTRIBUTES, 0.003), RAW_FIELDS, 0.04
+            )
         rows.append(_spoiled(random, row, details, 0.12))
     return rows
 
@@ -109,7 +123,9 @@ def _raw_rows(random: Random) -> list[dict]:
     ids = [*map(str, range(940, 1080)), None, "NA", " NA ", " ", "abc", "0941", " 77 ", "-5"]
     rows = [row for name in ids for row in _accident(random, name, random.randint(1, 8))]
     rows += _accident(random, "5", len(rows) // 2)
-    rows += [row | {"recebido_em": datetime(2025, 12, 1, tzinfo=UTC)} for row in random.sample(rows, 60)]
+    rows += [
+        row | {"recebido_em": datetime(2025, 12, 1, tzinfo=UTC)} for row in random.sample(rows, 60)
+    ]
     rows += [raw_row(id="6", marca=marker) for marker in (None, "", "NA", "null")]
     rows += [raw_row(id="7", delegacia="a", uop="bc"), raw_row(id="7", delegacia="ab", uop="c")]
     random.shuffle(rows)
@@ -118,8 +134,14 @@ def _raw_rows(random: Random) -> list[dict]:
 
 def _revisions(random: Random) -> list[dict]:
     ids = [*map(str, range(1030, 1090)), None, "77"]
-    versions = [(name, month) for name in ids for month in random.sample((8, 9), random.randint(1, 2))]
-    rows = [row for name, month in versions for row in _accident(random, name, random.randint(1, 6), month)]
+    versions = [
+        (name, month) for name in ids for month in random.sample((8, 9), random.randint(1, 2))
+    ]
+    rows = [
+        row
+        for name, month in versions
+        for row in _accident(random, name, random.randint(1, 6), month)
+    ]
     return numbered([*rows, raw_row(id="6", marca="outra")])
 
 
@@ -132,9 +154,14 @@ def _file_lines(random: Random) -> list[dict]:
         "colliding": (*RAW_FIELDS, "condicao_meteorologica", "x", "x"),
         "incomplete": (" id", *RAW_FIELDS[1:-1]),
     }
-    files = {"header_only": [";".join(RAW_FIELDS)], "blank": ["", "1"], "torn": ['"id";"pes', "1;2"]}
+    files = {
+        "header_only": [";".join(RAW_FIELDS)], "blank": ["", "1"], "torn": ['"id";"pes', "1;2"]
+    }
     for name, header in headers.items():
-        rows = [_spoiled(random, raw_row(), RAW_FIELDS, 0.1) for _ in range(150 if name == "plain" else 9)]
+        rows = [
+            _spoiled(random, raw_row(), RAW_FIELDS, 0.1)
+            for _ in range(150 if name == "plain" else 9)
+        ]
         good, bare = raw_line(raw_row(), header), ";".join("1" for _ in header)
         files[name] = [
             ";".join(header), *(raw_line(row, header) for row in rows), good, good, bare, "", " ",
@@ -153,8 +180,15 @@ def _published(random: Random) -> list[dict]:
     rows = []
     lenient = ("municipio", "fase_dia", "condicao_metereologica", "tracado_via", "km", "uop")
     for number in range(1500):
-        place = {"uso_solo": random.choice(("Urbano", "Rural")), "tracado_via": random.choice(("Reta", "Curva"))}
-        odds = (5 if place["uso_solo"] == "Urbano" else 1, 6, 4 if place["tracado_via"] == "Curva" else 0.5)
+        place = {
+            "uso_solo": random.choice(("Urbano", "Rural")),
+            "tracado_via": random.choice(("Reta", "Curva")),
+        }
+        odds = (
+            5 if place["uso_solo"] == "Urbano" else 1,
+            6,
+            4 if place["tracado_via"] == "Curva" else 0.5,
+        )
         (severity,) = random.choices((NO_VICTIMS, INJURED, FATAL), odds)
         unusual = {0: WITHOUT_CLASS, 1: {"classificacao_acidente": "Ignorado"}}.get(number % 40, {})
         row = _spoiled(random, base_row(number, severity, **place, **unusual), lenient, 0.08)
@@ -167,7 +201,9 @@ def _drafts(random: Random) -> tuple[list[dict], list[dict]]:
     manifests = [
         manifest(1, 120, cabecalho=BYTE_ORDER_MARK + ";".join(BASE_COLUMNS)),
         manifest(2, 400, linhas_mantidas=2**63 - 1),
-        manifest(3, 20, [name for name in BASE_COLUMNS if name not in incomplete], reconciliar=False),
+        manifest(
+            3, 20, [name for name in BASE_COLUMNS if name not in incomplete], reconciliar=False
+        ),
         manifest(4, 20, ("", " ", "Unnamed: 0", "INDEX", "level_0", "", *BASE_COLUMNS, "km", "z")),
         manifest(5, 0),
         manifest(6, 3, cabecalho="", **dict.fromkeys(FIGURES)),

@@ -14,7 +14,9 @@ class PlainNode(NamedTuple):
 def grow(examples, inputs, depth, balanced, min_leaf=50) -> dict[str, PlainNode]:
     """The nodes by path, found by trying every split of every node."""
     sizes = Counter(example["classe"] for example in examples)
-    weight = {label: 1 / (len(sizes) * n if balanced else len(examples)) for label, n in sizes.items()}
+    weight = {
+        label: 1 / (len(sizes) * n if balanced else len(examples)) for label, n in sizes.items()
+    }
     nodes = {}
 
     def impurity(counts):

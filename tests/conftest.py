@@ -10,6 +10,9 @@ from tests.builders import write_dataset
 from wreckon.config import Config
 from wreckon.session import LAUNCH_SETTINGS, tune
 
+# On small tables the JVM's optimizing compiler costs more time than it wins.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config(map=LAUNCH_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")

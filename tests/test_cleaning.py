@@ -107,7 +107,9 @@ def test_picks_skip_earlier_picks_when_all_criteria_overlap(spark, size):
     assert evidence.spread_picks(candidates, ["TRUE"] * 5) == expected
 
 
-def test_cleaning_job_writes_all_its_tables_and_a_rerun_replaces_them(spark, config, awkward, tmp_path):
+def test_cleaning_job_writes_all_its_tables_and_a_rerun_replaces_them(
+    spark, config, awkward, tmp_path
+):
     rows, output = Dataset(spark, awkward).raw_rows(), str(tmp_path)
     clean.run(raw(spark, raw_row()), config, output)
     for table in ("quarantine", "fields_for_review"):
@@ -127,7 +129,9 @@ def test_cleaning_job_writes_all_its_tables_and_a_rerun_replaces_them(spark, con
         "class_composition": cleaning_sql.CLASS_COMPOSITION,
         "trial/base": cleaning_sql.TRIAL_BASE.replace("LIMIT 5000", "LIMIT 10"),
     }.items():
-        assert_same_rows(rows_of(read_table(spark, f"{output}/{table}")), run_sql(statement, awkward))
+        assert_same_rows(
+            rows_of(read_table(spark, f"{output}/{table}")), run_sql(statement, awkward)
+        )
 
     parts = sorted((tmp_path / "persons").glob("part-*"))
     persons = [row for part in parts for row in pq.read_table(part).to_pylist()]
@@ -137,7 +141,9 @@ def test_cleaning_job_writes_all_its_tables_and_a_rerun_replaces_them(spark, con
 
 
 def test_diagnosis_job_writes_frequencies_and_a_summary(spark, config, awkward, tmp_path):
-    diagnose.run(Dataset(spark, awkward).raw_rows().selectExpr("*", "1 AS nota"), config, str(tmp_path))
+    diagnose.run(
+        Dataset(spark, awkward).raw_rows().selectExpr("*", "1 AS nota"), config, str(tmp_path)
+    )
     assert json.loads((tmp_path / "columns.json").read_text()) == {"ausentes": [], "extras": ["nota"]}
     assert_same_rows(
         rows_of(read_table(spark, f"{tmp_path}/category_frequencies")),
@@ -146,9 +152,13 @@ def test_diagnosis_job_writes_frequencies_and_a_summary(spark, config, awkward,
     summary = json.loads((tmp_path / "summary.json").read_text("utf-8"))
     assert [summary["granularidade"]] == run_sql(diagnosis_sql.GRAIN, awkward)
     assert [summary["datas_e_idades"]] == run_sql(diagnosis_sql.DATES_AND_AGES, awkward)
-    assert summary["duplicatas_exatas"]["grupos"] == len(run_sql(diagnosis_sql.EXACT_DUPLICATES, awkward))
+    assert summary["duplicatas_exatas"]["grupos"] == len(
+        run_sql(diagnosis_sql.EXACT_DUPLICATES, awkward)
+    )
     assert_same_rows(summary["conflitos_de_chave"], run_sql(diagnosis_sql.KEY_CONFLICTS, awkward))
-    assert_same_rows(summary["somas_de_vitimas"], run_sql(diagnosis_sql.VICTIM_SUM_INFLATION, awkward))
+    assert_same_rows(
+        summary["somas_de_vitimas"], run_sql(diagnosis_sql.VICTIM_SUM_INFLATION, awkward)
+    )
 
 
 def test_evidence_for_given_ids(spark, config, awkward, tmp_path):
@@ -168,5 +178,7 @@ def test_evidence_for_given_ids(spark, config, awkward, tmp_path):
         assert sorted(shown) == sound and shown["6"] == land_use
     (inflated,) = run_sql(diagnosis_sql.MOST_INFLATED_ACCIDENT, awkward)
     assert [row["id"] for row in written("inflated_raw")] == [inflated["id"]] * inflated["linhas_brutas"]
-    cleaned = [row for row in run_sql(cleaning_sql.CLEAN_BASE, awkward) if row["id"] == inflated["id"]]
+    cleaned = [
+        row for row in run_sql(cleaning_sql.CLEAN_BASE, awkward) if row["id"] == inflated["id"]
+    ]
     assert_same_rows(written("inflated_clean"), cleaned)

@@ -13,7 +13,9 @@ from wreckon.schema import BASE_COLUMNS, NO_VICTIMS, RAW_FIELDS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-UNHURT = {"classificacao_acidente": NO_VICTIMS, "ilesos": "1", "feridos_leves": "0", "uso_solo": "Sim"}
+UNHURT = {
+    "classificacao_acidente": NO_VICTIMS, "ilesos": "1", "feridos_leves": "0", "uso_solo": "Sim"
+}
 
 
 def wreckon(command: str, source: Path | str, output: Path, *options: str) -> int:
@@ -36,7 +38,9 @@ def write_export(path: Path, rows: list[dict], columns=BASE_COLUMNS) -> Path:
 
 
 def receipts(output: Path) -> dict[str, dict]:
-    return {path.stem: json.loads(path.read_text()) for path in (output / "_receipts").glob("*.json")}
+    return {
+        path.stem: json.loads(path.read_text()) for path in (output / "_receipts").glob("*.json")
+    }
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +61,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(finished_run):
     assert {stage: receipt["figures"] for stage, receipt in final.items()} == {
         "ingestao": {"linhas": 203},
         "diagnostico": {"nulos": 0},
-        "limpeza": {"duplicatas": 1, "quarentena": 2, "mantidas": 200, "ocorrencias": 200, "pessoas": 200},
+        "limpeza": {
+            "duplicatas": 1, "quarentena": 2, "mantidas": 200, "ocorrencias": 200, "pessoas": 200
+        },
         "validacao": {"criticas": 0, "avisos": 0},
         "analise": {"grupos": 8},
         "treino": {"treino": 160, "teste": 40},
@@ -85,7 +91,9 @@ def test_outputs_of_a_run_feed_the_single_commands(spark, finished_run, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"))[0]["passou"] == 177
     assert wreckon("score", cleaned / "base", tmp_path, "--model", str(model)) == SUCCESS
     scores = rows_of(spark.read.parquet(f"{tmp_path}/scores"))
-    assert len(scores) == 200 and all(row["classe_prevista"] == row["classe_registrada"] for row in scores)
+    assert len(scores) == 200 and all(
+        row["classe_prevista"] == row["classe_registrada"] for row in scores
+    )
 
 
 def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
@@ -112,7 +120,19 @@ def test_an_exported_index_fails_validation(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["ingest", "diagnose", "clean", "export", "validate", "evidence", "analyze", "train", "run", "merge", "stream rows"],
+    [
+        "ingest",
+        "diagnose",
+        "clean",
+        "export",
+        "validate",
+        "evidence",
+        "analyze",
+        "train",
+        "run",
+        "merge",
+        "stream rows",
+    ],
 )
 def test_missing_input_is_an_operational_error(tmp_path, command):
     assert wreckon(command, tmp_path / "nowhere", tmp_path / "output") == OPERATIONAL_ERROR

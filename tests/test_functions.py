@@ -20,10 +20,16 @@ from wreckon.validation.cells import Readings, is_padded
 
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 INVISIBLE = "".join(map(chr, (0xA0, 0x200B, 0x200C, 0x200D, 0xFEFF, 9, 10, 13)))
-ALPHABET = "aN;é ÃºßÅ¨" * 3 + SPACES + INVISIBLE + "".join(map(chr, (0x1C, 0x301, 0x327, 0x212B, 0xFB01, 0x1F600)))
+ALPHABET = "aN;é ÃºßÅ¨" * 3 + SPACES + INVISIBLE + "".join(
+    map(chr, (0x1C, 0x301, 0x327, 0x212B, 0xFB01, 0x1F600))
+)
 RANDOM = Random(1)
-TEXTS = [*ANYWHERE[1:], *("".join(RANDOM.choices(ALPHABET, k=RANDOM.randint(1, 7))) for _ in range(3000))]
-NUMERALS = [*NUMBERS, *(f"\xa0{number}\n" for number in NUMBERS), *ANYWHERE[1:], "-0," + "0" * 90 + "1"]
+TEXTS = [
+    *ANYWHERE[1:], *("".join(RANDOM.choices(ALPHABET, k=RANDOM.randint(1, 7))) for _ in range(3000))
+]
+NUMERALS = [
+    *NUMBERS, *(f"\xa0{number}\n" for number in NUMBERS), *ANYWHERE[1:], "-0," + "0" * 90 + "1"
+]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -62,7 +68,12 @@ def number(value, fraction="([,.][0-9]+)?"):
 
 @pytest.mark.parametrize(
     ("function", "model"),
-    [(text.tidy, tidy), (text.fold, fold), (text.components, components), (text.trim, lambda v: v.strip(SPACES))],
+    [
+        (text.tidy, tidy),
+        (text.fold, fold),
+        (text.components, components),
+        (text.trim, lambda v: v.strip(SPACES)),
+    ],
 )
 def test_text_functions(evaluate, function, model):
     assert evaluate(function, [*TEXTS, None]) == {None: None} | {v: model(v) for v in TEXTS}
@@ -76,7 +87,9 @@ def test_plain_values_really_need_no_cleaning(evaluate):
 
 def test_usual_and_unusual_spellings_get_the_same_label(evaluate):
     labels = {"nao": "Rural", "ceu claro": "Céu Claro"}
-    spellings = ["Não", "NÃO", "nao", "Rural", "rural", "Céu claro", "CEU  CLARO", "Sim", "céu", None]
+    spellings = [
+        "Não", "NÃO", "nao", "Rural", "rural", "Céu claro", "CEU  CLARO", "Sim", "céu", None
+    ]
     expected = {value: value and labels.get(fold(value), value) for value in spellings}
     assert evaluate(lambda value: text.by_fold(value, labels), spellings) == expected
 
@@ -102,7 +115,9 @@ def test_decimals_are_written_half_up_with_an_unsigned_zero(evaluate, places):
         rounded = number(value).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
         return f"{rounded:zf}".replace(".", ",")
 
-    actual = evaluate(lambda value: numbers.format_decimal(numbers.to_number(value), places), NUMERALS)
+    actual = evaluate(
+        lambda value: numbers.format_decimal(numbers.to_number(value), places), NUMERALS
+    )
     assert actual == {v: None if number(v) is None else written(v) for v in NUMERALS}
 
 
@@ -110,13 +125,23 @@ def test_percentages_round_exact_halves_up_at_any_size(spark):
     pairs = [(1, 800), (29, 20000), (1, 3), (0, 5), (10**15 - 1, 8 * 10**17), (10**15, 8 * 10**17)]
     rows = small_table(spark, ({"a": a, "b": b} for a, b in [*pairs, (1, 0)]), "a BIGINT, b BIGINT")
     with localcontext(prec=60):
-        expected = [float((Decimal(100 * a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs]
+        expected = [
+            float((Decimal(100 * a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs
+        ]
     assert [row["pct"] for row in rows_of(project(rows, pct=percent("a", "b", 2)))] == [*expected, None]
 
 
 def test_only_real_days_in_the_exact_format_are_dates(evaluate):
     read = evaluate(dates.to_date, [*BY_FIELD["data_inversa"], "2025-01-04\n", " 2025-01-04"])
-    valid = ("2024-02-29", "0001-01-01", "1582-10-10", "2026-09-12", "2026-09-13", "9999-12-31", "2025-12-31")
+    valid = (
+        "2024-02-29",
+        "0001-01-01",
+        "1582-10-10",
+        "2026-09-12",
+        "2026-09-13",
+        "9999-12-31",
+        "2025-12-31",
+    )
     assert {value: day for value, day in read.items() if day} == {v: date.fromisoformat(v) for v in valid}
 
 

@@ -38,7 +38,9 @@ def examples(spark, folder):
 
 def test_split_is_exact_within_each_class_and_ignores_id_order(examples):
     for label in CLASSES.values():
-        rows = sorted((row for row in examples if row["classe"] == label), key=lambda row: int(row["id"]))
+        rows = sorted(
+            (row for row in examples if row["classe"] == label), key=lambda row: int(row["id"])
+        )
         folds = Counter(row["dobra"] for row in rows)
         tested = folds.pop(None)
         assert tested == round(len(rows) / 5) == sum(row["conjunto"] == "teste" for row in rows)
@@ -69,7 +71,12 @@ def test_tree_importances(spark, folder, examples):
     total = sum(map(sum, gains.values()))
     ranked = sorted(gains, key=lambda name: (-sum(gains[name]), name))[:25]
     expected = [
-        {"atributo": name, "posicao": place, "importancia": sum(gains[name]) / total, "divisoes": len(gains[name])}
+        {
+            "atributo": name,
+            "posicao": place,
+            "importancia": sum(gains[name]) / total,
+            "divisoes": len(gains[name]),
+        }
         for place, name in enumerate(ranked, 1)
     ]
     assert_same_rows(rows_of(modelling.tree_importances(spark, folder)), expected)
@@ -82,12 +89,18 @@ def test_depth_search_equals_one_fit_per_depth_and_fold(spark, folder, examples)
     for (depth, fold), row in search.items():
         seen = [example for example in examples if example["dobra"] not in (None, fold)]
         tree = brute_force.grow(seen, MODEL_INPUTS, depth, balanced=True)
-        pairs = [(e["classe"], brute_force.predict(tree, e)) for e in examples if e["dobra"] == fold]
-        assert (row["exemplos"], row["macro_f1"]) == (len(pairs), pytest.approx(brute_force.macro_f1(pairs)))
+        pairs = [
+            (e["classe"], brute_force.predict(tree, e)) for e in examples if e["dobra"] == fold
+        ]
+        assert (row["exemplos"], row["macro_f1"]) == (
+            len(pairs), pytest.approx(brute_force.macro_f1(pairs))
+        )
         scores[depth].append(row["macro_f1"])
     best = max(DEPTHS, key=lambda depth: mean(scores[depth]))
     for (depth, _), row in search.items():
-        assert (row["media"], row["escolhida"]) == (pytest.approx(mean(scores[depth])), depth == best)
+        assert (row["media"], row["escolhida"]) == (
+            pytest.approx(mean(scores[depth])), depth == best
+        )
     assert 0.34 <= mean(scores[best]) <= 0.65
 
 
@@ -98,15 +111,21 @@ def test_held_out_results(spark, folder, examples, balanced):
     overall, baseline = report["arvore", FATAL], report["referencia", FATAL]
     training = [example for example in examples if example["conjunto"] == "treino"]
     tree = brute_force.grow(training, MODEL_INPUTS, overall["profundidade"], balanced)
-    pairs = [(e["classe"], brute_force.predict(tree, e)) for e in examples if e["conjunto"] == "teste"]
+    pairs = [
+        (e["classe"], brute_force.predict(tree, e)) for e in examples if e["conjunto"] == "teste"
+    ]
 
     for actual in CLASSES.values():
         row = report["arvore", actual]
-        assert [row[f"prev_{name}"] for name in CLASSES] == [pairs.count((actual, p)) for p in CLASSES.values()]
+        assert [row[f"prev_{name}"] for name in CLASSES] == [
+            pairs.count((actual, p)) for p in CLASSES.values()
+        ]
     assert overall["macro_f1"] == pytest.approx(brute_force.macro_f1(pairs), abs=5e-5)
     assert overall["acuracia_global"] == pytest.approx(mean(a == p for a, p in pairs), abs=5e-5)
     for expected in run_sql(modelling_sql.MAJORITY_BASELINE, folder):
-        assert report["referencia", expected["classe"]] == expected | {"modelo": "referencia", "profundidade": None}
+        assert report["referencia", expected["classe"]] == expected | {
+            "modelo": "referencia", "profundidade": None
+        }
     if balanced:
         assert 0.44 <= overall["acuracia_balanceada"] <= 0.70
         assert all(report["arvore", label]["recall"] > 0 for label in CLASSES.values())
@@ -120,23 +139,38 @@ def test_new_accidents_are_scored_by_the_published_bases_tree(spark, folder, sup
         {
             "id": row["id"],
             "classe_registrada": row["classificacao_acidente"],
-            "classe_prevista": brute_force.predict(tree, {name: str(row[name] or "(ausente)") for name in MODEL_INPUTS}),
+            "classe_prevista": brute_force.predict(
+                tree, {name: str(row[name] or "(ausente)") for name in MODEL_INPUTS}
+            ),
         }
         for row in run_sql(cleaning_sql.CLEAN_BASE, folder)
     ]
     assert_same_rows(rows_of(modelling.score_new_accidents(spark, folder)), expected)
     if folder == supplied:
         recalls = (
-            mean(row["classe_prevista"] == label for row in expected if row["classe_registrada"] == label)
+            mean(
+                row["classe_prevista"] == label
+                for row in expected
+                if row["classe_registrada"] == label
+            )
             for label in CLASSES.values()
         )
         assert 0.46 <= mean(recalls) <= 0.70
 
 
 def test_tied_splits_go_to_the_earliest_input_and_smallest_category(spark):
-    rows = [{"a": a, "b": b, "classe": label} for a, b, label in (("y", "p", NO_VICTIMS), ("x", "q", FATAL))] * 3
+    rows = [
+        {"a": a, "b": b, "classe": label}
+        for a, b, label in (("y", "p", NO_VICTIMS), ("x", "q", FATAL))
+    ] * 3
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tree = grow_tree(small_table(spark, rows, "a STRING, b STRING, classe STRING"), ["a", "b"], 4, True, min_leaf=3)
+        tree = grow_tree(
+            small_table(spark, rows, "a STRING, b STRING, classe STRING"),
+            ["a", "b"],
+            4,
+            True,
+            min_leaf=3,
+        )
     assert list(tree.rules()) == [f"a = x -> {FATAL} (n=3)", f"a != x -> {NO_VICTIMS} (n=3)"]
     assert tree.prediction("r") == FATAL
 
@@ -156,8 +190,12 @@ def test_training_job_writes_a_model_that_can_be_reloaded(spark, config, awkward
 
 
 def test_nothing_is_learned_from_a_single_class(spark, tmp_path):
-    folder = write_dataset(tmp_path, occurrences=[base_row(number, INJURED) for number in range(120)])
-    for query in (modelling.train_severity_tree, modelling.depth_search, modelling.tree_importances):
+    folder = write_dataset(
+        tmp_path, occurrences=[base_row(number, INJURED) for number in range(120)]
+    )
+    for query in (
+        modelling.train_severity_tree, modelling.depth_search, modelling.tree_importances
+    ):
         assert query(spark, folder).isEmpty()
     assert [row["caminho"] for row in rows_of(modelling.tree_rules(spark, folder))] == ["r"]
 
@@ -171,7 +209,12 @@ def test_training_copes_with_empty_folds_and_an_empty_test_set(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [modelling.stratified_split, modelling.depth_search, modelling.tree_rules, modelling.score_new_accidents],
+    [
+        modelling.stratified_split,
+        modelling.depth_search,
+        modelling.tree_rules,
+        modelling.score_new_accidents,
+    ],
 )
 def test_no_examples_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()

@@ -29,7 +29,9 @@ def rows(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_gives_the_same_rows_whatever_its_size(spark, rows, how, limit):
     entries = {key: f"value {key}" for key in (None, *map(str, range(0, 400, 2)))}
-    table = small_table(spark, ({"key": k, "value": v} for k, v in entries.items()), "key STRING, value STRING")
+    table = small_table(
+        spark, ({"key": k, "value": v} for k, v in entries.items()), "key STRING, value STRING"
+    )
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         lookup = Lookup(table, ["key"])
     expected = [row for row in ROWS if how == "left" or (row["key"] in entries) != (how == "anti")]
@@ -67,7 +69,9 @@ def test_shuffled_ranks_do_not_depend_on_partitioning(spark, rows):
 
     def ranks(partitions, seed=42):
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            ranked = ranking.with_shuffled_rank(strata.repartition(partitions), "stratum", "line", seed)
+            ranked = ranking.with_shuffled_rank(
+                strata.repartition(partitions), "stratum", "line", seed
+            )
             return by_key(ranked, "stratum", "rank")
 
     first = ranks(2)
@@ -84,7 +88,9 @@ def test_first_n(rows, n):
 
 def test_null_beside_a_value_is_no_conflict(spark):
     cells = [(1, "x", "p"), (1, None, "q"), (2, None, None)]
-    agreed = rollup.agreed_values(spark.createDataFrame(cells, "k INT, a STRING, b STRING"), ["k"], ["a", "b"])
+    agreed = rollup.agreed_values(
+        spark.createDataFrame(cells, "k INT, a STRING, b STRING"), ["k"], ["a", "b"]
+    )
     assert {key: (row["a"], row["conflicts"]) for key, row in by_key(agreed, "k").items()} == {
         1: ("x", ["b"]),
         2: (None, []),
@@ -92,7 +98,15 @@ def test_null_beside_a_value_is_no_conflict(spark):
 
 
 def test_cell_boundaries_cannot_be_faked(spark):
-    cells = [("a", "bc"), ("ab", "c"), ("a\xff", "b"), ("a", "\xffb"), (None, "a"), ("a", None), ("a", "")]
+    cells = [
+        ("a", "bc"),
+        ("ab", "c"),
+        ("a\xff", "b"),
+        ("a", "\xffb"),
+        (None, "a"),
+        ("a", None),
+        ("a", ""),
+    ]
     groups = duplicates.copy_groups(spark.createDataFrame(cells, "a STRING, b STRING"), ["a", "b"])
     assert [row["copies"] for row in rows_of(groups)] == [2]
 
@@ -100,10 +114,18 @@ def test_cell_boundaries_cannot_be_faked(spark):
 def test_checksums_span_blocks_and_arrow_batches(spark):
     random = Random(5)
     lines = [
-        {"linha_origem": line, "arquivo": random.choice("aaabc"), "conteudo": random.randbytes(line % 9)}
+        {
+            "linha_origem": line,
+            "arquivo": random.choice("aaabc"),
+            "conteudo": random.randbytes(line % 9),
+        }
         for line in range(-3000, 30000, 7)
     ]
-    stored = small_table(spark, random.sample(lines, len(lines)), "linha_origem BIGINT, arquivo STRING, conteudo BINARY")
+    stored = small_table(
+        spark,
+        random.sample(lines, len(lines)),
+        "linha_origem BIGINT, arquivo STRING, conteudo BINARY",
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         actual = by_key(file_checksums(stored), "arquivo")
     for name in "abc":

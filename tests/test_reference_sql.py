@@ -25,6 +25,7 @@ from wreckon.queries import (
 STATEMENTS = {
     ingestion.ingest_raw_files: ingestion_sql.LOADED_ROWS,
     ingestion.raw_header_check: ingestion_sql.HEADER_FINDINGS,
+    ingestion.line_reconciliation: ingestion_sql.LINE_RECONCILIATION,
     ingestion.file_checksums: ingestion_sql.FILE_CHECKSUMS,
     diagnosis.diagnose_raw: diagnosis_sql.COLUMN_PROFILE,
     diagnosis.category_frequencies: diagnosis_sql.CATEGORY_FREQUENCIES,
@@ -48,10 +49,12 @@ STATEMENTS = {
     cleaning.unmapped_categories: cleaning_sql.UNMAPPED_CATEGORIES,
     cleaning.fields_for_review: cleaning_sql.FIELDS_FOR_REVIEW,
     cleaning.quarantine_rows: cleaning_sql.QUARANTINED_ROWS,
+    cleaning.quarantine_reasons: cleaning_sql.CONTRADICTIONS,
     cleaning.person_table: cleaning_sql.PERSONS,
     cleaning.row_reconciliation: cleaning_sql.ROW_RECONCILIATION,
     cleaning.accident_counts: cleaning_sql.ACCIDENT_COUNTS,
     cleaning.accident_calendar: cleaning_sql.ACCIDENT_CALENDAR,
+    cleaning.weekday_divergences: cleaning_sql.WEEKDAY_DIVERGENCES,
     cleaning.eligibility_summary: cleaning_sql.ELIGIBILITY_SUMMARY,
     cleaning.class_composition: cleaning_sql.CLASS_COMPOSITION,
     cleaning.level_consistency: cleaning_sql.LEVEL_CONSISTENCY,
@@ -61,6 +64,7 @@ STATEMENTS = {
     cleaning.before_after_evidence: cleaning_sql.EVIDENCE_PICKS,
     validation.validate_exports: validation_sql.EXPORT_RULES,
     validation.export_verdicts: validation_sql.EXPORT_VERDICTS,
+    validation.rule_status_counts: validation_sql.RULE_STATUS_COUNTS,
     validation.quality_gate: validation_sql.QUALITY_GATE,
     validation.clean_then_validate: validation_sql.CLEANED_BASE_RULES,
     validation.header_rules: validation_sql.HEADER_RULES,
@@ -107,7 +111,9 @@ def comparisons(spark, request):
     def compare(query, folder):
         assert_same_rows(rows_of(query(spark, folder)), run_sql(STATEMENTS[query], folder))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["query"], case["dataset"]): pool.submit(

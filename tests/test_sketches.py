@@ -19,7 +19,9 @@ def folder(request):
 @pytest.fixture(scope="module")
 def rows(folder):
     numbers = shared_sql.each(f"({shared_sql.number('@')})::VARCHAR AS number_@", NUMERIC_FIELDS)
-    return run_sql(f"WITH {shared_sql.raw()} SELECT {shared_sql.FIELDS}, {numbers} FROM raw", folder)
+    return run_sql(
+        f"WITH {shared_sql.raw()} SELECT {shared_sql.FIELDS}, {numbers} FROM raw", folder
+    )
 
 
 def test_distinct_counts(spark, folder, rows):

@@ -17,7 +17,22 @@ from wreckon.sources import delimited, raw_files, scratch
 from wreckon.sources.tables import read_table, small_table
 from wreckon.sources.versioned import VersionedTables
 
-ODD_CELLS = ("NA", " ", " padded\t", 'say "hi"', '"', "a;b", "two\nlines", "cr\rlf\r\n", "\\", "\\\"", "#", "ação", "", None)
+ODD_CELLS = (
+    "NA",
+    " ",
+    " padded\t",
+    'say "hi"',
+    '"',
+    "a;b",
+    "two\nlines",
+    "cr\rlf\r\n",
+    "\\",
+    "\\\"",
+    "#",
+    "ação",
+    "",
+    None,
+)
 
 
 def part_files(folder: Path) -> list[Path]:
@@ -25,9 +40,14 @@ def part_files(folder: Path) -> list[Path]:
 
 
 def test_export_files_hold_the_lines_in_id_order_and_give_every_cell_back(spark, config, tmp_path):
-    rows = [base_row(n, uop=ODD_CELLS[n % len(ODD_CELLS)], entradas_ausentes=ODD_CELLS[n % 11]) for n in range(200)]
+    rows = [
+        base_row(n, uop=ODD_CELLS[n % len(ODD_CELLS)], entradas_ausentes=ODD_CELLS[n % 11])
+        for n in range(200)
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = by_key(export.run(frame(spark, "occurrences", rows[::-1]), config, str(tmp_path)), "posicao")
+        lines = by_key(
+            export.run(frame(spark, "occurrences", rows[::-1]), config, str(tmp_path)), "posicao"
+        )
 
     parts, header = part_files(tmp_path / "text"), ";".join(BASE_COLUMNS) + "\n"
     texts = [part.read_bytes().decode("utf-8") for part in parts]
@@ -42,7 +62,9 @@ def test_export_files_hold_the_lines_in_id_order_and_give_every_cell_back(spark,
 
     schema = json.loads((tmp_path / "schema.json").read_text("utf-8"))
     assert schema["leitura"]["sep"] == ";" and list(schema["colunas"]) == list(BASE_COLUMNS)
-    assert schema["colunas"]["km"] == {"tipo": "decimal", "papel": "contexto", "nulo_permitido": True}
+    assert schema["colunas"]["km"] == {
+        "tipo": "decimal", "papel": "contexto", "nulo_permitido": True
+    }
 
 
 def test_an_empty_export_still_has_its_header(spark, config, tmp_path):
@@ -55,12 +77,17 @@ def test_an_empty_export_still_has_its_header(spark, config, tmp_path):
 
 def test_export_stops_if_a_contract_column_is_missing(spark, config, tmp_path):
     with pytest.raises(InputError, match="tipo_pista"):
-        export.run(frame(spark, "occurrences", [base_row(1)]).drop("tipo_pista"), config, str(tmp_path))
+        export.run(
+            frame(spark, "occurrences", [base_row(1)]).drop("tipo_pista"), config, str(tmp_path)
+        )
     assert not list(tmp_path.iterdir())
 
 
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    files = {name: [f"{name} ação {n}".encode("latin-1") for n in range(size)] for name, size in (("a", 40), ("b", 900))}
+    files = {
+        name: [f"{name} ação {n}".encode("latin-1") for n in range(size)]
+        for name, size in (("a", 40), ("b", 900))
+    }
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_bytes(b"\r\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -71,7 +98,9 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
 def test_ingestion_accounts_for_every_file_and_line(spark, config, tmp_path):
     header, good = ";".join(RAW_FIELDS), raw_line(raw_row(marca='a;"b"', km="NA"))
     files = {
-        "good.csv": [header.replace("classificacao", "classificação"), good, "", good[:-1], good + ";"],
+        "good.csv": [
+            header.replace("classificacao", "classificação"), good, "", good[:-1], good + ";"
+        ],
         "colliding.csv": [header + ";condicao_meteorologica", good],
         "short.csv": [header.removesuffix(";uop"), good],
         "torn.csv": ['"id', good],
@@ -80,7 +109,9 @@ def test_ingestion_accounts_for_every_file_and_line(spark, config, tmp_path):
     for name, lines in files.items():
         (tmp_path / "in" / name).write_text("\n".join(lines), "latin-1")
 
-    (row,) = rows_of(ingest.run(raw_files.read_lines(spark, f"{tmp_path}/in"), config, f"{tmp_path}/out"))
+    (row,) = rows_of(
+        ingest.run(raw_files.read_lines(spark, f"{tmp_path}/in"), config, f"{tmp_path}/out")
+    )
     assert (row["marca"], row["km"], row["dia_semana"]) == ('a;"b"', None, "sábado")
 
     def written(table, column):
@@ -114,7 +145,9 @@ def test_versions_replace_and_delete_by_key_and_survive_compaction(spark, tmp_pa
         return {(row["key"], row["item"]) for row in rows_of(store.read("items"))}
 
     model = {}
-    for replaced in ({"a": [1, 2], "b": [3], None: [4]}, {"a": [5]}, {"b": [], None: [6]}, {"b": [7]}):
+    for replaced in (
+        {"a": [1, 2], "b": [3], None: [4]}, {"a": [5]}, {"b": [], None: [6]}, {"b": [7]}
+    ):
         store = opened()
         write(store, {"a": [99]})
         store = opened()

@@ -47,7 +47,9 @@ def forget_first_batch(output: Path) -> None:
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(spark, config, awkward, tmp_path, stream):
+def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(
+    spark, config, awkward, tmp_path, stream
+):
     table, statement = STREAMS[stream]
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     arrivals = Arrivals(str(inbox), files_per_batch=1)
@@ -56,7 +58,9 @@ def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(spark, config,
     assert not stream(spark, arrivals, config, str(output)).isEmpty()
     forget_first_batch(output)
     deliver(awkward, table, inbox, [0, 1])
-    assert_same_rows(rows_of(stream(spark, arrivals, config, str(output))), run_sql(statement, awkward))
+    assert_same_rows(
+        rows_of(stream(spark, arrivals, config, str(output))), run_sql(statement, awkward)
+    )
 
     if stream is accidents.upsert_accidents:
         without_id = f"WITH {shared_sql.cleaning()} SELECT linha_origem FROM standard WHERE id IS NULL"
@@ -64,7 +68,9 @@ def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(spark, config,
         assert_same_rows(rows_of(set_aside), run_sql(without_id, awkward))
 
 
-def test_a_batch_that_dies_before_its_commit_is_invisible_and_redone(spark, awkward, tmp_path, monkeypatch):
+def test_a_batch_that_dies_before_its_commit_is_invisible_and_redone(
+    spark, awkward, tmp_path, monkeypatch
+):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     arrivals = Arrivals(str(inbox))
     deliver(awkward, "occurrences", inbox, [0])

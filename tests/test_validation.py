@@ -47,14 +47,18 @@ CELL_DEFECTS = {
     "wrong hour and band": ({"hora": "7", "faixa_horaria": "Manhã"}, ["X308a", "X308b"], []),
     "wrong weekday": ({"dia_semana_calculado": "Sexta-feira"}, ["X309"], []),
     "missing class unflagged": ({"classificacao_acidente": ""}, ["X310"], ["M404"]),
-    "missing class yet eligible": ({"classificacao_acidente": "", "alvo_ausente": "Sim"}, ["X311"], ["M404"]),
+    "missing class yet eligible": (
+        {"classificacao_acidente": "", "alvo_ausente": "Sim"}, ["X311"], ["M404"]
+    ),
     "implausible place": ({"km": "0,0", "qtd_veiculos": "0"}, [], ["X312", "X313"]),
     "abroad": ({"latitude": "6,00000001"}, [], ["C40-latitude", "X314"]),
     "reason on an eligible row": ({"motivo_inelegibilidade": "nota"}, ["X316"], []),
     "bad training flag": ({"elegivel_modelo": "sim"}, ["C50-elegivel_modelo", "M402"], []),
 }
 DELIVERY_DEFECTS = {
-    "missing column": ({"columns": [name for name in BASE_COLUMNS if name != "tipo_pista"]}, ["E001"], []),
+    "missing column": (
+        {"columns": [name for name in BASE_COLUMNS if name != "tipo_pista"]}, ["E001"], []
+    ),
     "doubled column": ({"columns": [*BASE_COLUMNS, "uf"]}, ["E002"], []),
     "exported index": ({"columns": ["", *BASE_COLUMNS]}, ["E003"], ["E004"]),
     "wrong declared size": ({"ocorrencias_declaradas": SIZE + 1}, ["M401"], []),
@@ -119,7 +123,9 @@ def test_failed_rules_come_with_examples(outcome):
 
 
 def test_a_rejected_base_stops_dependent_work_before_it_starts(spark, config, book, tmp_path):
-    base = frame(spark, "occurrences", [*map(base_row, range(SIZE)), base_row(SIZE, uso_solo="Sim")])
+    base = frame(
+        spark, "occurrences", [*map(base_row, range(SIZE)), base_row(SIZE, uso_solo="Sim")]
+    )
     with pytest.raises(RejectedBase, match="C50-uso_solo"):
         analyze.run(base, book, str(tmp_path))
     with pytest.raises(RejectedBase, match="C50-uso_solo"):

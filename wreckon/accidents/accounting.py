@@ -7,7 +7,7 @@ from wreckon.accidents.standardization import read_fields, standardize
 from wreckon.config import Config
 from wreckon.functions.ratios import percent
 from wreckon.functions.sql import aggregate, assign, inline, literal, project, struct
-from wreckon.functions.text import or_missing
+from wreckon.functions.text import as_read, or_missing
 from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup, union_all
 from wreckon.schema import CLASS_COLUMN, RAW_FIELDS, YES
@@ -28,17 +28,17 @@ NULLS_MEASURED = (
     "tracado_via", "uso_solo", "km", "br",
 )
 
+_DIGEST_AS_READ = duplicates.digest(RAW_FIELDS, as_read)
+
 
 def reconciliation(rows: DataFrame, config: Config, summary: DataFrame) -> DataFrame:
     """Where every raw row went: dropped as a repeat, quarantined, or kept and rolled up.
 
     The input is counted on its own, so ``reconciliado`` is a real check of the three destinations.
     """
-    identified = project(read_fields(rows), "id", digest=duplicates.digest(RAW_FIELDS))
-    distinct = aggregate(identified, ["id", "digest"], copies="count(*)")
-    per_id = aggregate(
-        standardize(distinct, config), ["id"], lines="count(*)", repeats="sum(copies - 1)"
-    )
+    identified = project(rows, id=as_read("id"), digest=_DIGEST_AS_READ)
+    distinct = standardize(aggregate(identified, ["id", "digest"], copies="count(*)"), config)
+    per_id = aggregate(distinct, ["id"], lines="count(*)", repeats="sum(copies - 1)")
     verdicts = project(summary, "id", "kept", "qtd_pessoas").hint("merge")
     destinations = aggregate(
         per_id.join(verdicts, "id", "left"),
@@ -57,20 +57,41 @@ def reconciliation(rows: DataFrame, config: Config, summary: DataFrame) -> DataF
     )
 
 
-def before_after(rows: DataFrame, base: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """Size, repeats, distinct values and nulls of the raw rows beside those of their base.
+def count_repeats(rows: DataFrame) -> DataFrame:
+    """The ``grupos`` of identical rows and their surplus ``duplicatas``; only digests move."""
+    digests = project(rows, digest=_DIGEST_AS_READ)
+    groups = aggregate(digests, ["digest"], copies="count(*)").where("copies > 1")
+    return aggregate(groups, grupos="count(*)", duplicatas="coalesce(sum(copies - 1), 0)")
+
+
+def raw_quality(rows: DataFrame) -> DataFrame:
+    """Size, distinct values and nulls of the raw rows as read: ``metrica`` and ``antes``."""
+    return _quality(read_fields(rows, DISTINCT_MEASURED + NULLS_MEASURED), len(RAW_FIELDS), "antes")
+
+
+def before_after(raw: DataFrame, repeats: DataFrame, base: DataFrame, config: Config) -> DataFrame:
+    """The figures of :func:`raw_quality` and :func:`count_repeats` beside those of the base.
 
-    Repeats come from the :func:`reconciliation`. The base is grouped by id and so has none.
+    The base is grouped by id and so has no repeats.
     """
-    raw = _quality(read_fields(rows, DISTINCT_MEASURED + NULLS_MEASURED), len(RAW_FIELDS), "antes")
     figures = union_all(
         raw,
-        _quality(base, len(base.columns), "depois"),
-        project(reconciled, metrica="'duplicatas_exatas'", antes="duplicatas", depois="0L"),
+        _quality(base, len(config.columns), "depois"),
+        project(repeats, metrica="'duplicatas_exatas'", antes="duplicatas", depois="0L"),
     )
     return aggregate(figures, ["metrica"], antes="max(antes)", depois="max(depois)")
 
 
+def weekday_divergences(base: DataFrame) -> DataFrame:
+    """Each pairing of a recorded weekday with a date that contradicts it, with one id to trace."""
+    return aggregate(
+        base.where(f"dia_semana_divergente = {literal(YES)}"),
+        ["dia_semana", "dia_semana_calculado"],
+        ocorrencias="count(*)",
+        exemplo_id="min(id)",
+    )
+
+
 def eligibility_summary(base: DataFrame) -> DataFrame:
     """Accidents by training eligibility and by the combination of model inputs that they lack."""
     gaps = assign(base, entradas_ausentes="coalesce(entradas_ausentes, '(nenhuma)')")
@@ -99,12 +120,13 @@ def level_consistency(rows: DataFrame, config: Config) -> DataFrame:
     """
     held = cleaning.held_ids(cleaning.attributes(rows, config))
 
-    def kept_variants(level: str) -> DataFrame:
+    def conflicts(level: str) -> DataFrame:
         fields = [field.name for field in config.dictionary if field.level == level]
         variants = aggregate(rows, ["id", *fields], linha_origem="min(linha_origem)")
-        return held.excluding(standardize(variants, config).withColumnRenamed("id", "accident"))
+        kept = held.excluding(standardize(variants, config).withColumnRenamed("id", "accident"))
+        return _level_conflicts(kept, level)
 
-    return union_all(*(_level_conflicts(kept_variants(level), level) for level in LEVEL_IDENTIFIERS))
+    return union_all(*map(conflicts, LEVEL_IDENTIFIERS))
 
 
 def victims_by_cause(rows: DataFrame, config: Config) -> DataFrame:
@@ -113,7 +135,9 @@ def victims_by_cause(rows: DataFrame, config: Config) -> DataFrame:
     entities = scratch.stage(cleaning.entities(rows, config))
     kept = project(cleaning.attributes(rows, config).where("kept"), "id")
     accidents = Lookup(cleaning.totals(entities).join(kept.hint("merge"), "id"), ["id"])
-    mentions = project(entities, "id", dimensao="entity", valor=f"coalesce({', '.join(dimensions)})")
+    mentions = project(
+        entities, "id", dimensao="entity", valor=f"coalesce({', '.join(dimensions)})"
+    )
     main = "IF(dimensao = 'causa_acidente', causa_principal_acidente, tipo_acidente_principal)"
     return aggregate(
         accidents.attach(mentions.where("valor IS NOT NULL")),

@@ -7,13 +7,7 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import (
-    read_fields,
-    standard_integer,
-    standard_value,
-    standardize,
-    with_accident_id,
-)
+from wreckon.accidents.standardization import read_fields, standardize, with_accident_id
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
@@ -42,26 +36,23 @@ _NO_OUTCOME = " + ".join(f"coalesce({name}, 0L)" for name in INDICATORS) + " = 0
 
 
 def attributes(rows: DataFrame, config: Config) -> DataFrame:
-    """Per standardized id, null included, its attributes and whether its rows are ``kept``.
-
-    An accident repeats its attributes on every row, so only distinct variants are standardized.
-    """
-    variants = standardize(project(rows, "id", *ACCIDENT_ATTRIBUTES).distinct(), config)
-    agreed = rollup.agreed_values(variants, ["id"], ACCIDENT_ATTRIBUTES)
+    """Per standardized id, null included, its attributes and whether its rows are ``kept``."""
+    agreed = rollup.agreed_values(_attribute_variants(rows, config), ["id"], ACCIDENT_ATTRIBUTES)
     return assign(agreed, kept="id IS NOT NULL AND size(conflicts) = 0")
 
 
+def contradictions(rows: DataFrame, config: Config) -> DataFrame:
+    """What puts accidents into quarantine: each attribute in conflict, with two rival values."""
+    variants = _attribute_variants(rows, config).where("id IS NOT NULL")
+    return rollup.rival_values(variants, ["id"], ACCIDENT_ATTRIBUTES)
+
+
 def entities(rows: DataFrame, config: Config) -> DataFrame:
     """One row per person, vehicle, cause and event type of each id, described by its first row."""
-    texts = ("id", *_ENTITY_IDENTIFIERS, "causa_principal", "ordem_tipo_acidente")
-    values = project(
-        rows,
-        "linha_origem",
-        **{name: standard_value(name, config) for name in texts},
-        **{name: standard_integer(name, config) for name in INDICATORS},
-    )
+    fields = ("id", *_ENTITY_IDENTIFIERS, "causa_principal", "ordem_tipo_acidente", *INDICATORS)
     values = assign(
-        values,
+        standardize(project(rows, "linha_origem", *fields), config),
+        **{name: to_integer(name) for name in INDICATORS},
         is_main_cause=f"{by_fold('causa_principal', {'sim': YES})} = {literal(YES)}",
         is_first_event="ordem_tipo_acidente = '1'",
     )
@@ -189,6 +180,11 @@ def persons(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
     )
 
 
+def _attribute_variants(rows: DataFrame, config: Config) -> DataFrame:
+    """An accident repeats its attributes on every row, so only distinct ones are standardized."""
+    return standardize(project(rows, "id", *ACCIDENT_ATTRIBUTES).distinct(), config)
+
+
 def _derive(accidents: DataFrame, config: Config) -> DataFrame:
     return with_eligibility(_with_numbers(with_calendar(accidents.where("kept"))), config)
 

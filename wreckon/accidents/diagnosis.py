@@ -113,9 +113,8 @@ def format_failures(rows: DataFrame, dictionary: Sequence[RawField], k: int = 5)
     """The first ``k`` malformed values of each formatted field, and how many there are in all."""
     patterns = field_patterns(dictionary)
     cells = raw_cells(rows, list(patterns), keep=["linha_origem"])
-    first = leading_rows(cells.where(profiling.malformed(patterns)), ["coluna"], ["linha_origem"], k)
     return project(
-        first,
+        leading_rows(cells.where(profiling.malformed(patterns)), ["coluna"], ["linha_origem"], k),
         "coluna",
         ordem="rank",
         linha_origem="linha_origem",
@@ -184,9 +183,10 @@ def key_conflicts(rows: DataFrame, k: int = 5) -> DataFrame:
 def exact_duplicates(rows: DataFrame) -> DataFrame:
     """The groups of rows that are identical in all fields, compared in full and not by hash."""
     groups = duplicates.copy_groups(
-        read_fields(rows),
+        read_fields(rows, ["id"]),
         RAW_FIELDS,
         keys=["id"],
+        read=as_read,
         primeira_linha="min(linha_origem)",
         ultima_linha="max(linha_origem)",
     )
@@ -270,7 +270,9 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
     with_keys = assign(read_fields(rows, ROW_KEY), **keys)
     names = (*RAW_FIELDS, *keys)
     cells = assign(raw_cells(with_keys, names), valor="CAST(valor AS BINARY)")
-    every_name = small_table(rows.sparkSession, ({"coluna": name} for name in names), "coluna STRING")
+    every_name = small_table(
+        rows.sparkSession, ({"coluna": name} for name in names), "coluna STRING"
+    )
     return profiling.approx_distinct(union_all(cells, every_name))
 
 

@@ -38,7 +38,7 @@ def first_raw_rows(rows: DataFrame) -> DataFrame:
 
 
 def changed_cells(first_rows: DataFrame, base: DataFrame) -> DataFrame:
-    """Each compared cell that differs between :func:`first_raw_rows` and the base, with its rule."""
+    """Each cell that differs between :func:`first_raw_rows` and the base, with its rule."""
     raw = project(first_rows, "id", **{f"raw_{name}": name for name in COMPARED})
     pairs = inline(
         struct(
@@ -76,7 +76,8 @@ def spread_picks(first_rows: DataFrame, criteria: Sequence[str] = CRITERIA) -> d
         f"(criterion = {k} AND abs(position - {start + n * (k + 1) // (count + 1)}) <= {count})"
         for k, start, n in spans
     ]
-    by_position = {row.position: row for row in ranked.where(" OR ".join(near) or "FALSE").collect()}
+    nearby = ranked.where(" OR ".join(near) or "FALSE").collect()
+    by_position = {row.position: row for row in nearby}
 
     picks: dict[int, Row] = {}
     for k, start, n in spans:

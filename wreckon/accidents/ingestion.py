@@ -9,21 +9,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import read_fields
 from wreckon.config import RawField
 from wreckon.functions.sql import (
     aggregate,
     assign,
     case,
     compute_once,
+    each,
+    let,
     literal,
     looked_up,
     project,
     repeated,
     text_array,
 )
-from wreckon.functions.text import matches
+from wreckon.functions.text import as_read, matches
 from wreckon.operators.joins import Lookup
+from wreckon.session import spread
 
 # A field is wholly double-quoted, with inner quotes doubled, or holds no quote at all. Possessive
 # quantifiers keep matching linear and off the stack however long the line is.
@@ -34,6 +36,10 @@ _LINE = f"{_FIELD}(?:;{_FIELD})*+"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+;'
 
 
+_HOLDS_DATA = "linha_origem > header_line AND length(conteudo) > 0"
+_FINDINGS = ("arquivo", "colunas", "renomeadas", "ausentes", "extras", "repetidas", "aceito")
+
+
 class ParsedFiles(NamedTuple):
     """Where the lines went: each non-blank data line is loaded, rejected, or in a refused file."""
 
@@ -45,41 +51,70 @@ class ParsedFiles(NamedTuple):
 
 def check_headers(lines: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
     """Per file, the header's renamed, missing, extra and colliding names, and if it is accepted."""
-    return _header_report(_first_lines(lines), dictionary)
+    return project(_with_header_findings(_first_lines(lines), dictionary), *_FINDINGS)
 
 
 def parse_files(lines: DataFrame, dictionary: Sequence[RawField]) -> ParsedFiles:
     """Split lines into the dictionary's fields, setting aside what cannot be read safely."""
     fields = [field.name for field in dictionary]
-    first_lines = _with_header_findings(_first_lines(lines), dictionary)
-    places = f"transform({text_array(fields)}, field -> int(array_position(names, field)) - 1)"
-    layouts = Lookup(
-        project(first_lines, "arquivo", "header", "header_line", "colunas", "aceito", places=places),
-        ["arquivo"],
-    )
-    data_lines = layouts.attach(lines.where("length(conteudo) > 0"))
-    data_lines = data_lines.where("aceito AND linha_origem > header_line")
-    data_lines = assign(data_lines, text=_decoded("conteudo"))
-    headers = _header_report(layouts.table, dictionary)
+    layouts = _layouts(lines, dictionary)
+    data_lines = _with_layout(lines, layouts).where(f"aceito AND {_HOLDS_DATA}")
+    headers = project(layouts.table, *_FINDINGS)
     return ParsedFiles(
         headers, _refused_files(headers), _loaded(data_lines, fields), _rejected(data_lines)
     )
 
 
+def account_for_lines(lines: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
+    """Per file, its lines below the header: loaded, rejected, refused with the file, or blank."""
+    fate = case(
+        {
+            "linha_origem = header_line": "NULL",
+            f"NOT ({_HOLDS_DATA})": "'em_branco'",
+            "NOT aceito": "'recusadas'",
+            f"{_rejection_reason()} IS NOT NULL": "'rejeitadas'",
+        },
+        otherwise="'carregadas'",
+    )
+    fates = project(_with_layout(lines, _layouts(lines, dictionary)), "arquivo", fate=fate)
+    names = ("carregadas", "rejeitadas", "recusadas", "em_branco")
+    counts = {name: f"count_if(fate = {literal(name)})" for name in names}
+    return aggregate(fates, ["arquivo"], linhas="count(fate)", **counts)
+
+
+def _layouts(lines: DataFrame, dictionary: Sequence[RawField]) -> Lookup:
+    """Per file, the findings about its header and the ``places`` of the dictionary's fields."""
+    fields = text_array(field.name for field in dictionary)
+    places = each(fields, lambda field: f"int(array_position(names, {field})) - 1")
+    headers = _with_header_findings(_first_lines(lines), dictionary)
+    return Lookup(project(headers, *_FINDINGS, "header_line", places=places), ["arquivo"])
+
+
+def _with_layout(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    return assign(layouts.attach(spread(lines)), text=_decoded("conteudo"))
+
+
 def _loaded(data_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    complete = compute_once(data_lines, cells=_split_fields("text")).where("size(cells) = colunas")
-    by_name = {name: f"get(cells, get(places, {index}))" for index, name in enumerate(fields)}
-    return read_fields(project(complete, "linha_origem", "arquivo", **by_name), fields)
+    def in_dictionary_order(cells: str) -> str:
+        values = each("places", lambda place: as_read(f"{cells}[{place}]"))
+        return f"IF(size({cells}) = colunas, {values}, NULL)"
+
+    split = compute_once(data_lines, cells=let(_split_fields("text"), in_dictionary_order))
+    by_name = {name: f"cells[{place}]" for place, name in enumerate(fields)}
+    return project(split.where("cells IS NOT NULL"), "linha_origem", "arquivo", **by_name)
 
 
 def _rejected(data_lines: DataFrame) -> DataFrame:
+    judged = assign(data_lines, motivo=_rejection_reason()).where("motivo IS NOT NULL")
+    return project(judged, "linha_origem", "arquivo", "motivo", "conteudo")
+
+
+def _rejection_reason() -> str:
     width = f"regexp_count(concat(text, ';'), {literal(_NEXT_FIELD)})"
-    reason = case({
+    return case({
         f"NOT {matches('text', _LINE)}": "'linha malformada'",
         f"{width} <> colunas": "'numero de campos diferente do cabecalho'",
     })
-    judged = project(data_lines, "linha_origem", "arquivo", motivo=reason, conteudo="conteudo")
-    return judged.where("motivo IS NOT NULL")
 
 
 def _refused_files(headers: DataFrame) -> DataFrame:
@@ -96,13 +131,6 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_report(first_lines: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
-    findings = _with_header_findings(first_lines.select("arquivo", "header"), dictionary)
-    return project(
-        findings, "arquivo", "colunas", "renomeadas", "ausentes", "extras", "repetidas", "aceito"
-    )
-
-
 def _with_header_findings(first_lines: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
     renames = {spelling: field.name for field in dictionary for spelling in field.spellings}
     expected = text_array(field.name for field in dictionary)

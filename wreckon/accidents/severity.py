@@ -1,7 +1,7 @@
 """Descriptive tables of accident severity. Each shows its denominator and flags small groups.
 
 They describe recorded accidents; without traffic volumes they say nothing about risk per trip.
-The base is scanned once per table, and shares and reading order are worked out on the counts.
+Shares and reading order are worked out on counts per label, never on the accidents themselves.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,6 +39,8 @@ WEATHER = "condicao_metereologica"
 DIMENSIONS = (
     "faixa_horaria", WEATHER, "tipo_pista", "uso_solo", "fase_dia", "dia_semana", "fim_de_semana",
 )
+SERIES_DIMENSIONS = ("dia_semana", "faixa_horaria", WEATHER)
+COMPARED_DIMENSIONS = ("uso_solo", "fim_de_semana", "tipo_pista")
 _READING_ORDERS = {"faixa_horaria": CLOCK_BANDS, "dia_semana": WEEKDAYS, "fase_dia": DAY_PHASES}
 _WEEKEND_LABELS = {NO: "Dia útil", YES: "Fim de semana"}
 _ALL = "'(todos)'"
@@ -48,18 +50,22 @@ _KNOWN_CLASS = one_of(CLASS_COLUMN, CLASSES.values())
 _CLASS_COUNTS = {
     name: f"count_if({CLASS_COLUMN} = {literal(label)})" for name, label in CLASSES.items()
 }
-_GROUP_TOTAL = " + ".join(_CLASS_COUNTS.values())
 _CLASS_SHARES = {f"pct_{name}": percent(name, "total_no_grupo", 2) for name in CLASSES}
 _VICTIMS = {name: f"coalesce({to_integer(f'qtd_{name}')}, 0)" for name in ("feridos", "mortos")}
 _VICTIM_SUMS = {name: f"sum({name})" for name in _VICTIMS}
 
 
-def class_distribution(base: DataFrame) -> DataFrame:
+def condense(base: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The ``acidentes`` of each class label and combination of ``dimensions``, in one scan."""
+    return aggregate(base, [CLASS_COLUMN, *dimensions], acidentes="count(*)")
+
+
+def class_distribution(condensed: DataFrame) -> DataFrame:
     """Count and share of every severity label, the missing one included."""
-    classes = project(base, classe=or_missing(CLASS_COLUMN))
+    classes = assign(condensed, classe=or_missing(CLASS_COLUMN))
     order = _listed_first("classe", text_array(CLASSES.values()))
     return project(
-        aggregate(classes, ["classe"], acidentes="count(*)"),
+        aggregate(classes, ["classe"], acidentes="sum(acidentes)"),
         "classe",
         ordem=f"row_number() OVER (ORDER BY {order})",
         acidentes="acidentes",
@@ -67,10 +73,20 @@ def class_distribution(base: DataFrame) -> DataFrame:
     )
 
 
-def composition(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """The mix of the three classes within each category of seven conditions."""
-    cells = assign(_categories(base.where(_HAS_CLASS), DIMENSIONS), categoria=or_missing("categoria"))
-    counts = aggregate(cells, ["dimensao", "categoria"], **_CLASS_COUNTS, total_no_grupo=_GROUP_TOTAL)
+def composition(condensed: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    """The mix of the three classes within each category of the ``DIMENSIONS``."""
+    cells = _categories(condensed.where(_HAS_CLASS), DIMENSIONS)
+    by_class = {
+        name: f"sum(IF({CLASS_COLUMN} = {literal(label)}, acidentes, 0))"
+        for name, label in CLASSES.items()
+    }
+    counts = aggregate(
+        assign(cells, categoria=or_missing("categoria")),
+        ["dimensao", "categoria"],
+        **by_class,
+        total_no_grupo=" + ".join(by_class.values()),
+    )
+    in_dimension = "sum(total_no_grupo) OVER (PARTITION BY dimensao)"
     order = _listed_first("categoria", _per_dimension(_READING_ORDERS))
     return project(
         counts,
@@ -79,17 +95,20 @@ def composition(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         ordem=f"row_number() OVER (PARTITION BY dimensao ORDER BY {order})",
         **{name: name for name in (*CLASSES, "total_no_grupo")},
         **_CLASS_SHARES,
-        pct_do_total=percent("total_no_grupo", "sum(total_no_grupo) OVER (PARTITION BY dimensao)", 2),
+        pct_do_total=percent("total_no_grupo", in_dimension, 2),
         grupo_pequeno=yes_no(f"total_no_grupo < {min_group}"),
     )
 
 
-def volume_series(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def volume_series(condensed: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Accident volumes by weekday, clock band and weather, without the rare weather groups."""
     is_weather = f"dimensao = {literal(WEATHER)}"
-    cells = _categories(base.where(_HAS_CLASS), ("dia_semana", "faixa_horaria", WEATHER))
-    cells = assign(cells.where(f"{is_weather} OR categoria <> ''"), categoria=or_missing("categoria"))
-    counts = aggregate(cells, ["dimensao", "categoria"], acidentes="count(*)")
+    cells = _categories(condensed.where(_HAS_CLASS), SERIES_DIMENSIONS)
+    counts = aggregate(
+        assign(cells.where(f"{is_weather} OR categoria <> ''"), categoria=or_missing("categoria")),
+        ["dimensao", "categoria"],
+        acidentes="sum(acidentes)",
+    )
     listed = _listed_first("categoria", _per_dimension(_READING_ORDERS))
     order = f"IF({is_weather}, acidentes, 0), {listed}"
     return project(
@@ -102,12 +121,10 @@ def volume_series(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     )
 
 
-def category_comparison(base: DataFrame) -> DataFrame:
+def category_comparison(condensed: DataFrame) -> DataFrame:
     """The severity mix by land use, weekend and lane type, with one row per class."""
-    cells = _categories(base.where(_KNOWN_CLASS), ("uso_solo", "fim_de_semana", "tipo_pista"))
-    counts = aggregate(
-        cells.where("categoria <> ''"), ["dimensao", "categoria", CLASS_COLUMN], acidentes="count(*)"
-    )
+    cells = _categories(condensed.where(_KNOWN_CLASS), COMPARED_DIMENSIONS).where("categoria <> ''")
+    counts = aggregate(cells, ["dimensao", "categoria", CLASS_COLUMN], acidentes="sum(acidentes)")
     label = f"IF(dimensao = 'fim_de_semana', {looked_up('categoria', _WEEKEND_LABELS)}, NULL)"
     total = "sum(acidentes) OVER (PARTITION BY dimensao, categoria)"
     return project(
@@ -140,9 +157,8 @@ def by_layout_component(base: DataFrame, min_group: int = MIN_GROUP) -> DataFram
 
 def by_state_and_month(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Severity and victims by state and month, with subtotals built from the finest counts."""
-    values = project(
-        base.where(_KNOWN_CLASS), CLASS_COLUMN, uf=or_missing("uf"), mes=or_missing("mes"), **_VICTIMS
-    )
+    known = base.where(_KNOWN_CLASS)
+    values = project(known, CLASS_COLUMN, uf=or_missing("uf"), mes=or_missing("mes"), **_VICTIMS)
     finest = aggregate(
         values, ["uf", "mes"], **_CLASS_COUNTS, total_no_grupo="count(*)", **_VICTIM_SUMS
     )
@@ -164,7 +180,9 @@ def by_state_and_month(base: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
 
 def by_day_and_state(base: DataFrame) -> DataFrame:
     """Daily severity and victim totals per state; ``base`` may be a batch or a stream."""
-    values = project(base, CLASS_COLUMN, dia=to_date("data_inversa"), uf=or_missing("uf"), **_VICTIMS)
+    values = project(
+        base, CLASS_COLUMN, dia=to_date("data_inversa"), uf=or_missing("uf"), **_VICTIMS
+    )
     return aggregate(
         values.where("dia IS NOT NULL"),
         ["dia", "uf"],
@@ -174,12 +192,14 @@ def by_day_and_state(base: DataFrame) -> DataFrame:
     )
 
 
-def _categories(base: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    return base.unpivot([CLASS_COLUMN], list(dimensions), "dimensao", "categoria")
+def _categories(condensed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    return condensed.unpivot([CLASS_COLUMN, "acidentes"], list(dimensions), "dimensao", "categoria")
 
 
 def _per_dimension(orders: Mapping[str, Sequence[str]]) -> str:
-    return case({f"dimensao = {literal(name)}": text_array(order) for name, order in orders.items()})
+    return case(
+        {f"dimensao = {literal(name)}": text_array(order) for name, order in orders.items()}
+    )
 
 
 def _listed_first(value: str, listed: str) -> str:

@@ -5,29 +5,40 @@ mapped to its standard label, and finally dropped if it is an impossible age. No
 and unknown labels stay, so that validation can find them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wreckon.config import Config, RawField
-from wreckon.functions.numbers import to_integer, to_number
+from wreckon.functions.numbers import to_number
 from wreckon.functions.sql import (
     aggregate,
+    array,
     assign,
     case,
+    each,
     let,
     literal,
     one_of,
     project,
     quoted,
+    struct,
     text_array,
 )
-from wreckon.functions.steps import Step, chain, change_records
-from wreckon.functions.text import as_read, by_fold, components, empty_as_null, fold, is_plain, matches, tidy
+from wreckon.functions.text import (
+    as_read,
+    by_fold,
+    components,
+    empty_as_null,
+    fold,
+    is_plain,
+    tidy,
+)
 from wreckon.operators.joins import Lookup
 from wreckon.operators.profiling import melt
-from wreckon.schema import ABSENCE_MARKERS, RAW_FIELDS
+from wreckon.schema import RAW_FIELDS
 
 LAYOUT = "tracado_via"
 MAX_AGE = 120
@@ -43,40 +54,43 @@ _CATEGORY_RULES = {
 }
 
 
+class _Step(NamedTuple):
+    """A rule that follows tidying: its name, and how it rewrites the SQL of a value."""
+
+    rule: str
+    rewrite: Callable[[str], str]
+
+
 def read_fields(rows: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Turn the absence markers in ``fields`` into nulls and change nothing else."""
     return assign(rows, **{name: as_read(quoted(name)) for name in fields})
 
 
 def tidy_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Read and tidy ``fields``: the part of cleaning that needs no configuration."""
-    return assign(rows, **{name: _cleaned(quoted(name), []) for name in fields})
-
-
-def standard_value(field: str, config: Config) -> str:
-    """SQL for the standardized value of a raw field."""
-    return _cleaned(quoted(field), _field_steps(config)[field])
-
-
-def standard_integer(field: str, config: Config) -> str:
-    """SQL for the integer of a raw field's standardized value."""
-    value, general = quoted(field), let(standard_value(field, config), to_integer)
-    if _field_steps(config)[field]:
-        return general
-    return f"IF({value} IN ('0', '1'), CAST({value} AS INT), {general})"
+    """Read and tidy a few ``fields``: the part of cleaning that needs no configuration."""
+    return assign(rows, **{name: _tidied(name) for name in fields})
 
 
 def standardize(rows: DataFrame, config: Config) -> DataFrame:
-    """Standardize whichever raw fields ``rows`` has, in one projection; other columns stay."""
+    """Standardize whichever raw fields ``rows`` has, without a shuffle; other columns stay."""
     steps = _field_steps(config)
-    return assign(
-        rows, **{name: _cleaned(quoted(name), steps[name]) for name in rows.columns if name in steps}
-    )
+    fields = [name for name in rows.columns if name in steps]
+    columns = {name: quoted(name) for name in rows.columns}
+    for place, name in enumerate(fields):
+        columns[name] = _apply(steps[name], f"_tidied[{place}]")
+    return project(_with_tidied_row(rows, fields), **columns)
 
 
 def with_accident_id(rows: DataFrame, config: Config) -> DataFrame:
     """Add the standardized id as ``accident``, leaving the raw fields as they are."""
-    return assign(rows, accident=standard_value("id", config))
+    return assign(rows, accident=_apply(_field_steps(config)["id"], _tidied("id")))
+
+
+def rows_of_accidents(rows: DataFrame, config: Config, ids: Sequence[str]) -> DataFrame:
+    """The rows whose id, as written or standardized into ``accident``, is one of a few ``ids``."""
+    if not _field_steps(config)["id"]:
+        rows = rows.where(f"{one_of('id', ids)} OR NOT {is_plain('id')}")
+    return with_accident_id(rows, config).where(f"{one_of('id', ids)} OR {one_of('accident', ids)}")
 
 
 def category_rule(field: str) -> str:
@@ -86,21 +100,24 @@ def category_rule(field: str) -> str:
 
 def audit(rows: DataFrame, config: Config) -> DataFrame:
     """Every change that a cleaning step makes to a value, with the value before and after."""
-    of_plain, of_untidy = [], []
-    for name, steps in _field_steps(config).items():
-        value = quoted(name)
-        of_plain += [f"IF({is_plain(value)}, {record}, NULL)" for record in change_records(name, steps, value)]
-        of_untidy.append(_by_form(value, plain="NULL", untidy=_untidy_changes(name, steps)))
-    changes = project(
-        rows,
-        "linha_origem",
-        "arquivo_origem",
-        id_origem=standard_value("id", config),
-        of_plain=f"array({', '.join(of_plain)})",
-        of_untidy=f"array({', '.join(of_untidy)})",
-    ).selectExpr("*", "inline(array_compact(concat(of_plain, flatten(array_compact(of_untidy)))))")
+    steps = _field_steps(config)
+    outcomes, step_changes, standard = {}, [], {}
+    for place, field in enumerate(steps):
+        before = value = f"_tidied[{place}]"
+        for step in steps[field]:
+            after = f"_after_{len(outcomes)}"
+            outcomes[after] = value = step.rewrite(value)
+            step_changes.append(_change(literal(field), step.rule, before, after))
+            before = after
+        standard[field] = value
+
+    tidying = _change(f"{text_array(steps)}[place]", TIDY_RULE, "cell", "_tidied[place]")
+    untidy_cells = f"slice(_tidied, {len(steps) + 1}, {len(steps)})"
+    tidy_changes = f"transform({untidy_cells}, (cell, place) -> {tidying})"
+    traced = assign(_with_tidied_row(rows, list(steps)), id_origem=standard["id"], **outcomes)
+    changes = f"inline(array_compact(concat({tidy_changes}, {array(step_changes)})))"
     return project(
-        changes,
+        traced.selectExpr("*", changes),
         "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
         "valor_anterior", "valor_posterior",
     )
@@ -140,7 +157,7 @@ def unmapped_categories(rows: DataFrame, config: Config) -> DataFrame:
     parts = f"IF(coluna = {literal(LAYOUT)}, {components('valor')}, array(valor))"
     labels = case({f"coluna = {literal(name)}": text_array(maps[name].values()) for name in maps})
     unknown = project(values, "coluna", "linhas", spellings=f"array_except({parts}, {labels})")
-    unknown = assign(unknown, folds=f"transform(spellings, spelling -> {fold('spelling')})")
+    unknown = assign(unknown, folds=each("spellings", fold))
     unknown = unknown.selectExpr("*", "posexplode(folds) AS (place, chave)")
     return aggregate(
         unknown,
@@ -166,60 +183,69 @@ def fields_for_review(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(value: str, steps: Sequence[Step]) -> str:
-    """SQL for a raw value after reading, tidying and the further ``steps`` of its field."""
-    tidied = let(tidy(value), partial(chain, steps))
-    return _by_form(value, plain=chain(steps, value), untidy=tidied)
+def _tidied(field: str) -> str:
+    value = quoted(field)
+    return f"IF({is_plain(value)}, {value}, {tidy(as_read(value))})"
+
+
+def _with_tidied_row(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the array ``_tidied``, which holds the tidied values of ``fields``.
+
+    Plain values joined by single spaces are plain text, so a single match clears nearly every row.
+    In the other rows the array goes on with the values as read, for the audit.
+    """
 
+    def tidied(read: str) -> str:
+        joined = f"concat_ws(' ', {read})"
+        return f"IF({is_plain(joined)}, {read}, concat({each(read, tidy)}, {read}))"
 
-def _untidy_changes(field: str, steps: Sequence[Step]) -> str:
-    """SQL for the change records of a value that has to be tidied before its ``steps``."""
+    return assign(rows, _tidied=let(each(array(map(quoted, fields)), as_read), tidied))
 
-    def records(tidied: str) -> str:
-        tidying = Step(TIDY_RULE, lambda _: tidied)
-        return f"array({', '.join(change_records(field, [tidying, *steps], quoted(field)))})"
 
-    return let(tidy(quoted(field)), records)
+def _change(field: str, rule: str, before: str, after: str) -> str:
+    """SQL for an audit record; null if nothing changed."""
+    record = struct(coluna=field, regra=literal(rule), valor_anterior=before, valor_posterior=after)
+    return f"IF({before} <=> {after}, NULL, {record})"
 
 
-def _by_form(value: str, plain: str, untidy: str) -> str:
-    """Choose the quick or the thorough treatment of a raw value; an absence marker gives null."""
-    return case({is_plain(value): plain, f"NOT {one_of(value, ABSENCE_MARKERS)}": untidy})
+def _apply(steps: Sequence[_Step], value: str) -> str:
+    for step in steps:
+        value = step.rewrite(value)
+    return value
 
 
-def _field_steps(config: Config) -> dict[str, list[Step]]:
-    """The steps that follow tidying, for each raw field."""
+def _field_steps(config: Config) -> dict[str, list[_Step]]:
     return {
         field.name: list(_steps(field, config.category_maps.get(field.name, {})))
         for field in config.dictionary
     }
 
 
-def _steps(field: RawField, labels: Mapping[str, str]) -> Iterator[Step]:
+def _steps(field: RawField, labels: Mapping[str, str]) -> Iterator[_Step]:
     def labelled(value: str) -> str:
         return by_fold(value, labels) if labels else value
 
     rule, tokens = category_rule(field.name), field.absence_tokens
     if tokens:
-        yield Step(TOKEN_RULE, lambda value: f"IF({one_of(value, tokens)}, NULL, {value})")
+        yield _Step(TOKEN_RULE, lambda value: f"IF({one_of(value, tokens)}, NULL, {value})")
     if field.name == LAYOUT:
-        yield Step(rule, partial(_canonical_layout, labels=labels))
+        yield _Step(rule, partial(_canonical_layout, labels=labels))
     elif field.name == "uf":
-        yield Step(rule, lambda value: f"upper({labelled(value)})")
+        yield _Step(rule, lambda value: f"upper({labelled(value)})")
     elif labels:
-        yield Step(rule, labelled)
+        yield _Step(rule, labelled)
     if field.name == "idade":
-        yield Step(AGE_RULE, lambda value: f"IF({_impossible_age(value)}, NULL, {value})")
+        yield _Step(AGE_RULE, lambda value: f"IF({_impossible_age(value)}, NULL, {value})")
 
 
 def _canonical_layout(value: str, labels: Mapping[str, str]) -> str:
     """SQL for the sorted, distinct labels of a tidied layout; null if it has no component."""
-    mapped = f"transform({components(value)}, part -> {by_fold('part', labels)})"
-    joined = f"array_join(sort_array(array_distinct({mapped})), ';')"
-    return f"IF(contains({value}, ';'), {empty_as_null(joined)}, {by_fold(value, labels)})"
+    parts = f"IF(NOT contains({value}, ';'), array({value}), {components(value)})"
+    mapped = each(parts, partial(by_fold, labels=labels))
+    return empty_as_null(f"array_join(sort_array(array_distinct({mapped})), ';')")
 
 
 def _impossible_age(value: str) -> str:
     """SQL for whether a text is a number outside the plausible ages; two digits never are."""
-    implausible = let(to_number(value), lambda age: f"{age} NOT BETWEEN 0 AND {MAX_AGE}")
-    return f"(NOT {matches(value, '[0-9]{1,2}')} AND {implausible})"
+    implausible = let(to_number(value), lambda age: f"{age} < 0 OR {age} > {MAX_AGE}")
+    return f"((octet_length({value}) > 2 OR startswith({value}, '-')) AND {implausible})"

@@ -13,12 +13,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckon.accidents.evidence import CRITERIA
 from wreckon.accidents.severity import MIN_GROUP
 from wreckon.config import DEFAULT_FOLDER, Config
 from wreckon.errors import InputError, QualityError
-from wreckon.functions.sql import project, quoted
 from wreckon.mining.examples import TRAINING_MIN_SUPPORT
 from wreckon.mining.training import DEPTHS
+from wreckon.operators.checksums import file_checksums
 from wreckon.plans import analyze, clean, diagnose, evidence, export, ingest, train, validate
 from wreckon.plans.merge import AccidentStore
 from wreckon.plans.stages import STAGES, StagedRun
@@ -48,6 +49,10 @@ class Commands:
         """Load raw Latin-1 files as text fields, setting aside what cannot be read."""
         ingest.run(self._lines(), self.config, self.output)
 
+    def checksums(self) -> None:
+        """Record the size and SHA-256 of each raw file's lines."""
+        write_table(file_checksums(self._lines()), f"{self.output}/checksums")
+
     def diagnose(self) -> None:
         """Profile raw rows without changing them."""
         diagnose.run(self._raw_rows(), self.config, self.output)
@@ -59,16 +64,27 @@ class Commands:
         else:
             clean.trial(self._raw_rows(), self.config, self.output, self.options.first_rows)
 
+    def rerun(self) -> None:
+        """Clean twice, from differently ordered rows, and check that both bases are the same."""
+        runs = clean.check_repeatable(self._raw_rows(), self.config, self.output)
+        if not write_table(runs, f"{self.output}/fingerprints").first().igual:
+            raise QualityError(f"the two runs differ; see {self.output}/fingerprints")
+
     def export(self) -> None:
         """Write a base as sorted delimited text."""
-        export.run(self._base(), self.config, self.output, self.options.byte_order_mark)
+        base = self._base()
+        export.run(base, self.config, self.output, self.options.byte_order_mark)
+        if self.options.verify:
+            (comparison,) = records(export.check_round_trip(base, self.config, self.output))
+            if not comparison["igual"]:
+                raise QualityError(f"the files do not read back as the base: {comparison}")
 
     def validate(self) -> None:
         """Audit a delimited export, or a table of many exports, against the quality contract."""
         book, options = Rulebook(self.config, self._limits()), self.options
         if options.manifests:
-            drafts, manifests = (read_table(self.spark, path) for path in (self.input, options.manifests))
-            outcome = validate.run(drafts, manifests, book, self.output)
+            manifests = read_table(self.spark, options.manifests)
+            outcome = validate.run(read_table(self.spark, self.input), manifests, book, self.output)
         else:
             account = None
             if options.reconciliation:
@@ -81,7 +97,8 @@ class Commands:
 
     def evidence(self) -> None:
         """Show on traceable accidents what cleaning changes."""
-        evidence.run(self._raw_rows(), self.config, self.output, self.options.ids)
+        criteria = CRITERIA[: self.options.picks]
+        evidence.run(self._raw_rows(), self.config, self.output, self.options.ids, criteria)
 
     def analyze(self) -> None:
         """Tabulate severity by time, weather and road conditions."""
@@ -106,7 +123,9 @@ class Commands:
 
     def run(self) -> None:
         """Run all stages from raw files to training, resuming where an earlier run stopped."""
-        stages = StagedRun(self.spark, self.input, self._lines, self.config, self.output, self._limits())
+        stages = StagedRun(
+            self.spark, self.input, self._lines, self.config, self.output, self._limits()
+        )
         if self.options.only:
             stages.run_stage(self.options.only)
         else:
@@ -120,9 +139,9 @@ class Commands:
 
     def stream(self) -> None:
         """Keep a table current from a folder in which Parquet files arrive."""
-        spark, config, output = self.spark, self.config, self.output
-        arrivals = Arrivals(self.input, self.options.files_per_batch, interval=self.options.interval)
-        match self.options.table:
+        spark, config, options, output = self.spark, self.config, self.options, self.output
+        arrivals = Arrivals(self.input, options.files_per_batch, interval=options.interval)
+        match options.table:
             case "rows":
                 rows.append_clean_rows(spark, arrivals, config, output)
             case "accidents":
@@ -142,10 +161,9 @@ class Commands:
         return ingest.read_rows(self.spark, self.input)
 
     def _base(self) -> DataFrame:
-        if not is_table(self.spark, self.input):
-            return delimited.read_cells(self.spark, self.input, multiline=not self.options.single_line)
-        base = read_table(self.spark, self.input)
-        return project(base, **{name: f"CAST({quoted(name)} AS STRING)" for name in base.columns})
+        if is_table(self.spark, self.input):
+            return delimited.as_text(read_table(self.spark, self.input))
+        return delimited.read_cells(self.spark, self.input, multiline=not self.options.single_line)
 
     def _limits(self) -> Limits:
         return Limits(audit_day=self.options.audit_day, period=tuple(self.options.period))
@@ -180,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=method)
         added.add_argument("--input", required=True, help=reads)
         added.add_argument("--output", required=True, help="folder for the outputs")
-        added.add_argument("--config", default=DEFAULT_FOLDER, help="folder of configuration tables")
+        added.add_argument("--config", default=DEFAULT_FOLDER, help="folder of the configuration")
         return added
 
     dates = argparse.ArgumentParser(add_help=False)
@@ -202,11 +220,16 @@ def _parser() -> argparse.ArgumentParser:
     base = "base, as a Parquet table or delimited text"
 
     command(Commands.ingest, lines)
+    command(Commands.checksums, lines)
     command(Commands.diagnose, raw)
     command(Commands.clean, raw).add_argument(
         "--first-rows", type=_count, help="only try the first N rows (0 for all), into trial/"
     )
-    command(Commands.export, base, text).add_argument(
+    command(Commands.rerun, raw)
+
+    exporting = command(Commands.export, base, text)
+    exporting.add_argument("--verify", action="store_true", help="reread the files and compare")
+    exporting.add_argument(
         "--byte-order-mark", action="store_true", help="mark files as UTF-8 for spreadsheets"
     )
 
@@ -215,7 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     declared.add_argument("--manifests", help="table of manifests for a table of drafts")
     declared.add_argument("--reconciliation", help="the cleaner's reconciliation of this export")
 
-    command(Commands.evidence, raw).add_argument("--ids", nargs="+", help="show these accidents")
+    shown = command(Commands.evidence, raw).add_mutually_exclusive_group()
+    shown.add_argument("--ids", nargs="+", help="show these accidents")
+    shown.add_argument(
+        "--picks", type=int, choices=range(1, len(CRITERIA) + 1), help="pick only this many"
+    )
+
     command(Commands.analyze, base, gated).add_argument(
         "--min-group", type=_count, default=MIN_GROUP, help="flag groups with fewer accidents"
     )

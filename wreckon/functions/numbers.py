@@ -13,8 +13,9 @@ _EXCESS_DIGITS = literal(rf"(?<=\.[0-9]{{{_SCALE - 1}}})0*+[1-9][0-9]*+")
 
 def to_integer(value: str) -> str:
     """The INT written as an optional minus and one to nine digits, edge spaces aside."""
+    one_digit = f"octet_length({value}) = 1 AND {value} >= '0' AND {value} <= '9'"
     return case({
-        matches(value, _DIGITS): f"CAST({value} AS INT)",
+        f"{one_digit} OR {matches(value, _DIGITS)}": f"CAST({value} AS INT)",
         matches(value, _PADDING + _DIGITS + _PADDING): f"CAST({trim(value)} AS INT)",
     })
 

@@ -33,9 +33,14 @@ def constant(value: list | dict, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl, {"mode": "FAILFAST"})
 
 
+def array(elements: Iterable[str]) -> str:
+    """An array of expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def text_array(values: Iterable[str]) -> str:
     """An ``ARRAY<STRING>`` literal, also when there are no values."""
-    return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
+    return f"CAST({array(map(literal, values))} AS ARRAY<STRING>)"
 
 
 def one_of(value: str, choices: Iterable[str | int]) -> str:
@@ -57,18 +62,23 @@ def case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
 
 
 def let(value: str, body: Callable[[str], str]) -> str:
-    """``body`` of a costly ``value``, which is computed once however often the body uses it.
+    """``body`` of a costly ``value``, which is computed once however often the body uses it."""
+    return f"transform(array({value}), bound -> {body('bound')})[0]"
 
-    Spark interprets the result instead of generating code for it, which suits a branch that is
-    long but rarely taken.
+
+def each(values: str, function: Callable[[str], str]) -> str:
+    """``function`` of every element of an array.
+
+    For forty columns this keeps the plan, and the code that the JVM must compile, as small as for
+    one.
     """
-    return f"transform(array({value}), bound -> {body('bound')})[0]"
+    return f"transform({values}, element -> {function('element')})"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """The array of names whose condition is true, in the order given; null counts as false."""
-    picks = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())
-    return f"array_compact(array({picks}))" if picks else text_array(())
+    picks = [f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items()]
+    return f"array_compact({array(picks)})" if picks else text_array(())
 
 
 def repeated(names: str) -> str:
@@ -84,7 +94,7 @@ def struct(**fields: str) -> str:
 
 def inline(structs: Iterable[str]) -> str:
     """A generator that turns each row into one row per struct."""
-    return f"inline(array({', '.join(structs)}))"
+    return f"inline({array(structs)})"
 
 
 def project(frame: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
@@ -94,6 +104,8 @@ def project(frame: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
 
 def assign(frame: DataFrame, /, **computed: str) -> DataFrame:
     """Replace columns in place and append the new ones, in a single projection."""
+    if computed.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *_aliased(computed))
     return project(frame, **{name: quoted(name) for name in frame.columns} | computed)
 
 

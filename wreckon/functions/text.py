@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections.abc import Mapping
 
-from wreckon.functions.sql import case, let, literal, looked_up, one_of
+from wreckon.functions.sql import case, each, let, literal, looked_up, one_of
 from wreckon.schema import ABSENCE_MARKERS, MISSING, NO, YES
 
 # Every character with the Unicode White_Space property.
@@ -19,8 +19,10 @@ _SPACE_RUN = literal(r"\p{IsWhite_Space}{2,}")
 _COMPONENT = literal(r"[^;\p{IsWhite_Space}]++(?:\p{IsWhite_Space}++[^;\p{IsWhite_Space}]++)*+")
 _COMBINING_MARKS = literal(r"\p{M}+")
 
-# Printable words between single spaces. Nearly every value has this shape and skips the slow path.
-_PLAIN_LATIN = r"[!-~\xa1-\xff]++(?: [!-~\xa1-\xff]++)*+"
+# Printable Latin-1 words between single spaces. Nearly every value has this shape and skips the
+# slow path. The characters are listed one by one because Java then matches them by table lookup.
+_PRINTABLE = re.escape("".join(map(chr, (*range(0x21, 0x7F), *range(0xA1, 0x100)))))
+_PLAIN_LATIN = f"(?:[{_PRINTABLE}]+ ?)++(?<! )"
 _PLAIN_LETTERS = r"[!-~\xc0-\xff]++(?: [!-~\xc0-\xff]++)*+"
 _NO_MARKER = rf"(?!(?:{'|'.join(map(re.escape, ABSENCE_MARKERS))})\z)"
 
@@ -69,7 +71,7 @@ def by_fold(value: str, labels: Mapping[str, str]) -> str:
     The usual spellings are folded here, once, so that most values need only an exact lookup.
     """
     usual = {}
-    for word in (*labels.values(), *labels, YES, NO):
+    for word in (*labels.values(), YES, NO):
         for spelling in (word, word.lower(), word.capitalize()):
             if re.fullmatch(_PLAIN_LETTERS, spelling):
                 folded = unicodedata.normalize("NFKD", spelling.lower())
@@ -87,7 +89,7 @@ def matches(value: str, pattern: str) -> str:
 
 def pieces(value: str) -> str:
     """The trimmed pieces of a ``;`` list, blank ones included."""
-    return f"transform(split({value}, ';'), piece -> {trim('piece')})"
+    return each(f"split({value}, ';')", trim)
 
 
 def components(value: str) -> str:

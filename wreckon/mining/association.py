@@ -1,15 +1,17 @@
 """How single conditions, and combinations of them, go together with severity."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, assign, constant, one_of, project, text_array
+from wreckon.functions.sql import aggregate, assign, constant, one_of, project, quoted, text_array
 from wreckon.mining.examples import CLASS_COUNTS, CLASS_SUMS, categories
 from wreckon.schema import CLASSES
+from wreckon.session import concurrently
 from wreckon.sources import scratch
 from wreckon.sources.tables import small_table
 
@@ -24,14 +26,16 @@ def chi_square(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
     sizes = {name: size for name, size in _class_sizes(examples).items() if size}
     total = sum(sizes.values())
     expected = {name: f"({_COVERED} * ({size}L / {total}L))" for name, size in sizes.items()}
-    deviation = " + ".join(f"pow({name} - {count}, 2) / {count}" for name, count in expected.items())
+    deviation = " + ".join(
+        f"pow({name} - {count}, 2) / {count}" for name, count in expected.items()
+    )
     tables = aggregate(
         _category_counts(examples, inputs),
         ["input"],
         categorias="count(*)",
         statistic=f"IF(count(*) = 1, 0D, sum({deviation or '0D'}))",
     )
-    smaller_side = f"least(categorias, {len(sizes)}) - 1"
+    greatest_possible = f"{total}L * (least(categorias, {len(sizes)}) - 1)"
     return project(
         tables,
         entrada=f"{text_array(inputs)}[input]",
@@ -39,7 +43,7 @@ def chi_square(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
         exemplos=f"{total}L",
         graus_liberdade=f"(categorias - 1) * ({len(sizes) - 1})",
         qui_quadrado="statistic",
-        v_cramer=f"least(1D, sqrt(coalesce(try_divide(statistic, {total}L * ({smaller_side})), 0)))",
+        v_cramer=f"least(1D, sqrt(coalesce(try_divide(statistic, {greatest_possible}), 0)))",
     )
 
 
@@ -52,10 +56,9 @@ def severity_patterns(
 ) -> DataFrame:
     """Every well-supported combination of conditions under which a class is clearly commoner.
 
-    Patterns are counted size by size, extending only those that are themselves well supported
-    (Apriori). Patterns over the same inputs cover disjoint examples, so there are at most
-    ``1 / min_share`` for each subset of the inputs, whatever the size of the data. That bound is
-    what makes it safe to collect and broadcast them.
+    Patterns over the same inputs cover disjoint examples, so at most ``1 / min_share`` are well
+    supported for each subset of the inputs, whatever the size of the data. That bound is what makes
+    it safe to collect them and to put them into a plan.
     """
     sizes = _class_sizes(examples)
     total = sum(sizes.values())
@@ -63,7 +66,7 @@ def severity_patterns(
     codes = _PatternCodes(inputs, _category_counts(examples, inputs).where(supported).collect())
 
     records = []
-    for pattern in _supported_patterns(codes.encode(examples), supported, len(inputs)):
+    for pattern in _supported_patterns(codes.encode(examples), inputs, supported):
         conditions = codes.decode(pattern.code)
         covered = sum(pattern[name] for name in CLASSES)
         for name, label in CLASSES.items():
@@ -83,8 +86,7 @@ def severity_patterns(
 class _PatternCodes:
     """Writes a pattern as one integer, with a digit per input that is 0 where it has no condition.
 
-    A pattern's code is the sum of its conditions' codes, and a condition belongs to a later input
-    than all of a pattern's exactly when its code is the greater.
+    A pattern's code is the sum of its conditions' codes.
     """
 
     def __init__(self, inputs: Sequence[str], supported: Sequence[Row]):
@@ -98,15 +100,14 @@ class _PatternCodes:
             raise ValueError("too many supported categories; raise the minimum share")
 
     def encode(self, examples: DataFrame) -> DataFrame:
-        """Class counts per distinct set of supported ``conditions``, checkpointed."""
+        """Class counts per combination of codes, null for a rare category, checkpointed."""
         coded = [
             F.try_element_at(constant(codes, "MAP<STRING, BIGINT>"), F.col(name)).alias(name)
             for name, codes in self.codes.items()
         ]
         counts = aggregate(examples.select("classe", *coded), list(self.codes), **CLASS_COUNTS)
-        packed = counts.select(*CLASSES, F.array_compact(F.array(*self.codes)).alias("conditions"))
         tasks = examples.sparkSession.sparkContext.defaultParallelism
-        return scratch.checkpoint(packed.repartition(tasks, "conditions"))
+        return scratch.checkpoint(counts.repartition(tasks, *self.codes))
 
     def decode(self, code: int) -> list[str]:
         """A pattern's conditions as ``input=category``, in input order."""
@@ -119,16 +120,34 @@ class _PatternCodes:
         return conditions[::-1]
 
 
-def _supported_patterns(coded: DataFrame, supported: str, max_size: int) -> Iterator[Row]:
+def _supported_patterns(coded: DataFrame, inputs: Sequence[str], supported: str) -> list[Row]:
+    """The ``code`` and class counts of every well-supported pattern, in two steps.
+
+    Any part of such a pattern is well supported too. So each half of the inputs is searched on its
+    own first, and only what is found there is combined.
+    """
+
+    def counted(matches: DataFrame) -> list[Row]:
+        return aggregate(matches, ["code"], **CLASS_SUMS).where(supported).collect()
+
+    first, second = inputs[: len(inputs) // 2], inputs[len(inputs) // 2 :]
+    searches = (partial(counted, _matches(coded, half)) for half in (first, second))
+    in_first, in_second = (
+        one_of("code", (row.code for row in found))
+        for found in concurrently(coded.sparkSession, *searches)
+    )
+    started = _matches(coded, first).where(in_first).withColumnRenamed("code", "start")
+    combined = assign(_matches(started, second).where(in_second), code="start + code")
+    return counted(combined.where("code > 0"))
+
+
+def _matches(coded: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Each row once for the ``code`` of every pattern over ``inputs`` that covers it."""
     matches = assign(coded, code="0L")
-    for _ in range(max_size):
-        extended = assign(matches, added="explode(conditions)").where("added > code")
-        matches = project(extended, *coded.columns, code="code + added")
-        found = aggregate(matches, ["code"], **CLASS_SUMS).where(supported).collect()
-        if not found:
-            return
-        yield from found
-        matches = matches.where(one_of("code", (row.code for row in found)))
+    for condition in map(quoted, inputs):
+        choices = f"IF({condition} IS NULL, array(code), array(code, code + {condition}))"
+        matches = assign(matches, code=f"explode({choices})")
+    return matches
 
 
 def _class_sizes(examples: DataFrame) -> dict[str, int]:

@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, assign, constant
-from wreckon.mining import histograms
+from wreckon.functions.sql import aggregate, assign, compute_once, constant
 from wreckon.mining.examples import CLASS_COUNTS, CLASS_COUNTS_DDL, CLASS_SUMS
+from wreckon.mining.histograms import Forest, Walk, count_categories, count_leaves
 from wreckon.mining.tree import ROOT, TOLERANCE, Node, Tree
 from wreckon.schema import CLASSES
 from wreckon.sources import scratch
@@ -22,6 +22,10 @@ from wreckon.sources.tables import small_table
 
 MIN_LEAF = 50
 
+_HISTOGRAM_DDL = f"node BIGINT, input BIGINT, category STRING, {CLASS_COUNTS_DDL}"
+_PARENTS_DDL = "ARRAY<STRUCT<counts ARRAY<BIGINT>, weights ARRAY<DOUBLE>>>"
+_PREDICTIONS_DDL = "node BIGINT, dobra INT, profundidade INT, prevista STRING"
+
 
 class Profiles:
     """Class counts per fold and distinct combination of inputs, checkpointed across the cluster.
@@ -38,7 +42,8 @@ class Profiles:
 
     def class_sizes(self, folds: Sequence[int]) -> dict[str, int]:
         """The examples of each class in the given folds."""
-        return {name: sum(row[name] for row in self._folds if row.fold in folds) for name in CLASSES}
+        chosen = [row for row in self._folds if row.fold in folds]
+        return {name: sum(row[name] for row in chosen) for name in CLASSES}
 
     def grow(
         self,
@@ -55,60 +60,58 @@ class Profiles:
         roots = (Node(tuple(self.class_sizes(folds).values())) for folds in fold_sets)
         trees = [Tree(self.inputs, balanced, {ROOT: root}) for root in roots]
         for level in range(depth):
-            numbered = _Numbered(trees, fold_sets)
+            numbered = _NumberedNodes(trees, fold_sets)
             for split in self._best_splits(numbered, level, min_leaf):
                 index, path = numbered.nodes[split.node]
                 equal = tuple(split[name] for name in CLASSES)
                 trees[index].split(path, self.inputs[split.input], split.category, equal)
         return trees
 
-    def outcomes(self, trees: Sequence[Tree], folds: Sequence[int], depths: Sequence[int]) -> DataFrame:
+    def outcomes(
+        self, trees: Sequence[Tree], folds: Sequence[int], depths: Sequence[int]
+    ) -> DataFrame:
         """What each tree, cut at each depth, predicts for the examples of its own fold.
 
         Gives, per leaf and depth, ``dobra``, ``profundidade``, ``prevista`` and one count per
-        actual class, null where no example reaches the leaf.
+        actual class, null where no example reaches the leaf. One row per leaf is broadcast.
         """
-        numbered = _Numbered(trees, [[fold] for fold in folds])
-        counting = partial(histograms.count_leaves, numbered.forest, numbered.walks)
+        numbered = _NumberedNodes(trees, [[fold] for fold in folds])
+        counting = partial(count_leaves, numbered.forest, numbered.walks)
         leaves = self._table.mapInArrow(counting, f"node BIGINT, {CLASS_COUNTS_DDL}")
+        reached = aggregate(leaves, ["node"], **CLASS_SUMS)
+
         labels = {(index, path): trees[index].prediction(path) for index, path in numbered.nodes}
-        verdicts = [
-            {"node": node, "dobra": folds[index], "profundidade": cut, "prevista": labels[index, path[: cut + 1]]}
+        predictions = (
+            {
+                "node": node,
+                "dobra": folds[index],
+                "profundidade": depth,
+                "prevista": labels[index, path[: depth + 1]],
+            }
             for node, (index, path) in enumerate(numbered.nodes)
             if trees[index].nodes[path].is_leaf
-            for cut in depths
-        ]
-        ddl = "node BIGINT, dobra INT, profundidade INT, prevista STRING"
-        reached = aggregate(leaves, ["node"], **CLASS_SUMS)
-        return small_table(leaves.sparkSession, verdicts, ddl).join(F.broadcast(reached), "node", "left")
+            for depth in depths
+        )
+        predicted = small_table(leaves.sparkSession, predictions, _PREDICTIONS_DDL)
+        return predicted.join(F.broadcast(reached), "node", "left")
 
-    def _best_splits(self, numbered: "_Numbered", level: int, min_leaf: int) -> list[Row]:
+    def _best_splits(self, numbered: "_NumberedNodes", level: int, min_leaf: int) -> list[Row]:
+        """The winning test of each node of a level; ties go to the first input and category."""
         frontier = numbered.frontier(level, min_leaf)
         if not frontier:
             return []
-        counting = partial(histograms.count_categories, numbered.forest, numbered.walks, list(frontier))
-        partial_counts = self._table.mapInArrow(
-            counting, f"node BIGINT, input BIGINT, category STRING, {CLASS_COUNTS_DDL}"
-        )
-        candidates = aggregate(partial_counts, ["node", "input", "category"], **CLASS_SUMS)
-        parents = constant(
-            [frontier.get(node) for node in range(len(numbered.nodes))],
-            "ARRAY<STRUCT<counts ARRAY<BIGINT>, weights ARRAY<DOUBLE>>>",
-        )
-        whole = [f"parent.counts[{index}]" for index in range(len(CLASSES))]
-        equal = list(CLASSES)
-        other = [f"({total} - {part})" for total, part in zip(whole, equal)]
-        allowed = f"least({' + '.join(equal)}, {' + '.join(other)}) >= {min_leaf}"
-        gain = f"{_impurity(whole)} - {_impurity(equal)} - {_impurity(other)}"
-        scored = candidates.withColumn("parent", F.get(parents, F.expr("int(node)"))).selectExpr(
-            "node",
-            f"struct(input, category, {', '.join(equal)}) AS split",
-            f"explode(IF({allowed}, array({gain}), NULL)) AS gain",
-        )
+        counting = partial(count_categories, numbered.forest, numbered.walks, list(frontier))
+        histograms = self._table.mapInArrow(counting, _HISTOGRAM_DDL)
+        candidates = aggregate(histograms, ["node", "input", "category"], **CLASS_SUMS)
+
+        parents = [frontier.get(node) for node in range(len(numbered.nodes))]
+        parent = F.get(constant(parents, _PARENTS_DDL), F.expr("int(node)"))
+        scored = _with_gain(candidates.withColumn("parent", parent), min_leaf)
         tied = assign(scored, best="max(gain) OVER (PARTITION BY node)").where(
             f"best > {TOLERANCE} AND gain >= best - {TOLERANCE}"
         )
-        return aggregate(tied, ["node"], split="min(split)").selectExpr("node", "split.*").collect()
+        first = f"min(struct(input, category, {', '.join(CLASSES)}))"
+        return aggregate(tied, ["node"], split=first).selectExpr("node", "split.*").collect()
 
 
 def grow_tree(
@@ -118,8 +121,8 @@ def grow_tree(
     return Profiles(examples, inputs).grow([[0]], depth, balanced, min_leaf)[0]
 
 
-class _Numbered:
-    """The nodes of several trees in one numbered list, in the form that tasks walk."""
+class _NumberedNodes:
+    """The nodes of several trees in one list of (tree, path), and the form that tasks walk."""
 
     def __init__(self, trees: Sequence[Tree], fold_sets: Sequence[Sequence[int]]):
         self.trees = trees
@@ -129,12 +132,12 @@ class _Numbered:
         inputs = trees[0].inputs
 
         def children(branch: str) -> list[int]:
-            return [numbers.get((index, path + branch), own) for (index, path), own in numbers.items()]
+            return [
+                numbers.get((index, path + branch), own) for (index, path), own in numbers.items()
+            ]
 
-        self.walks = [
-            histograms.Walk(numbers[index, ROOT], list(folds)) for index, folds in enumerate(fold_sets)
-        ]
-        self.forest = histograms.Forest(
+        self.walks = [Walk(numbers[index, ROOT], folds) for index, folds in enumerate(fold_sets)]
+        self.forest = Forest(
             inputs=inputs,
             classes=tuple(CLASSES),
             depth=max(len(path) for _, path in self.nodes) - 1,
@@ -155,8 +158,21 @@ class _Numbered:
         return frontier
 
 
-def _impurity(counts: Sequence[str]) -> str:
-    """SQL for a node's weight times its Gini impurity."""
+def _with_gain(candidates: DataFrame, min_leaf: int) -> DataFrame:
+    """The candidate splits that leave enough examples on both sides, with their ``gain``."""
+    whole = [f"parent.counts[{index}]" for index in range(len(CLASSES))]
+    equal = list(CLASSES)
+    other = [f"({total} - {part})" for total, part in zip(whole, equal)]
+    allowed = f"least({' + '.join(equal)}, {' + '.join(other)}) >= {min_leaf}"
+    gain = f"{_purity(equal)} + {_purity(other)} - {_purity(whole)}"
+    return compute_once(candidates, gain=f"IF({allowed}, {gain}, NULL)").where("gain IS NOT NULL")
+
+
+def _purity(counts: Sequence[str]) -> str:
+    """SQL for a node's weight times one minus its Gini impurity.
+
+    Two children weigh as much as their parent, so the purity they gain is the impurity they lose.
+    """
     masses = [f"({count} * parent.weights[{index}])" for index, count in enumerate(counts)]
-    total, squares = " + ".join(masses), " + ".join(f"{mass} * {mass}" for mass in masses)
-    return f"({total} - ({squares}) / ({total}))"
+    squares = " + ".join(f"pow({mass}, 2)" for mass in masses)
+    return f"({squares}) / ({' + '.join(masses)})"

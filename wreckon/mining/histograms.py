@@ -84,7 +84,8 @@ class _Chunk:
         rows = np.concatenate(members)
         at = np.repeat([walk.root for walk in walks], [len(group) for group in members])
 
-        tested, equal, other = map(np.array, (forest.tested_input, forest.if_equal, forest.if_other))
+        tested = np.array(forest.tested_input)
+        equal, other = np.array(forest.if_equal), np.array(forest.if_other)
         wanted = pa.array(forest.tested_category, self.categories[0].type)
         local = np.stack([pc.index_in(wanted, known).fill_null(-1) for known in self.categories])
         wanted_code = local[tested, np.arange(len(tested))]

@@ -15,9 +15,8 @@ from wreckon.schema import CLASSES
 
 def macro_f1(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model, its number of ``exemplos`` and its unrounded ``macro_f1``."""
-    return project(
-        _confusion(outcomes, keys), *keys, exemplos=_sum(map(_support, CLASSES)), macro_f1=_macro_f1()
-    )
+    examples = _sum(map(_support, CLASSES))
+    return project(_confusion(outcomes, keys), *keys, exemplos=examples, macro_f1=_macro_f1())
 
 
 def class_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Choosing a tree's depth by cross-validation, and testing it against the majority baseline."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from statistics import fmean
 
@@ -18,7 +19,8 @@ from wreckon.session import concurrently
 from wreckon.sources.tables import records, small_table
 
 DEPTHS = (3, 4, 5, 6, 8, 10)
-TREE_MODEL, BASELINE_MODEL = "arvore", "referencia"
+TREE_MODEL, BALANCED_MODEL, BASELINE_MODEL = "arvore", "arvore_balanceada", "referencia"
+OVERALL_METRICS = ("acuracia_global", "acuracia_balanceada", "macro_f1")
 
 _TEST_FOLD = -1
 
@@ -31,46 +33,55 @@ REPORT_DDL = (
     + "precisao DOUBLE, recall DOUBLE, f1 DOUBLE, "
     "acuracia_global DOUBLE, acuracia_balanceada DOUBLE, macro_f1 DOUBLE"
 )
+COMPARISON_DDL = ", ".join((
+    "modelo STRING, profundidade INT",
+    *(f"{name} DOUBLE" for name in OVERALL_METRICS),
+    *(f"supera_{name} BOOLEAN" for name in OVERALL_METRICS),
+))
 
 
-class Experiment:
-    """Splits ``examples`` before anything is fitted; test examples serve only :meth:`report`."""
+class HoldOut:
+    """``examples`` split into a test set and training folds, before anything is fitted."""
 
-    def __init__(
-        self, examples: DataFrame, inputs: Sequence[str], balanced: bool, depths: Sequence[int] = DEPTHS
-    ):
+    def __init__(self, examples: DataFrame, inputs: Sequence[str]):
         self.spark = examples.sparkSession
-        self.inputs = tuple(inputs)
-        self.balanced = balanced
-        self.depths = sorted(set(depths))
-
         split = split_examples(examples)
-        _, self._profiles = concurrently(
+        _, self.profiles = concurrently(
             self.spark,
             lambda: require_disjoint(split),
             lambda: Profiles(split, inputs, fold=f"coalesce(dobra, {_TEST_FOLD})"),
         )
-        self.training_sizes = self._profiles.class_sizes(range(FOLDS))
-        self.test_sizes = self._profiles.class_sizes([_TEST_FOLD])
+        self.training_sizes = self.profiles.class_sizes(range(FOLDS))
+        self.test_sizes = self.profiles.class_sizes([_TEST_FOLD])
 
     def has_two_classes(self, min_examples: int = 1) -> bool:
         """Whether at least two classes have ``min_examples`` training examples each."""
         return sum(size >= min_examples for size in self.training_sizes.values()) >= 2
 
+
+@dataclass
+class Experiment:
+    """A tree whose depth is chosen within training; test examples serve only :meth:`report`."""
+
+    data: HoldOut
+    balanced: bool
+    depths: Sequence[int] = DEPTHS
+
     @cached_property
     def search(self) -> list[dict]:
         """Per depth and held-out fold, the macro-F1, the depth's mean, and whether it is chosen."""
-        outcomes = self._profiles.outcomes(self._trees[:FOLDS], range(FOLDS), self.depths)
+        depths = sorted(set(self.depths))
+        outcomes = self.data.profiles.outcomes(self._trees[:FOLDS], range(FOLDS), depths)
         scores = records(metrics.macro_f1(outcomes, ["profundidade", "dobra"]))
         means = {
             depth: fmean(score["macro_f1"] for score in scores if score["profundidade"] == depth)
-            for depth in self.depths
+            for depth in depths
         }
-        best = max(self.depths, key=means.get)
-        return [
-            score | {"media": means[score["profundidade"]], "escolhida": score["profundidade"] == best}
-            for score in scores
-        ]
+        best = max(depths, key=means.get)
+        for score in scores:
+            score["media"] = means[score["profundidade"]]
+            score["escolhida"] = score["profundidade"] == best
+        return scores
 
     @property
     def depth(self) -> int:
@@ -82,25 +93,40 @@ class Experiment:
         """The tree of the chosen depth on all training examples."""
         return self._trees[FOLDS].truncated(self.depth)
 
-    def report(self) -> DataFrame:
-        """Confusion counts and metrics on the test set, for the tree and for the baseline."""
-        of_tree = self._profiles.outcomes([self.tree], [_TEST_FOLD], [self.depth])
-        of_baseline = _majority_outcomes(self.spark, self.training_sizes, self.test_sizes)
+    def report(self, model: str = TREE_MODEL) -> DataFrame:
+        """Confusion counts and test metrics of the tree, named ``model``, and of the baseline."""
+        data = self.data
+        of_tree = data.profiles.outcomes([self.tree], [_TEST_FOLD], [self.depth])
+        of_baseline = _majority_outcomes(data.spark, data.training_sizes, data.test_sizes)
         outcomes = union_all(
-            assign(of_tree, modelo=literal(TREE_MODEL)),
+            assign(of_tree, modelo=literal(model)),
             assign(of_baseline, modelo=literal(BASELINE_MODEL)),
         )
         report = metrics.class_report(outcomes, ["modelo", "profundidade"])
-        leading = ("modelo", "classe", "profundidade")
-        report = project(report, *leading, *(name for name in report.columns if name not in leading))
-        return _classes_among(report, self.training_sizes)
+        ordered = dict.fromkeys(("modelo", "classe", "profundidade", *report.columns))
+        return _classes_among(project(report, *ordered), data.training_sizes)
 
     @cached_property
     def _trees(self) -> list[Tree]:
         """One tree without each fold, and last the tree of all folds, at the greatest depth."""
         folds = range(FOLDS)
         fold_sets = [[fold for fold in folds if fold != held] for held in folds]
-        return self._profiles.grow([*fold_sets, folds], self.depths[-1], self.balanced)
+        return self.data.profiles.grow([*fold_sets, folds], max(self.depths), self.balanced)
+
+
+def compare_models(data: HoldOut, depths: Sequence[int] = DEPTHS) -> DataFrame:
+    """The unweighted tree, the balanced tree and the baseline on one test set, and who beats it."""
+    reports = concurrently(
+        data.spark,
+        lambda: Experiment(data, False, depths).report(TREE_MODEL),
+        lambda: Experiment(data, True, depths).report(BALANCED_MODEL),
+    )
+    overall = project(union_all(*reports), "modelo", "profundidade", *OVERALL_METRICS).distinct()
+    is_baseline = f"modelo = {literal(BASELINE_MODEL)}"
+    return assign(overall, **{
+        f"supera_{name}": f"{name} > max(IF({is_baseline}, {name}, NULL)) OVER ()"
+        for name in OVERALL_METRICS
+    })
 
 
 def majority_baseline(examples: DataFrame) -> DataFrame:
@@ -116,9 +142,12 @@ def majority_baseline(examples: DataFrame) -> DataFrame:
     return _classes_among(metrics.class_report(outcomes), training)
 
 
-def _majority_outcomes(spark: SparkSession, training: Mapping[str, int], test: Mapping[str, int]) -> DataFrame:
+def _majority_outcomes(
+    spark: SparkSession, training: Mapping[str, int], test: Mapping[str, int]
+) -> DataFrame:
     commonest = min(CLASSES, key=lambda name: (-training[name], CLASSES[name]))
-    return small_table(spark, [{"prevista": CLASSES[commonest], **test}], f"prevista STRING, {CLASS_COUNTS_DDL}")
+    outcome = {"prevista": CLASSES[commonest], **test}
+    return small_table(spark, [outcome], f"prevista STRING, {CLASS_COUNTS_DDL}")
 
 
 def _classes_among(report: DataFrame, sizes: Mapping[str, int]) -> DataFrame:

@@ -72,7 +72,8 @@ class Tree:
     def prediction(self, path: str) -> str:
         """The heaviest class of a node; among ties, the first in text order."""
         masses = dict(zip(CLASSES.values(), map(float, self._masses(path))))
-        return min(label for label, mass in masses.items() if mass >= max(masses.values()) - TOLERANCE)
+        heaviest = max(masses.values())
+        return min(label for label, mass in masses.items() if mass >= heaviest - TOLERANCE)
 
     def truncated(self, depth: int) -> "Tree":
         """The tree that growing only to ``depth`` gives, since splits never look further down."""
@@ -117,7 +118,7 @@ class Tree:
         gains: dict[str, list[Fraction]] = {}
         for path, node in self.nodes.items():
             if not node.is_leaf:
-                gain = self._impurity(path) - self._impurity(path + "1") - self._impurity(path + "0")
+                gain = self._impurity(path) - sum(self._impurity(path + side) for side in "10")
                 gains.setdefault(f"{node.input}_{node.category}", []).append(gain)
         totals = {name: sum(values) for name, values in gains.items()}
         overall = sum(totals.values())

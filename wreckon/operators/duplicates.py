@@ -3,36 +3,41 @@
 Null and empty text count as the same value throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import aggregate, assign, quoted
+from wreckon.functions.sql import aggregate, array, assign, each, quoted
 
 
-def content(columns: Sequence[str]) -> str:
-    """One BINARY value that is equal exactly when all the text ``columns`` are equal.
+def content(columns: Sequence[str], read: Callable[[str], str] | None = None) -> str:
+    """One BINARY value that is equal exactly when all text ``columns``, once ``read``, are equal.
 
     Cells are joined by the byte 0xFF, which UTF-8 never uses, so no value can fake a boundary.
     Grouping by it shuffles half the bytes of grouping by the columns themselves.
     """
-    cells = ", ".join(f"coalesce({quoted(name)}, '')" for name in columns)
-    return f"CAST(concat_ws(CAST(X'FF' AS STRING), {cells}) AS BINARY)"
+    cells = array(map(quoted, columns))
+    joined = f"array_join({each(cells, read) if read else cells}, CAST(X'FF' AS STRING), '')"
+    return f"CAST({joined} AS BINARY)"
 
 
-def digest(columns: Sequence[str]) -> str:
+def digest(columns: Sequence[str], read: Callable[[str], str] | None = None) -> str:
     """The SHA-256 of :func:`content`: 32 bytes to shuffle or keep in place of a whole row."""
-    return f"unhex(sha2({content(columns)}, 256))"
+    return f"unhex(sha2({content(columns, read)}, 256))"
 
 
 def copy_groups(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), **measures: str
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    read: Callable[[str], str] | None = None,
+    **measures: str,
 ) -> DataFrame:
     """One row per set of two or more rows equal in ``keys`` and ``columns``.
 
     Gives ``keys``, the shared ``content``, the number of ``copies`` and any further ``measures``.
     """
-    packed = assign(rows, content=content(columns))
+    packed = assign(rows, content=content(columns, read))
     return aggregate(packed, [*keys, "content"], copies="count(*)", **measures).where("copies > 1")
 
 

@@ -4,7 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import aggregate, case, literal, named, names_where, project, quoted
+from wreckon.functions.sql import (
+    aggregate,
+    case,
+    inline,
+    literal,
+    named,
+    names_where,
+    project,
+    quoted,
+    struct,
+)
 
 
 def agreed_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -23,6 +33,21 @@ def agreed_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
+def rival_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key and conflicting ``coluna``, with its smallest and its largest value."""
+    extremes = {
+        f"_{end}_{place}": f"{end}({quoted(name)})"
+        for place, name in enumerate(columns)
+        for end in ("min", "max")
+    }
+    per_column = inline(
+        struct(coluna=literal(name), menor_valor=f"_min_{place}", maior_valor=f"_max_{place}")
+        for place, name in enumerate(columns)
+    )
+    spans = aggregate(rows, keys, **extremes).selectExpr(*map(quoted, keys), per_column)
+    return spans.where("menor_valor <> maior_valor")
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], ordinal: str, columns: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from wreckon.accidents import severity
 from wreckon.functions.sql import aggregate
 from wreckon.schema import CLASS_COLUMN
 from wreckon.session import concurrently
-from wreckon.sources import files
+from wreckon.sources import files, scratch
 from wreckon.sources.tables import records, require_columns, write_table, write_tables
 from wreckon.validation import gate
 from wreckon.validation.rules import Rulebook
@@ -33,17 +33,21 @@ def describe(
     """
     spark = base.sparkSession
     require_columns(base, (CLASS_COLUMN, *severity.DIMENSIONS), "the analysed base")
-    sizes = aggregate(base, linhas="count(*)", linhas_com_classe=f"count_if({CLASS_COLUMN} <> '')")
+    condensed = scratch.stage(severity.condense(base))
+    mix = severity.composition(condensed, min_group)
+    sizes = aggregate(
+        condensed,
+        linhas="coalesce(sum(acidentes), 0)",
+        linhas_com_classe=f"coalesce(sum(IF({CLASS_COLUMN} <> '', acidentes, 0)), 0)",
+    )
     composition, _, (summary,) = concurrently(
         spark,
-        lambda: write_table(
-            severity.composition(base, min_group), f"{output}/composition", partition_by=["dimensao"]
-        ),
+        lambda: write_table(mix, f"{output}/composition", partition_by=["dimensao"]),
         lambda: write_tables(
             output,
-            class_distribution=severity.class_distribution(base),
-            volume_series=severity.volume_series(base, min_group),
-            category_comparison=severity.category_comparison(base),
+            class_distribution=severity.class_distribution(condensed),
+            volume_series=severity.volume_series(condensed, min_group),
+            category_comparison=severity.category_comparison(condensed),
         ),
         lambda: records(sizes),
     )

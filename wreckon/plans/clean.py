@@ -1,6 +1,6 @@
 """Clean the raw rows into the accident base, with everything needed to account for the result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.accidents import accounting, cleaning, standardization
@@ -23,18 +23,12 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     ``layout_labels``, ``reconciliation``, ``before_after`` and ``class_composition``.
     """
     require_columns(rows, ("linha_origem", "arquivo_origem", *RAW_FIELDS), "the raw input")
-
-    def write_row_records() -> None:
-        write_tables(
-            output,
-            audit=standardization.audit(rows, config),
-            fields_for_review=standardization.fields_for_review(rows),
-            layout_labels=standardization.layout_labels(rows, config),
-        )
-
     base, _ = concurrently(
-        rows.sparkSession, lambda: _write_rollups(rows, config, output), write_row_records
+        rows.sparkSession,
+        lambda: _write_rollups(rows, config, output),
+        lambda: _write_changes(rows, config, output),
     )
+    _describe_base(rows.sparkSession, config, output)
     return base
 
 
@@ -51,7 +45,9 @@ def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
     def fingerprinted(number: int, presented: DataFrame) -> DataFrame:
         base = write_base(cleaning.clean(presented, config), config, f"{output}/run_{number}")
         lines = project(base, line=delimited.line(base.columns))
-        return aggregate(lines, execucao=str(number), linhas="count(*)", impressao=fingerprint("line"))
+        return aggregate(
+            lines, execucao=str(number), linhas="count(*)", impressao=fingerprint("line")
+        )
 
     runs = concurrently(
         rows.sparkSession,
@@ -64,8 +60,7 @@ def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
 
 def write_base(base: DataFrame, config: Config, output: str) -> DataFrame:
     """Write ``base`` and the description of its columns in ``base_schema.json``."""
-    description = {"formato": "parquet", "colunas": delimited.describe(config.columns)}
-    files.write_json(base.sparkSession, f"{output}/base_schema.json", description)
+    _describe_base(base.sparkSession, config, output)
     return write_table(base, f"{output}/base")
 
 
@@ -74,31 +69,38 @@ def in_person_order(persons: DataFrame) -> DataFrame:
     return persons.sort(*map(F.expr, (*id_order("id"), *id_order("pesid"))))
 
 
-def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
-    spark = rows.sparkSession
-    summary = scratch.stage(cleaning.summarize(rows, config))
-
-    def write_persons_and_quarantine() -> None:
-        held = cleaning.held_ids(summary)
-        write_tables(
-            output,
-            persons=in_person_order(cleaning.persons(rows, config, held)),
-            quarantine=cleaning.quarantine(rows, config, held),
-        )
-
-    def write_reconciliation() -> DataFrame:
-        return write_table(accounting.reconciliation(rows, config, summary), f"{output}/reconciliation")
+def _write_changes(rows: DataFrame, config: Config, output: str) -> None:
+    write_tables(
+        output,
+        audit=standardization.audit(rows, config),
+        fields_for_review=standardization.fields_for_review(rows),
+        layout_labels=standardization.layout_labels(rows, config),
+    )
 
-    def write_base_and_reports() -> DataFrame:
-        base, reconciled = concurrently(
-            spark, lambda: write_base(cleaning.to_base(summary, config), config, output), write_reconciliation
-        )
-        write_tables(
-            output,
-            before_after=accounting.before_after(rows, base, reconciled),
-            class_composition=accounting.class_composition(base),
-        )
-        return base
 
-    base, _ = concurrently(spark, write_base_and_reports, write_persons_and_quarantine)
+def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
+    summary, raw_quality = concurrently(
+        rows.sparkSession,
+        lambda: scratch.stage(cleaning.summarize(rows, config)),
+        lambda: scratch.stage(accounting.raw_quality(rows)),
+    )
+    held = cleaning.held_ids(summary)
+    written = write_tables(
+        output,
+        reconciliation=accounting.reconciliation(rows, config, summary),
+        persons=in_person_order(cleaning.persons(rows, config, held)),
+        quarantine=cleaning.quarantine(rows, config, held),
+        base=cleaning.to_base(summary, config),
+    )
+    base = written["base"]
+    write_tables(
+        output,
+        before_after=accounting.before_after(raw_quality, written["reconciliation"], base, config),
+        class_composition=accounting.class_composition(base),
+    )
     return base
+
+
+def _describe_base(spark: SparkSession, config: Config, output: str) -> None:
+    description = {"formato": "parquet", "colunas": delimited.describe(config.columns)}
+    files.write_json(spark, f"{output}/base_schema.json", description)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents import diagnosis
+from wreckon.accidents import accounting, diagnosis
 from wreckon.config import Config
-from wreckon.functions.sql import aggregate
 from wreckon.session import concurrently
 from wreckon.sources import files, scratch
 from wreckon.sources.tables import records, require_columns, write_tables
@@ -39,10 +38,9 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
 
 
 def _summary(rows: DataFrame) -> dict:
-    copies = {"grupos": "count(*)", "excedentes": "coalesce(sum(excedentes), 0)"}
     sections = {
         "granularidade": lambda: records(diagnosis.grain(rows))[0],
-        "duplicatas_exatas": lambda: records(aggregate(diagnosis.exact_duplicates(rows), **copies))[0],
+        "duplicatas_exatas": lambda: records(accounting.count_repeats(rows))[0],
         "conflitos_de_chave": lambda: records(diagnosis.key_conflicts(rows), by="coluna"),
         "somas_de_vitimas": lambda: records(diagnosis.victim_sum_inflation(rows)),
         "datas_e_idades": lambda: records(diagnosis.dates_and_ages(rows))[0],

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wreckon.accidents import cleaning, diagnosis, evidence
-from wreckon.accidents.standardization import with_accident_id
+from wreckon.accidents.standardization import rows_of_accidents
 from wreckon.config import Config
 from wreckon.functions.sql import aggregate, one_of, project
 from wreckon.schema import RAW_FIELDS
@@ -14,7 +14,13 @@ from wreckon.sources import scratch
 from wreckon.sources.tables import records, require_columns, small_table, write_table, write_tables
 
 
-def run(rows: DataFrame, config: Config, output: str, ids: Sequence[str] | None = None) -> DataFrame:
+def run(
+    rows: DataFrame,
+    config: Config,
+    output: str,
+    ids: Sequence[str] | None = None,
+    criteria: Sequence[str] = evidence.CRITERIA,
+) -> DataFrame:
     """Write the evidence for the given ``ids``, or for one picked accident per known raw problem.
 
     The outputs are ``before``, ``after``, ``changes`` and the returned overview ``picks``, then
@@ -26,16 +32,16 @@ def run(rows: DataFrame, config: Config, output: str, ids: Sequence[str] | None
 
     def pick() -> dict[int, str]:
         if ids is None:
-            return evidence.spread_picks(evidence.first_raw_rows(rows))
+            return evidence.spread_picks(evidence.first_raw_rows(rows), criteria)
         return dict(enumerate(ids))
 
     picks, inflated = concurrently(spark, pick, lambda: records(diagnosis.most_inflated(rows)))
     inflated_ids = [record["id"] for record in inflated]
     is_picked, is_inflated = one_of("id", picks.values()), one_of("id", inflated_ids)
 
-    belongs = one_of("accident", [*picks.values(), *inflated_ids])
-    chosen = scratch.stage(with_accident_id(rows, config).where(f"{belongs} OR {is_inflated}"))
-    base = scratch.stage(cleaning.clean(chosen.where(belongs), config))
+    shown = [*picks.values(), *inflated_ids]
+    chosen = scratch.stage(rows_of_accidents(rows, config, shown))
+    base = scratch.stage(cleaning.clean(chosen.where(one_of("accident", shown)), config))
     before = evidence.first_raw_rows(chosen.where(is_picked)).join(base, "id", "semi")
     written = write_tables(
         output,
@@ -51,6 +57,8 @@ def run(rows: DataFrame, config: Config, output: str, ids: Sequence[str] | None
         small_table(spark, criteria, "criterio INT, id STRING")
         .join(written["after"], "id")
         .join(aggregate(written["changes"], ["id"], changed="count(*)"), "id", "left")
-        .selectExpr("criterio", "id", "coalesce(changed, 0) AS celulas_alteradas", *evidence.DERIVED)
+        .selectExpr(
+            "criterio", "id", "coalesce(changed, 0) AS celulas_alteradas", *evidence.DERIVED
+        )
     )
     return write_table(overview, f"{output}/picks")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.config import Config
+from wreckon.functions.sql import aggregate, assign, project
+from wreckon.operators.duplicates import digest
+from wreckon.operators.joins import union_all
 from wreckon.sources import delimited, files
 
 
@@ -18,6 +21,27 @@ def run(base: DataFrame, config: Config, output: str, byte_order_mark: bool = Fa
     return lines
 
 
+def check_round_trip(base: DataFrame, config: Config, output: str) -> DataFrame:
+    """One row that compares the export in ``output``, reopened as text, with the ``base``.
+
+    A row that comes back with any cell changed counts both as ``perdidas`` and as ``estranhas``.
+    """
+    names = [column.name for column in config.columns]
+    reread = delimited.read_cells(base.sparkSession, f"{output}/text", names)
+    sides = union_all(
+        project(delimited.as_text(base), row=digest(names), written="1L", reread="0L"),
+        project(reread, row=digest(names), written="0L", reread="1L"),
+    )
+    counts = aggregate(
+        aggregate(sides, ["row"], written="sum(written)", reread="sum(reread)"),
+        escritas="coalesce(sum(written), 0)",
+        relidas="coalesce(sum(reread), 0)",
+        perdidas="coalesce(sum(greatest(written - reread, 0)), 0)",
+        estranhas="coalesce(sum(greatest(reread - written, 0)), 0)",
+    )
+    return assign(counts, igual="perdidas + estranhas = 0")
+
+
 def reread_cleaned(spark: SparkSession, config: Config, output: str) -> DataFrame:
     """The literal cells of an exported base that came from the cleaner, and so has no line ends."""
     names = [column.name for column in config.columns]

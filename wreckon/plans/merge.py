@@ -42,7 +42,7 @@ class AccidentStore:
         return self.tables.read("quarantine").drop("accident")
 
     def add_deliveries(self, rows: DataFrame) -> DataFrame:
-        """Add raw rows to those already known of their accidents; the first call fills the store."""
+        """Add raw rows to those known of their accidents; the first call fills the store."""
         arrived = self._keyed(rows)
         if self.tables.next_version == 0:
             return self._replace(arrived, touched=None)
@@ -54,7 +54,8 @@ class AccidentStore:
         require_columns(revisions, ["recebido_em"], "the table of revisions")
         versions = self._keyed(revisions, "recebido_em").where("accident IS NOT NULL")
         touched = Lookup(aggregate(versions, _KEY, latest="max(recebido_em)"), _KEY)
-        current = touched.attach(versions).where("recebido_em = latest").drop("recebido_em", "latest")
+        latest = touched.attach(versions).where("recebido_em = latest")
+        current = latest.drop("recebido_em", "latest")
         return self._replace(current, touched if self.tables.next_version else None)
 
     def _keyed(self, rows: DataFrame, *extra: str) -> DataFrame:
@@ -62,7 +63,7 @@ class AccidentStore:
         return with_accident_id(project(rows, "linha_origem", *RAW_FIELDS, *extra), self.config)
 
     def _replace(self, rows: DataFrame, touched: Lookup | None) -> DataFrame:
-        """Make ``rows`` the only raw rows of their accidents; ``touched`` is None in a new store."""
+        """Make ``rows`` the only raw rows of their accidents; a new store has no ``touched``."""
         version = self.tables.next_version
         raw = self.tables.write(version, "raw", rows).drop("accident")
         summary = scratch.stage(cleaning.summarize(raw, self.config))
@@ -74,11 +75,10 @@ class AccidentStore:
             base = write("base", cleaning.to_base(summary, self.config))
             return write("changes", self._changes(summary, base, touched))
 
-        changes, _ = concurrently(
-            self.spark,
-            write_base_and_changes,
-            lambda: write("quarantine", cleaning.quarantine(raw, self.config, cleaning.held_ids(summary))),
-        )
+        def write_quarantine() -> None:
+            write("quarantine", cleaning.quarantine(raw, self.config, cleaning.held_ids(summary)))
+
+        changes, _ = concurrently(self.spark, write_base_and_changes, write_quarantine)
         self.tables.commit(version)
         return changes.where("id IS NOT NULL").drop("accident")
 
@@ -87,12 +87,13 @@ class AccidentStore:
             return touched.matching(self.tables.read(table)) if touched else base.limit(0)
 
         whole_row = f"struct({', '.join(quoted(column.name) for column in self.config.columns)})"
-        compared = (
-            project(summary, "id")
-            .join(project(base, "id", new=whole_row).hint("merge"), "id", "left")
-            .join(project(before("base"), "id", old=whole_row).hint("merge"), "id", "left")
-            .join(project(before("quarantine"), "id", held="TRUE").distinct().hint("merge"), "id", "left")
-        )
+        compared = project(summary, "id")
+        for side in (
+            project(base, "id", new=whole_row),
+            project(before("base"), "id", old=whole_row),
+            project(before("quarantine"), "id", held="TRUE").distinct(),
+        ):
+            compared = compared.join(side.hint("merge"), "id", "left")
         action = case(
             {
                 "new IS NULL": "IF(old IS NULL, 'retida', 'removida')",

@@ -100,7 +100,8 @@ class StagedRun:
         return records(aggregate(profile, nulos="sum(nulos)"))[0]
 
     def _clean(self, folder: str) -> dict[str, int]:
-        export.run(clean.run(self._raw_rows(), self.config, folder), self.config, f"{folder}/export")
+        base = clean.run(self._raw_rows(), self.config, folder)
+        export.run(base, self.config, f"{folder}/export")
         account = self._reconciliation()
         names = ("duplicatas", "quarentena", "mantidas", "ocorrencias", "pessoas")
         return {name: account[name] for name in names}
@@ -111,7 +112,7 @@ class StagedRun:
         files.write_json(self.spark, f"{folder}/verdict.json", decision)
         account = self._reconciliation()
         if not account["reconciliado"] or account["ocorrencias"] != decision["linhas"]:
-            raise QualityError(f"the base has {decision['linhas']} rows, but cleaning reports {account}")
+            raise QualityError(f"{decision['linhas']} rows written, but cleaning reports {account}")
         return {"criticas": decision["criticas"], "avisos": decision["avisos"]}
 
     def _analyze(self, folder: str) -> dict[str, int]:

@@ -19,7 +19,6 @@ from wreckon.validation.rules import Rulebook
 log = logging.getLogger(__name__)
 
 READABLE_DEPTH = 4
-_OVERALL_METRICS = ("acuracia_global", "acuracia_balanceada", "macro_f1")
 
 
 class Training(NamedTuple):
@@ -45,21 +44,16 @@ def run(
     are fewer than two classes; ``None`` for ``book`` skips validation.
     """
     spark = base.sparkSession
-    if book:
-        gate.enforce(base, book)
-    experiment = training.Experiment(select_examples(base, inputs), inputs, balanced, depths)
-    if not experiment.has_two_classes():
-        raise TooFewClasses("training needs examples of at least two severity classes")
-
+    data = hold_out(base, inputs, book)
     sizes = {
-        label: experiment.training_sizes[name] + experiment.test_sizes[name]
-        for name, label in CLASSES.items()
+        label: data.training_sizes[name] + data.test_sizes[name] for name, label in CLASSES.items()
     }
     thin = {label: size for label, size in sizes.items() if size < min_support}
     if thin:
         log.warning("classes with fewer than %d examples: %s", min_support, thin)
 
     folder = f"{output}/{'balanced_tree' if balanced else 'tree'}"
+    experiment = training.Experiment(data, balanced, depths)
     tree = experiment.tree
     metrics = write_tables(
         folder,
@@ -68,20 +62,20 @@ def run(
         importances=small_table(spark, tree.importances(), IMPORTANCES_DDL),
     )["metrics"]
     scores = {
-        record["modelo"]: {name: record[name] for name in _OVERALL_METRICS}
+        record["modelo"]: {name: record[name] for name in training.OVERALL_METRICS}
         for record in records(metrics, by="modelo")
     }
     summary = {
         "entradas": list(inputs),
         "balanceado": balanced,
         "profundidade": experiment.depth,
-        "treino": sum(experiment.training_sizes.values()),
-        "teste": sum(experiment.test_sizes.values()),
+        "treino": sum(data.training_sizes.values()),
+        "teste": sum(data.test_sizes.values()),
         "classes_abaixo_do_minimo": thin,
         "resultados": scores,
         "arvore_supera_referencia": {
             name: scores[training.TREE_MODEL][name] > scores[training.BASELINE_MODEL][name]
-            for name in _OVERALL_METRICS
+            for name in training.OVERALL_METRICS
         },
     }
     rules = "".join(f"{rule}\n" for rule in tree.truncated(READABLE_DEPTH).rules())
@@ -91,6 +85,16 @@ def run(
     return Training(metrics, summary)
 
 
+def hold_out(base: DataFrame, inputs: Sequence[str], book: Rulebook | None) -> training.HoldOut:
+    """The split examples of a base that passes the gate and shows at least two classes."""
+    if book:
+        gate.enforce(base, book)
+    data = training.HoldOut(select_examples(base, inputs), inputs)
+    if not data.has_two_classes():
+        raise TooFewClasses("training needs examples of at least two severity classes")
+    return data
+
+
 def load_tree(spark: SparkSession, path: str) -> Tree:
     """The tree in a ``model.json`` that :func:`run` wrote."""
     return Tree.from_document(files.read_json(spark, path))

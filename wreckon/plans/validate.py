@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wreckon.functions.sql import aggregate, assign, constant, project
 from wreckon.operators.joins import union_all
 from wreckon.session import concurrently
-from wreckon.sources import delimited
+from wreckon.sources import delimited, scratch
 from wreckon.sources.raw_files import number_in_file_order
 from wreckon.sources.tables import require_columns, small_table, write_table
 from wreckon.validation import exports, gate
@@ -40,9 +40,14 @@ def run(drafts: DataFrame, manifests: DataFrame, book: Rulebook, output: str) ->
     audit = Audit(drafts, book, scope=["lote"])
 
     def write_rules() -> Validation:
-        marked = audit.marked_with_evidence()
-        results = exports.all_rules(manifests, audit.tallies(marked), book)
-        explained = _explained(results, audit.examples(marked), manifests, book)
+        findings = audit.findings()
+        tallies, examples = concurrently(
+            drafts.sparkSession,
+            lambda: scratch.stage(audit.tallies(findings)),
+            lambda: scratch.stage(audit.examples(findings).drop("violacoes")),
+        )
+        results = exports.all_rules(manifests, tallies, book)
+        explained = _explained(results, examples, manifests, book)
         rules = write_table(explained, f"{output}/rules")
         return Validation(rules, write_table(gate.verdicts(rules, ["lote"]), f"{output}/verdicts"))
 
@@ -101,5 +106,6 @@ def _explained(
         **exports.DELIVERY_RULES,
     }
     description = F.try_element_at(constant(descriptions, "MAP<STRING, STRING>"), F.col("regra"))
-    explained = results.withColumn("descricao", description).join(examples, ["lote", "regra"], "left")
+    described = results.withColumn("descricao", description)
+    explained = described.join(examples, ["lote", "regra"], "left")
     return assign(explained, exemplos=f"coalesce(IF(status = '{FAILED}', exemplos, NULL), array())")

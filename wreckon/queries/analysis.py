@@ -24,22 +24,24 @@ def analyze_severity(spark: SparkSession, folder: str) -> DataFrame:
         return analyze.run(base, Rulebook(data.config, LIMITS), data.output("analyze"))
     except RejectedBase as rejection:
         log.warning("no analysis: %s", rejection)
-        return severity.composition(base.limit(0))
+        return severity.composition(severity.condense(base.limit(0)))
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The count and share of each severity label."""
-    return severity.class_distribution(Dataset(spark, folder).base())
+    return severity.class_distribution(severity.condense(Dataset(spark, folder).base(), ()))
 
 
 def volume_series(spark: SparkSession, folder: str) -> DataFrame:
     """Accident volumes by weekday, clock band and weather, in reading order."""
-    return severity.volume_series(Dataset(spark, folder).base())
+    base = Dataset(spark, folder).base()
+    return severity.volume_series(severity.condense(base, severity.SERIES_DIMENSIONS))
 
 
 def category_composition(spark: SparkSession, folder: str) -> DataFrame:
     """The severity mix of town and country, weekdays and weekends, and lane types."""
-    return severity.category_comparison(Dataset(spark, folder).base())
+    base = Dataset(spark, folder).base()
+    return severity.category_comparison(severity.condense(base, severity.COMPARED_DIMENSIONS))
 
 
 def severity_by_layout_component(spark: SparkSession, folder: str) -> DataFrame:

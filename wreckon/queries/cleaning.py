@@ -7,7 +7,6 @@ from wreckon.accidents.evidence import changed_cells, first_raw_rows
 from wreckon.functions.sql import project
 from wreckon.plans import clean, evidence, export
 from wreckon.schema import RAW_FIELDS
-from wreckon.sources import scratch
 from wreckon.sources.dataset import Dataset
 from wreckon.sources.tables import write_table
 
@@ -38,6 +37,14 @@ def export_clean_base(spark: SparkSession, folder: str) -> DataFrame:
     return export.run(data.base(), data.config, data.output("export"))
 
 
+def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the published base, reopen the files, and count the rows lost or made up."""
+    data = Dataset(spark, folder)
+    base, output = data.base(), data.output("export")
+    export.run(base, data.config, output)
+    return export.check_round_trip(base, data.config, output)
+
+
 def standardize_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with tidy text, real nulls and standard labels."""
     data = Dataset(spark, folder)
@@ -83,6 +90,12 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(cleaning.quarantine(rows, data.config, held), data.output("quarantine"))
 
 
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The attributes on which each quarantined accident contradicts itself, with rival values."""
+    data = Dataset(spark, folder)
+    return cleaning.contradictions(data.raw_rows(), data.config)
+
+
 def person_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write, in id order, and return one row for each person of each accident."""
     data = Dataset(spark, folder)
@@ -102,7 +115,8 @@ def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def accident_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The people, victims, vehicles, causes and event types of each accident, each counted once."""
     data = Dataset(spark, folder)
-    return project(cleaning.summarize(data.raw_rows(), data.config).where("kept"), "id", *cleaning.COUNT_COLUMNS)
+    kept = cleaning.summarize(data.raw_rows(), data.config).where("kept")
+    return project(kept, "id", *cleaning.COUNT_COLUMNS)
 
 
 def accident_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +126,12 @@ def accident_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return project(cleaning.with_calendar(kept), "id", *cleaning.CALENDAR_COLUMNS)
 
 
+def weekday_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recorded weekdays contradict which dates, and in how many accidents."""
+    data = Dataset(spark, folder)
+    return accounting.weekday_divergences(cleaning.conditions(data.raw_rows(), data.config))
+
+
 def eligibility_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many cleaned accidents can be trained on, and which model inputs they lack."""
     data = Dataset(spark, folder)
@@ -140,9 +160,12 @@ def cleaning_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of the raw rows beside those of the cleaned base."""
     data = Dataset(spark, folder)
     rows = data.raw_rows()
-    summary = scratch.stage(cleaning.summarize(rows, data.config))
-    reconciled = accounting.reconciliation(rows, data.config, summary)
-    return accounting.before_after(rows, cleaning.to_base(summary, data.config), reconciled)
+    return accounting.before_after(
+        accounting.raw_quality(rows),
+        accounting.count_repeats(rows),
+        cleaning.conditions(rows, data.config),
+        data.config,
+    )
 
 
 def cell_changes(spark: SparkSession, folder: str) -> DataFrame:

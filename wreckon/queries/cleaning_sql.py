@@ -12,7 +12,7 @@ from wreckon.queries.shared_sql import (
     tidy,
     trim,
 )
-from wreckon.schema import BASE_COLUMNS, RAW_FIELDS
+from wreckon.schema import ACCIDENT_ATTRIBUTES, BASE_COLUMNS, RAW_FIELDS
 
 _CLEANING = f"WITH {cleaning()}"
 
@@ -73,6 +73,19 @@ SELECT linha_origem, {tidy("id")} AS id, {tidy("pesid")} AS pesid, 'idade' AS co
 FROM raw WHERE {number("valor_original")} NOT BETWEEN 0 AND 120
 """
 
+CONTRADICTIONS = f"""
+{_CLEANING}
+SELECT id, coluna, min(valor) AS menor_valor, max(valor) AS maior_valor
+FROM {long_form("standard", ACCIDENT_ATTRIBUTES)} WHERE id IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT valor) > 1
+"""
+
+WEEKDAY_DIVERGENCES = f"""
+{_CLEANING}
+SELECT dia_semana, dia_semana_calculado, count(*) AS ocorrencias, min(id) AS exemplo_id
+FROM base WHERE dia_semana_divergente = 'Sim' GROUP BY ALL
+"""
+
 ROW_RECONCILIATION = f"""
 {_CLEANING}, counts AS (
     SELECT (SELECT count(*) FROM raw) AS linhas_entrada,
@@ -129,7 +142,8 @@ SELECT coluna AS dimensao, valor, count(*) AS ocorrencias,
        count(*) FILTER (valor = if(coluna = 'causa_acidente', causa_principal_acidente,
                                    tipo_acidente_principal)) AS como_principal,
        {each("sum(qtd_@)::BIGINT AS @", ("pessoas", "feridos", "mortos"))}
-FROM (SELECT DISTINCT id, coluna, valor FROM {long_form("kept", ("causa_acidente", "tipo_acidente"))})
+FROM (SELECT DISTINCT id, coluna, valor
+      FROM {long_form("kept", ("causa_acidente", "tipo_acidente"))})
 JOIN base USING (id) WHERE valor IS NOT NULL GROUP BY ALL
 """
 
@@ -195,7 +209,8 @@ _PICKS = ", ".join(
 
 EVIDENCE_PICKS = f"""
 {_CHANGES}, candidates AS (
-    SELECT *, [{trim("piece")} FOR piece IN string_split(tracado_via, ';')] AS pieces FROM first_rows
+    SELECT *, [{trim("piece")} FOR piece IN string_split(tracado_via, ';')] AS pieces
+    FROM first_rows
 ), picks_0 AS (SELECT 0 AS criterio, '' AS id WHERE false), {_PICKS}
 SELECT criterio, id, (SELECT count(*) FROM changes WHERE changes.id = base.id) AS celulas_alteradas,
        mes_nome, faixa_horaria, fim_de_semana, elegivel_modelo

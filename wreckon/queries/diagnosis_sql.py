@@ -1,11 +1,25 @@
 """DuckDB statements of the diagnosis queries."""
 
-from wreckon.queries.shared_sql import FIELDS, half_up, integer, labels, long_form, percent, raw, trim
+from wreckon.queries.shared_sql import (
+    FIELDS,
+    half_up,
+    integer,
+    labels,
+    long_form,
+    percent,
+    raw,
+    trim,
+)
 from wreckon.schema import ACCIDENT_ATTRIBUTES, INDICATORS, RAW_FIELDS
 
-RAW_CELLS = f"""{raw()}, cells AS (
-    SELECT *, {trim("valor")} AS trimmed, NOT regexp_full_match(trimmed, padrao) AS malformed
+RAW_CELLS = f"""{raw()}, shapes AS (
+    SELECT coluna, valor, {trim("valor")} AS trimmed,
+           NOT regexp_full_match(trimmed, padrao) AS malformed
+    FROM (SELECT DISTINCT coluna, valor FROM {long_form("raw", RAW_FIELDS)})
+    JOIN raw_dictionary USING (coluna)
+), cells AS (
     FROM raw_dictionary LEFT JOIN {long_form("raw", RAW_FIELDS)} USING (coluna)
+    LEFT JOIN shapes USING (coluna, valor)
 )"""
 
 COLUMN_PROFILE = f"""
@@ -73,7 +87,8 @@ WITH {raw()}, groups AS (
     FROM {long_form("raw", ACCIDENT_ATTRIBUTES)} GROUP BY ALL
 )
 SELECT coluna, count(in_conflict) AS grupos, count(*) FILTER (in_conflict) AS grupos_com_conflito,
-       coalesce(list(id ORDER BY id) FILTER (in_conflict AND id IS NOT NULL), [])[1:5] AS exemplos_id
+       coalesce(list(id ORDER BY id) FILTER (in_conflict AND id IS NOT NULL), [])[1:5]
+           AS exemplos_id
 FROM (SELECT unnest({labels(ACCIDENT_ATTRIBUTES)}) AS coluna) LEFT JOIN groups USING (coluna)
 GROUP BY coluna
 """

@@ -20,6 +20,12 @@ def raw_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.check_headers(data.file_lines(), data.config.dictionary)
 
 
+def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each raw file are loaded, rejected, refused with the file, or blank."""
+    data = Dataset(spark, folder)
+    return ingestion.account_for_lines(data.file_lines(), data.config.dictionary)
+
+
 def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """The size and SHA-256 of each raw file, which tie a report to its input."""
     return checksums.file_checksums(Dataset(spark, folder).file_lines())

@@ -41,7 +41,7 @@ decoded AS (
 
 HEADER_FINDINGS = f"WITH {_FILES} FROM verdicts"
 
-_BY_NAME = as_read("max(fields[place]) FILTER (name = '@')") + " AS @"
+_BY_NAME = as_read("any_value(if(name = '@', fields[place], NULL))") + " AS @"
 
 LOADED_ROWS = f"""
 WITH {_FILES}
@@ -51,6 +51,16 @@ WHERE aceito AND NOT is_header AND len(fields) = colunas
 GROUP BY linha_origem, arquivo
 """
 
+LINE_RECONCILIATION = f"""
+WITH {_FILES}, data AS (FROM lines WHERE NOT is_header)
+SELECT arquivo, count(text) AS linhas,
+       count(*) FILTER (text <> '' AND aceito AND len(fields) = colunas) AS carregadas,
+       count(*) FILTER (text <> '' AND aceito AND len(fields) <> colunas) AS rejeitadas,
+       count(*) FILTER (text <> '' AND NOT aceito) AS recusadas,
+       count(*) FILTER (text = '') AS em_branco
+FROM verdicts LEFT JOIN data USING (arquivo) GROUP BY arquivo
+"""
+
 FILE_CHECKSUMS = """
 SELECT arquivo, count(*) AS linhas, sum(octet_length(conteudo) + 1)::BIGINT AS tamanho_bytes,
        sha256(unhex(string_agg(hex(conteudo) || '0A', '' ORDER BY linha_origem))) AS sha256

@@ -31,6 +31,17 @@ def train_balanced_tree(spark: SparkSession, folder: str) -> DataFrame:
     return _train(spark, folder, balanced=True)
 
 
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Both trees and the baseline on the same test set, to show what class weights trade away."""
+    data = Dataset(spark, folder)
+    inputs, book = data.config.model_inputs, Rulebook(data.config, LIMITS)
+    try:
+        return training.compare_models(train.hold_out(data.base(), inputs, book))
+    except (RejectedBase, TooFewClasses) as refusal:
+        log.warning("no training: %s", refusal)
+        return small_table(spark, [], training.COMPARISON_DDL)
+
+
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The training table, holding only the columns that the contract allows."""
     data = Dataset(spark, folder)
@@ -68,9 +79,9 @@ def depth_search(spark: SparkSession, folder: str) -> DataFrame:
     """The balanced tree's cross-validation score for every depth and fold."""
     data = Dataset(spark, folder)
     inputs = data.config.model_inputs
-    selected = examples.select_examples(data.base(), inputs)
-    experiment = training.Experiment(selected, inputs, balanced=True)
-    scores = experiment.search if experiment.has_two_classes(min_examples=split.FOLDS) else []
+    folds = training.HoldOut(examples.select_examples(data.base(), inputs), inputs)
+    can_search = folds.has_two_classes(min_examples=split.FOLDS)
+    scores = training.Experiment(folds, balanced=True).search if can_search else []
     return small_table(spark, scores, training.SEARCH_DDL)
 
 
@@ -87,7 +98,7 @@ def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_new_accidents(spark: SparkSession, folder: str) -> DataFrame:
-    """The class that a tree learned from the published base predicts for newly cleaned accidents."""
+    """What a tree learned from the published base predicts for newly cleaned accidents."""
     data = Dataset(spark, folder)
     tree = _balanced_tree(data, SHALLOW)
     scored = train.score(tree, cleaning.conditions(data.raw_rows(), data.config))

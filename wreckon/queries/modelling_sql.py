@@ -48,7 +48,8 @@ WITH {EXAMPLES}, classes AS (
            sum(suporte) OVER () AS tested, count(nullif(suporte, 0)) OVER () AS tested_classes
     FROM classes WINDOW commonest AS (ORDER BY training DESC, classe)
 ), scored AS (
-    SELECT *, if(classe = guess, correct, 0) AS hits, tested_classes + (correct = 0)::INT AS involved
+    SELECT *, if(classe = guess, correct, 0) AS hits,
+           tested_classes + (correct = 0)::INT AS involved
     FROM guessed
 )
 SELECT classe, suporte, {_PREDICTIONS},

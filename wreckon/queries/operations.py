@@ -30,7 +30,9 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return run.figures()
 
 
-def merge_late_deliveries(spark: SparkSession, folder: str, late_from: str = LATE_FROM) -> DataFrame:
+def merge_late_deliveries(
+    spark: SparkSession, folder: str, late_from: str = LATE_FROM
+) -> DataFrame:
     """Merge the rows received from ``late_from`` on into the base of the earlier ones."""
     data = Dataset(spark, folder)
     raw = data.raw_rows()

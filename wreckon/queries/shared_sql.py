@@ -61,7 +61,8 @@ def fold(value: str) -> str:
 
 def integer(value: str) -> str:
     """The integer of a text, or null."""
-    return f"CASE WHEN regexp_full_match({trim(value)}, '-?[0-9]{{1,9}}') THEN {trim(value)} END::BIGINT"
+    readable = f"regexp_full_match({trim(value)}, '-?[0-9]{{1,9}}')"
+    return f"CASE WHEN {readable} THEN {trim(value)} END::BIGINT"
 
 
 def number(value: str) -> str:
@@ -128,7 +129,8 @@ def _comma_decimal(value: str, places: int) -> str:
 
 KNOWN_CLASS = f"list_contains({labels(CLASSES.values())}, classificacao_acidente)"
 CLASS_COUNTS = ", ".join(
-    f"count(*) FILTER (classificacao_acidente = '{label}') AS {name}" for name, label in CLASSES.items()
+    f"count(*) FILTER (classificacao_acidente = '{label}') AS {name}"
+    for name, label in CLASSES.items()
 )
 EXAMPLES = f"""examples AS (
     SELECT id, {each(category("@") + " AS @", MODEL_INPUTS)}, classificacao_acidente AS classe
@@ -164,7 +166,7 @@ spellings AS (
     JOIN outcomes ON outcomes.coluna = cells.coluna
                  AND outcomes.valor IS NOT DISTINCT FROM cells.valor
 ), standard AS (
-    SELECT linha_origem, {each("max(plausible) FILTER (coluna = '@') AS @", RAW_FIELDS)}
+    SELECT linha_origem, {each("any_value(if(coluna = '@', plausible, NULL)) AS @", RAW_FIELDS)}
     FROM steps GROUP BY ALL
 )"""
 

@@ -13,7 +13,7 @@ from wreckon.functions.sql import aggregate, literal
 from wreckon.operators.joins import union_all
 from wreckon.plans import export, validate
 from wreckon.session import concurrently
-from wreckon.sources import delimited
+from wreckon.sources import delimited, scratch
 from wreckon.sources.dataset import Dataset
 from wreckon.validation import exports, gate
 from wreckon.validation.audit import Audit
@@ -33,10 +33,12 @@ def validate_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each export is approved, approved with caveats or rejected, and by which rules."""
-    data = Dataset(spark, folder)
-    book = Rulebook(data.config, LIMITS)
-    tallies = Audit(data.drafts(), book, scope=["lote"]).tallies()
-    return gate.verdicts(exports.all_rules(data.manifests(), tallies, book), ["lote"])
+    return gate.verdicts(_export_results(spark, folder), ["lote"])
+
+
+def rule_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many exports each rule passes, fails or cannot be checked, to show common faults."""
+    return gate.status_counts(_export_results(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +144,13 @@ def typed_reload(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.apply_types(data.drafts(), data.config.columns, keep=["linha"])
 
 
+def _export_results(spark: SparkSession, folder: str) -> DataFrame:
+    data = Dataset(spark, folder)
+    book = Rulebook(data.config, LIMITS)
+    tallies = scratch.stage(Audit(data.drafts(), book, scope=["lote"]).tallies())
+    return exports.all_rules(data.manifests(), tallies, book)
+
+
 def _family_results(spark: SparkSession, folder: str, family: str) -> DataFrame:
     data = Dataset(spark, folder)
     return Audit(data.drafts(), Rulebook(data.config, LIMITS, [family])).results()

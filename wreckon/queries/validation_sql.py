@@ -56,7 +56,8 @@ def audit(rows: str, files: str = "(SELECT 0 AS file)") -> str:
     return f"""
 literal AS (SELECT * REPLACE ({each("coalesce(@::VARCHAR, '') AS @", BASE_COLUMNS)}) FROM {rows}
 ), typed AS (
-    SELECT *, {each(integer("@") + " AS n_@", _INTEGERS)}, {each(number("@") + " AS n_@", _DECIMALS)},
+    SELECT *, {each(integer("@") + " AS n_@", _INTEGERS)},
+           {each(number("@") + " AS n_@", _DECIMALS)},
            {valid_date("data_inversa")} AS day, {valid_hour("horario")} AS clock,
            count(*) OVER (PARTITION BY file, id) AS same_id,
            count(*) OVER (PARTITION BY file, {CELLS}) AS same_row
@@ -143,7 +144,8 @@ FROM results
 
 
 QUALITY_GATE = " UNION ALL ".join(
-    f"SELECT '{base}' AS base, * FROM ({gate(base)})" for base in ("occurrences", "occurrence_drafts")
+    f"SELECT '{base}' AS base, * FROM ({gate(base)})"
+    for base in ("occurrences", "occurrence_drafts")
 )
 
 CLEANED_BASE_RULES = f"""
@@ -257,15 +259,23 @@ SELECT *, coalesce({percent("violacoes", "linhas_avaliadas", 6)}, 0) AS pct_viol
 
 _RULE_LIST = "coalesce(list(regra ORDER BY regra) FILTER ({}), [])"
 
+_STATUS_COUNTS = each(
+    "count(*) FILTER (status = upper('@')) AS @",
+    ("passou", "falhou", "nao_verificada", "nao_aplicavel"),
+)
+
+RULE_STATUS_COUNTS = f"""
+SELECT regra, severidade, {_STATUS_COUNTS},
+       coalesce(sum(violacoes) FILTER (status = 'FALHOU'), 0)::BIGINT AS violacoes
+FROM ({EXPORT_RULES}) GROUP BY regra, severidade
+"""
+
 EXPORT_VERDICTS = f"""
 SELECT lote,
        CASE WHEN bool_or(bad AND critical) THEN 'REPROVADA'
             WHEN bool_or(bad AND severidade = 'aviso') THEN 'APROVADA_COM_RESSALVAS'
             ELSE 'APROVADA' END AS status_global,
-       {each(
-           "count(*) FILTER (status = upper('@')) AS @",
-           ("passou", "falhou", "nao_verificada", "nao_aplicavel"),
-       )},
+       {_STATUS_COUNTS},
        {_RULE_LIST.format("critical AND status = 'FALHOU'")} AS criticas_falhadas,
        {_RULE_LIST.format("critical AND status = 'NAO_VERIFICADA'")} AS criticas_nao_verificadas,
        {_RULE_LIST.format("bad AND NOT critical")} AS ressalvas,
@@ -301,9 +311,12 @@ _TYPED = {
     **dict.fromkeys(_INTEGERS, integer("drafts.@")),
     **dict.fromkeys(_DECIMALS, f"round({number('drafts.@')}, 8)::DECIMAL(18, 8)"),
 }
-_VALUES = {name: _TYPED.get(name, "nullif(drafts.@, '')").replace("@", name) for name in BASE_COLUMNS}
+_VALUES = {
+    name: _TYPED.get(name, "nullif(drafts.@, '')").replace("@", name) for name in BASE_COLUMNS
+}
 _FAILURES = ", ".join(
-    f"if(drafts.{name} <> '' AND {value} IS NULL, '{name}', NULL)" for name, value in _VALUES.items()
+    f"if(drafts.{name} <> '' AND {value} IS NULL, '{name}', NULL)"
+    for name, value in _VALUES.items()
 )
 
 TYPED_DRAFTS = f"""

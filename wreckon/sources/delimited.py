@@ -9,10 +9,10 @@ from wreckon.config import ColumnSpec
 from wreckon.errors import InputError
 from wreckon.functions.dates import to_date, valid_time
 from wreckon.functions.numbers import to_integer, to_number
-from wreckon.functions.sql import assign, literal, names_where, project, quoted
+from wreckon.functions.sql import array, assign, each, let, literal, names_where, project, quoted
 from wreckon.functions.text import id_order
 from wreckon.operators.ranking import with_position
-from wreckon.sources import files
+from wreckon.sources import files, scratch
 from wreckon.sources.tables import require_columns, small_table
 
 READ_OPTIONS = {"sep": ";", "encoding": "UTF-8", "quote": '"', "escape": '"', "header": "true"}
@@ -27,14 +27,23 @@ _TYPE_READERS = {
 }
 
 
+def as_text(base: DataFrame) -> DataFrame:
+    """A typed base as the literal cells that its export would hold."""
+    return project(base, **{name: f"CAST({quoted(name)} AS STRING)" for name in base.columns})
+
+
 def line(columns: Sequence[str]) -> str:
     """SQL for a row's exported line, without line end. A null cell is written as nothing."""
-    cells = []
-    for name in columns:
-        text = f"coalesce(CAST({quoted(name)} AS STRING), '')"
-        in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
-        cells.append(f"IF({text} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {text})")
-    return f"concat_ws(';', {', '.join(cells)})"
+
+    def escaped(cell: str) -> str:
+        in_quotes = f"""concat('"', replace({cell}, '"', '""'), '"')"""
+        return f"IF({cell} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {cell})"
+
+    def joined(cells: str) -> str:
+        any_needs_quotes = f"concat_ws('', {cells}) RLIKE {_NEEDS_QUOTES}"
+        return f"array_join(IF({any_needs_quotes}, {each(cells, escaped)}, {cells}), ';', '')"
+
+    return let(array(f"CAST({quoted(name)} AS STRING)" for name in columns), joined)
 
 
 def write_sorted(
@@ -46,12 +55,15 @@ def write_sorted(
     wanted for spreadsheet programs. Returns each ``id`` with its ``posicao`` and line ``texto``.
     """
     require_columns(base, columns, "the exported base")
-    ordered = with_position(project(base, "id", texto=line(columns)), id_order("id"))
+    # A range sort reads its input twice, first for a sample, so the lines are put together before.
+    lines = scratch.stage(project(base, "id", texto=line(columns)))
+    ordered = with_position(lines, id_order("id"))
     header = (BYTE_ORDER_MARK if byte_order_mark else "") + ";".join(columns)
     if ordered.isEmpty():
         text = small_table(base.sparkSession, [{"value": header}], "value STRING")
     else:
-        text = project(ordered, value=f"concat(IF(opens_partition, {literal(header + chr(10))}, ''), texto)")
+        with_header = f"concat({literal(header)}, '\\n', texto)"
+        text = project(ordered, value=f"IF(opens_partition, {with_header}, texto)")
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
     return project(ordered, "id", posicao="position", texto="texto")
 
@@ -91,7 +103,9 @@ def read_cells(
     return project(reader.csv(path), **cells)
 
 
-def apply_types(cells: DataFrame, columns: Sequence[ColumnSpec], keep: Sequence[str] = ()) -> DataFrame:
+def apply_types(
+    cells: DataFrame, columns: Sequence[ColumnSpec], keep: Sequence[str] = ()
+) -> DataFrame:
     """Give literal cells their declared types; ``falhas`` names the filled cells that had none."""
     typed = {
         column.name: _TYPE_READERS[column.kind](quoted(column.name))

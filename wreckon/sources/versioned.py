@@ -54,7 +54,8 @@ class VersionedTables:
             raise InputError(f"no table has been written to {self.folder}")
         rows = self._scan(table, first=0)
         if len(self._live) > 1:
-            replaced = aggregate(self._scan(self.tables[0], first=1), self.keys, _latest="max(_age)")
+            updates = self._scan(self.tables[0], first=1)
+            replaced = aggregate(updates, self.keys, _latest="max(_age)")
             rows = Lookup(replaced, self.keys).attach(rows, "left")
             rows = rows.where("_age = coalesce(_latest, 0)")
         return rows.drop("_age", "_latest")

@@ -18,7 +18,9 @@ _FACT_FIELDS = ("id", *ACCIDENT_ATTRIBUTES, "pesid", "id_veiculo", *INDICATORS)
 _SHOWN = (CLASS_COLUMN, "qtd_pessoas", "qtd_feridos", "qtd_mortos", "qtd_veiculos")
 
 
-def upsert_accidents(spark: SparkSession, arrivals: Arrivals, config: Config, output: str) -> DataFrame:
+def upsert_accidents(
+    spark: SparkSession, arrivals: Arrivals, config: Config, output: str
+) -> DataFrame:
     """Maintain the accident table below ``output``, and return it once caught up.
 
     What is known of an accident can outgrow any one task, so it is kept as a table of ``facts``
@@ -48,7 +50,8 @@ def upsert_accidents(spark: SparkSession, arrivals: Arrivals, config: Config, ou
         )
         store.commit(batch)
 
-    arrivals.drive(spark, arrivals.read(spark, RAW_ROWS_DDL).writeStream.foreachBatch(absorb), output)
+    arriving = arrivals.read(spark, RAW_ROWS_DDL)
+    arrivals.drive(spark, arriving.writeStream.foreachBatch(absorb), output)
     if store.next_version == 0:
         return _current_rows(small_table(spark, [], RAW_ROWS_DDL), config).drop("accident")
     return store.read("accidents").drop("accident")

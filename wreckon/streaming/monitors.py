@@ -12,7 +12,9 @@ from wreckon.validation.audit import violation_counts
 from wreckon.validation.rules import Rulebook
 
 
-def profile_deliveries(spark: SparkSession, arrivals: Arrivals, config: Config, output: str) -> DataFrame:
+def profile_deliveries(
+    spark: SparkSession, arrivals: Arrivals, config: Config, output: str
+) -> DataFrame:
     """Per raw file and field, the rows so far and how many are null, malformed or padded."""
     keys = ["arquivo_origem", "coluna"]
     fields = [field.name for field in config.dictionary]
@@ -27,7 +29,9 @@ def daily_severity(spark: SparkSession, arrivals: Arrivals, output: str) -> Data
     return maintain(totals, ["dia", "uf"], arrivals, output)
 
 
-def rule_violations(spark: SparkSession, arrivals: Arrivals, book: Rulebook, output: str) -> DataFrame:
+def rule_violations(
+    spark: SparkSession, arrivals: Arrivals, book: Rulebook, output: str
+) -> DataFrame:
     """Per export and single-row rule, the offending rows so far and the first of them."""
     totals = violation_counts(arrivals.read(spark, DRAFTS_DDL), book, ["lote"])
     return maintain(totals, ["lote", "regra"], arrivals, output)

@@ -3,22 +3,25 @@
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.accidents.standardization import read_fields, standardize
+from wreckon.accidents.standardization import standardize
 from wreckon.config import Config
 from wreckon.functions.sql import project
+from wreckon.functions.text import as_read
 from wreckon.operators import duplicates
 from wreckon.schema import RAW_FIELDS, RAW_ROWS_DDL
 from wreckon.streaming.runner import Arrivals
 
 
-def append_clean_rows(spark: SparkSession, arrivals: Arrivals, config: Config, output: str) -> DataFrame:
+def append_clean_rows(
+    spark: SparkSession, arrivals: Arrivals, config: Config, output: str
+) -> DataFrame:
     """Append to the table ``rows`` below ``output``, and return that table once caught up.
 
     Copies are recognised as read, before standardization, however late they come. The state holds
     one SHA-256 digest per distinct row.
     """
-    arrived = read_fields(arrivals.read(spark, RAW_ROWS_DDL))
-    identified = project(arrived, *RAW_FIELDS, digest=duplicates.digest(RAW_FIELDS))
+    arrived = arrivals.read(spark, RAW_ROWS_DDL)
+    identified = project(arrived, *RAW_FIELDS, digest=duplicates.digest(RAW_FIELDS, as_read))
     unseen = _thin_out_copies(identified).dropDuplicates(["digest"]).drop("digest")
     cleaned = standardize(unseen, config)
     table = f"{output}/rows"

@@ -5,7 +5,7 @@ it offends; only counts of marks are shuffled. ``scope`` names the columns that
 into separately audited files, and is empty when they are one file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.sql import (
     aggregate,
+    array,
     assign,
     case,
-    compute_once,
     constant,
+    each,
     literal,
     names_where,
     project,
@@ -27,7 +28,7 @@ from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup, union_all
 from wreckon.operators.ranking import leading_rows
 from wreckon.schema import CLASS_COLUMN
-from wreckon.session import spread
+from wreckon.session import concurrently, spread
 from wreckon.sources import scratch
 from wreckon.sources.tables import require_columns
 from wreckon.validation.rules import (
@@ -62,35 +63,38 @@ class Audit:
         """One row per file and rule, with its severity, status and counts."""
         return project(rule_results(self.tallies(), self.book), *self.scope, *RESULT_COLUMNS)
 
-    def tallies(self, marked: DataFrame | None = None) -> DataFrame:
+    def tallies(self, findings: DataFrame | None = None) -> DataFrame:
         """One row per file, whose ``tallies`` map each mark to the number of rows that carry it."""
-        marked = self._marked() if marked is None else marked
+        marked = self._marked() if findings is None else findings
         marks = project(marked, *self.scope, mark="explode(concat(regras, counters))")
         counts = [aggregate(marks, [*self.scope, "mark"], n="count(*)")]
-        if REPEATED_ID in self.book.rules:
+        if findings is None and self._has_repeats():
             counts.append(self._total(self._repeats.ids.table, REPEATED_ID, "sum(linhas_com_id)"))
             counts.append(self._total(self._repeats.copies(), REPEATED_ROW, "sum(copies)"))
         if THIN_CLASS in self.book.rules:
             thin = f"count_if(support < {self.book.limits.min_class_support})"
             counts.append(self._total(self._class_support(), THIN_CLASS, thin))
-        return aggregate(
-            union_all(*counts), self.scope, tallies="map_from_entries(collect_list(struct(mark, n)))"
-        )
+        by_mark = "map_from_entries(collect_list(struct(mark, n)))"
+        return aggregate(union_all(*counts), self.scope, tallies=by_mark)
 
-    def marked_with_evidence(self) -> DataFrame:
-        """Each row's marks, with its ``cells`` only if it offends, written to scratch space.
+    def findings(self) -> DataFrame:
+        """The marks of all rows, with the ``cells`` of those that offend, written to scratch space.
 
         Pass this to :meth:`tallies` and :meth:`examples` to evaluate the rules just once for both.
         """
-        marked = self._with_cells(self._marked())
-        return scratch.stage(project(marked, *self.scope, "linha", "regras", "counters", "cells"))
+        parts = concurrently(
+            self.cells.sparkSession,
+            lambda: scratch.stage(self._evidence(self._marked())),
+            lambda: scratch.stage(self._evidence(self._repeat_marks())),
+        )
+        return union_all(*parts)
 
     def violating_rows(self, keep: Sequence[str] = ()) -> DataFrame:
         """Each offending row with the rules it breaks and the gravest of their severities."""
         identity = ("linha", *keep, "id")
         own = self._marked().where("size(regras) > 0")
         findings = union_all(
-            project(own, *identity, "regras"), project(self._repeat_findings(), *identity, "regras")
+            project(own, *identity, "regras"), project(self._repeat_marks(), *identity, "regras")
         )
         rows = aggregate(
             assign(findings, id="coalesce(id, '')"),
@@ -103,13 +107,11 @@ class Audit:
         }
         return assign(rows, pior_severidade=case(gravest, otherwise=literal(INFORMATIVE)))
 
-    def examples(self, marked: DataFrame | None = None, k: int = EXAMPLES_PER_RULE) -> DataFrame:
+    def examples(self, findings: DataFrame | None = None, k: int = EXAMPLES_PER_RULE) -> DataFrame:
         """Each broken rule's first ``k`` offending rows, with the cells that the rule reads."""
-        marked = self._with_cells(self._marked()) if marked is None else marked
-        needed = (*self.scope, "linha", "regras", "cells")
-        findings = union_all(
-            project(marked, *needed), project(self._with_cells(self._repeat_findings()), *needed)
-        )
+        if findings is None:
+            marks = (self._marked(), self._repeat_marks())
+            findings = union_all(*map(self._evidence, marks))
         places = {
             name: [self.book.cells.index(column) for column in rule.columns]
             for name, rule in self.book.rules.items()
@@ -124,24 +126,28 @@ class Audit:
             id=f"cells[{self.book.cells.index('id')}]",
             valores="transform(places[regra], place -> cells[place])",
         )
-        return leading_rows(offences, [*self.scope, "regra"], ["linha"], k).selectExpr(
-            *self.scope, "regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes"
-        )
+        first = leading_rows(offences, [*self.scope, "regra"], ["linha"], k)
+        shown = ("regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes")
+        return first.selectExpr(*self.scope, *shown)
 
     def _marked(self) -> DataFrame:
-        return mark_rows(spread(self.cells), self.book)
+        return self.book.mark(spread(self.cells))
 
     @cached_property
     def _repeats(self) -> "Repeats":
         return Repeats(self.cells, self.book.cells, self.scope)
 
-    def _repeat_findings(self) -> DataFrame:
+    def _has_repeats(self) -> bool:
+        return REPEATED_ID in self.book.rules and not self._repeats.ids.table.isEmpty()
+
+    def _repeat_marks(self) -> DataFrame:
         broken = names_where({REPEATED_ID: "TRUE", REPEATED_ROW: "copia_integral"})
-        return assign(self._repeats.flagged_rows(), regras=broken)
+        return assign(self._repeats.flagged_rows(), regras=broken, counters=text_array(()))
 
-    def _with_cells(self, marked: DataFrame) -> DataFrame:
-        cells = ", ".join(f"coalesce({quoted(name)}, '')" for name in self.book.cells)
-        return assign(marked, cells=f"IF(size(regras) > 0, array({cells}), NULL)")
+    def _evidence(self, marked: DataFrame) -> DataFrame:
+        cells = each(array(map(quoted, self.book.cells)), lambda cell: f"coalesce({cell}, '')")
+        kept = (*self.scope, "linha", "regras", "counters")
+        return project(marked, *kept, cells=f"IF(size(regras) > 0, {cells}, NULL)")
 
     def _class_support(self) -> DataFrame:
         eligible = self.cells.where(self.book.counters[ELIGIBLE_ROWS])
@@ -152,7 +158,8 @@ class Audit:
         return assign(aggregate(groups, self.scope, n=measure), mark=literal(mark))
 
     def _names_with(self, severity: str) -> str:
-        return text_array(name for name, rule in self.book.rules.items() if rule.severity == severity)
+        rules = self.book.rules.values()
+        return text_array(rule.name for rule in rules if rule.severity == severity)
 
 
 class Repeats:
@@ -181,16 +188,6 @@ class Repeats:
         return assign(rows, copia_integral="copies IS NOT NULL")
 
 
-def mark_rows(cells: DataFrame, book: Rulebook) -> DataFrame:
-    """Add ``regras``, the rules that each row breaks by itself, and the ``counters`` it feeds."""
-    tests = book.row_tests
-    counters = {name: test for name, test in book.counters.items() if name not in tests}
-    tested = assign(
-        book.readings.add_to(cells), _broken=_joined_names(tests), _counted=_joined_names(counters)
-    )
-    return compute_once(tested, regras=_split_names("_broken"), counters=_split_names("_counted"))
-
-
 def rule_results(files: DataFrame, book: Rulebook) -> DataFrame:
     """Expand each file's ``tallies`` into one row per rule; ``colunas`` are the cells it needs."""
     catalog = [
@@ -219,21 +216,13 @@ def rule_results(files: DataFrame, book: Rulebook) -> DataFrame:
 def violation_counts(cells: DataFrame, book: Rulebook, scope: Sequence[str]) -> DataFrame:
     """Offending rows and the first of them per file and single-row rule; also works on streams."""
     counts = aggregate(
-        project(mark_rows(cells, book), *scope, "linha", regra="explode(regras)"),
+        project(book.mark(cells), *scope, "linha", regra="explode(regras)"),
         [*scope, "regra"],
         violacoes="count(*)",
         primeira_linha="min(linha)",
     )
     severities = {name: rule.severity for name, rule in book.rules.items()}
     severity = F.element_at(constant(severities, "MAP<STRING, STRING>"), F.col("regra"))
-    return counts.select(*scope, "regra", severity.alias("severidade"), "violacoes", "primeira_linha")
-
-
-def _joined_names(conditions: Mapping[str, str]) -> str:
-    """The names whose condition holds, as one text: unlike a filtered array, this is compiled."""
-    picks = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())
-    return f"concat_ws(';', {picks})"
-
-
-def _split_names(joined: str) -> str:
-    return f"IF({joined} = '', array(), split({joined}, ';'))"
+    return counts.select(
+        *scope, "regra", severity.alias("severidade"), "violacoes", "primeira_linha"
+    )

@@ -1,10 +1,15 @@
 """The validator's own readings of literal cells."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import assign, let, literal, one_of, quoted
+from wreckon.config import ColumnSpec
+from wreckon.functions.sql import array, assign, let, literal, quoted
+
+# How a filled cell of each numeric type must be written.
+TYPE_PATTERNS = {"inteiro": "-?[0-9]++", "decimal": "-?[0-9]++(?:,[0-9]++)?"}
 
 _SPACE = r"\p{IsWhite_Space}"
 _PADDED = literal(rf"(?s)\A(?:{_SPACE}|.*+(?<={_SPACE}))")
@@ -52,6 +57,16 @@ def holds(column: str, label: str) -> str:
     return f"({quoted(column)} <=> {literal(label)})"
 
 
+def is_well_formed(columns: Sequence[ColumnSpec]) -> str:
+    """One match over a whole row that, if it succeeds, settles the form of every cell.
+
+    No cell of such a row is padded, mistyped, outside its domain, or empty where it may not be.
+    """
+    row = f"array_join({array(quoted(column.name) for column in columns)}, '\\n', '')"
+    pattern = r"\A" + r"\n".join(map(_sound_form, columns)) + r"\z"
+    return f"({row} RLIKE {literal(pattern)})"
+
+
 class Readings:
     """Typed readings of cells, each computed once per row however many rules use it.
 
@@ -62,18 +77,9 @@ class Readings:
     def __init__(self) -> None:
         self._expressions: dict[str, str] = {}
 
-    def plain_integer(self, column: str) -> str:
-        """Whether a cell is a short integer without padding, which settles most rules about it."""
-        return self._define(column, "plain_integer", _is(column, _PLAIN_INTEGER))
-
-    def plain_number(self, column: str) -> str:
-        """Whether a cell is a short comma decimal without padding."""
-        return self._define(column, "plain_number", _is(column, _PLAIN_NUMBER))
-
-    def plain_label(self, column: str, labels: Iterable[str]) -> str:
-        """Whether a cell is one of the ``labels`` that are neither empty nor padded."""
-        listed = one_of(quoted(column), (label for label in labels if label == label.strip() != ""))
-        return self._define(column, "plain_label", f"{listed} IS TRUE")
+    def absence(self, column: str) -> str:
+        """Whether a cell is empty."""
+        return self._define(column, "absence", is_empty(column))
 
     def integer(self, column: str) -> str:
         """An optional minus and up to nine digits, edge spaces aside."""
@@ -87,17 +93,19 @@ class Readings:
         cell = quoted(column)
         shortened = f"regexp_replace(regexp_extract({cell}, {_NUMBER}, 1), {_FAR_DIGITS}, '$11')"
         digits = f"IF({_is(column, _PLAIN_NUMBER)}, {cell}, {let(shortened, _null_if_unmatched)})"
-        return self._define(column, "number", f"CAST(replace({digits}, ',', '.') AS DECIMAL(28, 18))")
+        number = f"CAST(replace({digits}, ',', '.') AS DECIMAL(28, 18))"
+        return self._define(column, "number", number)
 
     def date(self, column: str) -> str:
         """A real day written exactly as yyyy-MM-dd."""
         cell = quoted(column)
-        return self._define(column, "date", f"IF({cell} RLIKE {_DATE}, try_cast({cell} AS DATE), NULL)")
+        day = f"IF({cell} RLIKE {_DATE}, try_cast({cell} AS DATE), NULL)"
+        return self._define(column, "date", day)
 
     def hour(self, column: str) -> str:
         """The hour of a possible time written exactly as HH:mm:ss."""
         cell = quoted(column)
-        hour = f"IF({cell} RLIKE {_TIME} AND {cell} < '24', CAST(substr({cell}, 1, 2) AS INT), NULL)"
+        hour = f"IF({cell} RLIKE {_TIME} AND {cell} < '24', CAST(left({cell}, 2) AS INT), NULL)"
         return self._define(column, "hour", hour)
 
     def components(self, column: str) -> str:
@@ -115,6 +123,18 @@ class Readings:
         return quoted(name)
 
 
+def _sound_form(column: ColumnSpec) -> str:
+    """A pattern for sound cells. It never matches a line feed, so it cannot span two cells."""
+    if column.kind in TYPE_PATTERNS:
+        filled = TYPE_PATTERNS[column.kind]
+    elif column.kind == "categoria" and column.domain is not None:
+        labels = [label for label in column.domain if re.fullmatch(r"\S(.*\S)?", label)]
+        filled = "|".join(map(re.escape, sorted(labels, key=len, reverse=True))) or "(?!)"
+    else:
+        filled = rf"(?!{_SPACE})[^\n]+(?<!{_SPACE})"
+    return f"(?>{filled}|)" if column.nullable else f"(?>{filled})"
+
+
 def _is(column: str, pattern: str) -> str:
     return f"(({quoted(column)} RLIKE {pattern}) IS TRUE)"
 

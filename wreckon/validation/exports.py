@@ -202,6 +202,7 @@ def shared_ids(drafts: DataFrame) -> DataFrame:
 
 
 def _with_header(manifests: DataFrame, config: Config) -> DataFrame:
-    named = assign(manifests, names=f"split(regexp_replace(cabecalho, {_BYTE_ORDER_MARK}, ''), ';')")
+    header = f"regexp_replace(cabecalho, {_BYTE_ORDER_MARK}, '')"
+    named = assign(manifests, names=f"split({header}, ';')")
     expected = text_array(column.name for column in config.columns)
     return assign(named, missing=f"array_except({expected}, names)")

@@ -24,6 +24,10 @@ _BAD = one_of("status", (FAILED, UNVERIFIED))
 _IS_CRITICAL = f"severidade = {literal(CRITICAL)}"
 _CRITICALS = f"count_if({_BAD} AND {_IS_CRITICAL})"
 _WARNINGS = f"count_if({_BAD} AND severidade = {literal(WARNING)})"
+_STATUS_COUNTS = {
+    status.lower(): f"count_if(status = {literal(status)})"
+    for status in (PASSED, FAILED, UNVERIFIED, NOT_APPLICABLE)
+}
 _VERDICT = case(
     {f"{_CRITICALS} > 0": literal(REJECTED), f"{_WARNINGS} > 0": literal(APPROVED_WITH_CAVEATS)},
     otherwise=literal(APPROVED),
@@ -32,12 +36,11 @@ _VERDICT = case(
 
 def verdicts(results: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per file, the verdict, its rules counted by status, and the rules that decide it."""
-    statuses = (PASSED, FAILED, UNVERIFIED, NOT_APPLICABLE)
     return aggregate(
         results,
         scope,
         status_global=_VERDICT,
-        **{status.lower(): f"count_if(status = {literal(status)})" for status in statuses},
+        **_STATUS_COUNTS,
         criticas_falhadas=_rules_where(f"{_IS_CRITICAL} AND status = {literal(FAILED)}"),
         criticas_nao_verificadas=_rules_where(f"{_IS_CRITICAL} AND status = {literal(UNVERIFIED)}"),
         ressalvas=_rules_where(f"NOT {_IS_CRITICAL} AND {_BAD}"),
@@ -45,6 +48,12 @@ def verdicts(results: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
+def status_counts(results: DataFrame) -> DataFrame:
+    """Per rule and severity, the files in each status and the violations in those that fail."""
+    in_failed = f"sum(IF(status = {literal(FAILED)}, violacoes, 0))"
+    return aggregate(results, ["regra", "severidade"], **_STATUS_COUNTS, violacoes=in_failed)
+
+
 def decision(results: DataFrame) -> DataFrame:
     """One row that tells from a base's rule results whether it may be used, and if not, why."""
     return aggregate(
@@ -59,7 +68,7 @@ def decision(results: DataFrame) -> DataFrame:
 
 
 def enforce(cells: DataFrame, book: Rulebook) -> Row:
-    """Audit ``cells`` as one file and return the :func:`decision`, or raise if it is a rejection."""
+    """Audit ``cells`` as one file and return the :func:`decision`; raise if it rejects them."""
     if not set(book.cells) <= set(cells.columns):
         raise RejectedBase(["E001"])
     (outcome,) = decision(Audit(cells, book).results()).collect()

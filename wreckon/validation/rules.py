@@ -9,9 +9,20 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from wreckon.config import ColumnSpec, Config
 from wreckon.errors import InputError
-from wreckon.functions.sql import case, literal, one_of, quoted, text_array
+from wreckon.functions.sql import (
+    assign,
+    case,
+    compute_once,
+    literal,
+    names_where,
+    one_of,
+    quoted,
+    text_array,
+)
 from wreckon.schema import (
     BASE_COLUMNS,
     CLASS_COLUMN,
@@ -25,6 +36,7 @@ from wreckon.schema import (
     YES,
 )
 from wreckon.validation.cells import (
+    TYPE_PATTERNS,
     Readings,
     fails_pattern,
     holds,
@@ -32,6 +44,7 @@ from wreckon.validation.cells import (
     is_empty,
     is_filled,
     is_padded,
+    is_well_formed,
 )
 
 CRITICAL, WARNING, INFORMATIVE = SEVERITIES = ("critico", "aviso", "informativo")
@@ -45,8 +58,6 @@ REPEATED_ID, REPEATED_ROW, THIN_CLASS = "E007", "E008", "M404"
 # Tallies that are not rules but feed them.
 ROWS, DATED_ROWS, ELIGIBLE_ROWS = "rows", "dated rows", "eligible rows"
 
-_TYPE_PATTERNS = {"inteiro": "-?[0-9]++", "decimal": "-?[0-9]++(?:,[0-9]++)?"}
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -84,7 +95,9 @@ class Rule:
     status: str | None = None
 
 
-def contract_rule(config: Config, name: str, description: str, test: str | None = None, **overrides: str) -> Rule:
+def contract_rule(
+    config: Config, name: str, description: str, test: str | None = None, **overrides: str
+) -> Rule:
     """A rule whose severity and needed columns the contract states."""
     if name not in config.rules:
         raise InputError(f"the contract does not list rule {name}")
@@ -95,14 +108,17 @@ def contract_rule(config: Config, name: str, description: str, test: str | None
 class Rulebook:
     """The rules of the chosen families, with the readings and counters that they need."""
 
-    def __init__(self, config: Config, limits: Limits = Limits(), families: Sequence[str] = FAMILIES):
+    def __init__(
+        self, config: Config, limits: Limits = Limits(), families: Sequence[str] = FAMILIES
+    ):
         self.config = config
         self.limits = limits
         self.readings = Readings()
         self.counters = {ROWS: "TRUE"}
-        self.cells = (
-            tuple(column.name for column in config.columns) if "column" in families else BASE_COLUMNS
-        )
+        self.cells = BASE_COLUMNS
+        if "column" in families:
+            self.cells = tuple(column.name for column in config.columns)
+        self._form_rules: list[str] = []
         builders = {
             "key": self._key_rules,
             "column": self._column_rules,
@@ -113,10 +129,21 @@ class Rulebook:
         }
         self.rules = {rule.name: rule for family in families for rule in builders[family]()}
 
-    @property
-    def row_tests(self) -> dict[str, str]:
-        """The test of each rule that needs only the row itself, in name order."""
-        return {name: rule.broken_by for name, rule in sorted(self.rules.items()) if rule.broken_by}
+    def mark(self, cells: DataFrame) -> DataFrame:
+        """Add ``regras``, the rules that each row breaks by itself, and the ``counters`` it feeds.
+
+        Most rules concern the form of a cell; they are tried only on rows that are not well formed.
+        """
+        tests = {name: rule.broken_by for name, rule in self.rules.items() if rule.broken_by}
+        counters = {name: test for name, test in self.counters.items() if name not in tests}
+        of_form = names_where({name: tests.pop(name) for name in self._form_rules})
+        if self._form_rules:
+            of_form = f"IF({is_well_formed(self.config.columns)}, array(), {of_form})"
+        return compute_once(
+            assign(self.readings.add_to(cells), _of_form=of_form),
+            regras=f"concat(_of_form, {names_where(tests)})",
+            counters=names_where(counters),
+        )
 
     def _rule(self, name: str, description: str, test: str | None = None, **overrides: str) -> Rule:
         return contract_rule(self.config, name, description, test, **overrides)
@@ -129,33 +156,27 @@ class Rulebook:
 
     def _column_rules(self) -> Iterator[Rule]:
         for spec in self.config.columns:
-            column, plain = (spec.name,), self._is_plain(spec)
+            column = (spec.name,)
             for code, description, test in self._form_checks(spec):
-                name, test = f"{code}-{spec.name}", f"NOT {plain} AND {test}"
+                name = f"{code}-{spec.name}"
                 if code == "C10" and spec.nullable:
-                    self.counters[name] = test
+                    self.counters[name] = self.readings.absence(spec.name)
                     yield Rule(name, INFORMATIVE, column, "May be empty.", status=literal(PASSED))
                 else:
+                    self._form_rules.append(name)
                     severity = WARNING if code == "C11" else spec.severity
                     yield Rule(name, severity, column, description, test)
             for code, description, test in self._value_checks(spec):
                 yield Rule(f"{code}-{spec.name}", spec.severity, column, description, test)
 
-    def _is_plain(self, spec: ColumnSpec) -> str:
-        """One cheap test that, for a sound cell, stands in for all the checks of its form."""
-        if spec.kind == "inteiro":
-            return self.readings.plain_integer(spec.name)
-        if spec.kind == "decimal":
-            return self.readings.plain_number(spec.name)
-        return self.readings.plain_label(spec.name, spec.domain) if spec.domain else "FALSE"
-
     def _form_checks(self, spec: ColumnSpec) -> Iterator[tuple[str, str, str]]:
         """How a cell must be written. A category column without a domain admits any label."""
         name = spec.name
         yield "C10", "Is never empty.", is_empty(name)
         yield "C11", "Has no edge spaces.", is_padded(name)
-        if spec.kind in _TYPE_PATTERNS:
-            yield "C30", f"Is written as {spec.kind}.", fails_pattern(name, _TYPE_PATTERNS[spec.kind])
+        if spec.kind in TYPE_PATTERNS:
+            mistyped = fails_pattern(name, TYPE_PATTERNS[spec.kind])
+            yield "C30", f"Is written as {spec.kind}.", mistyped
         if spec.kind == "categoria":
             allowed = "TRUE" if spec.domain is None else one_of(quoted(name), (*spec.domain, ""))
             yield "C50", "Is one of the allowed labels.", f"NOT {allowed}"
@@ -166,14 +187,15 @@ class Rulebook:
             yield "C20", f"Matches {spec.pattern}.", fails_pattern(name, spec.pattern)
         bounds = {"<": spec.minimum, ">": spec.maximum}
         bounds = {sign: literal(bound) for sign, bound in bounds.items() if bound is not None}
-        if bounds and spec.kind in _TYPE_PATTERNS:
+        if bounds and spec.kind in TYPE_PATTERNS:
             read = self.readings.integer if spec.kind == "inteiro" else self.readings.number
             outside = " OR ".join(f"{read(name)} {sign} {bound}" for sign, bound in bounds.items())
             yield "C40", "Lies within its bounds.", outside
         if spec.kind == "categoria_multivalorada":
             parts = self.readings.components(name)
             allowed = parts if spec.domain is None else text_array(spec.domain)
-            yield "C51", "Has only allowed components.", f"size(array_except({parts}, {allowed})) > 0"
+            unknown = f"size(array_except({parts}, {allowed})) > 0"
+            yield "C51", "Has only allowed components.", unknown
             unsorted = f"size({parts}) > 1 AND {parts} <> sort_array(array_distinct({parts}))"
             yield "C52", "Is sorted without repeats.", unsorted
 
@@ -186,12 +208,15 @@ class Rulebook:
             "evaluated": f"IF({tally(DATED_ROWS)} = 0, 0, {tally(ROWS)})",
             "status": f"IF({tally(DATED_ROWS)} = 0, {literal(UNVERIFIED)}, NULL)",
         }
-        yield self._rule("T201", "Dates are real.", f"{is_filled('data_inversa')} AND {day} IS NULL")
         yield self._rule(
-            "T202", "Dates lie in the declared period.", f"{day} < {first} OR {day} > {last}", **needs_dates
+            "T201", "Dates are real.", f"{is_filled('data_inversa')} AND {day} IS NULL"
         )
+        outside = f"{day} < {first} OR {day} > {last}"
+        yield self._rule("T202", "Dates lie in the declared period.", outside, **needs_dates)
         yield self._rule("T203", "No date is in the future.", f"{day} > {today}", **needs_dates)
-        yield self._rule("T204", "Times are possible.", f"{is_filled('horario')} AND {hour} IS NULL")
+        yield self._rule(
+            "T204", "Times are possible.", f"{is_filled('horario')} AND {hour} IS NULL"
+        )
 
     def _count_rules(self) -> Iterator[Rule]:
         people, unhurt, light, serious, injured, dead, unknown, vehicles = (
@@ -244,7 +269,8 @@ class Rulebook:
         # Day 0 of the epoch was a Thursday.
         weekday = f"{text_array(WEEKDAYS)}[pmod(unix_date({day}) + 3, 7)]"
         band = case({f"{hour} < {6 * n}": literal(name) for n, name in enumerate(CLOCK_BANDS, 1)})
-        same_month = f"{read.integer('ano')} <=> year({day}) AND {read.integer('mes')} <=> month({day})"
+        year, month = read.integer("ano"), read.integer("mes")
+        same_month = f"{year} <=> year({day}) AND {month} <=> month({day})"
         yield self._rule(
             "X306",
             "The weekend flag follows the calculated weekday.",
@@ -256,7 +282,9 @@ class Rulebook:
         yield self._rule("X308a", "The hour is the time's.", _differs(read.integer("hora"), hour))
         yield self._rule("X308b", "The clock band is the time's.", _differs("faixa_horaria", band))
         yield self._rule(
-            "X309", "The calculated weekday is the date's.", _differs("dia_semana_calculado", weekday)
+            "X309",
+            "The calculated weekday is the date's.",
+            _differs("dia_semana_calculado", weekday),
         )
         yield self._rule(
             "X310",
@@ -287,15 +315,21 @@ class Rulebook:
         eligible, ineligible = holds("elegivel_modelo", YES), holds("elegivel_modelo", NO)
         self.counters[ELIGIBLE_ROWS] = eligible
         none_eligible = f"{tally(ELIGIBLE_ROWS)} = 0"
-        yield self._rule("M402", "The training flag is yes or no.", f"NOT ({eligible} OR {ineligible})")
+        yield self._rule(
+            "M402", "The training flag is yes or no.", f"NOT ({eligible} OR {ineligible})"
+        )
         yield self._rule(
             "M403",
             "Some accident is eligible.",
             violations=f"IF({none_eligible}, {tally(ROWS)}, 0)",
             status=f"IF({none_eligible}, {literal(FAILED)}, NULL)",
         )
-        yield self._rule(THIN_CLASS, "Each class has enough support.", evaluated=tally(ELIGIBLE_ROWS))
-        yield self._rule("M405", "The eligible accidents are counted.", evaluated=tally(ELIGIBLE_ROWS))
+        yield self._rule(
+            THIN_CLASS, "Each class has enough support.", evaluated=tally(ELIGIBLE_ROWS)
+        )
+        yield self._rule(
+            "M405", "The eligible accidents are counted.", evaluated=tally(ELIGIBLE_ROWS)
+        )
 
 
 def _differs(value: str, expected: str) -> str:
