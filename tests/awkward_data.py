@@ -18,9 +18,9 @@ from wreckon.schema import (
 EM_SPACE, ZERO_WIDTH, BYTE_ORDER_MARK = chr(0x2003), chr(0x200B), chr(0xFEFF)
 
 ANYWHERE = (
-    None, "", "NA", "na", "N/A", "(null)", "NULL", " NA ", " ", "\t", ZERO_WIDTH, "x", "0", "<AUSENTE>",
-    "Ignorado", "ignorado", " Não  Informado", "Inválido", "NA/NA", 'a;"b"', "#1", "it's\\${x}",
-    "\N{GRINNING FACE}" * 30, chr(0xFFFD), "long " * 900,
+    None, "", "NA", "na", "N/A", "(null)", "NULL", " NA ", " ", "\t", ZERO_WIDTH, "x", "0",
+    "<AUSENTE>", "Ignorado", "ignorado", " Não  Informado", "Inválido", "NA/NA", 'a;"b"', "#1",
+    "it's\\${x}", "\N{GRINNING FACE}" * 30, chr(0xFFFD), "long " * 900,
 )
 NUMBERS = (
     "-1", "-0", "007", "120", "121", "120,5", "120.000", "3,0", "0,25", "-0,04", "0,09", "12.5",

@@ -31,7 +31,8 @@ def grow(examples, inputs, depth, balanced, min_leaf=50) -> dict[str, PlainNode]
                 groups[row[name]][row["classe"]] += 1
             for category, equal in sorted(groups.items()):
                 if min_leaf <= equal.total() <= len(rows) - min_leaf:
-                    gains[name, category] = impurity(counts) - impurity(equal) - impurity(counts - equal)
+                    other = counts - equal
+                    gains[name, category] = impurity(counts) - impurity(equal) - impurity(other)
         best = max(gains.values(), default=0)
         test = next(test for test in gains if gains[test] >= best - 1e-12) if best > 1e-12 else None
         heaviest = max(weight[label] * count for label, count in counts.items())

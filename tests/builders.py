@@ -20,7 +20,8 @@ from wreckon.schema import (
     WEEKDAYS,
 )
 
-TEXT, TEXTS, BIGINT, INT, FLAG = pa.string(), pa.list_(pa.string()), pa.int64(), pa.int32(), pa.bool_()
+TEXT, BIGINT, INT, FLAG = pa.string(), pa.int64(), pa.int32(), pa.bool_()
+TEXTS = pa.list_(TEXT)
 FIGURES = (
     "linhas_entrada", "duplicatas_removidas", "linhas_quarentena", "linhas_mantidas",
     "ocorrencias_declaradas", "ids_brutos", "mortos_por_linha", "mortos_por_pessoa",

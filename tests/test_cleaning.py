@@ -83,7 +83,8 @@ def test_one_death_on_eight_rows_counts_once(spark, config):
     (accident,) = rows_of(cleaning.clean(rows, config))
     counts = ("qtd_pessoas", "qtd_mortos", "qtd_causas_distintas", "qtd_tipos_distintos")
     assert [accident[name] for name in counts] == [1, 1, 4, 2]
-    assert (accident["causa_principal_acidente"], accident["tipo_acidente_principal"]) == ("c", "evento 1")
+    assert accident["causa_principal_acidente"] == "c"
+    assert accident["tipo_acidente_principal"] == "evento 1"
     assert rows_of(diagnosis.most_inflated(rows))[0]["ganho"] == 7
 
 
@@ -144,7 +145,8 @@ def test_diagnosis_job_writes_frequencies_and_a_summary(spark, config, awkward,
     diagnose.run(
         Dataset(spark, awkward).raw_rows().selectExpr("*", "1 AS nota"), config, str(tmp_path)
     )
-    assert json.loads((tmp_path / "columns.json").read_text()) == {"ausentes": [], "extras": ["nota"]}
+    columns = json.loads((tmp_path / "columns.json").read_text())
+    assert columns == {"ausentes": [], "extras": ["nota"]}
     assert_same_rows(
         rows_of(read_table(spark, f"{tmp_path}/category_frequencies")),
         run_sql(diagnosis_sql.CATEGORY_FREQUENCIES, awkward),
@@ -177,7 +179,8 @@ def test_evidence_for_given_ids(spark, config, awkward, tmp_path):
         shown = {row["id"]: row["uso_solo"] for row in written(table)}
         assert sorted(shown) == sound and shown["6"] == land_use
     (inflated,) = run_sql(diagnosis_sql.MOST_INFLATED_ACCIDENT, awkward)
-    assert [row["id"] for row in written("inflated_raw")] == [inflated["id"]] * inflated["linhas_brutas"]
+    raw_ids = [row["id"] for row in written("inflated_raw")]
+    assert raw_ids == [inflated["id"]] * inflated["linhas_brutas"]
     cleaned = [
         row for row in run_sql(cleaning_sql.CLEAN_BASE, awkward) if row["id"] == inflated["id"]
     ]

@@ -1,6 +1,7 @@
 """The commands end to end on made-up raw files: outputs, resuming and exit codes."""
 
 import csv
+import hashlib
 import json
 from pathlib import Path
 
@@ -69,7 +70,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(finished_run):
         "treino": {"treino": 160, "teste": 40},
     }
     assert len(list((output / "analise" / "composition").glob("dimensao=*"))) == 7
-    assert json.loads((output / "analise" / "summary.json").read_text())["status_global"] == "APROVADA"
+    summary = json.loads((output / "analise" / "summary.json").read_text())
+    assert summary["status_global"] == "APROVADA"
 
 
 def test_redoing_a_stage_makes_only_its_dependants_due(finished_run):
@@ -86,7 +88,7 @@ def test_redoing_a_stage_makes_only_its_dependants_due(finished_run):
 def test_outputs_of_a_run_feed_the_single_commands(spark, finished_run, tmp_path):
     cleaned, model = finished_run[1] / "limpeza", finished_run[1] / "treino" / "tree" / "model.json"
     account = ("--reconciliation", str(cleaned / "reconciliation"))
-    assert wreckon("export", cleaned / "base", tmp_path, "--byte-order-mark") == SUCCESS
+    assert wreckon("export", cleaned / "base", tmp_path, "--byte-order-mark", "--verify") == SUCCESS
     assert wreckon("validate", tmp_path / "text", tmp_path, *account, "--single-line") == SUCCESS
     assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"))[0]["passou"] == 177
     assert wreckon("score", cleaned / "base", tmp_path, "--model", str(model)) == SUCCESS
@@ -96,6 +98,22 @@ def test_outputs_of_a_run_feed_the_single_commands(spark, finished_run, tmp_path
     )
 
 
+def test_a_run_can_be_traced_and_repeated(spark, finished_run, tmp_path):
+    source, rows = finished_run[0], finished_run[1] / "ingestao" / "rows"
+    assert wreckon("checksums", source, tmp_path) == SUCCESS
+    (checksum,) = rows_of(spark.read.parquet(f"{tmp_path}/checksums"))
+    with_line_feeds = source.read_bytes().replace(b"\r\n", b"\n") + b"\n"
+    assert checksum["sha256"] == hashlib.sha256(with_line_feeds).hexdigest()
+
+    assert wreckon("rerun", rows, tmp_path) == SUCCESS
+    runs = rows_of(spark.read.parquet(f"{tmp_path}/fingerprints"))
+    assert [run["linhas"] for run in runs] == [200, 200]
+
+    assert wreckon("evidence", rows, tmp_path, "--picks", "4") == SUCCESS
+    (pick,) = rows_of(spark.read.parquet(f"{tmp_path}/picks"))
+    assert (pick["criterio"], pick["id"]) == (3, "161")
+
+
 def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
     source = write_raw_file(tmp_path / "raw.csv", raw_row(id="901", tipo_pista="Tripla"))
     output = tmp_path / "output"
@@ -107,7 +125,8 @@ def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
 
     base = output / "limpeza" / "base"
     assert wreckon("analyze", base, tmp_path / "analysis") == QUALITY_FAILURE
-    assert wreckon("analyze", base, tmp_path / "analysis", "--skip-validation", "--min-group", "5") == SUCCESS
+    ungated = ("--skip-validation", "--min-group", "5")
+    assert wreckon("analyze", base, tmp_path / "analysis", *ungated) == SUCCESS
 
 
 def test_an_exported_index_fails_validation(spark, tmp_path):
@@ -142,5 +161,6 @@ def test_empty_or_unreadable_input_and_a_missing_contract_are_operational_errors
     (tmp_path / "empty.csv").touch()
     export = write_export(tmp_path / "base.csv", [base_row(1)])
     assert wreckon("validate", tmp_path / "empty.csv", tmp_path / "output") == OPERATIONAL_ERROR
-    assert wreckon("validate", export, tmp_path / "output", "--config", str(tmp_path)) == OPERATIONAL_ERROR
+    no_contract = ("--config", str(tmp_path))
+    assert wreckon("validate", export, tmp_path / "output", *no_contract) == OPERATIONAL_ERROR
     assert wreckon("clean", export, tmp_path / "output") == OPERATIONAL_ERROR

@@ -63,7 +63,8 @@ def components(value):
 
 def number(value, fraction="([,.][0-9]+)?"):
     trimmed = value.strip(SPACES)
-    return Decimal(trimmed.replace(",", ".")) if re.fullmatch("-?[0-9]{1,9}" + fraction, trimmed) else None
+    readable = re.fullmatch("-?[0-9]{1,9}" + fraction, trimmed)
+    return Decimal(trimmed.replace(",", ".")) if readable else None
 
 
 @pytest.mark.parametrize(
@@ -128,7 +129,8 @@ def test_percentages_round_exact_halves_up_at_any_size(spark):
         expected = [
             float((Decimal(100 * a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs
         ]
-    assert [row["pct"] for row in rows_of(project(rows, pct=percent("a", "b", 2)))] == [*expected, None]
+    shares = rows_of(project(rows, pct=percent("a", "b", 2)))
+    assert [row["pct"] for row in shares] == [*expected, None]
 
 
 def test_only_real_days_in_the_exact_format_are_dates(evaluate):
@@ -142,7 +144,8 @@ def test_only_real_days_in_the_exact_format_are_dates(evaluate):
         "9999-12-31",
         "2025-12-31",
     )
-    assert {value: day for value, day in read.items() if day} == {v: date.fromisoformat(v) for v in valid}
+    days = {value: day for value, day in read.items() if day}
+    assert days == {value: date.fromisoformat(value) for value in valid}
 
 
 def test_clock_band_boundaries(evaluate):

@@ -66,6 +66,7 @@ def test_revisions_move_accidents_between_base_and_quarantine(spark, config, tmp
     base = by_key(opened().base(), "id")
     assert base.keys() == {"untouched", "same", "worse", "new", "mended"}
     assert (base["worse"]["qtd_pessoas"], base["worse"]["qtd_mortos"]) == (1, 1)
-    assert sorted(row["id"] for row in rows_of(opened().quarantine())) == ["broken"] * 2 + ["stuck"] * 2
+    held = sorted(row["id"] for row in rows_of(opened().quarantine()))
+    assert held == ["broken"] * 2 + ["stuck"] * 2
     rewritten = spark.read.parquet(f"{tmp_path}/0000000001-update/base")
     assert "untouched" not in by_key(rewritten, "id")

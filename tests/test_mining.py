@@ -13,7 +13,7 @@ from wreckon.errors import InputError, QualityError
 from wreckon.mining.examples import select_examples
 from wreckon.mining.growth import grow_tree
 from wreckon.mining.split import require_disjoint
-from wreckon.mining.training import DEPTHS
+from wreckon.mining.training import COMPARISON_DDL, DEPTHS, OVERALL_METRICS
 from wreckon.plans import train
 from wreckon.queries import cleaning_sql, modelling, modelling_sql
 from wreckon.queries.shared_sql import MODEL_INPUTS
@@ -46,7 +46,8 @@ def test_split_is_exact_within_each_class_and_ignores_id_order(examples):
         assert tested == round(len(rows) / 5) == sum(row["conjunto"] == "teste" for row in rows)
         assert sorted(folds) == [0, 1, 2, 3, 4] and max(folds.values()) - min(folds.values()) <= 1
         if len(rows) >= 2000:
-            assert 0.4 <= sum(row["dobra"] is None for row in rows[: len(rows) // 2]) / tested <= 0.6
+            early = sum(row["dobra"] is None for row in rows[: len(rows) // 2])
+            assert 0.4 <= early / tested <= 0.6
 
 
 def test_tree_rules(spark, folder, examples):
@@ -133,6 +134,25 @@ def test_held_out_results(spark, folder, examples, balanced):
         assert overall["acuracia_global"] >= baseline["acuracia_global"] - 0.03
 
 
+@pytest.mark.parametrize("folder", ["awkward"], indirect=True)
+def test_both_trees_are_compared_with_the_baseline_on_one_test_set(spark, folder, examples):
+    comparison = modelling.model_comparison(spark, folder)
+    assert comparison.dtypes == small_table(spark, [], COMPARISON_DDL).dtypes
+    models = by_key(comparison, "modelo")
+    baseline = models.pop("referencia")
+    assert baseline["macro_f1"] == run_sql(modelling_sql.MAJORITY_BASELINE, folder)[0]["macro_f1"]
+    assert models.keys() == {"arvore", "arvore_balanceada"} and not baseline["supera_macro_f1"]
+
+    training = [example for example in examples if example["conjunto"] == "treino"]
+    test = [example for example in examples if example["conjunto"] == "teste"]
+    for name, model in models.items():
+        tree = brute_force.grow(training, MODEL_INPUTS, model["profundidade"], name != "arvore")
+        pairs = [(example["classe"], brute_force.predict(tree, example)) for example in test]
+        assert model["macro_f1"] == pytest.approx(brute_force.macro_f1(pairs), abs=5e-5)
+        for metric in OVERALL_METRICS:
+            assert model[f"supera_{metric}"] == (model[metric] > baseline[metric])
+
+
 def test_new_accidents_are_scored_by_the_published_bases_tree(spark, folder, supplied, examples):
     tree = brute_force.grow(examples, MODEL_INPUTS, 4, balanced=True)
     expected = [
@@ -183,7 +203,8 @@ def test_training_job_writes_a_model_that_can_be_reloaded(spark, config, awkward
 
     summary = json.loads((folder / "summary.json").read_text("utf-8"))
     assert summary["profundidade"] in (2, 5) and summary["arvore_supera_referencia"]["macro_f1"]
-    assert FATAL in summary["classes_abaixo_do_minimo"] and INJURED not in summary["classes_abaixo_do_minimo"]
+    thin = summary["classes_abaixo_do_minimo"]
+    assert FATAL in thin and INJURED not in thin
     tree = train.load_tree(spark, str(folder / "model.json"))
     assert (folder / "rules.txt").read_text("utf-8").splitlines() == list(tree.truncated(4).rules())
     assert_same_rows(rows_of(spark.read.parquet(str(folder / "importances"))), tree.importances())

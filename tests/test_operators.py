@@ -60,7 +60,8 @@ def test_leading_rows(rows):
 def test_positions_run_without_gaps_across_range_partitions(spark, rows):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = by_key(ranking.with_position(rows, ["line"]), "position")
-    assert [numbered[place + 1]["line"] for place in range(len(ROWS))] == sorted(r["line"] for r in ROWS)
+    lines = [numbered[place + 1]["line"] for place in range(len(ROWS))]
+    assert lines == sorted(row["line"] for row in ROWS)
     assert sum(row["opens_partition"] for row in numbered.values()) == 8
 
 
@@ -77,7 +78,8 @@ def test_shuffled_ranks_do_not_depend_on_partitioning(spark, rows):
     first = ranks(2)
     assert first == ranks(19) != ranks(2, seed=43)
     assert all(0 <= row["rank"] < row["stratum_size"] for row in first.values())
-    assert len(first) == len(ROWS) == first[True, 0]["stratum_size"] + first[False, 0]["stratum_size"]
+    assert len(first) == len(ROWS)
+    assert first[True, 0]["stratum_size"] + first[False, 0]["stratum_size"] == len(ROWS)
 
 
 @pytest.mark.parametrize("n", [1, 1234, 2999, 3000, 5000])

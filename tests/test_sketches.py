@@ -51,6 +51,7 @@ def test_quantiles(spark, folder, rows):
     assert len(estimates) == (len(NUMERIC_FIELDS) * len(PERCENTILES) if rows else 0)
     for (name, percentile), row in estimates.items():
         numbers = sorted(float(raw[f"number_{name}"]) for raw in rows if raw[f"number_{name}"])
-        assert (row["valores"], row["minimo"], row["maximo"]) == (len(numbers), numbers[0], numbers[-1])
+        assert row["valores"] == len(numbers)
+        assert (row["minimo"], row["maximo"]) == (numbers[0], numbers[-1])
         assert bisect_left(numbers, row["valor"]) <= (percentile / 100 + 0.002) * len(numbers) + 1
         assert bisect_right(numbers, row["valor"]) >= (percentile / 100 - 0.002) * len(numbers) - 1

@@ -11,6 +11,7 @@ from tests.support import by_key, rows_of
 from wreckon.config import Config
 from wreckon.errors import InputError
 from wreckon.plans import export, ingest
+from wreckon.queries import cleaning
 from wreckon.schema import BASE_COLUMNS, RAW_FIELDS
 from wreckon.session import settings
 from wreckon.sources import delimited, raw_files, scratch
@@ -67,6 +68,18 @@ def test_export_files_hold_the_lines_in_id_order_and_give_every_cell_back(spark,
     }
 
 
+def test_a_round_trip_is_exact_and_notices_a_changed_cell(spark, config, awkward, tmp_path):
+    assert rows_of(cleaning.export_round_trip(spark, awkward)) == [
+        {"escritas": 1500, "relidas": 1500, "perdidas": 0, "estranhas": 0, "igual": True}
+    ]
+    rows = [base_row(number, uop=cell) for number, cell in enumerate(ODD_CELLS)]
+    export.run(frame(spark, "occurrences", rows), config, str(tmp_path))
+    other = frame(spark, "occurrences", [rows[0] | {"uop": None}, *rows[1:], rows[1]])
+    assert rows_of(export.check_round_trip(other, config, str(tmp_path))) == [
+        {"escritas": 15, "relidas": 14, "perdidas": 2, "estranhas": 1, "igual": False}
+    ]
+
+
 def test_an_empty_export_still_has_its_header(spark, config, tmp_path):
     export.run(frame(spark, "occurrences", []), config, str(tmp_path), byte_order_mark=True)
     written = b"".join(part.read_bytes() for part in part_files(tmp_path / "text"))
@@ -177,8 +190,8 @@ def test_default_configuration_equals_the_supplied_tables(spark, config, supplie
         ("{broken", "unreadable"),
         ('{"coluna": "id"}', "without posicao"),
         (
-            '{"coluna": "qtd_mortos", "posicao": 1, "tipo": "inteiro", "papel": "desfecho_agregado",'
-            ' "nulo_permitido": false, "severidade": "critico", "ordem_entrada": 1}',
+            '{"coluna": "qtd_mortos", "posicao": 1, "tipo": "inteiro", "ordem_entrada": 1,'
+            ' "papel": "desfecho_agregado", "nulo_permitido": false, "severidade": "critico"}',
             "leak: qtd_mortos",
         ),
     ],

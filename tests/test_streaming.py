@@ -63,7 +63,8 @@ def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(
     )
 
     if stream is accidents.upsert_accidents:
-        without_id = f"WITH {shared_sql.cleaning()} SELECT linha_origem FROM standard WHERE id IS NULL"
+        steps = shared_sql.cleaning()
+        without_id = f"WITH {steps} SELECT linha_origem FROM standard WHERE id IS NULL"
         set_aside = spark.read.parquet(f"{output}/without_id").select("linha_origem")
         assert_same_rows(rows_of(set_aside), run_sql(without_id, awkward))
 

@@ -32,6 +32,8 @@ CELL_DEFECTS = {
     "day-first date": ({"data_inversa": "14/03/2025"}, ["C20-data_inversa", "T201"], []),
     "future date": ({"data_inversa": "2031-01-01", "ano": "2031"}, ["T202"], ["T203"]),
     "impossible time": ({"horario": "24:00:00"}, ["C20-horario", "T204"], []),
+    "line end inside a text": ({"municipio": "VILA\nTESTE"}, [], []),
+    "line end after a text": ({"delegacia": "DIST1\n", "uop": ""}, [], ["C11-delegacia", "X315"]),
     "unknown lane type": ({"tipo_pista": "Tripla"}, ["C50-tipo_pista"], []),
     "unsorted layout": ({"tracado_via": "Reta;Declive"}, [], ["C52-tracado_via"]),
     "unknown layout": ({"tracado_via": "Serra"}, [], ["C51-tracado_via"]),

@@ -93,7 +93,9 @@ class _Chunk:
             at = np.where(self.codes[tested[at], rows] == wanted_code[at], equal[at], other[at])
         return rows, at
 
-    def sum_by(self, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    def sum_by(
+        self, rows: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct ``keys``, and for each the class counts of its ``rows``."""
         groups = pa.array(keys).dictionary_encode()
         group_of_row = groups.indices.to_numpy()
