@@ -137,6 +137,12 @@ def test_an_exported_index_fails_validation(spark, tmp_path):
     assert verdict["criticas_falhadas"] == ["E003"]
 
 
+def test_a_line_with_a_cell_too_many_makes_an_export_unreadable(tmp_path):
+    export = write_export(tmp_path / "base.csv", [base_row(number) for number in range(120)])
+    export.write_bytes(export.read_bytes().rstrip() + b";surplus\r\n")
+    assert wreckon("validate", export, tmp_path / "output") == OPERATIONAL_ERROR
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -74,6 +74,7 @@ def number(value, fraction="([,.][0-9]+)?"):
         (text.fold, fold),
         (text.components, components),
         (text.trim, lambda v: v.strip(SPACES)),
+        (text.trim_column, lambda v: v.strip(SPACES)),
     ],
 )
 def test_text_functions(evaluate, function, model):

@@ -48,6 +48,14 @@ def test_a_large_lookup_does_not_gather_a_hot_key_in_one_task(spark, rows):
     assert len({row["task"] for row in placed if row["key"] == "hot"}) == 5
 
 
+def test_a_large_lookup_drops_most_other_rows_before_its_shuffle(spark, rows):
+    wanted = rows.where("key IS NULL OR key = '7'")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        lookup = Lookup(wanted, ["key", "line"])
+    assert_same_rows(rows_of(lookup.matching(rows)), rows_of(wanted))
+    assert lookup.candidates(rows).count() < wanted.count() + len(ROWS) / 100
+
+
 def test_leading_rows(rows):
     sizes, seen, expected = Counter(row["key"] for row in ROWS), Counter(), []
     for row in sorted(ROWS, key=lambda row: -row["line"]):
@@ -59,10 +67,11 @@ def test_leading_rows(rows):
 
 def test_positions_run_without_gaps_across_range_partitions(spark, rows):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = by_key(ranking.with_position(rows, ["line"]), "position")
+        positioned = ranking.with_position(rows.sort("line"))
+        numbered = by_key(positioned.selectExpr("*", "spark_partition_id() AS task"), "position")
     lines = [numbered[place + 1]["line"] for place in range(len(ROWS))]
     assert lines == sorted(row["line"] for row in ROWS)
-    assert sum(row["opens_partition"] for row in numbered.values()) == 8
+    assert len({row["task"] for row in numbered.values()}) == 8
 
 
 def test_shuffled_ranks_do_not_depend_on_partitioning(spark, rows):

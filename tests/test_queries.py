@@ -93,6 +93,7 @@ STATEMENTS = {
     modelling.class_support: modelling_sql.CLASS_SUPPORT,
     modelling.one_hot_encoding: modelling_sql.ONE_HOT_DRAFTS,
     modelling.majority_baseline: modelling_sql.MAJORITY_BASELINE,
+    operations.run_all_stages: operations_sql.STAGE_FIGURES,
     operations.merge_late_deliveries: operations_sql.LATE_DELIVERY_CHANGES,
     operations.merge_revisions: operations_sql.REVISION_CHANGES,
     operations.stream_clean_rows: operations_sql.DISTINCT_STANDARD_ROWS,

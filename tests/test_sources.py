@@ -19,20 +19,8 @@ from wreckon.sources.tables import read_table, small_table
 from wreckon.sources.versioned import VersionedTables
 
 ODD_CELLS = (
-    "NA",
-    " ",
-    " padded\t",
-    'say "hi"',
-    '"',
-    "a;b",
-    "two\nlines",
-    "cr\rlf\r\n",
-    "\\",
-    "\\\"",
-    "#",
-    "ação",
-    "",
-    None,
+    "NA", " ", " padded\t", 'say "hi"', '"', "a;b", "two\nlines", "cr\rlf\r\n", "\\", '\\"', "#",
+    "ação", "", None,
 )
 
 
@@ -40,21 +28,23 @@ def part_files(folder: Path) -> list[Path]:
     return sorted(folder.glob("part-*"))
 
 
-def test_export_files_hold_the_lines_in_id_order_and_give_every_cell_back(spark, config, tmp_path):
+@pytest.mark.parametrize("numbered", [False, True], ids=["plain", "numbered"])
+def test_an_export_is_in_id_order_and_gives_every_cell_back(spark, config, tmp_path, numbered):
     rows = [
         base_row(n, uop=ODD_CELLS[n % len(ODD_CELLS)], entradas_ausentes=ODD_CELLS[n % 11])
         for n in range(200)
     ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = by_key(
-            export.run(frame(spark, "occurrences", rows[::-1]), config, str(tmp_path)), "posicao"
-        )
+        base = frame(spark, "occurrences", rows[::-1])
+        lines = by_key(export.run(base, config, str(tmp_path), numbered=numbered), "id")
+    if numbered:
+        assert [lines[row["id"]]["posicao"] for row in rows] == list(range(1, 201))
 
     parts, header = part_files(tmp_path / "text"), ";".join(BASE_COLUMNS) + "\n"
     texts = [part.read_bytes().decode("utf-8") for part in parts]
     assert len(parts) > 1 and all(text.startswith(header) for text in texts)
     written = "".join(text.removeprefix(header) for text in texts)
-    assert written == "".join(lines[place]["texto"] + "\n" for place in range(1, 201))
+    assert written == "".join(lines[row["id"]]["texto"] + "\n" for row in rows)
 
     expected = [[row[name] or "" for name in BASE_COLUMNS] for row in rows]
     assert list(csv.reader(written.splitlines(keepends=True), delimiter=";")) == expected

@@ -21,7 +21,7 @@ from wreckon.functions.sql import (
     struct,
     text_array,
 )
-from wreckon.functions.text import as_read, matches, trim
+from wreckon.functions.text import as_read, matches, trim_column
 from wreckon.operators import duplicates, profiling, rollup
 from wreckon.operators.joins import union_all
 from wreckon.operators.ranking import leading_rows
@@ -118,7 +118,7 @@ def format_failures(rows: DataFrame, dictionary: Sequence[RawField], k: int = 5)
         "coluna",
         ordem="rank",
         linha_origem="linha_origem",
-        valor=trim("valor"),
+        valor=trim_column("valor"),
         falhas="group_size",
     )
 
@@ -146,7 +146,8 @@ def grain(rows: DataFrame) -> DataFrame:
 
 def dates_and_ages(rows: DataFrame) -> DataFrame:
     """The date formats and period that really occur, and how often age is a negative code."""
-    values = project(rows, day=trim(as_read("data_inversa")), age=to_integer("idade"))
+    read = read_fields(rows, ["data_inversa"])
+    values = project(read, day=trim_column("data_inversa"), age=to_integer("idade"))
     iso, day_first = matches("day", ISO_DATE), matches("day", DAY_FIRST_DATE)
     return aggregate(
         values,
@@ -225,7 +226,7 @@ def fan_out(rows: DataFrame) -> DataFrame:
         rows,
         "linha_origem",
         **{name: as_read(name) for name in ("id", *identifiers)},
-        death=f"{trim('mortos')} <=> '1'",
+        death=f"{trim_column('mortos')} <=> '1'",
     )
     entities = rollup.entities(
         values.where("id IS NOT NULL"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Row
 
 from wreckon.accidents.standardization import TIDY_RULE, TOKEN_RULE, category_rule, read_fields
 from wreckon.functions.sql import aggregate, inline, literal, one_of, project, struct
-from wreckon.functions.text import abbreviate, id_order, pieces, trim
+from wreckon.functions.text import abbreviate, pieces, trim
 from wreckon.operators import rollup
-from wreckon.operators.ranking import with_position
+from wreckon.operators.ranking import id_order, with_position
 from wreckon.schema import CLASS_COLUMN, FATAL, YES
 
 # The columns that keep their name and meaning through cleaning, and so can be compared.
@@ -70,7 +70,7 @@ def spread_picks(first_rows: DataFrame, criteria: Sequence[str] = CRITERIA) -> d
     count = len(criteria)
     flagged = project(first_rows, "id", meets=f"array({', '.join(criteria)})")
     candidates = flagged.selectExpr("*", "posexplode(meets) AS (criterion, met)").where("met")
-    ranked = with_position(candidates, ["criterion", *id_order("id")])
+    ranked = with_position(candidates.sort("criterion", *id_order("id")))
     spans = sorted(aggregate(ranked, ["criterion"], start="min(position)", n="count(*)").collect())
     near = [
         f"(criterion = {k} AND abs(position - {start + n * (k + 1) // (count + 1)}) <= {count})"

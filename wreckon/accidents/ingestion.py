@@ -25,6 +25,7 @@ from wreckon.functions.sql import (
 )
 from wreckon.functions.text import as_read, matches
 from wreckon.operators.joins import Lookup
+from wreckon.schema import RAW_FIELDS
 from wreckon.session import spread
 
 # A field is wholly double-quoted, with inner quotes doubled, or holds no quote at all. Possessive
@@ -33,6 +34,7 @@ _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _BARE_TEXT = '[^";]*+'
 _FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _LINE = f"{_FIELD}(?:;{_FIELD})*+"
+_USUAL_LINE = f"{_FIELD}(?:;{_FIELD}){{{len(RAW_FIELDS) - 1}}}+"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+;'
 
 
@@ -105,13 +107,14 @@ def _loaded(data_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _rejected(data_lines: DataFrame) -> DataFrame:
-    judged = assign(data_lines, motivo=_rejection_reason()).where("motivo IS NOT NULL")
-    return project(judged, "linha_origem", "arquivo", "motivo", "conteudo")
+    rejected = assign(data_lines, motivo=_rejection_reason()).where("motivo IS NOT NULL")
+    return project(rejected, "linha_origem", "arquivo", "motivo", "conteudo")
 
 
 def _rejection_reason() -> str:
     width = f"regexp_count(concat(text, ';'), {literal(_NEXT_FIELD)})"
     return case({
+        f"colunas = {len(RAW_FIELDS)} AND {matches('text', _USUAL_LINE)}": "NULL",
         f"NOT {matches('text', _LINE)}": "'linha malformada'",
         f"{width} <> colunas": "'numero de campos diferente do cabecalho'",
     })

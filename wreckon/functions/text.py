@@ -40,6 +40,13 @@ def trim(value: str) -> str:
     return f"btrim({value}, {literal(WHITE_SPACE)})"
 
 
+def trim_column(column: str) -> str:
+    """:func:`trim` for a column read on every row: ASCII text without edge spaces skips it."""
+    is_ascii = f"octet_length({column}) = length({column})"
+    unpadded = f"{column} >= '!' AND {is_ascii} AND substr({column}, -1) >= '!'"
+    return f"IF({unpadded}, {column}, {trim(column)})"
+
+
 def empty_as_null(value: str) -> str:
     """Null for the empty text. Unlike ``nullif`` in a branch, this computes ``value`` only once."""
     return f"get(array_remove(array({value}), ''), 0)"
@@ -113,8 +120,3 @@ def abbreviate(value: str, width: int) -> str:
         {f"{value} IS NULL": "'(vazio)'", f"length({value}) <= {width}": value},
         otherwise=f"concat(left({value}, {width - 1}), '…')",
     )
-
-
-def id_order(identifier: str) -> list[str]:
-    """Sort keys that put digit strings of any length in numeric order: shorter first, then text."""
-    return [f"length({identifier})", identifier]

@@ -20,7 +20,7 @@ class OneHotEncoder:
 
     def __init__(self, examples: DataFrame, inputs: Sequence[str]):
         seen = examples.selectExpr(f"posexplode({categories(inputs)}) AS (input, category)")
-        numbered = with_position(seen.distinct(), ["input", "category"])
+        numbered = with_position(seen.distinct().sort("input", "category"))
         self.inputs = tuple(inputs)
         self.vocabulary = Lookup(
             project(numbered, "input", "category", slot="CAST(position - 1 AS INT)"),

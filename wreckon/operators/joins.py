@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, project, quoted
+from wreckon.functions.sql import aggregate, assign, project, quoted
 from wreckon.session import shuffle_partitions
 from wreckon.sources import files, scratch
 from wreckon.sources.tables import write_table
@@ -17,6 +17,11 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # Without compression or dictionaries, bytes on disk track bytes in memory.
 _PLAIN_ENCODING = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+# The Bloom filter has at most this many 64-bit words, enough for some tens of millions of keys.
+# A key's hash picks one word by its low bits, and three bits in it by the bits at these offsets.
+_FILTER_WORDS = 2**22
+_FILTER_BIT_OFFSETS = (40, 46, 52)
+
 
 class Lookup:
     """A table with at most one row per key, written to scratch space and measured.
@@ -49,12 +54,28 @@ class Lookup:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return self.attach(rows, "semi")
+        return self.attach(self.candidates(rows), "semi")
 
     def excluding(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
         return self.attach(rows, "anti")
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All the rows whose key is in the table, and some others; for joins that few rows survive.
+
+        A table too large to broadcast is boiled down to a Bloom filter of bounded size, so that
+        most rows are dropped where they are read instead of being shuffled.
+        """
+        if self.is_small:
+            return rows
+        types = dict(self.table.dtypes)
+        keys = ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in self.keys)
+        bits = (f"1L << int((xxhash64({keys}) >> {offset}) & 63)" for offset in _FILTER_BIT_OFFSETS)
+        word, mask = f"pmod(xxhash64({keys}), {_FILTER_WORDS})", " | ".join(bits)
+        words = aggregate(assign(self.table, _word=word), ["_word"], _bits=f"bit_or({mask})")
+        may_match = F.expr(f"_word = {word} AND (_bits | {mask}) = _bits")
+        return scratch.stage(rows.join(F.broadcast(words), may_match, "semi"))
+
     def _busiest_keys(self, rows: DataFrame) -> DataFrame:
         sizes = aggregate(rows, self.keys, _rows="count(*)")
         busiest = sizes.orderBy(F.desc("_rows")).limit(2 * shuffle_partitions(rows.sparkSession))

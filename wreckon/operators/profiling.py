@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wreckon.functions.sql import aggregate, case, one_of, quoted
-from wreckon.functions.text import matches, trim
+from wreckon.functions.text import matches, trim_column
 
 # 2**15 registers give a standard error of 0.6 percent.
 _HLL_BITS = 15
@@ -28,7 +28,7 @@ def malformed(patterns: Mapping[str, str]) -> str:
     for column, pattern in patterns.items():
         columns_of.setdefault(pattern, []).append(column)
     branches = {
-        one_of("coluna", columns): f"NOT {matches(trim('valor'), pattern)}"
+        one_of("coluna", columns): f"NOT {matches(trim_column('valor'), pattern)}"
         for pattern, columns in columns_of.items()
     }
     return case(branches, otherwise="FALSE")
@@ -40,7 +40,7 @@ def defect_counts(patterns: Mapping[str, str], weight: str = "1L") -> dict[str,
         "linhas": "TRUE",
         "nulos": "valor IS NULL",
         "formato_invalido": malformed(patterns),
-        "com_espaco_nas_bordas": f"valor <> {trim('valor')}",
+        "com_espaco_nas_bordas": f"valor <> {trim_column('valor')}",
     }
     return {name: f"sum(IF({test}, {weight}, 0))" for name, test in defects.items()}
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.sql import aggregate, assign, constant, project, quoted
@@ -13,8 +13,13 @@ from wreckon.sources import scratch
 _SLICES_PER_PARTITION = 4
 _HISTOGRAM_BINS = 4096
 
-# monotonically_increasing_id() keeps the partition above, and the row index in, this many bits.
-_INDEX_BITS = 33
+# A row's place within its partition, from 0; the higher bits of the id hold the partition.
+INDEX_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}L)"
+
+
+def id_order(*identifiers: str) -> list[Column]:
+    """Sort keys that put digit strings of any length in numeric order: shorter first, then text."""
+    return [key for name in identifiers for key in (F.length(name), F.col(name))]
 
 
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -40,29 +45,20 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k:
     ).where(f"rank <= {k}")
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort by the ``order`` expressions and number the rows from 1 without gaps.
+def with_position(ordered: DataFrame) -> DataFrame:
+    """Add ``position`` to the result of a sort: the number of each row, from 1 without gaps.
 
-    Adds ``position``, and ``opens_partition`` for the first row of each range partition. The sort
-    is checkpointed, so all readers see the same ranges; only one count per range is collected.
+    The sort is checkpointed, so all readers see the same range partitions; only one count per
+    partition is collected.
     """
-    ordered = rows.sort(*map(F.expr, order))
-    ordered = scratch.checkpoint(assign(ordered, _slot="monotonically_increasing_id()"))
-    located = assign(
-        ordered,
-        _range=f"CAST(shiftright(_slot, {_INDEX_BITS}) AS INT)",
-        _index=f"_slot & {2**_INDEX_BITS - 1}L",
-    )
+    located = assign(ordered, _range="spark_partition_id()", _index=INDEX_IN_PARTITION)
+    located = scratch.checkpoint(located)
     sizes = dict(aggregate(located, ["_range"], size="count(*)").collect())
     ranges = range(max(sizes, default=0))
     offsets = list(accumulate((sizes.get(number, 0) for number in ranges), initial=0))
     offset = F.get(constant(offsets, "ARRAY<BIGINT>"), "_range")
-    return project(
-        located.withColumn("_offset", offset),
-        *rows.columns,
-        position="_offset + _index + 1",
-        opens_partition="_index = 0",
-    )
+    shifted = located.withColumn("_offset", offset)
+    return project(shifted, *ordered.columns, position="_offset + _index + 1")
 
 
 def with_shuffled_rank(rows: DataFrame, stratum: str, key: str, seed: int) -> DataFrame:

@@ -1,15 +1,13 @@
 """Clean the raw rows into the accident base, with everything needed to account for the result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wreckon.accidents import accounting, cleaning, standardization
 from wreckon.config import Config
 from wreckon.functions.sql import aggregate, assign, project
-from wreckon.functions.text import id_order
 from wreckon.operators.duplicates import fingerprint
 from wreckon.operators.joins import union_all
-from wreckon.operators.ranking import first_n
+from wreckon.operators.ranking import first_n, id_order
 from wreckon.schema import RAW_FIELDS
 from wreckon.session import concurrently
 from wreckon.sources import delimited, files, scratch
@@ -66,7 +64,7 @@ def write_base(base: DataFrame, config: Config, output: str) -> DataFrame:
 
 def in_person_order(persons: DataFrame) -> DataFrame:
     """Persons range-sorted by id and then pesid, both in numeric order."""
-    return persons.sort(*map(F.expr, (*id_order("id"), *id_order("pesid"))))
+    return persons.sort(id_order("id", "pesid"))
 
 
 def _write_changes(rows: DataFrame, config: Config, output: str) -> None:

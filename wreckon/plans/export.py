@@ -9,10 +9,16 @@ from wreckon.operators.joins import union_all
 from wreckon.sources import delimited, files
 
 
-def run(base: DataFrame, config: Config, output: str, byte_order_mark: bool = False) -> DataFrame:
+def run(
+    base: DataFrame,
+    config: Config,
+    output: str,
+    byte_order_mark: bool = False,
+    numbered: bool = False,
+) -> DataFrame:
     """Write the files to ``text`` and how to reread them to ``schema.json``; return the lines."""
     names = [column.name for column in config.columns]
-    lines = delimited.write_sorted(base, names, f"{output}/text", byte_order_mark)
+    lines = delimited.write_sorted(base, names, f"{output}/text", byte_order_mark, numbered)
     files.write_json(base.sparkSession, f"{output}/schema.json", {
         "leitura": delimited.READ_OPTIONS | {"multiLine": "true", "inferSchema": "false"},
         "decimal": ",",

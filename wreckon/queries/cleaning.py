@@ -34,7 +34,7 @@ def rerun_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 def export_clean_base(spark: SparkSession, folder: str) -> DataFrame:
     """Export the published base as sorted text and return each accident's line and position."""
     data = Dataset(spark, folder)
-    return export.run(data.base(), data.config, data.output("export"))
+    return export.run(data.base(), data.config, data.output("export"), numbered=True)
 
 
 def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:

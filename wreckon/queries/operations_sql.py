@@ -1,18 +1,44 @@
-"""DuckDB statements of what merges and streams must end up with, computed from scratch."""
+"""DuckDB statements of what staged runs, merges and streams must end with, computed in one go."""
 
-from wreckon.queries.analysis_sql import VICTIM_SUMS
-from wreckon.queries.diagnosis_sql import RAW_CELLS
+from wreckon.queries.analysis_sql import SEVERITY_COMPOSITION, VICTIM_SUMS
+from wreckon.queries.cleaning_sql import CLEAN_BASE, ROW_RECONCILIATION
+from wreckon.queries.diagnosis_sql import COLUMN_PROFILE, RAW_CELLS
+from wreckon.queries.ingestion_sql import LOADED_ROWS
 from wreckon.queries.shared_sql import (
     CLASS_COUNTS,
+    EXAMPLES,
     FIELDS,
     as_read,
     category,
     cleaning,
     each,
+    long_form,
     tidy,
     valid_date,
 )
-from wreckon.queries.validation_sql import DRAFTS_AUDIT
+from wreckon.queries.validation_sql import DRAFTS_AUDIT, gate
+
+_CLEANING_FIGURES = ("duplicatas", "quarentena", "mantidas", "ocorrencias", "pessoas")
+
+STAGE_FIGURES = f"""
+WITH accident_rows AS MATERIALIZED ({LOADED_ROWS}),
+occurrences AS MATERIALIZED (SELECT COLUMNS(*)::VARCHAR FROM ({CLEAN_BASE})),
+account AS ({ROW_RECONCILIATION}),
+verdict AS MATERIALIZED ({gate("occurrences")}),
+{EXAMPLES},
+sides AS (
+    SELECT sum(round(size / 5))::BIGINT AS teste, sum(size)::BIGINT - teste AS treino
+    FROM (SELECT count(*) AS size FROM examples GROUP BY classe) HAVING count(*) >= 2
+), gated AS (
+    SELECT 'analise', 'grupos', count(*) FROM ({SEVERITY_COMPOSITION})
+    UNION ALL SELECT 'treino', coluna, valor FROM {long_form("sides", ("treino", "teste"))}
+)
+SELECT 'ingestao' AS etapa, 'linhas' AS metrica, count(*) AS valor FROM accident_rows
+UNION ALL SELECT 'diagnostico', 'nulos', sum(nulos)::BIGINT FROM ({COLUMN_PROFILE})
+UNION ALL SELECT 'limpeza', coluna, valor FROM {long_form("account", _CLEANING_FIGURES)}
+UNION ALL SELECT 'validacao', coluna, valor FROM {long_form("verdict", ("criticas", "avisos"))}
+UNION ALL FROM gated WHERE (SELECT liberada FROM verdict)
+"""
 
 _EARLY_ROWS = "(FROM accident_rows WHERE recebido_em < TIMESTAMPTZ '2025-07-01 00:00:00+00')"
 

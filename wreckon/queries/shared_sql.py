@@ -1,4 +1,4 @@
-"""DuckDB building blocks for the reference SQL: how values are read, and the cleaning steps.
+"""Building blocks of the DuckDB statements: how values are read, and the cleaning steps.
 
 This SQL is written for plainness, not speed, and shares only names and labels with the library.
 """

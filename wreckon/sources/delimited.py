@@ -10,8 +10,7 @@ from wreckon.errors import InputError
 from wreckon.functions.dates import to_date, valid_time
 from wreckon.functions.numbers import to_integer, to_number
 from wreckon.functions.sql import array, assign, each, let, literal, names_where, project, quoted
-from wreckon.functions.text import id_order
-from wreckon.operators.ranking import with_position
+from wreckon.operators.ranking import INDEX_IN_PARTITION, id_order, with_position
 from wreckon.sources import files, scratch
 from wreckon.sources.tables import require_columns, small_table
 
@@ -47,25 +46,33 @@ def line(columns: Sequence[str]) -> str:
 
 
 def write_sorted(
-    base: DataFrame, columns: Sequence[str], folder: str, byte_order_mark: bool = False
+    base: DataFrame,
+    columns: Sequence[str],
+    folder: str,
+    byte_order_mark: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Write ``base`` as files that, taken in name order, hold its lines in id order.
 
     Each file is one range of ids and starts with the header, after a byte order mark if one is
-    wanted for spreadsheet programs. Returns each ``id`` with its ``posicao`` and line ``texto``.
+    wanted for spreadsheet programs. Returns each ``id`` with its line ``texto`` and, if
+    ``numbered``, with the line's ``posicao``, which costs a checkpoint.
     """
     require_columns(base, columns, "the exported base")
     # A range sort reads its input twice, first for a sample, so the lines are put together before.
-    lines = scratch.stage(project(base, "id", texto=line(columns)))
-    ordered = with_position(lines, id_order("id"))
+    unsorted = scratch.stage(project(base, "id", texto=line(columns)))
+    lines = unsorted.sort(id_order("id"))
+    if numbered:
+        lines = project(with_position(lines), "id", posicao="position", texto="texto")
+
     header = (BYTE_ORDER_MARK if byte_order_mark else "") + ";".join(columns)
-    if ordered.isEmpty():
+    if unsorted.isEmpty():
         text = small_table(base.sparkSession, [{"value": header}], "value STRING")
     else:
         with_header = f"concat({literal(header)}, '\\n', texto)"
-        text = project(ordered, value=f"IF(opens_partition, {with_header}, texto)")
+        text = project(lines, value=f"IF({INDEX_IN_PARTITION} = 0, {with_header}, texto)")
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
-    return project(ordered, "id", posicao="position", texto="texto")
+    return lines
 
 
 def describe(columns: Sequence[ColumnSpec]) -> dict:
@@ -92,10 +99,12 @@ def read_cells(
     Gives the header's columns, or exactly ``columns``, where one that the header lacks is empty.
     Of two columns with the same name the first counts. Turn ``multiline`` off when no cell holds
     a line end, as in a cleaned base, and large files are read in parallel splits.
+
+    A line with too many or too few cells fails any job that reads all columns.
     """
     names = read_header(spark, path).split(";")
     places = StructType([StructField(f"_{place}", StringType()) for place in range(len(names))])
-    reader = spark.read.schema(places).options(**READ_OPTIONS, multiLine=multiline)
+    reader = spark.read.schema(places).options(**READ_OPTIONS, multiLine=multiline, mode="FAILFAST")
     cells = {
         name: f"_{names.index(name)}" if name in names else "CAST(NULL AS STRING)"
         for name in columns or filter(None, names)

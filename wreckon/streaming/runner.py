@@ -11,10 +11,12 @@ from wreckon.sources import files
 from wreckon.sources.versioned import VersionedTables
 
 # State grows with the data, so it lives in RocksDB, and only its changes are uploaded per batch.
+# Counting its rows for the progress reports would cost an extra lookup on every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

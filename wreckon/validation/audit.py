@@ -175,7 +175,7 @@ class Repeats:
         rows = assign(cells, id="coalesce(id, '')")
         sizes = aggregate(rows, self.keys, linhas_com_id="count(*)")
         self.ids = Lookup(sizes.where("linhas_com_id > 1"), self.keys)
-        self.rows = self.ids.attach(rows)
+        self.rows = self.ids.attach(self.ids.candidates(rows))
 
     def copies(self) -> DataFrame:
         """One row per set of wholly equal rows, with their number as ``copies``."""
