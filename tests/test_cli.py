@@ -129,6 +129,21 @@ def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
     assert wreckon("analyze", base, tmp_path / "analysis", *ungated) == SUCCESS
 
 
+def test_a_query_is_written_as_a_table_or_as_text(spark, awkward, tmp_path):
+    assert wreckon("query class_distribution", awkward, tmp_path / "table") == SUCCESS
+    table = rows_of(spark.read.parquet(f"{tmp_path}/table/class_distribution"))
+
+    def as_text(name):
+        assert wreckon(f"query {name}", awkward, tmp_path, "--text") == SUCCESS
+        (part,) = (tmp_path / name).glob("part-*")
+        return list(csv.DictReader(part.read_text("utf-8").splitlines(), delimiter=";"))
+
+    shares = {row["classe"]: row["pct"] for row in as_text("class_distribution")}
+    assert shares == {row["classe"]: str(row["pct"]).replace(".", ",") for row in table}
+    missing = {row["arquivo"]: json.loads(row["ausentes"]) for row in as_text("raw_header_check")}
+    assert (missing["plain"], missing["incomplete"]) == ([], ["id", "uop"])
+
+
 def test_an_exported_index_fails_validation(spark, tmp_path):
     rows = [base_row(number) | {"": number} for number in range(120)]
     export = write_export(tmp_path / "base.csv", rows, ["", *BASE_COLUMNS])
@@ -137,6 +152,16 @@ def test_an_exported_index_fails_validation(spark, tmp_path):
     assert verdict["criticas_falhadas"] == ["E003"]
 
 
+def test_part_files_must_share_their_header(tmp_path):
+    rows, parts = [base_row(number) for number in range(120)], tmp_path / "parts"
+    parts.mkdir()
+    write_export(parts / "first.csv", rows[:100])
+    write_export(parts / "second.csv", rows[100:])
+    assert wreckon("validate", parts, tmp_path / "output") == SUCCESS
+    write_export(parts / "second.csv", rows[100:], BASE_COLUMNS[::-1])
+    assert wreckon("validate", parts, tmp_path / "output") == OPERATIONAL_ERROR
+
+
 def test_a_line_with_a_cell_too_many_makes_an_export_unreadable(tmp_path):
     export = write_export(tmp_path / "base.csv", [base_row(number) for number in range(120)])
     export.write_bytes(export.read_bytes().rstrip() + b";surplus\r\n")

@@ -7,15 +7,16 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import read_fields, standardize, with_accident_id
+from wreckon.accidents.standardization import select_accidents, standardize
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
 from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
-from wreckon.functions.text import by_fold, fold, yes_no
-from wreckon.operators import rollup
-from wreckon.operators.joins import Lookup
+from wreckon.functions.text import as_read, by_fold, fold, yes_no
+from wreckon.operators import duplicates, rollup
+from wreckon.operators.joins import Lookup, union_all
 from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, WEEKEND, YES
+from wreckon.sources.tables import small_table
 
 CONFLICT_REASON = "colunas de ocorrencia com valores divergentes dentro do mesmo id"
 NULL_KEY_REASON = "null key"
@@ -147,14 +148,17 @@ def with_eligibility(accidents: DataFrame, config: Config) -> DataFrame:
 
 
 def held_ids(summary: DataFrame) -> Lookup:
-    """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``."""
-    return Lookup(project(summary.where("NOT kept"), accident="id"), ["accident"])
+    """Null and the conflicting ids of :func:`attributes` or :func:`summarize`, as ``accident``."""
+    conflicting = project(summary.where("NOT kept AND id IS NOT NULL"), accident="id")
+    missing = small_table(summary.sparkSession, [{"accident": None}], "accident STRING")
+    return Lookup(union_all(conflicting, missing), ["accident"])
 
 
 def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
-    """The standardized rows of the ``held`` ids with the reason, each distinct row once."""
-    suspects = read_fields(held.matching(with_accident_id(rows, config)))
-    distinct = aggregate(suspects, RAW_FIELDS, linha_origem="min(linha_origem)")
+    """The standardized rows of the :func:`held_ids` with the reason, each distinct row once."""
+    suspects = select_accidents(project(rows, "linha_origem", *RAW_FIELDS), config, held.matching)
+    identified = assign(suspects, digest=duplicates.digest(RAW_FIELDS, as_read))
+    distinct = rollup.first_rows(identified, ["digest"], "linha_origem", suspects.columns)
     reason = f"IF(id IS NULL, {literal(NULL_KEY_REASON)}, {literal(CONFLICT_REASON)})"
     return standardize(distinct, config).selectExpr(
         "linha_origem", f"{reason} AS motivo_quarentena", *RAW_FIELDS

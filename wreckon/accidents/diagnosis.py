@@ -112,9 +112,10 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
 def format_failures(rows: DataFrame, dictionary: Sequence[RawField], k: int = 5) -> DataFrame:
     """The first ``k`` malformed values of each formatted field, and how many there are in all."""
     patterns = field_patterns(dictionary)
-    cells = raw_cells(rows, list(patterns), keep=["linha_origem"])
+    cells = profiling.melt(rows, list(patterns), keep=["linha_origem"])
+    failures = cells.where(f"{profiling.malformed(patterns)} AND {as_read('valor')} IS NOT NULL")
     return project(
-        leading_rows(cells.where(profiling.malformed(patterns)), ["coluna"], ["linha_origem"], k),
+        leading_rows(failures, ["coluna"], ["linha_origem"], k),
         "coluna",
         ordem="rank",
         linha_origem="linha_origem",

@@ -86,11 +86,16 @@ def with_accident_id(rows: DataFrame, config: Config) -> DataFrame:
     return assign(rows, accident=_apply(_field_steps(config)["id"], _tidied("id")))
 
 
-def rows_of_accidents(rows: DataFrame, config: Config, ids: Sequence[str]) -> DataFrame:
-    """The rows whose id, as written or standardized into ``accident``, is one of a few ``ids``."""
-    if not _field_steps(config)["id"]:
-        rows = rows.where(f"{one_of('id', ids)} OR NOT {is_plain('id')}")
-    return with_accident_id(rows, config).where(f"{one_of('id', ids)} OR {one_of('accident', ids)}")
+def select_accidents(
+    rows: DataFrame, config: Config, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``keep`` to :func:`with_accident_id`, for a filter that few rows pass.
+
+    ``keep`` must let a null ``accident`` pass. It first runs inside the scan, where an id that
+    needs tidying counts as null, so that only the rows that remain are copied out of the scan.
+    """
+    quick_id = f"IF({is_plain('id')}, {_apply(_field_steps(config)['id'], 'id')}, NULL)"
+    return keep(with_accident_id(keep(assign(rows, accident=quick_id)), config))
 
 
 def category_rule(field: str) -> str:
@@ -240,9 +245,9 @@ def _steps(field: RawField, labels: Mapping[str, str]) -> Iterator[_Step]:
 
 def _canonical_layout(value: str, labels: Mapping[str, str]) -> str:
     """SQL for the sorted, distinct labels of a tidied layout; null if it has no component."""
-    parts = f"IF(NOT contains({value}, ';'), array({value}), {components(value)})"
-    mapped = each(parts, partial(by_fold, labels=labels))
-    return empty_as_null(f"array_join(sort_array(array_distinct({mapped})), ';')")
+    mapped = each(components(value), partial(by_fold, labels=labels))
+    joined = f"array_join(sort_array(array_distinct({mapped})), ';')"
+    return f"IF(contains({value}, ';'), {empty_as_null(joined)}, {by_fold(value, labels)})"
 
 
 def _impossible_age(value: str) -> str:

@@ -23,6 +23,7 @@ from wreckon.operators.checksums import file_checksums
 from wreckon.plans import analyze, clean, diagnose, evidence, export, ingest, train, validate
 from wreckon.plans.merge import AccidentStore
 from wreckon.plans.stages import STAGES, StagedRun
+from wreckon.queries.catalog import QUERIES
 from wreckon.session import get_session
 from wreckon.sources import delimited, raw_files
 from wreckon.sources.tables import is_table, read_table, records, write_table
@@ -153,6 +154,12 @@ class Commands:
             case "violations":
                 monitors.rule_violations(spark, arrivals, Rulebook(config, self._limits()), output)
 
+    def query(self) -> None:
+        """Run a ready-made query over a folder that holds the data and configuration tables."""
+        name = self.options.name
+        write = delimited.write_report if self.options.text else write_table
+        write(QUERIES[name](self.spark, self.input), f"{self.output}/{name}")
+
     def _lines(self) -> DataFrame:
         read = read_table if is_table(self.spark, self.input) else raw_files.read_lines
         return read(self.spark, self.input)
@@ -174,7 +181,8 @@ class Commands:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     try:
         options.command(Commands(get_session(), options))
@@ -184,6 +192,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (InputError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return OPERATIONAL_ERROR
+    log.info("outputs are in %s", options.output)
     return SUCCESS
 
 
@@ -268,6 +277,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=("rows", "accidents", "profile", "severity", "violations"))
     stream.add_argument("--files-per-batch", type=_count, help="bound batches by files, not bytes")
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+    query = command(Commands.query, "folder of Parquet tables")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="such as row_reconciliation")
+    query.add_argument("--text", action="store_true", help="write delimited text, not Parquet")
     return parser
 
 

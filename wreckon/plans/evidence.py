@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wreckon.accidents import cleaning, diagnosis, evidence
-from wreckon.accidents.standardization import rows_of_accidents
+from wreckon.accidents.standardization import select_accidents
 from wreckon.config import Config
 from wreckon.functions.sql import aggregate, one_of, project
 from wreckon.schema import RAW_FIELDS
@@ -39,9 +39,12 @@ def run(
     inflated_ids = [record["id"] for record in inflated]
     is_picked, is_inflated = one_of("id", picks.values()), one_of("id", inflated_ids)
 
-    shown = [*picks.values(), *inflated_ids]
-    chosen = scratch.stage(rows_of_accidents(rows, config, shown))
-    base = scratch.stage(cleaning.clean(chosen.where(one_of("accident", shown)), config))
+    belongs = one_of("accident", [*picks.values(), *inflated_ids])
+    wanted = f"{belongs} OR {is_inflated}"
+    possible = f"{wanted} OR accident IS NULL"
+    candidates = select_accidents(rows, config, lambda keyed: keyed.where(possible))
+    chosen = scratch.stage(candidates.where(wanted))
+    base = scratch.stage(cleaning.clean(chosen.where(belongs), config))
     before = evidence.first_raw_rows(chosen.where(is_picked)).join(base, "id", "semi")
     written = write_tables(
         output,

@@ -1,5 +1,7 @@
 """Keep an accident base current as late deliveries and revisions arrive, without rebuilding it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents import cleaning
@@ -65,7 +67,16 @@ class AccidentStore:
     def _replace(self, rows: DataFrame, touched: Lookup | None) -> DataFrame:
         """Make ``rows`` the only raw rows of their accidents; a new store has no ``touched``."""
         version = self.tables.next_version
-        raw = self.tables.write(version, "raw", rows).drop("accident")
+        store_raw = partial(self.tables.write, version, "raw", rows)
+        if touched:
+            changes = self._clean(version, store_raw(), touched)
+        else:
+            _, changes = concurrently(self.spark, store_raw, partial(self._clean, version, rows))
+        self.tables.commit(version)
+        return changes.where("id IS NOT NULL").drop("accident")
+
+    def _clean(self, version: int, raw: DataFrame, touched: Lookup | None = None) -> DataFrame:
+        """Write the base, quarantine and changes that follow from ``raw``; return the changes."""
         summary = scratch.stage(cleaning.summarize(raw, self.config))
 
         def write(table: str, frame: DataFrame) -> DataFrame:
@@ -79,8 +90,7 @@ class AccidentStore:
             write("quarantine", cleaning.quarantine(raw, self.config, cleaning.held_ids(summary)))
 
         changes, _ = concurrently(self.spark, write_base_and_changes, write_quarantine)
-        self.tables.commit(version)
-        return changes.where("id IS NOT NULL").drop("accident")
+        return changes
 
     def _changes(self, summary: DataFrame, base: DataFrame, touched: Lookup | None) -> DataFrame:
         def before(table: str) -> DataFrame:

@@ -5,6 +5,7 @@ ends, a stage leaves a receipt with its figures and the identity of the upstream
 A stage is finished while that receipt matches, so redoing one makes all that depend on it due.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ from wreckon.validation import gate
 from wreckon.validation.audit import Audit
 from wreckon.validation.rules import Limits, Rulebook
 
+log = logging.getLogger(__name__)
+
 # Each stage in running order, with the stage whose outputs it builds on.
 STAGES = {
     "ingestao": None,
@@ -74,10 +77,12 @@ class StagedRun:
             "analise": self._analyze,
             "treino": self._train,
         }[stage]
+        log.info("stage %s starts", stage)
         files.write_json(self.spark, self._receipt_path(stage), {})
         figures = work(f"{self.output}/{stage}")
         receipt = {"run": uuid.uuid4().hex, "upstream": upstream, "figures": figures}
         files.write_json(self.spark, self._receipt_path(stage), receipt)
+        log.info("stage %s is finished: %s", stage, figures)
         if stage == "validacao":
             self._require_approval()
 

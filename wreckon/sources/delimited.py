@@ -1,5 +1,6 @@
 """The text form of a base: UTF-8, semicolons, decimal commas, and quotes only where needed."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,19 @@ def write_sorted(
     return lines
 
 
+def write_report(report: DataFrame, folder: str) -> None:
+    """Write any result as delimited text for a spreadsheet: decimal commas, and lists as JSON."""
+    cells = {}
+    for name, kind in report.dtypes:
+        cells[name] = quoted(name)
+        if kind.startswith(("array", "map", "struct")):
+            cells[name] = f"to_json({quoted(name)})"
+        elif kind.startswith(("double", "decimal")):
+            cells[name] = f"replace(CAST({quoted(name)} AS STRING), '.', ',')"
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    project(report, **cells).write.mode("overwrite").options(**READ_OPTIONS, **verbatim).csv(folder)
+
+
 def describe(columns: Sequence[ColumnSpec]) -> dict:
     """What a reader needs to know about each column, since text keeps no types."""
     return {
@@ -100,13 +114,21 @@ def read_cells(
     Of two columns with the same name the first counts. Turn ``multiline`` off when no cell holds
     a line end, as in a cleaned base, and large files are read in parallel splits.
 
-    A line with too many or too few cells fails any job that reads all columns.
+    A line with too many or too few cells fails any job that reads all columns, and so does a file
+    whose header differs from a sound first one.
     """
     names = read_header(spark, path).split(";")
-    places = StructType([StructField(f"_{place}", StringType()) for place in range(len(names))])
-    reader = spark.read.schema(places).options(**READ_OPTIONS, multiLine=multiline, mode="FAILFAST")
+    spellings = Counter(name.lower() for name in names)
+    fields = [
+        name if name.isidentifier() and spellings[name.lower()] == 1 else f"column {place}"
+        for place, name in enumerate(names)
+    ]
+    reader = spark.read.schema(StructType([StructField(field, StringType()) for field in fields]))
+    reader = reader.options(
+        **READ_OPTIONS, multiLine=multiline, mode="FAILFAST", enforceSchema=fields != names
+    )
     cells = {
-        name: f"_{names.index(name)}" if name in names else "CAST(NULL AS STRING)"
+        name: quoted(fields[names.index(name)]) if name in names else "CAST(NULL AS STRING)"
         for name in columns or filter(None, names)
     }
     return project(reader.csv(path), **cells)
