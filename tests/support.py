@@ -22,7 +22,7 @@ def by_key(frame: DataFrame, *keys: str) -> dict:
 
 def run_sql(statement: str, folder: str) -> list[dict]:
     """Run a statement in DuckDB, with each table of the folder as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in Path(folder).glob("*.parquet"):
             source = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{source}')")

@@ -92,6 +92,7 @@ STATEMENTS = {
     modelling.model_inputs: modelling_sql.TRAINING_TABLE,
     modelling.class_support: modelling_sql.CLASS_SUPPORT,
     modelling.one_hot_encoding: modelling_sql.ONE_HOT_DRAFTS,
+    modelling.one_hot_vocabulary: modelling_sql.ONE_HOT_VOCABULARY,
     modelling.majority_baseline: modelling_sql.MAJORITY_BASELINE,
     operations.run_all_stages: operations_sql.STAGE_FIGURES,
     operations.merge_late_deliveries: operations_sql.LATE_DELIVERY_CHANGES,

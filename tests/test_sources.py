@@ -10,6 +10,7 @@ from tests.builders import base_row, frame, raw_line, raw_row
 from tests.support import by_key, rows_of
 from wreckon.config import Config
 from wreckon.errors import InputError
+from wreckon.operators.joins import Lookup
 from wreckon.plans import export, ingest
 from wreckon.queries import cleaning
 from wreckon.schema import BASE_COLUMNS, RAW_FIELDS
@@ -144,8 +145,8 @@ def test_versions_replace_and_delete_by_key_and_survive_compaction(spark, tmp_pa
         store.write(version, "items", small_table(spark, items, ddl))
         return version
 
-    def content(store):
-        return {(row["key"], row["item"]) for row in rows_of(store.read("items"))}
+    def content(store, only=None):
+        return {(row["key"], row["item"]) for row in rows_of(store.read("items", only))}
 
     model = {}
     for replaced in (
@@ -157,6 +158,8 @@ def test_versions_replace_and_delete_by_key_and_survive_compaction(spark, tmp_pa
         store.commit(write(store, replaced))
         model |= replaced
         assert content(opened()) == {(key, item) for key in model for item in model[key]}
+        some = Lookup(small_table(spark, [{"key": "b"}, {"key": None}], "key STRING"), ["key"])
+        assert content(opened(), some) == {pair for pair in content(opened()) if pair[0] != "a"}
     assert (tmp_path / "0000000002-whole").exists()
     with pytest.raises(ValueError, match="already committed"):
         opened().write(0, "keys", spark.range(1))

@@ -14,9 +14,8 @@ from wreckon.functions.numbers import format_decimal, to_integer, to_number, who
 from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
 from wreckon.functions.text import as_read, by_fold, fold, yes_no
 from wreckon.operators import duplicates, rollup
-from wreckon.operators.joins import Lookup, union_all
+from wreckon.operators.joins import Lookup
 from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, WEEKEND, YES
-from wreckon.sources.tables import small_table
 
 CONFLICT_REASON = "colunas de ocorrencia com valores divergentes dentro do mesmo id"
 NULL_KEY_REASON = "null key"
@@ -148,10 +147,12 @@ def with_eligibility(accidents: DataFrame, config: Config) -> DataFrame:
 
 
 def held_ids(summary: DataFrame) -> Lookup:
-    """Null and the conflicting ids of :func:`attributes` or :func:`summarize`, as ``accident``."""
-    conflicting = project(summary.where("NOT kept AND id IS NOT NULL"), accident="id")
-    missing = small_table(summary.sparkSession, [{"accident": None}], "accident STRING")
-    return Lookup(union_all(conflicting, missing), ["accident"])
+    """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``.
+
+    If there are any, null is among them, as :func:`select_accidents` requires.
+    """
+    held = project(summary.where("NOT kept"), accident="explode(array(id, NULL))")
+    return Lookup(held.distinct(), ["accident"])
 
 
 def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:

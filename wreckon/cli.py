@@ -137,6 +137,8 @@ class Commands:
         store = AccidentStore(self.spark, self.config, self.output)
         apply = store.apply_revisions if self.options.revisions else store.add_deliveries
         apply(self._raw_rows())
+        if self.options.compact:
+            store.tables.compact()
 
     def stream(self) -> None:
         """Keep a table current from a folder in which Parquet files arrive."""
@@ -269,9 +271,9 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--only", choices=STAGES, help="redo just this stage")
     part.add_argument("--stop-after", choices=STAGES, help="leave the later stages for another run")
 
-    command(Commands.merge, raw).add_argument(
-        "--revisions", action="store_true", help="the rows replace their accidents in full"
-    )
+    merging = command(Commands.merge, raw)
+    merging.add_argument("--revisions", action="store_true", help="replace accidents in full")
+    merging.add_argument("--compact", action="store_true", help="then write the store whole")
 
     stream = command(Commands.stream, "folder in which Parquet files arrive", dates)
     stream.add_argument("table", choices=("rows", "accidents", "profile", "severity", "violations"))

@@ -7,15 +7,10 @@ from collections.abc import Mapping
 from wreckon.functions.sql import case, each, let, literal, looked_up, one_of
 from wreckon.schema import ABSENCE_MARKERS, MISSING, NO, YES
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(map(chr, (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)))
-
 # No-break space, zero-width characters, byte order mark, tab and line ends.
 _INVISIBLE_RUN = literal(r"[\xa0\x{200b}-\x{200d}\x{feff}\t\r\n]+")
 _SPACE_RUN = literal(r"\p{IsWhite_Space}{2,}")
+_WITHOUT_EDGE_SPACES = literal(r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?")
 _COMPONENT = literal(r"[^;\p{IsWhite_Space}]++(?:\p{IsWhite_Space}++[^;\p{IsWhite_Space}]++)*+")
 _COMBINING_MARKS = literal(r"\p{M}+")
 
@@ -37,13 +32,13 @@ def as_read(value: str) -> str:
 
 def trim(value: str) -> str:
     """Remove Unicode white space at both ends; Spark's own ``trim`` removes only U+0020."""
-    return f"btrim({value}, {literal(WHITE_SPACE)})"
+    return f"regexp_extract({value}, {_WITHOUT_EDGE_SPACES}, 0)"
 
 
 def trim_column(column: str) -> str:
-    """:func:`trim` for a column read on every row: ASCII text without edge spaces skips it."""
-    is_ascii = f"octet_length({column}) = length({column})"
-    unpadded = f"{column} >= '!' AND {is_ascii} AND substr({column}, -1) >= '!'"
+    """:func:`trim` for a column read on every row: text with visible ASCII ends skips it."""
+    ends = (column, f"substr({column}, -1)")
+    unpadded = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in ends)
     return f"IF({unpadded}, {column}, {trim(column)})"
 
 

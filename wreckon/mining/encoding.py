@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import assign, names_where, project, quoted
+from wreckon.functions.sql import (
+    aggregate,
+    array,
+    assign,
+    literal,
+    names_where,
+    project,
+    quoted,
+    text_array,
+)
 from wreckon.functions.text import or_missing
 from wreckon.mining.examples import categories
 from wreckon.operators.joins import Lookup
@@ -12,21 +21,32 @@ from wreckon.operators.ranking import with_position
 from wreckon.sources import scratch
 
 
-class OneHotEncoder:
-    """Numbers every category that ``examples`` show, by input and then in text order.
+def vocabulary(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Every category that ``examples`` show, numbered from 0 by input and then in text order.
 
-    The vocabulary stays a table, so it may be of any size.
+    ``atributo`` is the name of the category's one-hot column, as in a tree's importances.
     """
+    cells = examples.selectExpr(f"posexplode({categories(inputs)}) AS (input, categoria)")
+    seen = aggregate(cells, ["input", "categoria"], exemplos="count(*)")
+    name = f"{text_array(inputs)}[input]"
+    return project(
+        with_position(seen.sort("input", "categoria")),
+        indice="int(position - 1)",
+        entrada=name,
+        categoria="categoria",
+        atributo=f"concat({name}, '_', categoria)",
+        exemplos="exemplos",
+    )
+
+
+class OneHotEncoder:
+    """Encodes rows by the :func:`vocabulary` of ``examples``, which stays a table of any size."""
 
     def __init__(self, examples: DataFrame, inputs: Sequence[str]):
-        seen = examples.selectExpr(f"posexplode({categories(inputs)}) AS (input, category)")
-        numbered = with_position(seen.distinct().sort("input", "category"))
+        entries = project(vocabulary(examples, inputs), "entrada", "categoria", "indice")
         self.inputs = tuple(inputs)
-        self.vocabulary = Lookup(
-            project(numbered, "input", "category", slot="CAST(position - 1 AS INT)"),
-            ["input", "category"],
-        )
-        self.width = numbered.count()
+        self.vocabulary = Lookup(entries, ["entrada", "categoria"])
+        self.width = entries.count()
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each row's vector as its ``largura`` and the ``indices`` that are 1.
@@ -35,9 +55,9 @@ class OneHotEncoder:
         """
         slots = {name: f"_slot_{name}" for name in self.inputs}
         rows = project(rows, *keep, *self.inputs)
-        for index, (name, slot) in enumerate(slots.items()):
-            keyed = assign(rows, input=str(index), category=or_missing(quoted(name)))
-            rows = self.vocabulary.attach(keyed, "left").withColumnRenamed("slot", slot)
+        for name, slot in slots.items():
+            keyed = assign(rows, entrada=literal(name), categoria=or_missing(quoted(name)))
+            rows = self.vocabulary.attach(keyed, "left").withColumnRenamed("indice", slot)
             if not self.vocabulary.is_small:
                 # Joining a large table reads its input three times, which must not compound.
                 rows = scratch.stage(rows)
@@ -45,6 +65,6 @@ class OneHotEncoder:
             rows,
             *keep,
             largura=str(self.width),
-            indices=f"array_compact(array({', '.join(map(quoted, slots.values()))}))",
+            indices=f"array_compact({array(map(quoted, slots.values()))})",
             desconhecidas=names_where({name: f"{quoted(slots[name])} IS NULL" for name in slots}),
         )

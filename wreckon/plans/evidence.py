@@ -1,6 +1,6 @@
 """Show on real, traceable accidents what cleaning did and why the rollup is needed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -54,14 +54,15 @@ def run(
         inflated_raw=chosen.where(is_inflated).drop("accident"),
         inflated_clean=base.where(is_inflated),
     )
+    return write_table(_overview(picks, written["after"], written["changes"]), f"{output}/picks")
 
-    criteria = ({"criterio": criterion, "id": picked} for criterion, picked in picks.items())
-    overview = (
-        small_table(spark, criteria, "criterio INT, id STRING")
-        .join(written["after"], "id")
-        .join(aggregate(written["changes"], ["id"], changed="count(*)"), "id", "left")
-        .selectExpr(
-            "criterio", "id", "coalesce(changed, 0) AS celulas_alteradas", *evidence.DERIVED
-        )
+
+def _overview(picks: Mapping[int, str], after: DataFrame, changes: DataFrame) -> DataFrame:
+    """The picks that survived cleaning, with their number of changed cells and derived columns."""
+    picked = ({"criterio": criterion, "id": accident} for criterion, accident in picks.items())
+    return (
+        small_table(after.sparkSession, picked, "criterio INT, id STRING")
+        .join(after, "id")
+        .join(aggregate(changes, ["id"], cells="count(*)"), "id", "left")
+        .selectExpr("criterio", "id", "coalesce(cells, 0) AS celulas_alteradas", *evidence.DERIVED)
     )
-    return write_table(overview, f"{output}/picks")

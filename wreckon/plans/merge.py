@@ -49,7 +49,7 @@ class AccidentStore:
         if self.tables.next_version == 0:
             return self._replace(arrived, touched=None)
         touched = Lookup(arrived.select(_KEY).distinct(), _KEY)
-        return self._replace(union_all(touched.matching(self.tables.read("raw")), arrived), touched)
+        return self._replace(union_all(self.tables.read("raw", touched), arrived), touched)
 
     def apply_revisions(self, revisions: DataFrame) -> DataFrame:
         """Replace all raw rows of each revised accident by its most recently received version."""
@@ -94,7 +94,7 @@ class AccidentStore:
 
     def _changes(self, summary: DataFrame, base: DataFrame, touched: Lookup | None) -> DataFrame:
         def before(table: str) -> DataFrame:
-            return touched.matching(self.tables.read(table)) if touched else base.limit(0)
+            return self.tables.read(table, touched) if touched else base.limit(0)
 
         whole_row = f"struct({', '.join(quoted(column.name) for column in self.config.columns)})"
         compared = project(summary, "id")

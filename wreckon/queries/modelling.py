@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.accidents import cleaning
 from wreckon.errors import RejectedBase, TooFewClasses
 from wreckon.mining import examples, split, training
-from wreckon.mining.encoding import OneHotEncoder
+from wreckon.mining.encoding import OneHotEncoder, vocabulary
 from wreckon.mining.growth import grow_tree
 from wreckon.mining.tree import IMPORTANCES_DDL, NODES_DDL, Tree
 from wreckon.plans import train
@@ -70,6 +70,13 @@ def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return encoder.encode(data.drafts(), keep=["linha"])
 
 
+def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The input and category behind each one-hot position, and how many examples have it."""
+    data = Dataset(spark, folder)
+    inputs = data.config.model_inputs
+    return vocabulary(examples.select_examples(data.base(), inputs), inputs)
+
+
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of always guessing the commonest class, which any model must beat."""
     return training.majority_baseline(examples.select_examples(Dataset(spark, folder).base()))

@@ -20,6 +20,15 @@ FROM (SELECT {category("classificacao_acidente")} AS classe, count(*) AS suporte
       FROM occurrences WHERE elegivel_modelo = 'Sim' GROUP BY 1)
 """
 
+ONE_HOT_VOCABULARY = f"""
+WITH {EXAMPLES}
+SELECT row_number() OVER (ORDER BY list_position({labels(MODEL_INPUTS)}, coluna), valor)::INT - 1
+           AS indice,
+       coluna AS entrada, valor AS categoria, coluna || '_' || valor AS atributo,
+       count(*) AS exemplos
+FROM {long_form("examples", MODEL_INPUTS)} GROUP BY coluna, valor
+"""
+
 ONE_HOT_DRAFTS = f"""
 WITH {EXAMPLES}, vocabulary AS (
     SELECT coluna, valor, row_number() OVER (ORDER BY ordem_entrada, valor) - 1 AS slot

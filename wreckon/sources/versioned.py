@@ -46,19 +46,22 @@ class VersionedTables:
     @property
     def next_version(self) -> int:
         """One more than the latest committed version; 0 if there is none."""
-        return int(self._live[-1].split("-")[0]) + 1 if self._live else 0
+        return _version(self._live[-1]) + 1 if self._live else 0
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, table: str, only: Lookup | None = None) -> DataFrame:
+        """The current rows of a table, or ``only`` those of some keys.
+
+        Those keys are selected in the scan, so all further work grows with them and not with the
+        table.
+        """
         if not self._live:
             raise InputError(f"no table has been written to {self.folder}")
-        rows = self._scan(table, first=0)
+        rows = self._scan(table, self._live, only)
         if len(self._live) > 1:
-            updates = self._scan(self.tables[0], first=1)
-            replaced = aggregate(updates, self.keys, _latest="max(_age)")
-            rows = Lookup(replaced, self.keys).attach(rows, "left")
-            rows = rows.where("_age = coalesce(_latest, 0)")
-        return rows.drop("_age", "_latest")
+            updates = self._scan(self.tables[0], self._live[1:], only)
+            replaced = Lookup(aggregate(updates, self.keys, _latest="max(_version)"), self.keys)
+            rows = replaced.attach(rows, "left").where("_latest IS NULL OR _version = _latest")
+        return rows.drop("_version", "_latest")
 
     def write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
         """Write one table of a version that is not committed yet, and return what was written."""
@@ -70,7 +73,12 @@ class VersionedTables:
         """Make a version visible, after all its tables have been written."""
         self._mark(_part(version, _UPDATE))
         if len(self._live) > self.compact_after:
-            whole = _part(version, _WHOLE)
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current tables whole, so that readers have no versions to reconcile."""
+        if len(self._live) > 1:
+            whole = _part(self.next_version - 1, _WHOLE)
             for table in self.tables:
                 write_table(self.read(table), f"{self.folder}/{whole}/{table}")
             self._mark(whole)
@@ -82,14 +90,17 @@ class VersionedTables:
     def _register(self, part: str) -> None:
         self._live = [part] if part.endswith(_WHOLE) else [*self._live, part]
 
-    def _scan(self, table: str, first: int) -> DataFrame:
-        paths = [f"{self.folder}/{part}/{table}" for part in self._live]
-        schema = self.spark.read.parquet(paths[-1]).schema
-        return union_all(*(
-            assign(self.spark.read.schema(schema).parquet(path), _age=str(age))
-            for age, path in enumerate(paths)
-            if age >= first
-        ))
+    def _scan(self, table: str, parts: Sequence[str], only: Lookup | None) -> DataFrame:
+        paths = {_version(part): f"{self.folder}/{part}/{table}" for part in parts}
+        reader = self.spark.read.schema(self.spark.read.parquet(paths[max(paths)]).schema)
+        rows = union_all(
+            *(assign(reader.parquet(path), _version=f"{number}L") for number, path in paths.items())
+        )
+        return only.matching(rows) if only else rows
+
+
+def _version(part: str) -> int:
+    return int(part.split("-")[0])
 
 
 def _part(version: int, kind: str) -> str:

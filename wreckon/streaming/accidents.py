@@ -34,7 +34,7 @@ def upsert_accidents(
         facts = project(rows, *_KEY, *_FACT_FIELDS, "linha_origem")
         if store.next_version:
             touched = Lookup(facts.select(_KEY).distinct(), _KEY)
-            facts = union_all(facts, touched.matching(store.read("facts")))
+            facts = union_all(facts, store.read("facts", touched))
         facts = aggregate(facts, [*_KEY, *_FACT_FIELDS], linha_origem="min(linha_origem)")
         store.write(batch, "accidents", _current_rows(store.write(batch, "facts", facts), config))
 

@@ -208,15 +208,13 @@ class Rulebook:
             "evaluated": f"IF({tally(DATED_ROWS)} = 0, 0, {tally(ROWS)})",
             "status": f"IF({tally(DATED_ROWS)} = 0, {literal(UNVERIFIED)}, NULL)",
         }
-        yield self._rule(
-            "T201", "Dates are real.", f"{is_filled('data_inversa')} AND {day} IS NULL"
-        )
+        unreal = f"{is_filled('data_inversa')} AND {day} IS NULL"
         outside = f"{day} < {first} OR {day} > {last}"
+        impossible = f"{is_filled('horario')} AND {hour} IS NULL"
+        yield self._rule("T201", "Dates are real.", unreal)
         yield self._rule("T202", "Dates lie in the declared period.", outside, **needs_dates)
         yield self._rule("T203", "No date is in the future.", f"{day} > {today}", **needs_dates)
-        yield self._rule(
-            "T204", "Times are possible.", f"{is_filled('horario')} AND {hour} IS NULL"
-        )
+        yield self._rule("T204", "Times are possible.", impossible)
 
     def _count_rules(self) -> Iterator[Rule]:
         people, unhurt, light, serious, injured, dead, unknown, vehicles = (
