@@ -39,16 +39,21 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 document."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 document."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
     system, location = _locate(spark, require(spark, path))
