@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def by_key(frame: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan of a frame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, folder: str) -> list[dict]:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect(config={"threads": 1}) as connection:

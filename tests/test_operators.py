@@ -1,17 +1,19 @@
 """The generic operators against brute force, on rows in which one key holds a third."""
 
 import hashlib
+import re
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, plan_of, rows_of
 from wreckon.operators import duplicates, ranking, rollup
 from wreckon.operators.checksums import file_checksums
 from wreckon.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from wreckon.session import settings
-from wreckon.sources.tables import small_table
+from wreckon.sources.tables import small_table, write_table
 
 RANDOM = Random(3)
 ROWS = [
@@ -43,17 +45,28 @@ def test_lookup_gives_the_same_rows_whatever_its_size(spark, rows, how, limit):
 
 def test_a_large_lookup_does_not_gather_a_hot_key_in_one_task(spark, rows):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        joined = Lookup(rows.select("key").distinct(), ["key"]).attach(rows)
-    placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
-    assert len({row["task"] for row in placed if row["key"] == "hot"}) == 5
+        lookup = Lookup(rows.select("key").distinct(), ["key"])
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        joined = lookup.attach(rows.repartition(32, "line"))
+        placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
+    hot_rows = Counter(row["task"] for row in placed if row["key"] == "hot")
+    assert len(placed) == len(ROWS) and hot_rows.total() > len(ROWS) / 3.2
+    assert max(hot_rows.values()) < hot_rows.total() / 5
 
 
-def test_a_large_lookup_drops_most_other_rows_before_its_shuffle(spark, rows):
-    wanted = rows.where("key IS NULL OR key = '7'")
+def test_a_large_lookup_reads_the_wide_rows_once_and_never_copies_them(spark, rows, tmp_path):
+    wide = write_table(rows.selectExpr("*", "repeat('x', 50) AS payload"), f"{tmp_path}/wide")
+    wanted = wide.where("key IS NULL OR key = '7'")
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        lookup = Lookup(wanted, ["key", "line"])
-    assert_same_rows(rows_of(lookup.matching(rows)), rows_of(wanted))
-    assert lookup.candidates(rows).count() < wanted.count() + len(ROWS) / 100
+        matched = Lookup(wanted.select("key", "line"), ["key", "line"]).matching(wide)
+    assert_same_rows(rows_of(matched), rows_of(wanted))
+    with_payload = [path for path in matched.inputFiles() if "payload" in pq.read_schema(path).names]
+    assert sorted(with_payload) == sorted(wide.inputFiles())
+    assert len(re.findall("ReadSchema: .*payload", plan_of(matched.select("*")))) == 1
 
 
 def test_leading_rows(rows):

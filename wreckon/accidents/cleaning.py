@@ -7,7 +7,7 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import select_accidents, standardize
+from wreckon.accidents.standardization import standardize, with_accident_id
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
@@ -147,17 +147,13 @@ def with_eligibility(accidents: DataFrame, config: Config) -> DataFrame:
 
 
 def held_ids(summary: DataFrame) -> Lookup:
-    """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``.
-
-    If there are any, null is among them, as :func:`select_accidents` requires.
-    """
-    held = project(summary.where("NOT kept"), accident="explode(array(id, NULL))")
-    return Lookup(held.distinct(), ["accident"])
+    """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``."""
+    return Lookup(project(summary.where("NOT kept"), accident="id"), ["accident"])
 
 
 def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
     """The standardized rows of the :func:`held_ids` with the reason, each distinct row once."""
-    suspects = select_accidents(project(rows, "linha_origem", *RAW_FIELDS), config, held.matching)
+    suspects = held.matching(with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config))
     identified = assign(suspects, digest=duplicates.digest(RAW_FIELDS, as_read))
     distinct = rollup.first_rows(identified, ["digest"], "linha_origem", suspects.columns)
     reason = f"IF(id IS NULL, {literal(NULL_KEY_REASON)}, {literal(CONFLICT_REASON)})"

@@ -59,7 +59,7 @@ class OneHotEncoder:
             keyed = assign(rows, entrada=literal(name), categoria=or_missing(quoted(name)))
             rows = self.vocabulary.attach(keyed, "left").withColumnRenamed("indice", slot)
             if not self.vocabulary.is_small:
-                # Joining a large table reads its input three times, which must not compound.
+                # Joining a large table first counts the keys of its input, which must not compound.
                 rows = scratch.stage(rows)
         return project(
             rows,

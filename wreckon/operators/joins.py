@@ -17,11 +17,6 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # Without compression or dictionaries, bytes on disk track bytes in memory.
 _PLAIN_ENCODING = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-# The Bloom filter has at most this many 64-bit words, enough for some tens of millions of keys.
-# A key's hash picks one word by its low bits, and three bits in it by the bits at these offsets.
-_FILTER_WORDS = 2**22
-_FILTER_BIT_OFFSETS = (40, 46, 52)
-
 
 class Lookup:
     """A table with at most one row per key, written to scratch space and measured.
@@ -38,56 +33,49 @@ class Lookup:
         self.is_small = files.size(spark, path) <= limit
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is inner, left, semi or anti.
+        """Join ``rows`` to the table, once; ``how`` is inner, left, semi or anti.
 
-        A small table is broadcast and the rows never move. Otherwise only the entries of the
-        busiest keys are broadcast. With twice as many of those as shuffle partitions, every key
-        left for the shuffle join holds less than half of a partition's fair share.
+        A small table is broadcast and the rows never move. Otherwise their keys alone are counted
+        first, and the rows of a busy key are dealt to several tasks, each with a copy of its entry.
+        The salt is a row's input partition, so a repeated task deals its rows out the same way.
         """
         if self.is_small:
-            return self._join(rows, F.broadcast(self.table), how)
-        busy = F.broadcast(self._busiest_keys(rows))
-        busy_entries = F.broadcast(self._join(self.table, busy, "semi"))
-        return self._join(self._join(rows, busy, "semi"), busy_entries, how).unionByName(
-            self._join(self._join(rows, busy, "anti"), self.table.hint("merge"), how)
+            return _join(rows, F.broadcast(self.table), self.keys, how)
+        busy = F.broadcast(self._salts_of_busiest(rows))
+        salts = "coalesce(_salts, 1)"
+        dealt = assign(_join(rows, busy, self.keys, "left"), _salt=f"spark_partition_id() % {salts}")
+        copies = assign(
+            _join(self.table, busy, self.keys, "left"), _salt=f"explode(sequence(0, {salts} - 1))"
         )
+        joined = _join(dealt, copies.drop("_salts").hint("merge"), (*self.keys, "_salt"), how)
+        return joined.drop("_salts", "_salt")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return self.attach(self.candidates(rows), "semi")
+        return self.attach(rows, "semi")
 
     def excluding(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
         return self.attach(rows, "anti")
 
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """All the rows whose key is in the table, and some others; for joins that few rows survive.
+    def _salts_of_busiest(self, rows: DataFrame) -> DataFrame:
+        """Share twice as many salts as there are partitions among as many of the busiest keys.
 
-        A table too large to broadcast is boiled down to a Bloom filter of bounded size, so that
-        most rows are dropped where they are read instead of being shuffled.
+        No salt, and no other key, then holds more than half of a partition's fair share.
         """
-        if self.is_small:
-            return rows
-        types = dict(self.table.dtypes)
-        keys = ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in self.keys)
-        bits = (f"1L << int((xxhash64({keys}) >> {offset}) & 63)" for offset in _FILTER_BIT_OFFSETS)
-        word, mask = f"pmod(xxhash64({keys}), {_FILTER_WORDS})", " | ".join(bits)
-        words = aggregate(assign(self.table, _word=word), ["_word"], _bits=f"bit_or({mask})")
-        may_match = F.expr(f"_word = {word} AND (_bits | {mask}) = _bits")
-        return scratch.stage(rows.join(F.broadcast(words), may_match, "semi"))
-
-    def _busiest_keys(self, rows: DataFrame) -> DataFrame:
+        slots = 2 * shuffle_partitions(rows.sparkSession)
         sizes = aggregate(rows, self.keys, _rows="count(*)")
-        busiest = sizes.orderBy(F.desc("_rows")).limit(2 * shuffle_partitions(rows.sparkSession))
-        return scratch.stage(project(busiest, *self.keys))
-
-    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        twins = {key: f"_lookup_{key}" for key in self.keys}
-        same_key = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
-        joined = left.join(right.withColumnsRenamed(twins), F.expr(same_key), how)
-        return joined.drop(*twins.values())
+        busiest = sizes.orderBy(F.desc("_rows")).limit(slots)
+        share = f"int(ceil({slots} * _rows / sum(_rows) OVER ()))"
+        return scratch.stage(project(busiest, *self.keys, _salts=share).where("_salts > 1"))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in keys}
+    same_key = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())

@@ -175,7 +175,13 @@ class Repeats:
         rows = assign(cells, id="coalesce(id, '')")
         sizes = aggregate(rows, self.keys, linhas_com_id="count(*)")
         self.ids = Lookup(sizes.where("linhas_com_id > 1"), self.keys)
-        self.rows = self.ids.attach(self.ids.candidates(rows))
+        self._all_rows = rows
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows with a repeated id, found once; without such ids the cells are not read."""
+        found = self.ids.attach(self._all_rows)
+        return found.limit(0) if self.ids.table.isEmpty() else scratch.stage(found)
 
     def copies(self) -> DataFrame:
         """One row per set of wholly equal rows, with their number as ``copies``."""
