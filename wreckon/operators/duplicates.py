@@ -42,6 +42,6 @@ def copy_groups(
 
 
 def fingerprint(line: str) -> str:
-    """An aggregate that sums the first 32 bits of each line's SHA-256, modulo 2**63."""
+    """An aggregate that sums the first 32 bits of each line's SHA-256, as an exact decimal."""
     leading_bits = f"CAST(conv(left(sha2({line}, 256), 8), 16, 10) AS DECIMAL(20, 0))"
-    return f"CAST(coalesce(sum({leading_bits}), 0) % {2**63}BD AS BIGINT)"
+    return f"coalesce(sum({leading_bits}), 0)"

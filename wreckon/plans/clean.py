@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents import accounting, cleaning, standardization
 from wreckon.config import Config
-from wreckon.functions.sql import aggregate, assign, project
+from wreckon.functions.sql import aggregate, project
 from wreckon.operators.duplicates import fingerprint
 from wreckon.operators.joins import union_all
 from wreckon.operators.ranking import first_n, id_order
@@ -38,13 +38,16 @@ def trial(rows: DataFrame, config: Config, output: str, first_rows: int) -> Data
 
 
 def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
-    """Clean twice, the second time from reshuffled rows, and compare what the two runs wrote."""
+    """Clean twice, the second time from reshuffled rows, and compare what the two runs wrote.
+
+    The comparison uses ``impressao_exata``; ``impressao`` is that sum modulo 2**63.
+    """
 
     def fingerprinted(number: int, presented: DataFrame) -> DataFrame:
         base = write_base(cleaning.clean(presented, config), config, f"{output}/run_{number}")
         lines = project(base, line=delimited.line(base.columns))
         return aggregate(
-            lines, execucao=str(number), linhas="count(*)", impressao=fingerprint("line")
+            lines, execucao=str(number), linhas="count(*)", exata=fingerprint("line")
         )
 
     runs = concurrently(
@@ -52,8 +55,14 @@ def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
         lambda: fingerprinted(1, rows),
         lambda: fingerprinted(2, rows.repartition("linha_origem")),
     )
-    outcome = "struct(linhas, impressao)"
-    return assign(union_all(*runs), igual=f"min({outcome}) OVER () = max({outcome}) OVER ()")
+    return project(
+        union_all(*runs),
+        "execucao",
+        "linhas",
+        impressao=f"CAST(exata % {2**63}BD AS BIGINT)",
+        igual="min(struct(linhas, exata)) OVER () = max(struct(linhas, exata)) OVER ()",
+        impressao_exata="exata",
+    )
 
 
 def write_base(base: DataFrame, config: Config, output: str) -> DataFrame:
