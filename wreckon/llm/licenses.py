@@ -10,7 +10,6 @@ The templates are broadcast, so only hits are ever shuffled, keyed by the row th
 
 import re
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +35,19 @@ def scan(
 
     A span has ``first_word`` and ``last_word`` (from 0, inclusive), ``template`` (its place in
     ``templates``), ``label`` and ``similarity``: the words that it shares with the template, in
-    order, over the longer of the two. Spans are sorted by those fields and may overlap. A null or
-    empty text has no words and no spans. Every row is answered on its own, whatever its id, and
-    the results replace input columns of the same name.
+    order, over the longer of the two. Templates under eight words must match whole. Spans are
+    sorted by their fields and may overlap. A null or empty text has no words and no spans. Every
+    row is answered on its own, whatever its id, and the results replace input columns of the same
+    name.
     """
     grams, sizes = _template_grams(docs.sparkSession, templates)
     others = columns_except(docs, "text", "n_words", "spans")
-    lowered = f"translate({TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.struct(F.lit(0).alias("n_words"), *others).alias("input"),
         "text",
     )
-    rows = compute_once(rows, words=f"regexp_extract_all({lowered}, {literal(WORD)}, 0)")
+    rows = compute_once(rows, words=f"regexp_extract_all(lower({TEXT}), {literal(WORD)}, 0)")
     # Row numbers are only stable once written, so rows and their hits leave in one table.
     found = scratch.stage(_hits(rows, grams, sizes))
     spans = _verified(_merge_diagonals(found.where("template IS NOT NULL")), min_similarity)
@@ -60,9 +59,9 @@ def scan(
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, set]:
     """Every k-gram of every template, and the sizes that occur; a short template is one gram."""
-    rows, lower = [], str.maketrans(ascii_uppercase, ascii_lowercase)
+    rows = []
     for number, (label, text) in enumerate(templates):
-        words = re.findall(WORD, text.translate(lower))
+        words = re.findall(WORD, text.lower())
         size = min(GRAM, len(words))
         drift = min(len(words) // _WORDS_PER_DRIFT, _MAX_DRIFT)
         template = dict(number=number, label=label, length=len(words), size=size, drift=drift)
@@ -81,27 +80,23 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple
 
 def _hits(rows: DataFrame, grams: DataFrame, sizes: set[int]) -> DataFrame:
     """One row for each input row, and one for each pair of places with the same words."""
-    rolling = {
-        size: f"concat_ws(' ', {', '.join(f'word{step}' for step in range(size))})" for size in sizes
-    }
-    following = (f"slice(words, {step + 1}, size(words))" for step in range(GRAM))
-    windows = rows.select(
-        "row",
-        F.col("input").withField("n_words", F.size("words").cast("long")).alias("input"),
-        F.posexplode_outer(F.expr(f"arrays_zip({', '.join(following)})")).alias("at", "window"),
+    counted = rows.withColumn("input", F.col("input").withField("n_words", F.expr("bigint(size(words))")))
+    following = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(GRAM))
+    windows = counted.selectExpr("row", "input", f"posexplode_outer(arrays_zip({following})) AS (at, run)")
+    words = [f"run.`{step}`" for step in range(GRAM)]
+    hashes = (f"nvl2({words[size - 1]}, xxhash64({', '.join(words[:size])}), NULL)" for size in sizes)
+    row_itself = "IF(coalesce(at, 0) = 0, 0L, NULL)"
+    probes = windows.selectExpr("*", f"posexplode({array([row_itself, *hashes])}) AS (probe, hash)")
+    same_words = f"probe > 0 AND startswith(concat_ws(' ', {', '.join(words)}, ''), expected || ' ')"
+    joined = probes.where("hash IS NOT NULL").join(
+        F.broadcast(assign(grams, expected_hash="xxhash64(split(expected, ' '))")),
+        F.expr(f"hash = expected_hash AND {same_words}"),
+        "left",
     )
-    windows = project(
-        windows, "row", "input", "at", **{f"word{step}": f"window.`{step}`" for step in range(GRAM)}
-    )
-    whole = (f"IF(word{size - 1} IS NULL, NULL, {gram})" for size, gram in sorted(rolling.items()))
-    marker = "IF(coalesce(at, 0) = 0, '', NULL)"
-    probes = project(windows, "row", "input", "at", gram=f"explode({array([marker, *whole])})")
-    same = F.expr("xxhash64(gram) = xxhash64(expected) AND contains(gram, expected)")
-    joined = probes.where("gram IS NOT NULL").join(F.broadcast(grams), same, "left")
     return project(
-        joined.where("gram = '' OR template IS NOT NULL"),
+        joined.where("probe = 0 OR template IS NOT NULL"),
         "row", "template", "template_at", "at",
-        input="IF(gram = '', input, NULL)",
+        input="IF(probe = 0, input, NULL)",
     )
 
 
@@ -135,4 +130,5 @@ def _verified(bands: DataFrame, min_similarity: float) -> DataFrame:
         label="template.label",
         similarity="chain.words / greatest(template.length, chain.at + template.size - votes[0].at)",
     )
-    return project(chains, "row", span=span).where(f"span.similarity >= {min_similarity}D")
+    enough = f"span.similarity >= IF(template.drift = 0, 1, {min_similarity}D)"
+    return assign(chains, span=span).where(enough).select("row", "span")
