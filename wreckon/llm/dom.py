@@ -46,6 +46,7 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # As in browsers, deeper elements become siblings. Their text is kept.
@@ -108,7 +109,7 @@ class Page:
 
     def _add_text(self, markup: str) -> None:
         if markup:
-            self._parts.append(unescape(markup))
+            self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", markup)))
             self._linked += self._in_link * len(self._parts[-1].strip())
 
     def _end_block(self) -> None:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Set
+from itertools import takewhile
 from math import sqrt
 
 from wreckon.llm.dom import PROSE, Block, Node, Page
@@ -28,12 +29,8 @@ def main_text(page: Page, constants: Set[int], slot_sizes: Mapping[int, float])
     ]
     if not blocks:
         return ""
-    core = _richest_region(blocks, slot_sizes)
-    inside = _below(page, {_article_around(core, blocks)})
-    lineage = set(_upwards(core))
-    replies = {node for node in inside - lineage if node.tag == "article"}
-    inside -= _below(page, replies) if any(node.tag == "article" for node in lineage) else set()
-    return " ".join(block.text for block in blocks if block.node in inside)
+    article = _article_around(_richest_region(blocks, slot_sizes), page, blocks)
+    return " ".join(block.text for block in blocks if block.node in article)
 
 
 def region_of(node: Node) -> Node:
@@ -86,28 +83,29 @@ def _richest_region(blocks: list[Block], slot_sizes: Mapping[int, float]) -> Nod
     return max(sizes, key=richness)
 
 
-def _article_around(core: Node, blocks: list[Block]) -> Node:
-    """Widen a region to its article element, or else over its sibling sections and its title."""
+def _article_around(core: Node, page: Page, blocks: list[Block]) -> set[Node]:
+    """The declared article around a region, or else the region with its sections and its title."""
     lineage = list(_upwards(core))
     for node in lineage:
         if node.declares_content and node.tag != "main":
-            return node
-    for outer in lineage[1:]:
-        added = [block.node for block in blocks if _lies_between(block.node, core, outer)]
-        is_section = core.label != "div" and core.tag != "td"
-        if not all(
-            node.tag in ("h1", "h2")
-            or region_of(node) is outer and node.tag in PROSE
-            or is_section and region_of(node).path == lineage[0].path
-            for node in added
-        ):
-            break
-        core = outer
-    return core
-
-
-def _lies_between(node: Node, inner: Node, outer: Node) -> bool:
-    return next((above for above in _upwards(node) if above in (inner, outer)), None) is outer
+            inside = _below(page, {node})
+            replies = {other for other in inside if other.tag == "article" and other is not node}
+            return inside - _below(page, replies)
+
+    written = [block.node for block in blocks]
+    inside = _below(page, {core})
+    if any(node.tag == "h1" and node in inside for node in written):
+        return inside
+    if core.tag != "td" and (core.label != "div" or core.parent.parent):
+        sections = {node for node in page.nodes if (node.parent, node.path) == (core.parent, core.path)}
+        inside = _below(page, sections)
+    before = list(takewhile(lambda node: node not in inside, written))
+    title = next((node for node in reversed(before) if node.tag == "h1"), None)
+    lead = before[before.index(title):] if title else before[-1:]
+    return inside | {
+        node for node in lead
+        if node is title or node.tag in PROSE and region_of(node) in lineage[:-1]
+    }
 
 
 def _upwards(node: Node | None):
