@@ -16,8 +16,10 @@ from wreckon.llm.text_measures import measure
 from wreckon.sources import scratch
 
 _REPETITIVE = "100 * n_repeat_words > 20 * n_words"
-_PLAIN = "10 * n_nonletters <= word_chars AND 5 * n_capitals <= word_chars AND n_words > 0"
-_VARIED = "n_distinct * n_distinct >= 4 * n_words"
+_UNCLUTTERED = "10 * (n_symbols + n_exclamations) < n_words"
+_PLAIN = f"8 * (n_nonletters - 1) < word_chars AND 5 * (n_capitals - 1) < word_chars"
+_VARIED = "(n_distinct >= least(n_words, 2 * sqrt(n_words)) AND 4 * n_echoes <= n_words)"
+_PROSE = f"{_UNCLUTTERED} AND {_VARIED}"
 
 # What no vote can outweigh.
 BASE_FAILED = f"n_words < 10 OR {_REPETITIVE}"
@@ -26,19 +28,20 @@ RULES = {
     "repeated_passages": Labeller(bad=_REPETITIVE),
     "repeated_lines": Labeller(bad="10 * n_dup_lines > 3 * n_lines"),
     "few_distinct_words": Labeller(bad=f"n_words >= 20 AND NOT {_VARIED}"),
+    "stutter": Labeller(bad="4 * n_echoes > n_words"),
     "symbols": Labeller(bad="10 * n_symbols > n_words"),
     "exclamations": Labeller(bad="5 * n_exclamations > n_words"),
     "capitals": Labeller(bad="2 * n_capitals > word_chars - n_nonletters"),
     "word_length": Labeller(bad="word_chars < 2 * n_words OR word_chars > 12 * n_words"),
     "clutter": Labeller(bad="3 * (n_symbols + n_exclamations) > n_words"),
-    "letters": Labeller(bad="4 * n_nonletters > word_chars", good=f"{_PLAIN} AND {_VARIED}"),
+    "letters": Labeller(bad="2 * n_nonletters > word_chars", good=f"{_PLAIN} AND {_PROSE}"),
     "function_words": Labeller(
         bad="n_words >= 50 AND 100 * n_function < n_words",
-        good=f"8 * n_function > n_words AND 10 * n_symbols <= n_words AND {_VARIED}",
+        good=f"8 * n_function > n_words AND {_PROSE}",
     ),
     "sentences": Labeller(
         bad="n_words >= 100 AND n_sentences = 0",
-        good=f"40 * n_sentences > n_words AND {_PLAIN}",
+        good=f"40 * n_sentences > n_words AND {_PROSE}",
     ),
 }
 

@@ -1,11 +1,13 @@
 """Counts that describe the form of a text, in Spark SQL alone."""
 
+from string import ascii_lowercase, whitespace
+
 from pyspark.sql import DataFrame
 
 from wreckon.functions.sql import compute_once, let, literal, one_of
 from wreckon.llm.frames import TEXT, columns_except
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = f"[^{whitespace}]+"
 WINDOW = 5
 
 # The commonest function words of English, German, French, Spanish and Portuguese.
@@ -17,6 +19,13 @@ FUNCTION_WORDS = (
     "o", "os", "e", "do", "da", "em", "um",
 )
 
+# Most characters are a-z or white space. Without them, counting the other kinds is cheap.
+_PARTS = {
+    "_words": f"regexp_extract_all({TEXT}, {literal(WORD)}, 0)",
+    "_lines": f"filter(split({TEXT}, '\\n'), line -> line RLIKE {literal(WORD)})",
+    "_unusual": f"regexp_replace({TEXT}, {literal(f'[{ascii_lowercase}{whitespace}]+')}, '')",
+}
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """Append the long columns ``MEASURES``, which are all 0 for a null, empty or blank text.
@@ -28,6 +37,7 @@ def measure(docs: DataFrame) -> DataFrame:
     n_lines        lines that hold a word
     n_dup_lines    such lines that equal an earlier one
     n_repeat_words words in a five-word window that occurs twice or more, first time included
+    n_echoes       words that equal the word before them
     n_distinct     different words
     n_function     words in ``FUNCTION_WORDS``
     n_nonletters   characters in words that are neither letters nor marks
@@ -36,18 +46,13 @@ def measure(docs: DataFrame) -> DataFrame:
     n_sentences    sentence ends: one stop after a letter that is no capital, then white space
     ============== ==========================================================================
     """
-    parts = compute_once(
-        docs.select(*columns_except(docs, *MEASURES, "_text", "_words", "_lines")),
-        _text=TEXT,
-        _words=f"regexp_extract_all({TEXT}, {literal(WORD)}, 0)",
-        _lines=f"filter(split({TEXT}, '\\n'), line -> line RLIKE {literal(WORD)})",
-    )
+    parts = compute_once(docs.select(*columns_except(docs, *MEASURES, *_PARTS)), **_PARTS)
     counts = {name: f"bigint({sql})" for name, sql in MEASURES.items()}
-    return compute_once(parts, **counts).drop("_text", "_words", "_lines")
+    return compute_once(parts, **counts).drop(*_PARTS)
 
 
 def _removed(pattern: str) -> str:
-    return f"length(_text) - length(regexp_replace(_text, {literal(pattern)}, ''))"
+    return f"length(_unusual) - length(regexp_replace(_unusual, {literal(pattern)}, ''))"
 
 
 def _repeated_words() -> str:
@@ -79,10 +84,11 @@ MEASURES = {
     "n_lines": "size(_lines)",
     "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
     "n_repeat_words": _repeated_words(),
+    "n_echoes": "size(filter(_words, (word, at) -> word = get(_words, at - 1)))",
     "n_distinct": "size(array_distinct(_words))",
     "n_function": f"size(filter(_words, word -> {one_of('word', FUNCTION_WORDS)}))",
-    "n_nonletters": _removed(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]+"),
+    "n_nonletters": _removed(r"[^\p{L}\p{M}]+"),
     "n_capitals": _removed(r"\p{Lu}+"),
-    "n_exclamations": "octet_length(_text) - octet_length(replace(_text, '!', ''))",
-    "n_sentences": f"regexp_count(_text, {literal(_SENTENCE_END)})",
+    "n_exclamations": _removed("!+"),
+    "n_sentences": f"regexp_count({TEXT}, {literal(_SENTENCE_END)})",
 }
