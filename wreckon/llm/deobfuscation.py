@@ -32,7 +32,7 @@ _DROPPED_DOUBLE = 5.0
 _DROPPED_STRETCH = 0.0
 _KEPT_ODDITY = 1.5
 
-_NOTHING = 0x110000
+NOTHING = 0x110000
 _READINGS = 2 + max(map(len, LOOK_ALIKES.values()))
 _SPELLED_OUT = 3
 
@@ -83,12 +83,12 @@ def decode(units: pa.Array, model: CharacterModel) -> pa.Array:
 def _decode_batch(units: pa.Array, model: CharacterModel) -> pa.Array:
     points, offsets = arrays.code_points(units)
     unit, place = arrays.expand(np.diff(offsets))
-    readings, costs = _lattice(points, unit)
+    readings, costs = lattice(points, unit)
     starts = np.flatnonzero(place % _STRETCH == 0)
     lengths = np.diff(starts, append=len(points))
     has_choice = np.logical_or.reduceat(np.isfinite(costs[:, 1:3]).any(axis=1), starts)
     chosen = _viterbi(readings, costs, starts[has_choice], lengths[has_choice], model)
-    kept = chosen != _NOTHING
+    kept = chosen != NOTHING
     return arrays.from_code_points(chosen[kept], arrays.offsets_of(kept)[offsets])
 
 
@@ -101,7 +101,7 @@ def _look_alike_table() -> np.ndarray:
     return table
 
 
-def _lattice(points: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lattice(points: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each character's readings (itself, nothing, look-alikes) and their costs; inf rules one out."""
     symbols = symbol_table().take(points)
     is_sign, is_letter = symbols == GAP, symbols > DIGIT
@@ -126,7 +126,7 @@ def _lattice(points: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarr
     costs[disguised, 2:] = np.where(look_alikes[disguised] > 0, price[:, None], np.inf)
     is_odd = disguised & is_inside | separates & is_spelled_out | repeats & (copies > 2)
     costs[:, 0] = is_odd * _KEPT_ODDITY
-    return np.column_stack([points, np.full_like(points, _NOTHING), look_alikes]), costs
+    return np.column_stack([points, np.full_like(points, NOTHING), look_alikes]), costs
 
 
 def _viterbi(
@@ -148,7 +148,7 @@ def _viterbi(
         place = starts[stretch] + step
         read, total = readings[place, choice], total[parent] + costs[place, choice]
 
-        emits, ends = read != _NOTHING, lengths[stretch] == step + 1
+        emits, ends = read != NOTHING, lengths[stretch] == step + 1
         for paths, symbols in ((emits, symbol_table().take(read[emits])), (ends, GAP)):
             context[paths], cost = model.step(context[paths], symbols)
             total[paths] += cost

@@ -24,13 +24,14 @@ SHORTEST_TERM, LONGEST_TERM = 3, 12
 MAX_CANDIDATES = 4000
 
 # A candidate occurs in so many unrelated toxic examples, and so many times as often as in clean.
-_MIN_SUPPORT, _MIN_LIFT = 2.5, 6
+_MIN_SUPPORT, _MIN_LIFT = 2.5, 2
 
 # A term is taken if it adds this much evidence net of what it costs clean examples, or if chance
 # would spread it so unevenly with a probability below e to the minus this.
 _MIN_GAIN, _MIN_SURPRISE = 6.0, 16.0
 
 _SIGNATURES = 4
+_TYPICAL_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,10 @@ def _candidates(examples: DataFrame) -> list[str]:
     cut = assign(words.where(f"length(word) >= {SHORTEST_TERM - 1}"), size=f"explode({lengths})")
     stems = assign(cut, term="left(concat(word, ' '), size)")
     stems = aggregate(stems, ["term"], bad="round(sum(bad), 6)", good="round(sum(good), 6)")
-    lift = f"bad / (good + 1) * {clean / toxic}D"
+    expected = f"(good + 1) * {toxic / clean}D"
+    deviance = F.expr(f"bad * ln(bad / ({expected})) - bad + {expected}")
     leaning = stems.where(f"bad >= {_MIN_SUPPORT} AND bad * {clean / toxic}D >= {_MIN_LIFT} * good")
-    best = leaning.orderBy(F.expr(f"bad * log1p({lift})").desc(), "term").limit(MAX_CANDIDATES)
+    best = leaning.orderBy(deviance.desc(), "term").limit(MAX_CANDIDATES)
     return sorted((row.term for row in best.collect()), key=lambda term: (-len(term), term))
 
 
@@ -141,10 +143,9 @@ class _Selection:
     def run(self) -> Lexicon:
         chosen, surprise = {}, np.zeros(len(self.toxic))
         toxic, weight = self.toxic[self.example], self.weight[self.example]
-        clean_words = (self.weight * self.length)[~self.toxic].sum()
         while True:
             count = np.bincount(self.cell, self.count)
-            rates = (self._by_term(weight * ~toxic * count) + 0.5) / clean_words
+            rates = self._clean_rates(count)
             added = _deviance(count, self.length[self.example] * rates[self.term])
             rise = weight * np.log1p(added / (1 + surprise[self.example]))
             gain = self._by_term(np.where(toxic, rise, -rise)).round(6)
@@ -157,6 +158,16 @@ class _Selection:
             surprise[self.example[self.term == best]] += added[self.term == best]
             self.count = self.count * ~np.isin(self.source, self.source[self.claimant == best])
 
+    def _clean_rates(self, count: np.ndarray) -> np.ndarray:
+        """Each term's rate in all clean text or, if higher, in the clean texts that use it.
+
+        A harmless stem of one language is common there, however rare that language is.
+        """
+        uses = self.weight[self.example] * ~self.toxic[self.example] * count
+        overall = (self._by_term(uses) + 0.5) / (self.weight * self.length)[~self.toxic].sum()
+        around_uses = self._by_term(uses * self.length[self.example]) + _TYPICAL_WORDS
+        return np.maximum(overall, self._by_term(uses * (count - 1)) / around_uses)
+
     def _leaning(self, occurs: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio of each term's spread over the classes against chance."""
         share = np.average(self.toxic, weights=self.weight * self.length)
