@@ -32,7 +32,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     no spans. Every row is answered on its own, and an input column ``spans`` is replaced.
     """
     ddl = "spans array<struct<start: long, end: long, kind: string>>"
-    return annotate(docs, lambda texts: [_spans_of(texts)], ddl)
+    return annotate(docs, lambda texts: [spans_of(texts)], ddl)
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def _automaton() -> ahocorasick.Automaton:
     return automaton
 
 
-def _spans_of(texts: pa.Array) -> list[list[Span]]:
+def spans_of(texts: pa.Array) -> list[list[Span]]:
+    """The spans of each text of a batch."""
     return [_expand_anchors(text) for text in pc.ascii_lower(texts).to_pylist()]
 
 
@@ -82,7 +83,7 @@ def _expand_anchors(text: str) -> list[Span]:
 
 def _redacted(texts: pa.Array) -> list[list[str | None]]:
     """The new texts; null for those that stay, which so need not travel back."""
-    found = zip(texts, _spans_of(texts))
+    found = zip(texts, spans_of(texts))
     return [[_tagged(text.as_py(), spans) if spans else None for text, spans in found]]
 
 
