@@ -4,10 +4,13 @@ Vectors are normalised, quantised to int8 and packed into blocks. The product of
 candidate block estimates every cosine in that tile, and the quantisation errors bound how wrong an
 estimate can be. Only pairs whose upper bound reaches the query's k-th lower bound are recomputed
 in double precision, and heaps keep the best. No true neighbour can be pruned, so recall is 1.
+
+The candidate blocks are written once and stay where they are. The query blocks visit them in waves
+of bounded size, and only each task's best k per query are shuffled.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from math import ceil
@@ -15,24 +18,27 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from wreckon.functions.sql import aggregate, assign, project
 from wreckon.llm import arrays
 from wreckon.llm.frames import map_batches, ship_library
-from wreckon.session import shuffle_partitions
+from wreckon.session import concurrently
+from wreckon.sources import scratch
+from wreckon.sources.tables import write_table
 
 _USABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)"
     " AND forall(embedding, x -> abs(x) < double('infinity'))"
 )
 _BLOCK = "block long, ids binary, codes binary, scales binary, errors binary, vectors binary"
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
-# A task takes one query block through at most this many candidate blocks.
-_MAX_BLOCKS_PER_STRIPE = 16
 # Sums of int8 products are exact in float32, where BLAS is fast, up to this many components.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 _ROUNDING_SLACK = 1e-5
+_NO_FLOOR = -2.0
 _VALUES_PER_RECOMPUTATION = 2**20
 
 
@@ -40,8 +46,8 @@ def nearest(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 5,
-    query_block: int = 1024,
-    candidate_block: int = 2048,
+    block_rows: int = 1024,
+    wave_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -49,35 +55,43 @@ def nearest(
     own neighbour, ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
     component, take no part. Only vectors of equal length are compared. An id that is repeated
-    counts once, with its smallest vector. The block sizes, in rows, bound a task's memory.
+    counts once, with its smallest vector.
+
+    A block has about ``block_rows`` vectors. A wave broadcasts as many query blocks as fit in
+    ``wave_bytes``, and one at least. Neither changes the result.
     """
-    ship_library(queries.sparkSession)
-    query_blocks = max(ceil(queries.count() / query_block), 1)
-    blocks = max(ceil(candidates.count() / candidate_block), 1)
-    enough_tasks = ceil(shuffle_partitions(queries.sparkSession) / query_blocks)
-    stripes = max(ceil(blocks / _MAX_BLOCKS_PER_STRIPE), min(blocks, enough_tasks))
-
-    left = assign(
-        _packed(queries, query_blocks),
-        row="block", stripe=f"explode(sequence(0L, {stripes - 1}))",
+    spark = queries.sparkSession
+    ship_library(spark)
+    asked, offered = concurrently(
+        spark, lambda: _packed(queries, block_rows), lambda: _packed(candidates, block_rows, k + 1)
     )
-    right = assign(
-        _packed(candidates, blocks, copies=k + 1),
-        row=f"explode(sequence(0L, {query_blocks - 1}))", stripe=f"block % {stripes}",
+    last_block, block_bytes = (
+        aggregate(asked, ["block"], size="sum(length(concat(ids, codes, scales, errors, vectors)))")
+        .selectExpr("coalesce(max(block), 0)", "coalesce(max(size), 1)")
+        .first()
     )
-    shortlists = left.groupBy("row", "stripe").cogroup(right.groupBy("row", "stripe")).applyInArrow(
-        lambda asked, offered: _search_stripe(asked, offered, k),
+    step, folder = max(wave_bytes // block_bytes, 1), scratch.new_folder(spark, "neighbours")
+    for first in range(0, last_block + 1, step):
+        blocks = asked.where(f"block >= {first} AND block < {first + step}").toArrow()
+        wave = spark.sparkContext.broadcast(list(_Block.unpack(blocks.to_batches())))
+        write_table(_search(wave, offered, k), f"{folder}/{first}")
+        wave.destroy()
+    return spark.read.schema(_NEIGHBOURS).parquet(f"{folder}/*")
+
+
+def _search(wave: Broadcast, offered: DataFrame, k: int) -> DataFrame:
+    shortlists = map_batches(
+        offered,
+        lambda batches: _shortlists(wave.value, _Block.unpack(batches), k),
         "query_id long, scores array<double>, ids array<long>",
     )
-    return map_batches(
-        shortlists.repartition("query_id").sortWithinPartitions("query_id"),
-        lambda batches: _merge_shortlists(batches, k),
-        "query_id long, rank int, vec_id long, score double",
-    )
+    by_query = shortlists.repartition("query_id").sortWithinPartitions("query_id")
+    return map_batches(by_query, lambda batches: _merge_shortlists(batches, k), _NEIGHBOURS)
 
 
-def _packed(rows: DataFrame, blocks: int, copies: int | None = None) -> DataFrame:
+def _packed(rows: DataFrame, block_rows: int, copies: int | None = None) -> DataFrame:
     """Hash vectors into blocks. Of equal vectors, only the first ``copies`` can ever be returned."""
+    blocks = max(ceil(rows.count() / block_rows), 1)
     element = "float" if rows.select("embedding").dtypes[0][1] == "array<float>" else "double"
     rows = project(rows, vec_id="bigint(vec_id)", embedding=f"CAST(embedding AS ARRAY<{element}>)")
     rows = aggregate(rows.where(_USABLE), ["vec_id"], embedding="min(embedding)")
@@ -90,7 +104,7 @@ def _packed(rows: DataFrame, blocks: int, copies: int | None = None) -> DataFram
         return pa.table({"block": [key[0]]} | {name: [x.tobytes()] for name, x in fields.items()})
 
     rows = assign(rows, block=f"pmod(xxhash64(vec_id), {blocks})", width="size(embedding)")
-    return rows.groupBy("block", "width").applyInArrow(pack, _BLOCK)
+    return scratch.stage(rows.groupBy("block", "width").applyInArrow(pack, _BLOCK))
 
 
 def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
@@ -120,9 +134,8 @@ class _Block:
         return cls(ids, codes, scales, errors.astype(np.float32), vectors)
 
     @classmethod
-    def unpack(cls, table: pa.Table) -> Iterator["_Block"]:
-        for place in range(len(table)):
-            [row] = table.slice(place, 1).to_pylist()
+    def unpack(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Block"]:
+        for row in (packed.as_py() for batch in batches for packed in batch.to_struct_array()):
             ids = np.frombuffer(row["ids"], np.int64)
             precision = f"f{len(row['vectors']) // len(row['codes'])}"
             yield cls(
@@ -141,24 +154,20 @@ def _widened(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return wide, np.sqrt((wide * wide).sum(axis=1))
 
 
-def _search_stripe(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    found = {}
-    for queries in _Block.unpack(asked):
-        heaps = [found.setdefault(query_id, []) for query_id in queries.ids.tolist()]
-        for block in _Block.unpack(offered):
+def _shortlists(asked: list[_Block], offered: Iterable[_Block], k: int) -> Iterator[list]:
+    """Each query's best among ``offered``. What its heap already holds prunes the later tiles."""
+    heaps = [[[] for _ in queries.ids] for queries in asked]
+    for block in offered:
+        for queries, best in zip(asked, heaps):
             if block.codes.shape[1] == queries.codes.shape[1]:
-                floors = np.array([heap[0][0] if len(heap) == k else -2.0 for heap in heaps])
+                floors = np.array([heap[0][0] if len(heap) == k else _NO_FLOOR for heap in best])
                 rows, columns = _survivors(queries, block, floors, k)
                 for row, entry in _best_exact(queries, block, rows, columns, k):
-                    _offer(heaps[row], entry, k)
-    return pa.table(
-        [
-            pa.array(found, pa.int64()),
-            pa.array(([score for score, _ in heap] for heap in found.values()), pa.list_(pa.float64())),
-            pa.array(([-negated for _, negated in heap] for heap in found.values()), pa.list_(pa.int64())),
-        ],
-        names=["query_id", "scores", "ids"],
-    )
+                    _offer(best[row], entry, k)
+    for queries, best in zip(asked, heaps):
+        scores = [[score for score, _ in heap] for heap in best]
+        if any(scores):
+            yield [queries.ids, scores, [[-negated for _, negated in heap] for heap in best]]
 
 
 def _survivors(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -168,7 +177,7 @@ def _survivors(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tu
     estimates *= np.outer(queries.scales, block.scales)
     estimates[queries.ids[:, None] == block.ids] = -np.inf
     slack = np.outer(1 + queries.errors, 1 + block.errors) - 1
-    if len(block.ids) >= k:
+    if len(block.ids) >= k and floors.min() == _NO_FLOOR:
         floors = np.maximum(floors, np.partition(estimates - slack, -k, axis=1)[:, -k])
     return np.nonzero(estimates + slack >= floors[:, None])
 
