@@ -54,6 +54,7 @@ STATEMENTS = {
     cleaning.row_reconciliation: cleaning_sql.ROW_RECONCILIATION,
     cleaning.accident_counts: cleaning_sql.ACCIDENT_COUNTS,
     cleaning.accident_calendar: cleaning_sql.ACCIDENT_CALENDAR,
+    cleaning.conversion_failures: cleaning_sql.CONVERSION_FAILURES,
     cleaning.weekday_divergences: cleaning_sql.WEEKDAY_DIVERGENCES,
     cleaning.eligibility_summary: cleaning_sql.ELIGIBILITY_SUMMARY,
     cleaning.class_composition: cleaning_sql.CLASS_COMPOSITION,

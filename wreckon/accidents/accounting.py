@@ -29,16 +29,35 @@ NULLS_MEASURED = (
 )
 
 _DIGEST_AS_READ = duplicates.digest(RAW_FIELDS, as_read)
+_COUNTS = {"linhas": "count(*)"} | {
+    f"nulos_{name}": f"count_if({name} IS NULL)" for name in NULLS_MEASURED
+}
+
+
+def census(rows: DataFrame) -> DataFrame:
+    """The raw rows as read, counted by ``DISTINCT_MEASURED``: all, ``distintas`` and nulls.
+
+    This one pass serves the reconciliation, the raw quality and the layout labels.
+    """
+    read = read_fields(assign(rows, digest=_DIGEST_AS_READ), DISTINCT_MEASURED + NULLS_MEASURED)
+    copies = aggregate(read, [*DISTINCT_MEASURED, "digest"], **_COUNTS)
+    sums = {name: f"sum({name})" for name in _COUNTS}
+    return aggregate(copies, DISTINCT_MEASURED, distintas="count(*)", **sums)
 
 
-def reconciliation(rows: DataFrame, config: Config, summary: DataFrame) -> DataFrame:
-    """Where every raw row went: dropped as a repeat, quarantined, or kept and rolled up.
+def reconciliation(
+    counted: DataFrame, total_rows: int, config: Config, summary: DataFrame
+) -> DataFrame:
+    """Where every row of a :func:`census` went: dropped as a repeat, quarantined, or kept.
 
-    The input is counted on its own, so ``reconciliado`` is a real check of the three destinations.
+    ``total_rows`` is counted on its own, so ``reconciliado`` is a real check of the destinations.
     """
-    identified = project(rows, id=as_read("id"), digest=_DIGEST_AS_READ)
-    distinct = standardize(aggregate(identified, ["id", "digest"], copies="count(*)"), config)
-    per_id = aggregate(distinct, ["id"], lines="count(*)", repeats="sum(copies - 1)")
+    per_id = aggregate(
+        standardize(project(counted, "id", "linhas", lines="distintas"), config),
+        ["id"],
+        repeats="sum(linhas - lines)",
+        lines="sum(lines)",
+    )
     verdicts = project(summary, "id", "kept", "qtd_pessoas").hint("merge")
     destinations = aggregate(
         per_id.join(verdicts, "id", "left"),
@@ -49,7 +68,7 @@ def reconciliation(rows: DataFrame, config: Config, summary: DataFrame) -> DataF
         pessoas="coalesce(sum(IF(kept, qtd_pessoas, 0)), 0)",
         ids_com_conflito="count_if(NOT kept)",
     )
-    total = f"{rows.count()}L"
+    total = f"{total_rows}L"
     return destinations.selectExpr(
         f"{total} AS linhas_entrada", "duplicatas", "quarentena", "mantidas",
         f"duplicatas + quarentena + mantidas = {total} AS reconciliado",
@@ -57,27 +76,15 @@ def reconciliation(rows: DataFrame, config: Config, summary: DataFrame) -> DataF
     )
 
 
-def count_repeats(rows: DataFrame) -> DataFrame:
-    """The ``grupos`` of identical rows and their surplus ``duplicatas``; only digests move."""
-    digests = project(rows, digest=_DIGEST_AS_READ)
-    groups = aggregate(digests, ["digest"], copies="count(*)").where("copies > 1")
-    return aggregate(groups, grupos="count(*)", duplicatas="coalesce(sum(copies - 1), 0)")
-
-
-def raw_quality(rows: DataFrame) -> DataFrame:
-    """Size, distinct values and nulls of the raw rows as read: ``metrica`` and ``antes``."""
-    return _quality(read_fields(rows, DISTINCT_MEASURED + NULLS_MEASURED), len(RAW_FIELDS), "antes")
-
-
-def before_after(raw: DataFrame, repeats: DataFrame, base: DataFrame, config: Config) -> DataFrame:
-    """The figures of :func:`raw_quality` and :func:`count_repeats` beside those of the base.
+def before_after(counted: DataFrame, base: DataFrame, config: Config) -> DataFrame:
+    """Size, repeats, distinct values and nulls of a :func:`census` beside those of the base.
 
     The base is grouped by id and so has no repeats.
     """
+    accidents = aggregate(base, DISTINCT_MEASURED, distintas="count(*)", **_COUNTS)
     figures = union_all(
-        raw,
-        _quality(base, len(config.columns), "depois"),
-        project(repeats, metrica="'duplicatas_exatas'", antes="duplicatas", depois="0L"),
+        _quality(counted, len(RAW_FIELDS), "antes"),
+        _quality(accidents, len(config.columns), "depois"),
     )
     return aggregate(figures, ["metrica"], antes="max(antes)", depois="max(depois)")
 
@@ -150,13 +157,12 @@ def victims_by_cause(rows: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def _quality(table: DataFrame, width: int, side: str) -> DataFrame:
-    nulls = {f"nulos_{name}": f"count_if({name} IS NULL)" for name in NULLS_MEASURED}
-    variants = aggregate(table, DISTINCT_MEASURED, linhas="count(*)", **nulls)
+def _quality(counted: DataFrame, width: int, side: str) -> DataFrame:
     figures = aggregate(
-        variants,
+        counted,
         colunas=f"{width}L",
-        **{name: f"coalesce(sum({name}), 0)" for name in ("linhas", *nulls)},
+        duplicatas_exatas="coalesce(sum(linhas - distintas), 0)",
+        **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
         **{f"distintos_{name}": f"count(DISTINCT {name})" for name in DISTINCT_MEASURED},
     )
     return figures.unpivot([], figures.columns, "metrica", side)

@@ -11,7 +11,16 @@ from wreckon.accidents.standardization import standardize, with_accident_id
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
-from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
+from wreckon.functions.sql import (
+    aggregate,
+    array,
+    assign,
+    literal,
+    one_of,
+    project,
+    quoted,
+    struct,
+)
 from wreckon.functions.text import as_read, by_fold, fold, yes_no
 from wreckon.operators import duplicates, rollup
 from wreckon.operators.joins import Lookup
@@ -30,6 +39,12 @@ CALENDAR_COLUMNS = (
     "ano", "mes", "mes_nome", "hora", "faixa_horaria", "fim_de_semana",
 )
 _DECIMAL_PLACES = {"km": 1, "latitude": 8, "longitude": 8}
+_CONVERSION_FAULTS = {
+    "data_inversa": "data invalida",
+    "horario": "horario invalido",
+    "br": "inteiro ilegivel",
+    **dict.fromkeys(_DECIMAL_PLACES, "numero ilegivel"),
+}
 _ENTITY_IDENTIFIERS = ("pesid", "id_veiculo", "causa_acidente", "tipo_acidente")
 _PERSON_FIELDS = ("tipo_envolvido", "estado_fisico", "idade", "sexo", *INDICATORS)
 _NO_OUTCOME = " + ".join(f"coalesce({name}, 0L)" for name in INDICATORS) + " = 0"
@@ -146,6 +161,22 @@ def with_eligibility(accidents: DataFrame, config: Config) -> DataFrame:
     )
 
 
+def conversion_failures(accidents: DataFrame) -> DataFrame:
+    """Each date, time or number of the kept :func:`attributes` that the base can only show as null.
+
+    The rollup itself converts them here, so this list cannot drift from what it does.
+    """
+    originals = {f"_original_{name}": name for name in _CONVERSION_FAULTS}
+    converted = _with_numbers(with_calendar(assign(accidents.where("kept"), **originals)))
+    failures = array(
+        f"IF({name} IS NULL AND _original_{name} IS NOT NULL, "
+        f"{struct(coluna=literal(name), valor_original=f'_original_{name}', motivo=literal(fault))},"
+        " NULL)"
+        for name, fault in _CONVERSION_FAULTS.items()
+    )
+    return converted.selectExpr("id", f"inline(array_compact({failures}))")
+
+
 def held_ids(summary: DataFrame) -> Lookup:
     """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``."""
     return Lookup(project(summary.where("NOT kept"), accident="id"), ["accident"])

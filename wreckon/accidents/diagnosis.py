@@ -26,14 +26,26 @@ from wreckon.operators import duplicates, profiling, rollup
 from wreckon.operators.joins import union_all
 from wreckon.operators.ranking import leading_rows
 from wreckon.schema import ACCIDENT_ATTRIBUTES, INDICATORS, RAW_FIELDS
+from wreckon.sources import scratch
 from wreckon.sources.tables import small_table
 
 # Labels that look like data but mean "unknown".
 DISGUISED_ABSENCES = ("Não Informado", "Não Informada", "Ignorado", "Inválido")
 NULL_LABEL = "<AUSENTE>"
 
+ACCIDENT_KEY = ("id",)
 PERSON_KEY = ("id", "pesid")
 ROW_KEY = ("id", "pesid", "causa_acidente", "ordem_tipo_acidente")
+
+# The nested keys, finest first, with what each of their groups adds to the totals.
+_GROUP_FIGURES = {
+    (*ROW_KEY, "digest"): {"grupos": "int(count(*) > 1)", "duplicatas": "count(*) - 1"},
+    ROW_KEY: {"combinacoes_distintas": "1"},
+    PERSON_KEY: {"pares_distintos": "1"},
+    ACCIDENT_KEY: {"ids_distintos": "int(id IS NOT NULL)"},
+}
+
+DATE_AND_AGE = ("data_inversa", "idade")
 NUMERIC_FIELDS = ("idade", "km", "ano_fabricacao_veiculo", "latitude", "longitude")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -48,9 +60,13 @@ def field_patterns(dictionary: Sequence[RawField]) -> dict[str, str]:
     return {field.name: field.pattern for field in dictionary if field.pattern is not None}
 
 
-def value_counts(rows: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
-    """Per categorical field and value, null included, its ``frequencia`` and ``first_line``."""
-    fields = [field.name for field in dictionary if field.categorical]
+def categorical(dictionary: Sequence[RawField]) -> list[str]:
+    """The names of the fields that hold labels."""
+    return [field.name for field in dictionary if field.categorical]
+
+
+def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per field and value, null included, its ``frequencia`` and ``first_line``."""
     return aggregate(
         raw_cells(rows, fields, keep=["linha_origem"]),
         ["coluna", "valor"],
@@ -60,17 +76,17 @@ def value_counts(rows: DataFrame, dictionary: Sequence[RawField]) -> DataFrame:
 
 
 def column_profile(
-    rows: DataFrame, dictionary: Sequence[RawField], counts: DataFrame | None = None
+    rows: DataFrame, dictionary: Sequence[RawField], counts: DataFrame, counted: Sequence[str]
 ) -> DataFrame:
     """Gaps, cardinality, bad formats, stray spaces and disguised absences of every field.
 
-    Categorical fields are checked once per distinct value, from their :func:`value_counts`
-    (pass ``counts`` if they are at hand). The others are checked in place, without a shuffle.
+    The ``counted`` fields, the categorical ones among them, are checked once per distinct value,
+    from their :func:`value_counts`. The others are checked in place, without a shuffle.
     """
-    free_fields = [field.name for field in dictionary if not field.categorical]
+    free_fields = [field.name for field in dictionary if field.name not in counted]
     every_field = [{"coluna": field.name, "frequencia": 0} for field in dictionary]
     cells = union_all(
-        value_counts(rows, dictionary) if counts is None else counts,
+        counts,
         assign(raw_cells(rows, free_fields), frequencia="1L"),
         small_table(rows.sparkSession, every_field, "coluna STRING, frequencia BIGINT"),
     )
@@ -88,7 +104,7 @@ def column_profile(
         nao_nulos="linhas - nulos",
         nulos="nulos",
         pct_nulos=f"coalesce({percent('nulos', 'linhas', 4)}, 0)",
-        valores_distintos=f"IF({one_of('coluna', free_fields)}, NULL, distintos)",
+        valores_distintos=f"IF({one_of('coluna', categorical(dictionary))}, distintos, NULL)",
         formato_invalido="formato_invalido",
         com_espaco_nas_bordas="com_espaco_nas_bordas",
         tokens_de_ausencia="tokens_de_ausencia",
@@ -124,41 +140,67 @@ def format_failures(rows: DataFrame, dictionary: Sequence[RawField], k: int = 5)
     )
 
 
-def grain(rows: DataFrame) -> DataFrame:
+def key_totals(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """One row with what grouping by some of the nested keys shows, by default by all of them.
+
+    Each grouping works on the already smaller result of the one before.
+    """
+    indicators = {name: f"coalesce({to_integer(name)}, 0)" for name in INDICATORS}
+    once = {f"once_{name}": value for name, value in indicators.items()}
+    summed = {"linhas": "1L"} | {f"all_{name}": value for name, value in indicators.items()} | once
+    level = project(
+        rows,
+        digest=duplicates.digest(RAW_FIELDS, as_read),
+        first_line="linha_origem",
+        **{name: as_read(name) for name in ROW_KEY},
+        **summed,
+    )
+    for key in keys or _GROUP_FIGURES:
+        measures = {name: f"sum({name})" for name in summed}
+        if "pesid" in key:
+            measures |= {name: f"min_by({name}, first_line)" for name in once}
+        level = aggregate(level, key, **_GROUP_FIGURES[key], **measures, first_line="min(first_line)")
+        summed |= _GROUP_FIGURES[key]
+    return aggregate(level, **{name: f"coalesce(sum({name}), 0)" for name in summed})
+
+
+def grain(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Exact counts of accidents, persons and person-cause-event combinations.
 
-    The keys nest, so each count is taken from the already smaller result of the one before.
+    Pass the rows' :func:`key_totals` if they are at hand.
     """
-    keys = read_fields(project(rows, *ROW_KEY), ROW_KEY)
-    combinations = aggregate(keys, ROW_KEY, linhas="count(*)")
-    pairs = aggregate(combinations, PERSON_KEY, linhas="sum(linhas)", combinations="count(*)")
-    ids = aggregate(
-        pairs, ["id"], linhas="sum(linhas)", combinations="sum(combinations)", pairs="count(*)"
+    return project(
+        key_totals(rows, ROW_KEY, PERSON_KEY, ACCIDENT_KEY) if totals is None else totals,
+        "linhas", "ids_distintos", "pares_distintos", "combinacoes_distintas",
+        linhas_por_ocorrencia=ratio("linhas", "ids_distintos", 3),
     )
-    totals = aggregate(
-        ids,
-        linhas="coalesce(sum(linhas), 0)",
-        ids_distintos="count(id)",
-        pares_distintos="coalesce(sum(pairs), 0)",
-        combinacoes_distintas="coalesce(sum(combinations), 0)",
+
+
+def dates_and_ages(counts: DataFrame) -> DataFrame:
+    """The date formats and period that really occur, and how often age is a negative code.
+
+    ``counts`` are :func:`value_counts` that cover ``DATE_AND_AGE``.
+    """
+    values = project(
+        counts,
+        "frequencia",
+        day=f"IF(coluna = 'data_inversa', {trim_column('valor')}, NULL)",
+        age=f"IF(coluna = 'idade', {to_integer('valor')}, NULL)",
     )
-    return assign(totals, linhas_por_ocorrencia=ratio("linhas", "ids_distintos", 3))
 
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(frequencia) FILTER (WHERE {condition}), 0)"
 
-def dates_and_ages(rows: DataFrame) -> DataFrame:
-    """The date formats and period that really occur, and how often age is a negative code."""
-    read = read_fields(rows, ["data_inversa"])
-    values = project(read, day=trim_column("data_inversa"), age=to_integer("idade"))
     iso, day_first = matches("day", ISO_DATE), matches("day", DAY_FIRST_DATE)
     return aggregate(
         values,
-        formato_iso=f"count_if({iso})",
-        formato_br=f"count_if({day_first})",
-        outros=f"count(day) - count_if({iso}) - count_if({day_first})",
+        formato_iso=rows_where(iso),
+        formato_br=rows_where(day_first),
+        outros=rows_where(f"NOT ({iso} OR {day_first})"),
         minima_texto="min(day)",
         maxima_texto="max(day)",
-        idade_menos_um="count_if(age = -1)",
-        idade_outra_negativa="count_if(age < -1)",
+        idade_menos_um=rows_where("age = -1"),
+        idade_outra_negativa=rows_where("age < -1"),
     )
 
 
@@ -167,8 +209,9 @@ def key_conflicts(rows: DataFrame, k: int = 5) -> DataFrame:
     columns = ("id", *ACCIDENT_ATTRIBUTES)
     variants = read_fields(project(rows, *columns).distinct(), columns)
     verdicts = rollup.agreed_values(variants, ["id"], ACCIDENT_ATTRIBUTES)
+    verdicts = scratch.stage(project(verdicts, "id", "conflicts"))
     conflicts = project(verdicts, "id", coluna="explode(conflicts)")
-    groups = aggregate(project(rows, id=as_read("id")).distinct(), grupos="count(*)")
+    groups = aggregate(verdicts, grupos="count(*)")
     findings = union_all(
         project(groups, "grupos", coluna=f"explode({text_array(ACCIDENT_ATTRIBUTES)})"),
         leading_rows(conflicts, ["coluna"], ["id ASC NULLS LAST"], k),
@@ -197,27 +240,18 @@ def exact_duplicates(rows: DataFrame) -> DataFrame:
     )
 
 
-def victim_sum_inflation(rows: DataFrame) -> DataFrame:
-    """Each indicator summed over all rows, against the same sum with every person counted once."""
-    values = project(
-        rows,
-        "linha_origem",
-        **{name: as_read(name) for name in PERSON_KEY},
-        **{name: f"coalesce({to_integer(name)}, 0)" for name in INDICATORS},
-    )
-    pairs = aggregate(
-        values,
-        PERSON_KEY,
-        **{f"all_{name}": f"sum({name})" for name in INDICATORS},
-        **{f"once_{name}": f"min_by({name}, linha_origem)" for name in INDICATORS},
-    )
-    sums = {name: f"coalesce(sum({name}), 0)" for name in pairs.columns if name not in PERSON_KEY}
+def victim_sum_inflation(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Each indicator summed over all rows, against the same sum with every person counted once.
+
+    Pass the rows' :func:`key_totals` if they are at hand.
+    """
+    totals = key_totals(rows, PERSON_KEY) if totals is None else totals
     by_indicator = inline(
         struct(medida=literal(name), soma_ingenua=f"all_{name}", soma_por_pessoa=f"once_{name}")
         for name in INDICATORS
     )
-    totals = aggregate(pairs, pares="count(*)", **sums).selectExpr(by_indicator, "pares")
-    return assign(totals, fator="try_divide(soma_ingenua, soma_por_pessoa)")
+    sums = totals.selectExpr(by_indicator, "pares_distintos AS pares")
+    return assign(sums, fator="try_divide(soma_ingenua, soma_por_pessoa)")
 
 
 def fan_out(rows: DataFrame) -> DataFrame:

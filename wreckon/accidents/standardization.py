@@ -39,6 +39,7 @@ from wreckon.functions.text import (
 from wreckon.operators.joins import Lookup
 from wreckon.operators.profiling import melt
 from wreckon.schema import RAW_FIELDS
+from wreckon.sources import scratch
 
 LAYOUT = "tracado_via"
 MAX_AGE = 120
@@ -104,7 +105,10 @@ def category_rule(field: str) -> str:
 
 
 def audit(rows: DataFrame, config: Config) -> DataFrame:
-    """Every change that a cleaning step makes to a value, with the value before and after."""
+    """Every change that a cleaning step makes to a value, with the value before and after.
+
+    A dropped age also names its person, in ``pesid_origem``.
+    """
     steps = _field_steps(config)
     outcomes, step_changes, standard = {}, [], {}
     for place, field in enumerate(steps):
@@ -119,12 +123,14 @@ def audit(rows: DataFrame, config: Config) -> DataFrame:
     tidying = _change(f"{text_array(steps)}[place]", TIDY_RULE, "cell", "_tidied[place]")
     untidy_cells = f"slice(_tidied, {len(steps) + 1}, {len(steps)})"
     tidy_changes = f"transform({untidy_cells}, (cell, place) -> {tidying})"
-    traced = assign(_with_tidied_row(rows, list(steps)), id_origem=standard["id"], **outcomes)
+    origin = {"id_origem": standard["id"], "_person": standard["pesid"]}
+    traced = assign(_with_tidied_row(rows, list(steps)), **origin, **outcomes)
     changes = f"inline(array_compact(concat({tidy_changes}, {array(step_changes)})))"
     return project(
         traced.selectExpr("*", changes),
         "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
         "valor_anterior", "valor_posterior",
+        pesid_origem=f"IF(regra = {literal(AGE_RULE)}, _person, NULL)",
     )
 
 
@@ -139,15 +145,16 @@ def count_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def layout_labels(rows: DataFrame, config: Config) -> DataFrame:
-    """Each spelling of the road layout with its canonical label, worked out once per spelling."""
-    spellings = tidy_fields(aggregate(rows, [LAYOUT], linhas="count(*)"), [LAYOUT])
+def layout_labels(rows: DataFrame, config: Config, weight: str = "1L") -> DataFrame:
+    """Each spelling of the road layout with its canonical label; a row counts ``weight`` times."""
+    spellings = tidy_fields(aggregate(rows, [LAYOUT], linhas=f"sum({weight})"), [LAYOUT])
     labelled = project(
         aggregate(spellings, [LAYOUT], linhas="sum(linhas)"),
         original=LAYOUT,
         canonico=_canonical_layout(LAYOUT, config.category_maps.get(LAYOUT, {})),
         linhas="linhas",
-    ).where("canonico IS NOT NULL")
+    )
+    labelled = scratch.stage(labelled).where("canonico IS NOT NULL")
     variety = Lookup(aggregate(labelled, ["canonico"], grafias="count(*)"), ["canonico"])
     return variety.attach(labelled)
 
@@ -176,8 +183,20 @@ def unmapped_categories(rows: DataFrame, config: Config) -> DataFrame:
 def fields_for_review(rows: DataFrame) -> DataFrame:
     """A traceable copy of each impossible age; the row itself stays in use without it."""
     ages = tidy_fields(project(rows, "linha_origem", "id", "pesid", "idade"), ["idade"])
+    return _for_review(tidy_fields(ages.where(_impossible_age("idade")), ["id", "pesid"]))
+
+
+def audited_for_review(changes: DataFrame) -> DataFrame:
+    """:func:`fields_for_review`, read off an :func:`audit` that is already written."""
+    dropped = changes.where(f"regra = {literal(AGE_RULE)}")
+    return _for_review(
+        assign(dropped, id="id_origem", pesid="pesid_origem", idade="valor_anterior")
+    )
+
+
+def _for_review(ages: DataFrame) -> DataFrame:
     return project(
-        tidy_fields(ages.where(_impossible_age("idade")), ["id", "pesid"]),
+        ages,
         "linha_origem",
         "id",
         "pesid",

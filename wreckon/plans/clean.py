@@ -18,7 +18,8 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     """Write the ``base`` and its companion tables, and return the base.
 
     The companions are ``persons``, ``quarantine``, ``fields_for_review``, ``audit``,
-    ``layout_labels``, ``reconciliation``, ``before_after`` and ``class_composition``.
+    ``conversion_failures``, ``layout_labels``, ``reconciliation``, ``before_after`` and
+    ``class_composition``. The raw rows are read six times.
     """
     require_columns(rows, ("linha_origem", "arquivo_origem", *RAW_FIELDS), "the raw input")
     base, _ = concurrently(
@@ -77,35 +78,45 @@ def in_person_order(persons: DataFrame) -> DataFrame:
 
 
 def _write_changes(rows: DataFrame, config: Config, output: str) -> None:
-    write_tables(
-        output,
-        audit=standardization.audit(rows, config),
-        fields_for_review=standardization.fields_for_review(rows),
-        layout_labels=standardization.layout_labels(rows, config),
-    )
+    changes = write_table(standardization.audit(rows, config), f"{output}/audit")
+    write_table(standardization.audited_for_review(changes), f"{output}/fields_for_review")
 
 
 def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
-    summary, raw_quality = concurrently(
-        rows.sparkSession,
+    spark = rows.sparkSession
+    summary, counted, total_rows = concurrently(
+        spark,
         lambda: scratch.stage(cleaning.summarize(rows, config)),
-        lambda: scratch.stage(accounting.raw_quality(rows)),
-    )
-    held = cleaning.held_ids(summary)
-    written = write_tables(
-        output,
-        reconciliation=accounting.reconciliation(rows, config, summary),
-        persons=in_person_order(cleaning.persons(rows, config, held)),
-        quarantine=cleaning.quarantine(rows, config, held),
-        base=cleaning.to_base(summary, config),
+        lambda: scratch.stage(accounting.census(rows)),
+        rows.count,
     )
-    base = written["base"]
-    write_tables(
-        output,
-        before_after=accounting.before_after(raw_quality, written["reconciliation"], base, config),
-        class_composition=accounting.class_composition(base),
-    )
-    return base
+
+    def write_base_and_its_reports() -> DataFrame:
+        base = write_table(cleaning.to_base(summary, config), f"{output}/base")
+        write_tables(
+            output,
+            before_after=accounting.before_after(counted, base, config),
+            class_composition=accounting.class_composition(base),
+        )
+        return base
+
+    def write_routed_rows() -> None:
+        held = cleaning.held_ids(summary)
+        write_tables(
+            output,
+            persons=in_person_order(cleaning.persons(rows, config, held)),
+            quarantine=cleaning.quarantine(rows, config, held),
+        )
+
+    def write_accounts() -> None:
+        write_tables(
+            output,
+            reconciliation=accounting.reconciliation(counted, total_rows, config, summary),
+            conversion_failures=cleaning.conversion_failures(summary),
+            layout_labels=standardization.layout_labels(counted, config, weight="linhas"),
+        )
+
+    return concurrently(spark, write_base_and_its_reports, write_routed_rows, write_accounts)[0]
 
 
 def _describe_base(spark: SparkSession, config: Config, output: str) -> None:

@@ -1,9 +1,12 @@
 """Understand the raw rows before changing anything."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from wreckon.accidents import accounting, diagnosis
-from wreckon.config import Config
+from wreckon.accidents import diagnosis
+from wreckon.config import Config, RawField
+from wreckon.functions.sql import one_of
 from wreckon.session import concurrently
 from wreckon.sources import files, scratch
 from wreckon.sources.tables import records, require_columns, write_tables
@@ -15,6 +18,7 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     """Write ``columns.json``, ``column_profile``, ``category_frequencies`` and ``summary.json``.
 
     Returns the column profile. If the input lacks a field, only the column comparison is written.
+    The raw rows are read four times.
     """
     spark, dictionary = rows.sparkSession, config.dictionary
     expected = [field.name for field in dictionary]
@@ -24,25 +28,41 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     })
     require_columns(rows, ("linha_origem", *expected), "the raw input")
 
-    def write_profiles() -> dict[str, DataFrame]:
-        counts = scratch.stage(diagnosis.value_counts(rows, dictionary))
-        return write_tables(
-            output,
-            column_profile=diagnosis.column_profile(rows, dictionary, counts),
-            category_frequencies=diagnosis.category_frequencies(counts, rows.count()),
-        )
-
-    written, summary = concurrently(spark, write_profiles, lambda: _summary(rows))
+    (profile, dates), keyed, conflicts = concurrently(
+        spark,
+        lambda: _profile_cells(rows, dictionary, output),
+        lambda: _keyed_sections(rows),
+        lambda: records(diagnosis.key_conflicts(rows), by="coluna"),
+    )
+    summary = keyed | {"conflitos_de_chave": conflicts, "datas_e_idades": dates}
     files.write_json(spark, f"{output}/summary.json", summary)
-    return written["column_profile"]
+    return profile
+
+
+def _profile_cells(
+    rows: DataFrame, dictionary: Sequence[RawField], output: str
+) -> tuple[DataFrame, dict]:
+    labelled = diagnosis.categorical(dictionary)
+    counted = sorted({*labelled, *diagnosis.DATE_AND_AGE})
+    counts = scratch.stage(diagnosis.value_counts(rows, counted))
+    labels = counts.where(one_of("coluna", labelled))
+    written, (dates,) = concurrently(
+        rows.sparkSession,
+        lambda: write_tables(
+            output,
+            column_profile=diagnosis.column_profile(rows, dictionary, counts, counted),
+            category_frequencies=diagnosis.category_frequencies(labels, rows.count()),
+        ),
+        lambda: records(diagnosis.dates_and_ages(counts)),
+    )
+    return written["column_profile"], dates
 
 
-def _summary(rows: DataFrame) -> dict:
-    sections = {
-        "granularidade": lambda: records(diagnosis.grain(rows))[0],
-        "duplicatas_exatas": lambda: records(accounting.count_repeats(rows))[0],
-        "conflitos_de_chave": lambda: records(diagnosis.key_conflicts(rows), by="coluna"),
-        "somas_de_vitimas": lambda: records(diagnosis.victim_sum_inflation(rows)),
-        "datas_e_idades": lambda: records(diagnosis.dates_and_ages(rows))[0],
+def _keyed_sections(rows: DataFrame) -> dict:
+    figures = diagnosis.key_totals(rows).toArrow()
+    totals = rows.sparkSession.createDataFrame(figures)
+    return {
+        "granularidade": records(diagnosis.grain(rows, totals))[0],
+        "duplicatas_exatas": figures.select(["grupos", "duplicatas"]).to_pylist()[0],
+        "somas_de_vitimas": records(diagnosis.victim_sum_inflation(rows, totals)),
     }
-    return dict(zip(sections, concurrently(rows.sparkSession, *sections.values())))

@@ -56,7 +56,8 @@ def standardize_rows(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every value that cleaning changes, with its rule, before and after."""
     data = Dataset(spark, folder)
-    return write_table(standardization.audit(data.raw_rows(), data.config), data.output("audit"))
+    changes = standardization.audit(data.raw_rows(), data.config)
+    return write_table(changes, data.output("audit")).drop("pesid_origem")
 
 
 def change_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,8 @@ def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw rows are dropped as repeats, quarantined and kept."""
     data = Dataset(spark, folder)
     rows = data.raw_rows()
-    return accounting.reconciliation(rows, data.config, cleaning.summarize(rows, data.config))
+    summary = cleaning.summarize(rows, data.config)
+    return accounting.reconciliation(accounting.census(rows), rows.count(), data.config, summary)
 
 
 def accident_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +129,12 @@ def accident_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return project(cleaning.with_calendar(kept), "id", *cleaning.CALENDAR_COLUMNS)
 
 
+def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date, time or number of a kept accident that cannot be read, with its original text."""
+    data = Dataset(spark, folder)
+    return cleaning.conversion_failures(cleaning.attributes(data.raw_rows(), data.config))
+
+
 def weekday_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """Which recorded weekdays contradict which dates, and in how many accidents."""
     data = Dataset(spark, folder)
@@ -161,12 +169,8 @@ def cleaning_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of the raw rows beside those of the cleaned base."""
     data = Dataset(spark, folder)
     rows = data.raw_rows()
-    return accounting.before_after(
-        accounting.raw_quality(rows),
-        accounting.count_repeats(rows),
-        cleaning.conditions(rows, data.config),
-        data.config,
-    )
+    base = cleaning.conditions(rows, data.config)
+    return accounting.before_after(accounting.census(rows), base, data.config)
 
 
 def cell_changes(spark: SparkSession, folder: str) -> DataFrame:

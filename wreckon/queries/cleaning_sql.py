@@ -80,6 +80,18 @@ FROM {long_form("standard", ACCIDENT_ATTRIBUTES)} WHERE id IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT valor) > 1
 """
 
+_CONVERTED = ("data_inversa", "horario", "br", "km", "latitude", "longitude")
+
+CONVERSION_FAILURES = f"""
+{_CLEANING}, converted AS (SELECT * REPLACE (br::VARCHAR AS br) FROM base)
+SELECT id, coluna, original.valor AS valor_original,
+       CASE coluna WHEN 'data_inversa' THEN 'data invalida' WHEN 'horario' THEN 'horario invalido'
+                   WHEN 'br' THEN 'inteiro ilegivel' ELSE 'numero ilegivel' END AS motivo
+FROM {long_form("accidents", _CONVERTED)} AS original
+JOIN {long_form("converted", _CONVERTED)} AS result USING (id, coluna)
+WHERE original.valor IS NOT NULL AND result.valor IS NULL
+"""
+
 WEEKDAY_DIVERGENCES = f"""
 {_CLEANING}
 SELECT dia_semana, dia_semana_calculado, count(*) AS ocorrencias, min(id) AS exemplo_id

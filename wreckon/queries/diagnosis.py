@@ -17,14 +17,15 @@ def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of each categorical field, with its frequency and share."""
     data = Dataset(spark, folder)
     rows = data.raw_rows()
-    counts = diagnosis.value_counts(rows, data.config.dictionary)
+    counts = diagnosis.value_counts(rows, diagnosis.categorical(data.config.dictionary))
     return diagnosis.category_frequencies(counts, rows.count())
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten commonest values of each categorical field, and how many values it has."""
     data = Dataset(spark, folder)
-    return diagnosis.top_categories(diagnosis.value_counts(data.raw_rows(), data.config.dictionary))
+    fields = diagnosis.categorical(data.config.dictionary)
+    return diagnosis.top_categories(diagnosis.value_counts(data.raw_rows(), fields))
 
 
 def grain_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,8 @@ def format_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The date formats and period of the raw rows, and their negative ages."""
-    return diagnosis.dates_and_ages(Dataset(spark, folder).raw_rows())
+    cells = diagnosis.raw_cells(Dataset(spark, folder).raw_rows(), diagnosis.DATE_AND_AGE)
+    return diagnosis.dates_and_ages(cells.selectExpr("*", "1L AS frequencia"))
 
 
 def key_conflict_profile(spark: SparkSession, folder: str) -> DataFrame:
