@@ -16,6 +16,7 @@ from wreckon.mining.tree import Tree
 from wreckon.operators.joins import union_all
 from wreckon.schema import CLASSES
 from wreckon.session import concurrently
+from wreckon.sources import scratch
 from wreckon.sources.tables import records, small_table
 
 DEPTHS = (3, 4, 5, 6, 8, 10)
@@ -45,7 +46,7 @@ class HoldOut:
 
     def __init__(self, examples: DataFrame, inputs: Sequence[str]):
         self.spark = examples.sparkSession
-        split = split_examples(examples)
+        split = scratch.stage(split_examples(examples))
         _, self.profiles = concurrently(
             self.spark,
             lambda: require_disjoint(split),

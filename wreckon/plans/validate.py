@@ -6,15 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.functions.sql import aggregate, assign, constant, project
+from wreckon.functions.sql import aggregate, assign, constant, literal, project
 from wreckon.operators.joins import union_all
+from wreckon.operators.ranking import leading_rows
 from wreckon.session import concurrently
 from wreckon.sources import delimited, scratch
 from wreckon.sources.raw_files import number_in_file_order
 from wreckon.sources.tables import require_columns, small_table, write_table
 from wreckon.validation import exports, gate
-from wreckon.validation.audit import Audit
-from wreckon.validation.rules import FAILED, Rulebook
+from wreckon.validation.audit import EXAMPLES_PER_RULE, Audit
+from wreckon.validation.rules import FAILED, THIN_CLASS, Rulebook
 
 _FIGURES = (
     "linhas_entrada", "duplicatas_removidas", "linhas_quarentena", "linhas_mantidas",
@@ -34,27 +35,36 @@ class Validation(NamedTuple):
 
 
 def run(drafts: DataFrame, manifests: DataFrame, book: Rulebook, output: str) -> Validation:
-    """Write ``rules`` with up to five examples each, ``verdicts`` and ``before_after``."""
+    """Write ``rules`` with up to five examples each, ``verdicts`` and ``before_after``.
+
+    The drafts are read at most three times: for the rules, for their ids, and for repeated ids.
+    """
     require_columns(drafts, ("linha", "lote"), "the table of drafts")
     require_columns(manifests, ("lote", "cabecalho", "reconciliar", *_FIGURES), "the manifests")
     audit = Audit(drafts, book, scope=["lote"])
+    findings = audit.findings(**exports.row_measures(book.readings))
+    figures = exports.compare_figures(manifests, findings.where("digest IS NOT NULL"))
+    thin = audit.class_support(findings).where(f"support < {book.limits.min_class_support}")
+    thin_classes = project(
+        leading_rows(thin, ["lote"], ["label"], EXAMPLES_PER_RULE),
+        "lote",
+        regra=literal(THIN_CLASS),
+        valores="array(label, string(support))",
+    )
 
     def write_rules() -> Validation:
-        findings = audit.findings()
         tallies, examples = concurrently(
             drafts.sparkSession,
             lambda: scratch.stage(audit.tallies(findings)),
             lambda: scratch.stage(audit.examples(findings).drop("violacoes")),
         )
         results = exports.all_rules(manifests, tallies, book)
-        explained = _explained(results, examples, manifests, book)
+        explained = _explained(results, union_all(examples, thin_classes), manifests, book)
         rules = write_table(explained, f"{output}/rules")
         return Validation(rules, write_table(gate.verdicts(rules, ["lote"]), f"{output}/verdicts"))
 
     validation, _ = concurrently(
-        drafts.sparkSession,
-        write_rules,
-        lambda: write_table(exports.before_after(manifests, drafts), f"{output}/before_after"),
+        drafts.sparkSession, write_rules, lambda: write_table(figures, f"{output}/before_after")
     )
     return validation
 
@@ -66,10 +76,12 @@ def run_on_files(
     output: str,
     reconciliation: Mapping[str, int] | None = None,
     multiline: bool = True,
+    diagnosis: Mapping | None = None,
 ) -> Validation:
     """Audit the delimited file, or folder of part files, at ``path`` as a single export.
 
     ``reconciliation`` is the cleaner's account of its rows; without it that rule does not apply.
+    ``diagnosis`` is the summary of the raw rows, which adds their ids and deaths to the comparison.
     """
     declared = reconciliation or {}
     manifest = {
@@ -82,6 +94,11 @@ def run_on_files(
         "linhas_mantidas": declared.get("mantidas"),
         "ocorrencias_declaradas": declared.get("ocorrencias"),
     }
+    if diagnosis:
+        (deaths,) = (sums for sums in diagnosis["somas_de_vitimas"] if sums["medida"] == "mortos")
+        manifest["ids_brutos"] = diagnosis["granularidade"]["ids_distintos"]
+        manifest["mortos_por_linha"] = deaths["soma_ingenua"]
+        manifest["mortos_por_pessoa"] = deaths["soma_por_pessoa"]
     figures = ", ".join(f"{name} BIGINT" for name in _FIGURES)
     ddl = f"lote BIGINT, cabecalho STRING, reconciliar BOOLEAN, {figures}"
     cells = number_in_file_order(delimited.read_cells(spark, path, book.cells, multiline), "linha")

@@ -73,18 +73,21 @@ class Audit:
             counts.append(self._total(self._repeats.copies(), REPEATED_ROW, "sum(copies)"))
         if THIN_CLASS in self.book.rules:
             thin = f"count_if(support < {self.book.limits.min_class_support})"
-            counts.append(self._total(self._class_support(), THIN_CLASS, thin))
+            counts.append(self._total(self.class_support(findings), THIN_CLASS, thin))
         by_mark = "map_from_entries(collect_list(struct(mark, n)))"
         return aggregate(union_all(*counts), self.scope, tallies=by_mark)
 
-    def findings(self) -> DataFrame:
+    def findings(self, **measures: str) -> DataFrame:
         """The marks of all rows, with the ``cells`` of those that offend, written to scratch space.
 
         Pass this to :meth:`tallies` and :meth:`examples` to evaluate the rules just once for both.
+        Any further ``measures`` of each row are taken in the same scan. A row with a repeated id
+        occurs a second time, with null measures.
         """
+        measures |= {"label": self._eligible_class()}
         parts = concurrently(
             self.cells.sparkSession,
-            lambda: scratch.stage(self._evidence(self._marked())),
+            lambda: scratch.stage(self._evidence(self._marked(), **measures)),
             lambda: scratch.stage(self._evidence(self._repeat_marks())),
         )
         return union_all(*parts)
@@ -130,6 +133,11 @@ class Audit:
         shown = ("regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes")
         return first.selectExpr(*self.scope, *shown)
 
+    def class_support(self, findings: DataFrame | None = None) -> DataFrame:
+        """Per file and class ``label``, its ``support`` among the rows that are fit for training."""
+        rows = assign(self.cells, label=self._eligible_class()) if findings is None else findings
+        return aggregate(rows.where("label IS NOT NULL"), [*self.scope, "label"], support="count(*)")
+
     def _marked(self) -> DataFrame:
         return self.book.mark(spread(self.cells))
 
@@ -144,15 +152,14 @@ class Audit:
         broken = names_where({REPEATED_ID: "TRUE", REPEATED_ROW: "copia_integral"})
         return assign(self._repeats.flagged_rows(), regras=broken, counters=text_array(()))
 
-    def _evidence(self, marked: DataFrame) -> DataFrame:
+    def _evidence(self, marked: DataFrame, **measures: str) -> DataFrame:
         cells = each(array(map(quoted, self.book.cells)), lambda cell: f"coalesce({cell}, '')")
         kept = (*self.scope, "linha", "regras", "counters")
-        return project(marked, *kept, cells=f"IF(size(regras) > 0, {cells}, NULL)")
+        return project(marked, *kept, cells=f"IF(size(regras) > 0, {cells}, NULL)", **measures)
 
-    def _class_support(self) -> DataFrame:
-        eligible = self.cells.where(self.book.counters[ELIGIBLE_ROWS])
-        classes = project(eligible, *self.scope, label=f"coalesce({CLASS_COLUMN}, '')")
-        return aggregate(classes, [*self.scope, "label"], support="count(*)")
+    def _eligible_class(self) -> str:
+        eligible = self.book.counters.get(ELIGIBLE_ROWS, "FALSE")
+        return f"IF({eligible}, coalesce({CLASS_COLUMN}, ''), NULL)"
 
     def _total(self, groups: DataFrame, mark: str, measure: str) -> DataFrame:
         return assign(aggregate(groups, self.scope, n=measure), mark=literal(mark))

@@ -152,18 +152,25 @@ def all_rules(manifests: DataFrame, tallies: DataFrame, book: Rulebook) -> DataF
     return assign(results, pct_violacoes=f"coalesce({share}, 0)")
 
 
+def row_measures(readings: Readings) -> dict[str, str]:
+    """What :func:`compare_figures` needs to know of each row, once ``readings`` are added to it."""
+    return {
+        "digest": duplicates.digest(BASE_COLUMNS),
+        "deaths": readings.integer("qtd_mortos"),
+        "empties": " + ".join(f"int({is_empty(name)})" for name in BASE_COLUMNS),
+        "id": "coalesce(id, '')",
+    }
+
+
 def before_after(manifests: DataFrame, drafts: DataFrame) -> DataFrame:
     """Each sender's figures for the raw data beside measurements of the file delivered."""
     readings = Readings()
-    deaths = readings.integer("qtd_mortos")
-    rows = project(
-        readings.add_to(drafts),
-        "lote",
-        id="coalesce(id, '')",
-        digest=duplicates.digest(BASE_COLUMNS),
-        deaths=deaths,
-        empties=" + ".join(f"int({is_empty(name)})" for name in BASE_COLUMNS),
-    )
+    measures = row_measures(readings)
+    return compare_figures(manifests, project(readings.add_to(drafts), "lote", **measures))
+
+
+def compare_figures(manifests: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`before_after`, from ``rows`` that hold their ``lote`` and :func:`row_measures`."""
     sums = {name: f"sum({name})" for name in ("deaths", "empties")}
     versions = aggregate(rows, ["lote", "id", "digest"], lines="count(*)", **sums)
     ids = aggregate(versions, ["lote", "id"], lines="sum(lines)", versions="count(*)", **sums)

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from wreckon.config import Config
 from wreckon.errors import RejectedBase
 from wreckon.functions.sql import aggregate, case, literal, one_of
+from wreckon.sources.tables import small_table
 from wreckon.validation.audit import Audit
+from wreckon.validation.exports import header_rules
 from wreckon.validation.rules import (
     CRITICAL,
     FAILED,
@@ -77,5 +80,13 @@ def enforce(cells: DataFrame, book: Rulebook) -> Row:
     return outcome
 
 
+def enforce_header(header: str, config: Config) -> None:
+    """Raise if the header line of an export breaks a critical rule, as an exported index does."""
+    manifest = small_table(config.spark, [{"cabecalho": header}], "lote BIGINT, cabecalho STRING")
+    (outcome,) = decision(header_rules(manifest, config)).collect()
+    if not outcome.liberada:
+        raise RejectedBase(outcome.regras_criticas)
+
+
 def _rules_where(condition: str) -> str:
     return f"sort_array(collect_list(IF({condition}, regra, NULL)))"

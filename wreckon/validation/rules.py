@@ -61,13 +61,11 @@ ROWS, DATED_ROWS, ELIGIBLE_ROWS = "rows", "dated rows", "eligible rows"
 
 @dataclass(frozen=True)
 class Limits:
-    """The thresholds of the cross-field rules. Without an ``audit_day``, today is used."""
+    """The thresholds that the contract does not hold. Without an ``audit_day``, today is used."""
 
     audit_day: date | None = None
     period: tuple[date, date] = (date(2025, 1, 1), date(2025, 12, 31))
     min_km: float = 0.1
-    latitudes: tuple[int, int] = (-34, 6)
-    longitudes: tuple[int, int] = (-75, -32)
     min_class_support: int = 30
 
 
@@ -224,8 +222,14 @@ class Rulebook:
                 "estado_fisico_nao_informado", "veiculos",
             )
         )
-        km, latitude, longitude = map(self.readings.number, ("km", "latitude", "longitude"))
-        (south, north), (west, east) = self.limits.latitudes, self.limits.longitudes
+        km = self.readings.number("km")
+        abroad = [
+            f"{self.readings.number(column.name)} {beyond} {literal(bound)}"
+            for column in self.config.columns
+            if column.name in ("latitude", "longitude")
+            for beyond, bound in (("<", column.minimum), (">", column.maximum))
+            if bound is not None
+        ]
         outcomes = f"{unhurt} + {light} + {serious} + {dead} + {unknown}"
         yield self._rule(
             "X301",
@@ -255,10 +259,7 @@ class Rulebook:
         )
         yield self._rule("X313", "An accident has a vehicle.", f"{vehicles} < 1")
         yield self._rule(
-            "X314",
-            "Coordinates lie inside the country.",
-            f"{latitude} < {south} OR {latitude} > {north} "
-            f"OR {longitude} < {west} OR {longitude} > {east}",
+            "X314", "Coordinates lie inside the country.", " OR ".join(abroad) or "FALSE"
         )
 
     def _derived_rules(self) -> Iterator[Rule]:
