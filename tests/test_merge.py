@@ -27,10 +27,24 @@ def test_deliveries_in_any_order_and_repeated_equal_a_rebuild(spark, config, awk
     again = store.add_deliveries(rows.where("linha_origem < 1000"))
 
     assert set(actions(again).values()) == {"inalterada", "retida"}
+    assert store.tables.next_version == 2 and store.tables.read("raw").count() == rows.count()
     assert_same_rows(rows_of(store.base()), run_sql(cleaning_sql.CLEAN_BASE, awkward))
     assert_same_rows(rows_of(store.quarantine()), run_sql(cleaning_sql.QUARANTINED_ROWS, awkward))
 
 
+def test_a_merge_opens_only_the_id_range_that_it_touches(spark, config, tmp_path):
+    store = AccidentStore(spark, config, str(tmp_path))
+    old = [raw_row(id=name) for name in ("5", "6", "7000001", "not a number")]
+    store.add_deliveries(frame(spark, "accident_rows", numbered(old)))
+    # The other ranges are corrupted on purpose, so that any read of them fails.
+    elsewhere = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != "_range=0"]
+    for path in elsewhere:
+        path.write_bytes(b"not Parquet")
+
+    late = frame(spark, "accident_rows", numbered([raw_row(id="5", pesid="2")], start=100))
+    assert len(elsewhere) >= 6 and actions(store.add_deliveries(late)) == {"5": "atualizada"}
+
+
 def test_revisions_move_accidents_between_base_and_quarantine(spark, config, tmp_path, monkeypatch):
     def conflicting(accident):
         return [raw_row(id=accident, uf="MG"), raw_row(id=accident, uf="SP")]

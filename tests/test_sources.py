@@ -14,8 +14,8 @@ from wreckon.operators.joins import Lookup
 from wreckon.plans import export, ingest
 from wreckon.queries import cleaning
 from wreckon.schema import BASE_COLUMNS, RAW_FIELDS
-from wreckon.session import settings
-from wreckon.sources import delimited, raw_files, scratch
+from wreckon.session import concurrently, settings
+from wreckon.sources import delimited, files, raw_files, scratch
 from wreckon.sources.tables import read_table, small_table
 from wreckon.sources.versioned import VersionedTables
 
@@ -165,6 +165,35 @@ def test_versions_replace_and_delete_by_key_and_survive_compaction(spark, tmp_pa
         opened().write(0, "keys", spark.range(1))
 
 
+def test_a_long_lived_writer_compacts_busy_ranges_and_releases_only_its_own_files(spark, tmp_path):
+    def opened():
+        return VersionedTables(spark, str(tmp_path), ["key"], ["items"], "key DIV 10", compact_after=2)
+
+    def put(store, *keys):
+        rows = ({"key": key, "item": store.next_version} for key in keys)
+        store.write(store.next_version, "items", small_table(spark, rows, "key INT, item INT"))
+        store.commit(store.next_version)
+
+    put(opened(), 1, 11)
+    store = opened()
+    for keys in ([1, 21], [2], [1], [], [1], [1]):
+        put(store, *keys)
+    assert {(row["key"], row["item"]) for row in rows_of(opened().read("items"))} == {
+        (1, 6), (2, 2), (11, 0), (21, 1)
+    }
+    assert {(path.parts[-3][9:], path.name) for path in tmp_path.glob("*/items/_range=*")} == {
+        ("0-update", "_range=0"), ("0-update", "_range=1"), ("1-update", "_range=2"),
+        ("5-whole", "_range=0"), ("6-update", "_range=0"),
+    }
+
+
+def test_a_block_releases_the_scratch_that_it_made_in_any_thread(spark):
+    earlier = scratch.stage(spark.range(3))
+    with scratch.released_afterwards(spark):
+        (made,) = concurrently(spark, lambda: scratch.stage(spark.range(3)).inputFiles())
+    assert made and not any(files.exists(spark, path) for path in made) and earlier.count() == 3
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.stage(spark.range(3)).inputFiles())

@@ -91,6 +91,23 @@ def test_a_batch_that_dies_before_its_commit_is_invisible_and_redone(
     assert_same_rows(after, run_sql(operations_sql.DAILY_SEVERITY, awkward))
 
 
+def test_the_accident_stream_keeps_no_scratch_of_its_batches(spark, config, awkward, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("wreckon-*/*"))
+    deliver(awkward, "accident_rows", tmp_path / "inbox", [0, 1, 2])
+    arrivals = Arrivals(f"{tmp_path}/inbox", files_per_batch=1)
+    result = accidents.upsert_accidents(spark, arrivals, config, f"{tmp_path}/output")
+    in_use = {Path(path).parent.name for path in result.inputFiles()}
+    assert {folder.name for folder in set(shared.glob("wreckon-*/*")) - before} <= in_use
+
+
+def test_rows_that_do_not_name_their_file_stop_the_profile(spark, config, awkward, tmp_path):
+    unnamed = pq.read_table(f"{awkward}/accident_rows.parquet").drop_columns("arquivo_origem")
+    pq.write_table(unnamed, tmp_path / "rows.parquet")
+    with pytest.raises(StreamingQueryException, match="arquivo_origem"):
+        monitors.profile_deliveries(spark, Arrivals(f"{tmp_path}/rows.parquet"), config, f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_nothing_has_arrived_yet(spark, config, tmp_path, stream):
     (tmp_path / "inbox").mkdir()

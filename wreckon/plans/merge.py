@@ -7,24 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.accidents import cleaning
 from wreckon.accidents.standardization import with_accident_id
 from wreckon.config import Config
+from wreckon.errors import InputError
 from wreckon.functions.sql import aggregate, assign, case, project, quoted
+from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup, union_all
 from wreckon.schema import CLASS_COLUMN, RAW_FIELDS
 from wreckon.session import concurrently
 from wreckon.sources import scratch
 from wreckon.sources.tables import require_columns
-from wreckon.sources.versioned import VersionedTables
+from wreckon.sources.versioned import VersionedTables, number_ranges
+
+# Ids are given out in sequence, so a delivery lies in few ranges. One holds a few GB of raw text.
+ACCIDENT_RANGES = number_ranges("accident", 1_000_000)
 
 _KEY = ["accident"]
+_TABLES = ("changes", "raw", "base", "quarantine")
 _REPORTED = (CLASS_COLUMN, "qtd_pessoas", "qtd_feridos", "qtd_mortos")
 
 
 class AccidentStore:
     """A base, its quarantine and the raw rows behind both, replaced together accident by accident.
 
-    A merge cleans and writes only the accidents that it touches, and becomes visible at once or
-    not at all. The base therefore always equals a full rebuild, no id is ever both kept and
-    quarantined, and a stopped merge can be run again.
+    A merge reads only the id ranges that it touches, writes only its own accidents, and becomes
+    visible at once or not at all. The base therefore always equals a full rebuild, no id is ever
+    both kept and quarantined, and a stopped merge can be run again.
 
     Merges return one row per touched ``id`` with its ``acao`` and the structs ``antes`` and
     ``depois``, which are null where the accident is not in the base.
@@ -33,7 +39,7 @@ class AccidentStore:
     def __init__(self, spark: SparkSession, config: Config, folder: str):
         self.spark = spark
         self.config = config
-        self.tables = VersionedTables(spark, folder, _KEY, ("changes", "raw", "base", "quarantine"))
+        self.tables = VersionedTables(spark, folder, _KEY, _TABLES, ACCIDENT_RANGES)
 
     def base(self) -> DataFrame:
         """The current clean base."""
@@ -44,17 +50,27 @@ class AccidentStore:
         return self.tables.read("quarantine").drop("accident")
 
     def add_deliveries(self, rows: DataFrame) -> DataFrame:
-        """Add raw rows to those known of their accidents; the first call fills the store."""
+        """Add raw rows to those known of their accidents; the first call fills the store.
+
+        ``linha_origem`` orders rows across all deliveries, so a number that is stored with other
+        content is an :class:`InputError`. Rows that are already stored are not stored again.
+        """
         arrived = self._keyed(rows)
         if self.tables.next_version == 0:
             return self._replace(arrived, touched=None)
         touched = Lookup(arrived.select(_KEY).distinct(), _KEY)
-        return self._replace(union_all(self.tables.read("raw", touched), arrived), touched)
+        fresh = self._not_yet_stored(arrived)
+        if fresh.isEmpty():
+            ids, base = project(touched.table, id="accident"), self.tables.read("base", touched)
+            return self._changes(ids, base, touched).where("id IS NOT NULL")
+        return self._replace(union_all(self.tables.read("raw", touched), fresh), touched)
 
     def apply_revisions(self, revisions: DataFrame) -> DataFrame:
         """Replace all raw rows of each revised accident by its most recently received version."""
         require_columns(revisions, ["recebido_em"], "the table of revisions")
         versions = self._keyed(revisions, "recebido_em").where("accident IS NOT NULL")
+        if not versions.where("recebido_em IS NULL").isEmpty():
+            raise InputError("revisions without recebido_em cannot be put in order")
         touched = Lookup(aggregate(versions, _KEY, latest="max(recebido_em)"), _KEY)
         latest = touched.attach(versions).where("recebido_em = latest")
         current = latest.drop("recebido_em", "latest")
@@ -64,14 +80,32 @@ class AccidentStore:
         require_columns(rows, ("linha_origem", *RAW_FIELDS), "the raw input")
         return with_accident_id(project(rows, "linha_origem", *RAW_FIELDS, *extra), self.config)
 
+    def _not_yet_stored(self, arrived: DataFrame) -> DataFrame:
+        """Compare with the stored rows of the same numbers, if the numbering does not just go on."""
+        first, last = arrived.selectExpr("min(linha_origem)", "max(linha_origem)").first()
+        if first is None or first > self.tables.notes.get("last_line", first - 1):
+            return arrived
+        content = duplicates.digest(RAW_FIELDS)
+        stored = self.tables.read("raw").where(f"linha_origem BETWEEN {first}L AND {last}L")
+        stored = aggregate(stored, ["linha_origem"], stored=f"collect_set({content})")
+        compared = Lookup(stored, ["linha_origem"]).attach(arrived, "left")
+        if clash := compared.where(f"NOT array_contains(stored, {content})").first():
+            raise InputError(
+                f"line {clash.linha_origem} is already stored with other content;"
+                " ingest a later delivery with --after, so that the numbering goes on"
+            )
+        return compared.where("stored IS NULL").drop("stored")
+
     def _replace(self, rows: DataFrame, touched: Lookup | None) -> DataFrame:
         """Make ``rows`` the only raw rows of their accidents; a new store has no ``touched``."""
         version = self.tables.next_version
         store_raw = partial(self.tables.write, version, "raw", rows)
         if touched:
-            changes = self._clean(version, store_raw(), touched)
+            changes = self._clean(version, raw := store_raw(), touched)
         else:
-            _, changes = concurrently(self.spark, store_raw, partial(self._clean, version, rows))
+            raw, changes = concurrently(self.spark, store_raw, partial(self._clean, version, rows))
+        (last,) = raw.selectExpr("coalesce(max(linha_origem), 0)").first()
+        self.tables.notes["last_line"] = max(last, self.tables.notes.get("last_line", last))
         self.tables.commit(version)
         return changes.where("id IS NOT NULL").drop("accident")
 

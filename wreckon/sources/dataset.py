@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.config import Config
-from wreckon.session import tune
 from wreckon.sources import scratch
 from wreckon.sources.tables import read_table
 
@@ -12,7 +11,7 @@ class Dataset:
     """The tables in ``folder``, each a Parquet file or folder named ``NAME.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.config = Config(spark, self.folder)
 

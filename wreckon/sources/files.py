@@ -1,13 +1,35 @@
 """Listings and small documents on any file system that the session can reach (HDFS, S3, local)."""
 
 import json
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from wreckon.errors import InputError
 
 
+class Entry(NamedTuple):
+    """A file: its URI, its size in bytes, and when it was last changed, in epoch milliseconds."""
+
+    uri: str
+    size: int
+    changed: int
+
+
+def listing(spark: SparkSession, pattern: str) -> list[Entry]:
+    """All files at or under the paths that match a glob pattern, hidden ones too, in name order."""
+    system, location = _locate(spark, pattern)
+    pending, found = list(system.globStatus(location) or ()), []
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending += system.listStatus(status.getPath())
+        else:
+            uri = spark._jvm.org.apache.hadoop.fs.Path(status.getPath().toString()).toUri()
+            found.append(Entry(uri.toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, location = _locate(spark, pattern)
@@ -39,6 +61,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.errors import InputError
+from wreckon.sources import files
 from wreckon.sources.tables import write_table
 
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("folders_to_release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -28,7 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses, below this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/wreckon-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/wreckon-{application}/{label}-{uuid.uuid4().hex}"
+    _TO_RELEASE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that a block makes, when it ends; nothing may read them later."""
+    token = _TO_RELEASE.set(made := [])
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in made:
+            files.delete(spark, folder)
 
 
 def stage(frame: DataFrame) -> DataFrame:

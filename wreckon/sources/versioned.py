@@ -1,19 +1,27 @@
-"""Parquet tables that are updated by key without rewriting the keys that did not change."""
+"""Parquet tables that are updated by key without reading or rewriting the other key ranges."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wreckon.errors import InputError
 from wreckon.functions.sql import aggregate, assign
-from wreckon.operators.joins import Lookup, union_all
+from wreckon.operators.joins import Lookup
 from wreckon.sources import files
-from wreckon.sources.tables import write_table
+from wreckon.sources.tables import small_table, write_table
 
-_MARKER = "_COMMITTED"
+MAX_RANGES = 2**16
+
+_MANIFEST, _MARKER = "_manifest.json", "_COMMITTED"
 _UPDATE, _WHOLE = "update", "whole"
 
 
+def number_ranges(key: str, width: int) -> str:
+    """SQL that puts ``width`` consecutive numbers in a range, and all other keys in a further one."""
+    return f"coalesce(try_cast({key} AS BIGINT) DIV {width}, -1)"
+
+
 class VersionedTables:
     """A few tables in ``folder`` that share their ``keys`` and change together.
 
@@ -22,8 +30,11 @@ class VersionedTables:
     another table deletes it there. A version counts only once its marker file exists, so a stopped
     writer leaves nothing visible and can simply write that version again.
 
-    Every ``compact_after`` versions the tables are also written whole, which bounds the work of a
-    reader. Nothing is ever deleted. There must be only one writer at a time.
+    Rows are stored by ``key_range``, an integer expression of the keys that is fixed by the first
+    version. Readers open only the ranges of the keys that they ask for, and a range that lies in
+    more than ``compact_after`` versions is written whole. What this object itself wrote and has
+    since superseded it deletes one commit later, which leaves running readers time to finish.
+    There must be only one writer at a time.
     """
 
     def __init__(
@@ -32,6 +43,7 @@ class VersionedTables:
         folder: str,
         keys: Sequence[str],
         tables: Sequence[str],
+        key_range: str = "0",
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -39,65 +51,117 @@ class VersionedTables:
         self.keys = tuple(keys)
         self.tables = tuple(tables)
         self.compact_after = compact_after
-        self._live: list[str] = []
+        self.next_version = 0
+        self.notes: dict = {}
+        self._key_range = f"int(pmod({key_range}, {MAX_RANGES}))"
+        self._schemas: dict[str, str] = {}
+        self._live: dict[int, list[str]] = {}
+        self._stored: dict[str, dict[str, list[int]]] = {}
+        self._own: dict[str, set[int]] = {}
         for marker in files.matching(spark, f"{folder}/*/{_MARKER}"):
-            self._register(marker.split("/")[-2])
-
-    @property
-    def next_version(self) -> int:
-        """One more than the latest committed version; 0 if there is none."""
-        return _version(self._live[-1]) + 1 if self._live else 0
+            part = marker.split("/")[-2]
+            self._register(part, files.read_json(spark, f"{folder}/{part}/{_MANIFEST}"))
 
     def read(self, table: str, only: Lookup | None = None) -> DataFrame:
-        """The current rows of a table, or ``only`` those of some keys.
-
-        Those keys are selected in the scan, so all further work grows with them and not with the
-        table.
-        """
-        if not self._live:
+        """The current rows of a table, or ``only`` those of some keys."""
+        if not self.next_version:
             raise InputError(f"no table has been written to {self.folder}")
-        rows = self._scan(table, self._live, only)
-        if len(self._live) > 1:
-            updates = self._scan(self.tables[0], self._live[1:], only)
-            replaced = Lookup(aggregate(updates, self.keys, _latest="max(_version)"), self.keys)
-            rows = replaced.attach(rows, "left").where("_latest IS NULL OR _version = _latest")
-        return rows.drop("_version", "_latest")
+        if only is None:
+            return self._current(table, list(self._live))
+        ranges = only.table.selectExpr(self._key_range).distinct().collect()
+        return self._current(table, [number for (number,) in ranges if number in self._live], only)
 
     def write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
         """Write one table of a version that is not committed yet, and return what was written."""
         if version < self.next_version:
             raise ValueError(f"version {version} of {self.folder} is already committed")
-        return write_table(rows, f"{self.folder}/{_part(version, _UPDATE)}/{table}")
+        return self._write(_part(version, _UPDATE), table, rows)
 
     def commit(self, version: int) -> None:
-        """Make a version visible, after all its tables have been written."""
+        """Make a version visible, after all its tables are written, and save ``notes`` with it."""
         self._mark(_part(version, _UPDATE))
-        if len(self._live) > self.compact_after:
-            self.compact()
+        self._release_superseded()
+        self.compact(self.compact_after)
 
-    def compact(self) -> None:
-        """Write the current tables whole, so that readers have no versions to reconcile."""
-        if len(self._live) > 1:
+    def compact(self, max_versions: int = 1) -> None:
+        """Write whole each range that lies in more than ``max_versions`` versions."""
+        ranges = [number for number, parts in self._live.items() if len(parts) > max_versions]
+        if ranges:
             whole = _part(self.next_version - 1, _WHOLE)
+            while whole in self._stored:
+                whole += "+"
             for table in self.tables:
-                write_table(self.read(table), f"{self.folder}/{whole}/{table}")
+                self._write(whole, table, self._current(table, ranges))
             self._mark(whole)
 
+    def _write(self, part: str, table: str, rows: DataFrame) -> DataFrame:
+        stamped = assign(rows, _version=f"{_version(part)}L")
+        self._schemas[table] = stamped.schema.toNullable().toDDL()
+        ranged = assign(stamped, _range=self._key_range).hint("rebalance", "_range")
+        written = write_table(ranged, f"{self.folder}/{part}/{table}", partition_by=["_range"])
+        return written.drop("_version", "_range")
+
     def _mark(self, part: str) -> None:
+        def ranges_of(table: str) -> list[int]:
+            folders = files.matching(self.spark, f"{self.folder}/{part}/{table}/_range=*")
+            return [int(folder.rpartition("=")[2]) for folder in folders]
+
+        manifest = {
+            "key_range": self._key_range,
+            "schemas": self._schemas,
+            "ranges": {table: ranges_of(table) for table in self.tables},
+            "notes": self.notes,
+        }
+        files.write_json(self.spark, f"{self.folder}/{part}/{_MANIFEST}", manifest)
         files.write_text(self.spark, f"{self.folder}/{part}/{_MARKER}", "")
-        self._register(part)
-
-    def _register(self, part: str) -> None:
-        self._live = [part] if part.endswith(_WHOLE) else [*self._live, part]
+        self._register(part, manifest)
+        self._own[part] = set(manifest["ranges"][self.tables[0]])
+
+    def _register(self, part: str, manifest: dict) -> None:
+        self.next_version = _version(part) + 1
+        self.notes, self._key_range = manifest["notes"], manifest["key_range"]
+        self._schemas, self._stored[part] = manifest["schemas"], manifest["ranges"]
+        for number in manifest["ranges"][self.tables[0]]:
+            self._live[number] = [part] if _WHOLE in part else [*self._live.get(number, ()), part]
+
+    def _release_superseded(self) -> None:
+        for part, ranges in list(self._own.items()):
+            dead = {number for number in ranges if part not in self._live[number]}
+            ranges -= dead
+            if not ranges and _version(part) < self.next_version - 1:
+                files.delete(self.spark, f"{self.folder}/{part}/{_MARKER}")
+                files.delete(self.spark, f"{self.folder}/{part}")
+                del self._own[part], self._stored[part]
+            else:
+                for table in self.tables:
+                    for path in self._paths(table, ((part, number) for number in dead)):
+                        files.delete(self.spark, path)
+
+    def _current(self, table: str, ranges: Sequence[int], only: Lookup | None = None) -> DataFrame:
+        places = [(part, number) for number in ranges for part in self._live[number]]
+        updated = [(part, number) for number in ranges for part in self._live[number][1:]]
+        rows = self._scan(table, places, only)
+        if updated:
+            updates = self._scan(self.tables[0], updated, only)
+            replaced = Lookup(aggregate(updates, self.keys, _latest="max(_version)"), self.keys)
+            rows = replaced.attach(rows, "left").where("_latest IS NULL OR _version = _latest")
+        return rows.drop("_version", "_latest")
 
-    def _scan(self, table: str, parts: Sequence[str], only: Lookup | None) -> DataFrame:
-        paths = {_version(part): f"{self.folder}/{part}/{table}" for part in parts}
-        reader = self.spark.read.schema(self.spark.read.parquet(paths[max(paths)]).schema)
-        rows = union_all(
-            *(assign(reader.parquet(path), _version=f"{number}L") for number, path in paths.items())
-        )
+    def _scan(self, table: str, places: Iterable[tuple[str, int]], only: Lookup | None) -> DataFrame:
+        ddl, paths = self._schemas[table], self._paths(table, places)
+        if not paths:
+            return small_table(self.spark, [], ddl)
+        rows = self.spark.read.schema(StructType.fromDDL(ddl)).parquet(*paths)
         return only.matching(rows) if only else rows
 
+    def _paths(self, table: str, places: Iterable[tuple[str, int]]) -> list[str]:
+        stored = {part: set(ranges[table]) for part, ranges in self._stored.items()}
+        return [
+            f"{self.folder}/{part}/{table}/_range={number}"
+            for part, number in places
+            if number in stored[part]
+        ]
+
 
 def _version(part: str) -> int:
     return int(part.split("-")[0])

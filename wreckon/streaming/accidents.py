@@ -7,8 +7,10 @@ from wreckon.accidents.standardization import with_accident_id
 from wreckon.config import Config
 from wreckon.functions.sql import aggregate, assign, project
 from wreckon.operators.joins import Lookup, union_all
+from wreckon.plans.merge import ACCIDENT_RANGES
 from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, RAW_ROWS_DDL
 from wreckon.session import concurrently
+from wreckon.sources import scratch
 from wreckon.sources.tables import small_table, write_table
 from wreckon.sources.versioned import VersionedTables
 from wreckon.streaming.runner import Arrivals
@@ -28,7 +30,7 @@ def upsert_accidents(
     events. Each batch rolls up only the accidents that it touches. Rows without an id are set
     aside in ``without_id``.
     """
-    store = VersionedTables(spark, f"{output}/table", _KEY, ("accidents", "facts"))
+    store = VersionedTables(spark, f"{output}/table", _KEY, ("accidents", "facts"), ACCIDENT_RANGES)
 
     def update_accidents(rows: DataFrame, batch: int) -> None:
         facts = project(rows, *_KEY, *_FACT_FIELDS, "linha_origem")
@@ -43,12 +45,13 @@ def upsert_accidents(
             return
         keyed = with_accident_id(rows, config)
         without_id = keyed.where("accident IS NULL").drop("accident")
-        concurrently(
-            rows.sparkSession,
-            lambda: update_accidents(keyed.where("accident IS NOT NULL"), batch),
-            lambda: write_table(without_id, f"{output}/without_id/batch={batch}"),
-        )
-        store.commit(batch)
+        with scratch.released_afterwards(spark):
+            concurrently(
+                rows.sparkSession,
+                lambda: update_accidents(keyed.where("accident IS NOT NULL"), batch),
+                lambda: write_table(without_id, f"{output}/without_id/batch={batch}"),
+            )
+            store.commit(batch)
 
     arriving = arrivals.read(spark, RAW_ROWS_DDL)
     arrivals.drive(spark, arriving.writeStream.foreachBatch(absorb), output)

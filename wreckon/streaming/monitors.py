@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents import diagnosis, severity
 from wreckon.config import Config
-from wreckon.functions.sql import aggregate
+from wreckon.functions.sql import aggregate, assign
 from wreckon.operators.profiling import defect_counts
 from wreckon.schema import BASE_CELLS_DDL, DRAFTS_DDL, RAW_ROWS_DDL
+from wreckon.sources.versioned import number_ranges
 from wreckon.streaming.runner import Arrivals, maintain
 from wreckon.validation.audit import violation_counts
 from wreckon.validation.rules import Rulebook
@@ -18,15 +19,17 @@ def profile_deliveries(
     """Per raw file and field, the rows so far and how many are null, malformed or padded."""
     keys = ["arquivo_origem", "coluna"]
     fields = [field.name for field in config.dictionary]
-    cells = diagnosis.raw_cells(arrivals.read(spark, RAW_ROWS_DDL), fields, keep=["arquivo_origem"])
+    named = "coalesce(arquivo_origem, raise_error('a raw row does not name its arquivo_origem'))"
+    arriving = assign(arrivals.read(spark, RAW_ROWS_DDL), arquivo_origem=named)
+    cells = diagnosis.raw_cells(arriving, fields, keep=["arquivo_origem"])
     totals = aggregate(cells, keys, **defect_counts(diagnosis.field_patterns(config.dictionary)))
-    return maintain(totals, keys, arrivals, output)
+    return maintain(totals, keys, "pmod(xxhash64(arquivo_origem), 8)", arrivals, output)
 
 
 def daily_severity(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFrame:
     """Severity and victims per day and state; a late accident updates its own day."""
     totals = severity.by_day_and_state(arrivals.read(spark, BASE_CELLS_DDL))
-    return maintain(totals, ["dia", "uf"], arrivals, output)
+    return maintain(totals, ["dia", "uf"], "coalesce(year(dia), 0)", arrivals, output)
 
 
 def rule_violations(
@@ -34,4 +37,4 @@ def rule_violations(
 ) -> DataFrame:
     """Per export and single-row rule, the offending rows so far and the first of them."""
     totals = violation_counts(arrivals.read(spark, DRAFTS_DDL), book, ["lote"])
-    return maintain(totals, ["lote", "regra"], arrivals, output)
+    return maintain(totals, ["lote", "regra"], number_ranges("lote", 100_000), arrivals, output)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wreckon.session import settings
-from wreckon.sources import files
+from wreckon.sources import files, scratch
 from wreckon.sources.versioned import VersionedTables
 
 # State grows with the data, so it lives in RocksDB, and only its changes are uploaded per batch.
@@ -56,13 +56,16 @@ class Arrivals:
             query.stop()
 
 
-def maintain(totals: DataFrame, keys: Sequence[str], arrivals: Arrivals, output: str) -> DataFrame:
+def maintain(
+    totals: DataFrame, keys: Sequence[str], key_range: str, arrivals: Arrivals, output: str
+) -> DataFrame:
     """Keep the streaming aggregate ``totals`` in a table, and return that table once caught up.
 
     Each batch writes only the groups that it changed, as the table version of its own number.
+    The table is stored and compacted by ``key_range``.
     """
     spark = totals.sparkSession
-    store = VersionedTables(spark, f"{output}/table", keys, ["totals"])
+    store = VersionedTables(spark, f"{output}/table", keys, ["totals"], key_range)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if batch < store.next_version:
@@ -70,7 +73,8 @@ def maintain(totals: DataFrame, keys: Sequence[str], arrivals: Arrivals, output:
             changed.write.format("noop").mode("overwrite").save()
         else:
             store.write(batch, "totals", changed)
-            store.commit(batch)
+            with scratch.released_afterwards(spark):
+                store.commit(batch)
 
     arrivals.drive(spark, totals.writeStream.outputMode("update").foreachBatch(upsert), output)
     return store.read("totals") if store.next_version else spark.createDataFrame([], totals.schema)
