@@ -3,14 +3,20 @@
 import csv
 import hashlib
 import json
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.builders import base_row, raw_line, raw_row
-from tests.support import rows_of
+from tests.support import by_key, rows_of
 from wreckon.cli import OPERATIONAL_ERROR, QUALITY_FAILURE, SUCCESS, main
+from wreckon.config import DEFAULT_FOLDER, Config
+from wreckon.plans.merge import AccidentStore
+from wreckon.plans.stages import STAGES, StagedRun
 from wreckon.schema import BASE_COLUMNS, NO_VICTIMS, RAW_FIELDS
+from wreckon.validation.rules import Limits
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,6 +32,10 @@ def wreckon(command: str, source: Path | str, output: Path, *options: str) -> in
 def write_raw_file(path: Path, *extra: dict) -> Path:
     rows = [raw_row(id=str(number), **(UNHURT if number % 2 else {})) for number in range(200)]
     rows += [rows[0], raw_row(id="900"), raw_row(id="900", uf="SP"), *extra]
+    return write_delivery(path, rows)
+
+
+def write_delivery(path: Path, rows: list[dict]) -> Path:
     path.write_text("\r\n".join([";".join(RAW_FIELDS), *map(raw_line, rows)]), "latin-1")
     return path
 
@@ -38,6 +48,13 @@ def write_export(path: Path, rows: list[dict], columns=BASE_COLUMNS) -> Path:
     return path
 
 
+def edited_contract(folder: Path, old: str, new: str) -> Path:
+    shutil.copytree(DEFAULT_FOLDER.removeprefix("file://"), folder)
+    columns = folder / "contract_columns.jsonl"
+    columns.write_text(columns.read_text("utf-8").replace(old, new), "utf-8")
+    return folder
+
+
 def receipts(output: Path) -> dict[str, dict]:
     return {
         path.stem: json.loads(path.read_text()) for path in (output / "_receipts").glob("*.json")
@@ -85,6 +102,85 @@ def test_redoing_a_stage_makes_only_its_dependants_due(finished_run):
     assert all(after[stage]["figures"] == before[stage]["figures"] for stage in after)
 
 
+def test_a_changed_contract_or_period_makes_the_stages_due_that_consult_it(
+    spark, config, finished_run, tmp_path
+):
+    def finished(config=config, limits=Limits()):
+        run = StagedRun(spark, str(finished_run[0]), config, str(finished_run[1]), limits)
+        return {row["etapa"] for row in rows_of(run.figures())}
+
+    narrower = Config(spark, str(edited_contract(tmp_path / "config", "-34.0", "-30.0")))
+    shorter = Limits(period=(date(2025, 1, 1), date(2025, 6, 30)))
+    assert finished() == set(STAGES)
+    assert finished(config=narrower) == {"ingestao", "diagnostico"}
+    assert finished(limits=shorter) == {"ingestao", "diagnostico", "limpeza"}
+
+
+def test_a_new_file_makes_a_run_due_and_unread_files_are_reported(spark, tmp_path):
+    source, output = tmp_path / "raw files", tmp_path / "output"
+    source.mkdir()
+    write_delivery(source / "março 01.csv", [raw_row()])
+    assert wreckon("run", source, output, "--stop-after", "ingestao") == SUCCESS
+    write_delivery(source / "02.csv", [raw_row(), raw_row()])
+    write_delivery(source / "_jan.csv", [raw_row()])
+    (source / "nothing.csv").touch()
+    assert wreckon("run", source, output, "--stop-after", "ingestao") == SUCCESS
+    assert receipts(output)["ingestao"]["figures"] == {"linhas": 3}
+    refused = rows_of(spark.read.parquet(f"{output}/ingestao/refused_files"))
+    assert {Path(row["arquivo"]).name: row["motivo"] for row in refused} == {
+        "_jan.csv": "arquivo oculto ou em subpasta", "nothing.csv": "arquivo vazio"
+    }
+
+
+def test_every_summary_and_the_model_name_their_input_and_contract(config, finished_run):
+    source, output, _ = finished_run
+    documents = [*output.rglob("summary.json"), *output.rglob("model.json")]
+    assert len(documents) == len(STAGES) + 1
+    for origin in (json.loads(path.read_text())["origem"] for path in documents):
+        assert origin["entrada"]["caminho"] == str(source)
+        assert origin["contrato"]["sha256"] == config.digests and len(config.digests) == 4
+
+
+def test_a_run_compares_all_raw_figures_with_the_export(spark, finished_run):
+    figures = rows_of(spark.read.parquet(f"{finished_run[1]}/validacao/before_after"))
+    assert {row["metrica"]: row["antes"] for row in figures} == {
+        "linhas": 203, "ids_distintos": 201, "duplicatas_exatas": 1, "mortos_por_linha": 0,
+        "mortos_por_pessoa": 0, "celulas_vazias": None,
+    }
+
+
+def test_separately_ingested_deliveries_feed_merges_and_streams(spark, config, tmp_path):
+    def deaths():
+        base = AccidentStore(spark, config, str(store)).base()
+        return {accident: row["qtd_mortos"] for accident, row in by_key(base, "id").items()}
+
+    january = write_delivery(tmp_path / "01.csv", [raw_row(id=name) for name in "123"])
+    july = write_delivery(tmp_path / "07.csv", [raw_row(id="3", feridos_leves="0", mortos="1")])
+    first, second, restarted, store = (tmp_path / name for name in ("in1", "in2", "other", "store"))
+    assert wreckon("ingest", january, first) == wreckon("ingest", july, restarted) == SUCCESS
+    assert wreckon("ingest", july, second, "--after", str(first)) == SUCCESS
+
+    assert wreckon("merge", first / "rows", store) == SUCCESS
+    assert wreckon("merge", restarted / "rows", store) == OPERATIONAL_ERROR
+    assert wreckon("merge", second / "rows", store) == SUCCESS
+    assert deaths() == {"1": 0, "2": 0, "3": 0}
+    assert wreckon("merge", second / "rows", store, "--revisions", "--compact") == SUCCESS
+    assert deaths() == {"1": 0, "2": 0, "3": 1}
+
+    assert wreckon("stream profile", f"{tmp_path}/in*/rows", tmp_path / "profile") == SUCCESS
+    totals = spark.read.parquet(f"{tmp_path}/profile/table/0000000000-update/totals")
+    sizes = {(Path(row["arquivo_origem"]).name, row["linhas"]) for row in rows_of(totals)}
+    assert sizes == {("01.csv", 3), ("07.csv", 1)}
+
+
+def test_the_country_is_where_the_contract_says(spark, tmp_path):
+    rows = [base_row(number) for number in range(119)] + [base_row(119, latitude="-31,00000000")]
+    contract = ("--config", str(edited_contract(tmp_path / "config", "-34.0", "-30.0")))
+    assert wreckon("validate", write_export(tmp_path / "base.csv", rows), tmp_path, *contract) == SUCCESS
+    (verdict,) = rows_of(spark.read.parquet(f"{tmp_path}/verdicts"))
+    assert verdict["ressalvas"] == ["C40-latitude", "X314"]
+
+
 def test_outputs_of_a_run_feed_the_single_commands(spark, finished_run, tmp_path):
     cleaned, model = finished_run[1] / "limpeza", finished_run[1] / "treino" / "tree" / "model.json"
     account = ("--reconciliation", str(cleaned / "reconciliation"))
@@ -102,8 +198,9 @@ def test_a_run_can_be_traced_and_repeated(spark, finished_run, tmp_path):
     source, rows = finished_run[0], finished_run[1] / "ingestao" / "rows"
     assert wreckon("checksums", source, tmp_path) == SUCCESS
     (checksum,) = rows_of(spark.read.parquet(f"{tmp_path}/checksums"))
-    with_line_feeds = source.read_bytes().replace(b"\r\n", b"\n") + b"\n"
-    assert checksum["sha256"] == hashlib.sha256(with_line_feeds).hexdigest()
+    assert checksum["sha256"] == hashlib.sha256(source.read_bytes()).hexdigest()
+    assert checksum["tamanho_bytes"] == source.stat().st_size
+    assert rows_of(spark.read.parquet(f"{rows.parent}/checksums")) == [checksum]
 
     assert wreckon("rerun", rows, tmp_path) == SUCCESS
     runs = rows_of(spark.read.parquet(f"{tmp_path}/fingerprints"))
@@ -114,7 +211,7 @@ def test_a_run_can_be_traced_and_repeated(spark, finished_run, tmp_path):
     assert (pick["criterio"], pick["id"]) == (3, "161")
 
 
-def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
+def test_a_rejected_base_blocks_analysis_and_training(spark, tmp_path):
     source = write_raw_file(tmp_path / "raw.csv", raw_row(id="901", tipo_pista="Tripla"))
     output = tmp_path / "output"
     assert wreckon("run", source, output, "--only", "limpeza") == OPERATIONAL_ERROR
@@ -122,6 +219,10 @@ def test_a_rejected_base_blocks_analysis_and_training(tmp_path):
     assert wreckon("run", source, output, "--only", "treino") == QUALITY_FAILURE
     assert receipts(output)["validacao"]["figures"]["criticas"] == 1
     assert not (output / "analise").exists() and not (output / "treino").exists()
+    rules = by_key(spark.read.parquet(f"{output}/validacao/rules"), "regra")
+    assert [(row["id"], row["valores"]) for row in rules["C50-tipo_pista"]["exemplos"]] == [
+        ("901", ["Tripla"])
+    ]
 
     base = output / "limpeza" / "base"
     assert wreckon("analyze", base, tmp_path / "analysis") == QUALITY_FAILURE
@@ -144,12 +245,13 @@ def test_a_query_is_written_as_a_table_or_as_text(spark, awkward, tmp_path):
     assert (missing["plain"], missing["incomplete"]) == ([], ["id", "uop"])
 
 
-def test_an_exported_index_fails_validation(spark, tmp_path):
+def test_an_exported_index_fails_validation_and_the_gate(spark, tmp_path):
     rows = [base_row(number) | {"": number} for number in range(120)]
     export = write_export(tmp_path / "base.csv", rows, ["", *BASE_COLUMNS])
     assert wreckon("validate", export, tmp_path / "output") == QUALITY_FAILURE
     (verdict,) = rows_of(spark.read.parquet(f"{tmp_path}/output/verdicts"))
     assert verdict["criticas_falhadas"] == ["E003"]
+    assert wreckon("analyze", export, tmp_path) == wreckon("train", export, tmp_path) == QUALITY_FAILURE
 
 
 def test_part_files_must_share_their_header(tmp_path):

@@ -57,7 +57,10 @@ def check_headers(lines: DataFrame, dictionary: Sequence[RawField]) -> DataFrame
 
 
 def parse_files(lines: DataFrame, dictionary: Sequence[RawField]) -> ParsedFiles:
-    """Split lines into the dictionary's fields, setting aside what cannot be read safely."""
+    """Split lines into the dictionary's fields, setting aside what cannot be read safely.
+
+    The lines also need ``recebido_em``, which their rows keep.
+    """
     fields = [field.name for field in dictionary]
     layouts = _layouts(lines, dictionary)
     data_lines = _with_layout(lines, layouts).where(f"aceito AND {_HOLDS_DATA}")
@@ -103,7 +106,8 @@ def _loaded(data_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     split = compute_once(data_lines, cells=let(_split_fields("text"), in_dictionary_order))
     by_name = {name: f"cells[{place}]" for place, name in enumerate(fields)}
-    return project(split.where("cells IS NOT NULL"), "linha_origem", "arquivo", **by_name)
+    lineage = {"arquivo_origem": "arquivo", "recebido_em": "recebido_em"}
+    return project(split.where("cells IS NOT NULL"), "linha_origem", **lineage, **by_name)
 
 
 def _rejected(data_lines: DataFrame) -> DataFrame:

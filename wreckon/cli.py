@@ -19,16 +19,17 @@ from wreckon.config import DEFAULT_FOLDER, Config
 from wreckon.errors import InputError, QualityError
 from wreckon.mining.examples import TRAINING_MIN_SUPPORT
 from wreckon.mining.training import DEPTHS
-from wreckon.operators.checksums import file_checksums
+from wreckon.operators.checksums import file_checksums, stored_checksums
 from wreckon.plans import analyze, clean, diagnose, evidence, export, ingest, train, validate
 from wreckon.plans.merge import AccidentStore
 from wreckon.plans.stages import STAGES, StagedRun
 from wreckon.queries.catalog import QUERIES
 from wreckon.session import get_session
-from wreckon.sources import delimited, raw_files
+from wreckon.sources import delimited, files, provenance, scratch
 from wreckon.sources.tables import is_table, read_table, records, write_table
 from wreckon.streaming import accidents, monitors, rows
 from wreckon.streaming.runner import Arrivals
+from wreckon.validation import gate
 from wreckon.validation.rules import Limits, Rulebook
 
 log = logging.getLogger("wreckon")
@@ -48,20 +49,28 @@ class Commands:
 
     def ingest(self) -> None:
         """Load raw Latin-1 files as text fields, setting aside what cannot be read."""
-        ingest.run(self._lines(), self.config, self.output)
+        after_line = ingest.last_line(self.spark, self.options.after) if self.options.after else 0
+        ingest.run_on_path(self.spark, self.input, self.config, self.output, after_line)
+        self._record_origin()
 
     def checksums(self) -> None:
-        """Record the size and SHA-256 of each raw file's lines."""
-        write_table(file_checksums(self._lines()), f"{self.output}/checksums")
+        """Record the size and SHA-256 of each raw file."""
+        if is_table(self.spark, self.input):
+            checksums = file_checksums(read_table(self.spark, self.input))
+        else:
+            checksums = stored_checksums(self.spark, self.input)
+        write_table(checksums, f"{self.output}/checksums")
 
     def diagnose(self) -> None:
         """Profile raw rows without changing them."""
         diagnose.run(self._raw_rows(), self.config, self.output)
+        self._record_origin()
 
     def clean(self) -> None:
         """Clean raw rows and roll them up to one audited row per accident."""
         if self.options.first_rows is None:
             clean.run(self._raw_rows(), self.config, self.output)
+            self._record_origin()
         else:
             clean.trial(self._raw_rows(), self.config, self.output, self.options.first_rows)
 
@@ -87,12 +96,14 @@ class Commands:
             manifests = read_table(self.spark, options.manifests)
             outcome = validate.run(read_table(self.spark, self.input), manifests, book, self.output)
         else:
-            account = None
+            account, multiline = None, not options.single_line
             if options.reconciliation:
                 (account,) = records(read_table(self.spark, options.reconciliation).limit(1))
+            diagnosis = options.diagnosis and files.read_json(self.spark, options.diagnosis)
             outcome = validate.run_on_files(
-                self.spark, self.input, book, self.output, account, not options.single_line
+                self.spark, self.input, book, self.output, account, multiline, diagnosis
             )
+        self._record_origin()
         if not outcome.approved():
             raise QualityError(f"an export was rejected; see {self.output}/verdicts")
 
@@ -104,6 +115,7 @@ class Commands:
     def analyze(self) -> None:
         """Tabulate severity by time, weather and road conditions."""
         analyze.run(self._base(), self._gate(), self.output, self.options.min_group)
+        self._record_origin()
 
     def train(self) -> None:
         """Train a severity tree and compare it with guessing the commonest class."""
@@ -116,6 +128,7 @@ class Commands:
             self.options.depths,
             self.options.min_support,
         )
+        self._record_origin("/balanced_tree" if self.options.balanced else "/tree")
 
     def score(self) -> None:
         """Predict the severity of a base's accidents with a trained tree."""
@@ -124,9 +137,7 @@ class Commands:
 
     def run(self) -> None:
         """Run all stages from raw files to training, resuming where an earlier run stopped."""
-        stages = StagedRun(
-            self.spark, self.input, self._lines, self.config, self.output, self._limits()
-        )
+        stages = StagedRun(self.spark, self.input, self.config, self.output, self._limits())
         if self.options.only:
             stages.run_stage(self.options.only)
         else:
@@ -162,12 +173,12 @@ class Commands:
         write = delimited.write_report if self.options.text else write_table
         write(QUERIES[name](self.spark, self.input), f"{self.output}/{name}")
 
-    def _lines(self) -> DataFrame:
-        read = read_table if is_table(self.spark, self.input) else raw_files.read_lines
-        return read(self.spark, self.input)
+    def _record_origin(self, subfolder: str = "") -> None:
+        source = provenance.of_input(self.spark, self.input)
+        provenance.record(self.spark, self.output + subfolder, source, self.config)
 
     def _raw_rows(self) -> DataFrame:
-        return ingest.read_rows(self.spark, self.input)
+        return read_table(self.spark, self.input)
 
     def _base(self) -> DataFrame:
         if is_table(self.spark, self.input):
@@ -175,10 +186,15 @@ class Commands:
         return delimited.read_cells(self.spark, self.input, multiline=not self.options.single_line)
 
     def _limits(self) -> Limits:
-        return Limits(audit_day=self.options.audit_day, period=tuple(self.options.period))
+        return Limits(self.options.audit_day, tuple(self.options.period), self.options.min_km)
 
     def _gate(self) -> Rulebook | None:
-        return None if self.options.skip_validation else Rulebook(self.config, self._limits())
+        """The rules for the base's content, once the header of a text input has passed."""
+        if self.options.skip_validation:
+            return None
+        if not is_table(self.spark, self.input):
+            gate.enforce_header(delimited.read_header(self.spark, self.input), self.config)
+        return Rulebook(self.config, self._limits())
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -187,7 +203,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     try:
-        options.command(Commands(get_session(), options))
+        with scratch.released_afterwards(spark := get_session()):
+            options.command(Commands(spark, options))
     except QualityError as failure:
         log.error("%s", failure)
         return QUALITY_FAILURE
@@ -218,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         "--period", type=date.fromisoformat, nargs=2, default=Limits.period, metavar="DAY",
         help="first and last day that the base may cover",
     )
+    dates.add_argument("--min-km", type=float, default=Limits.min_km, help="the least kilometre")
     text = argparse.ArgumentParser(add_help=False)
     text.add_argument(
         "--single-line", action="store_true",
@@ -230,7 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     raw = "Parquet table of raw rows"
     base = "base, as a Parquet table or delimited text"
 
-    command(Commands.ingest, lines)
+    command(Commands.ingest, lines).add_argument(
+        "--after", help="output of the previous delivery's ingest, whose line numbers to continue"
+    )
     command(Commands.checksums, lines)
     command(Commands.diagnose, raw)
     command(Commands.clean, raw).add_argument(
@@ -248,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     declared = validation.add_mutually_exclusive_group()
     declared.add_argument("--manifests", help="table of manifests for a table of drafts")
     declared.add_argument("--reconciliation", help="the cleaner's reconciliation of this export")
+    validation.add_argument("--diagnosis", help="the summary.json of the raw rows, to compare with")
 
     shown = command(Commands.evidence, raw).add_mutually_exclusive_group()
     shown.add_argument("--ids", nargs="+", help="show these accidents")

@@ -1,5 +1,6 @@
 """The four small tables that steer every job: dictionary, category maps and quality contract."""
 
+import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from wreckon.sources import files
 
 DEFAULT_FOLDER = f"file://{Path(__file__).resolve().with_name('defaults')}"
 
+TABLES = ("raw_dictionary", "category_maps", "contract_columns", "contract_rules")
+
 # Configuration is compiled into query plans, so a table beyond this size is a mistake.
 MAX_TABLE_BYTES = 4 * 1024 * 1024
 
@@ -134,9 +137,25 @@ class Config:
             raise InputError(f"the contract allows inputs that leak: {', '.join(leaking)}")
         return tuple(column.name for column in sorted(allowed, key=lambda spec: spec.input_order))
 
-    def _records(self, table: str, required: Sequence[str]) -> list[dict]:
+    @cached_property
+    def digests(self) -> dict[str, str]:
+        """The version of each table that is present: the SHA-256 of its rows, in any format."""
+
+        def digest(table: str) -> str:
+            rows = (
+                json.dumps({key: row[key] for key in sorted(row) if row[key] is not None})
+                for row in self._records(table, ())
+            )
+            return hashlib.sha256("\n".join(sorted(rows)).encode()).hexdigest()
+
+        return {table: digest(table) for table in TABLES if self._path(table)}
+
+    def _path(self, table: str) -> str | None:
         candidates = (f"{self.folder}/{table}.{kind}" for kind in ("parquet", "jsonl"))
-        path = next((path for path in candidates if files.exists(self.spark, path)), None)
+        return next((path for path in candidates if files.exists(self.spark, path)), None)
+
+    def _records(self, table: str, required: Sequence[str]) -> list[dict]:
+        path = self._path(table)
         if path is None:
             raise InputError(f"configuration table {table} not found in {self.folder}")
         if files.size(self.spark, path) > MAX_TABLE_BYTES:

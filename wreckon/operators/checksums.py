@@ -1,15 +1,42 @@
-"""Size and SHA-256 of files that are stored as numbered lines."""
+"""Size and SHA-256 of files, stored as they are or as numbered lines."""
 
 import hashlib
+import re
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.functions.sql import aggregate, assign
+from wreckon.session import shuffle_partitions
+from wreckon.sources import files
+from wreckon.sources.tables import small_table
 
 _LINES_PER_BLOCK = 64
 
 
+def stored_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """The size and SHA-256 of every file at ``path``, byte for byte as it is stored.
+
+    Executors stream the files through Arrow's file systems, so a file may have any size.
+    """
+
+    def hash_files(batches):
+        for batch in batches:
+            for uri in batch["arquivo"].to_pylist():
+                address = quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@")
+                system, location = FileSystem.from_uri(address)
+                with system.open_input_file(location) as stream:
+                    sha256 = hashlib.file_digest(stream, "sha256").hexdigest()
+                    entry = {"arquivo": uri, "tamanho_bytes": stream.tell(), "sha256": sha256}
+                yield pa.RecordBatch.from_pylist([entry])
+
+    listed = [{"arquivo": entry.uri} for entry in files.listing(spark, files.require(spark, path))]
+    names = small_table(spark, listed, "arquivo STRING").repartition(shuffle_partitions(spark))
+    return names.mapInArrow(hash_files, "arquivo STRING, tamanho_bytes BIGINT, sha256 STRING")
+
+
 def file_checksums(lines: DataFrame) -> DataFrame:
     """Per ``arquivo``, the line count, size and SHA-256 of its lines, each ended by a line feed.
 

@@ -1,18 +1,56 @@
 """Load raw files into a table of text fields."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents.ingestion import parse_files
 from wreckon.config import Config
-from wreckon.sources.tables import read_table, require_columns, write_tables
+from wreckon.functions.sql import assign
+from wreckon.operators.joins import union_all
+from wreckon.sources import files, raw_files
+from wreckon.sources.tables import is_table, read_table, require_columns, small_table, write_tables
+
 
+def run(
+    lines: DataFrame,
+    config: Config,
+    output: str,
+    after_line: int = 0,
+    skipped: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write ``rows``, ``headers``, ``refused_files``, ``rejected_lines`` and ``summary.json``.
 
-def run(lines: DataFrame, config: Config, output: str) -> DataFrame:
-    """Write ``rows``, ``headers``, ``refused_files`` and ``rejected_lines``; return the rows."""
+    Returns the rows, which carry their file in ``arquivo_origem`` and, if the lines have one, their
+    ``recebido_em``. Line numbers are raised by ``after_line``, so that deliveries which are loaded
+    one after another keep their order. ``skipped`` gives the reason for each file that has no lines.
+    """
     require_columns(lines, ("linha_origem", "arquivo", "conteudo"), "the table of file lines")
-    return write_tables(output, **parse_files(lines, config.dictionary)._asdict())["rows"]
+    spark = lines.sparkSession
+    received = "recebido_em" if "recebido_em" in lines.columns else "CAST(NULL AS TIMESTAMP)"
+    lines = assign(lines, linha_origem=f"linha_origem + {after_line}L", recebido_em=received)
+    parsed = parse_files(lines, config.dictionary)
+    unread = [{"arquivo": name, "motivo": reason} for name, reason in (skipped or {}).items()]
+    refused = union_all(parsed.refused_files, small_table(spark, unread, "arquivo STRING, motivo STRING"))
+    written = write_tables(output, **parsed._replace(refused_files=refused)._asdict())
+    (last,) = lines.selectExpr(f"coalesce(max(linha_origem), {after_line}L)").first()
+    files.write_json(spark, f"{output}/summary.json", {"ultima_linha": last})
+    return written["rows"]
+
+
+def run_on_path(
+    spark: SparkSession, path: str, config: Config, output: str, after_line: int = 0
+) -> DataFrame:
+    """:func:`run` on raw files or on a table of their lines, received when they were last changed."""
+    if not is_table(spark, path):
+        lines, skipped = raw_files.read_lines(spark, path), raw_files.skipped_files(spark, path)
+        return run(lines, config, output, after_line, skipped)
+    lines = read_table(spark, path)
+    if "recebido_em" not in lines.columns:
+        lines = assign(lines, recebido_em="_metadata.file_modification_time")
+    return run(lines, config, output, after_line)
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Open a table of raw rows, such as the one :func:`run` wrote, for the later jobs."""
-    return read_table(spark, path).withColumnRenamed("arquivo", "arquivo_origem")
+def last_line(spark: SparkSession, output: str) -> int:
+    """The highest line number that the :func:`run` into ``output`` gave out."""
+    return files.read_json(spark, f"{output.rstrip('/')}/summary.json")["ultima_linha"]

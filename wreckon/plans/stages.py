@@ -1,54 +1,54 @@
 """The whole process, from raw file lines to a trained tree, as stages that can be resumed.
 
 Each stage writes its outputs to a folder of its own and the next reads what was written. When it
-ends, a stage leaves a receipt with its figures and the identity of the upstream run that it used.
-A stage is finished while that receipt matches, so redoing one makes all that depend on it due.
+ends, a stage leaves a receipt with its figures and a digest of all that it was made from: the
+listing of the input files or the upstream runs, and the configuration and limits that it consults.
+A stage is finished while that digest holds, so a change makes just the stages due that it affects.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.config import Config
 from wreckon.errors import InputError, QualityError, RejectedBase, TooFewClasses
-from wreckon.functions.sql import aggregate
-from wreckon.plans import analyze, clean, diagnose, export, ingest, train
-from wreckon.sources import files
-from wreckon.sources.tables import read_table, records, small_table, write_table
+from wreckon.functions.sql import aggregate, one_of
+from wreckon.operators.checksums import stored_checksums
+from wreckon.plans import analyze, clean, diagnose, export, ingest, train, validate
+from wreckon.sources import files, provenance
+from wreckon.sources.tables import is_table, read_table, records, small_table, write_table
 from wreckon.validation import gate
-from wreckon.validation.audit import Audit
+from wreckon.validation.exports import DELIVERY_RULES
 from wreckon.validation.rules import Limits, Rulebook
 
 log = logging.getLogger(__name__)
 
-# Each stage in running order, with the stage whose outputs it builds on.
+# Each stage in running order, with the stages whose outputs it builds on.
 STAGES = {
-    "ingestao": None,
-    "diagnostico": "ingestao",
-    "limpeza": "ingestao",
-    "validacao": "limpeza",
-    "analise": "validacao",
-    "treino": "validacao",
+    "ingestao": (),
+    "diagnostico": ("ingestao",),
+    "limpeza": ("ingestao",),
+    "validacao": ("diagnostico", "limpeza"),
+    "analise": ("validacao",),
+    "treino": ("validacao",),
 }
 
 
 class StagedRun:
-    """A run in ``output``. ``source`` names its input; ``read_lines`` opens it when needed."""
+    """A run in ``output``. ``source`` is the path of raw files, or of a table of their lines."""
 
     def __init__(
         self,
         spark: SparkSession,
         source: str,
-        read_lines: Callable[[], DataFrame],
         config: Config,
         output: str,
         limits: Limits = Limits(),
     ):
         self.spark = spark
         self.source = source
-        self.read_lines = read_lines
         self.config = config
         self.output = output
         self.limits = limits
@@ -64,10 +64,10 @@ class StagedRun:
 
     def run_stage(self, stage: str) -> None:
         """Run one stage, finished or not, on the outputs of the stage before it."""
-        upstream = self._upstream_run(stage)
-        if upstream is None:
-            raise InputError(f"stage {stage} needs stage {STAGES[stage]} to be finished")
-        if STAGES[stage] == "validacao":
+        basis = self._basis(stage)
+        if basis is None:
+            raise InputError(f"stage {stage} needs {' and '.join(STAGES[stage])} to be finished")
+        if "validacao" in STAGES[stage]:
             self._require_approval()
         work = {
             "ingestao": self._ingest,
@@ -80,7 +80,9 @@ class StagedRun:
         log.info("stage %s starts", stage)
         files.write_json(self.spark, self._receipt_path(stage), {})
         figures = work(f"{self.output}/{stage}")
-        receipt = {"run": uuid.uuid4().hex, "upstream": upstream, "figures": figures}
+        summary_folder = f"{self.output}/{stage}" + ("/tree" if stage == "treino" else "")
+        provenance.record(self.spark, summary_folder, self._input, self.config)
+        receipt = {"run": uuid.uuid4().hex, "basis": basis, "figures": figures}
         files.write_json(self.spark, self._receipt_path(stage), receipt)
         log.info("stage %s is finished: %s", stage, figures)
         if stage == "validacao":
@@ -98,7 +100,9 @@ class StagedRun:
         return small_table(self.spark, rows, "etapa STRING, metrica STRING, valor BIGINT")
 
     def _ingest(self, folder: str) -> dict[str, int]:
-        return {"linhas": ingest.run(self.read_lines(), self.config, folder).count()}
+        if not is_table(self.spark, self.source):
+            write_table(stored_checksums(self.spark, self.source), f"{folder}/checksums")
+        return {"linhas": ingest.run_on_path(self.spark, self.source, self.config, folder).count()}
 
     def _diagnose(self, folder: str) -> dict[str, int]:
         profile = diagnose.run(self._raw_rows(), self.config, folder)
@@ -112,10 +116,18 @@ class StagedRun:
         return {name: account[name] for name in names}
 
     def _validate(self, folder: str) -> dict[str, int]:
-        audit = Audit(self._base(), Rulebook(self.config, self.limits))
-        (decision,) = records(gate.decision(write_table(audit.results(), f"{folder}/rules")))
-        files.write_json(self.spark, f"{folder}/verdict.json", decision)
         account = self._reconciliation()
+        rules = validate.run_on_files(
+            self.spark,
+            f"{self.output}/limpeza/export/text",
+            Rulebook(self.config, self.limits),
+            folder,
+            account,
+            multiline=False,
+            diagnosis=files.read_json(self.spark, f"{self.output}/diagnostico/summary.json"),
+        ).rules
+        (decision,) = records(gate.decision(rules.where(f"NOT {one_of('regra', DELIVERY_RULES)}")))
+        files.write_json(self.spark, f"{folder}/verdict.json", decision)
         if not account["reconciliado"] or account["ocorrencias"] != decision["linhas"]:
             raise QualityError(f"{decision['linhas']} rows written, but cleaning reports {account}")
         return {"criticas": decision["criticas"], "avisos": decision["avisos"]}
@@ -132,7 +144,7 @@ class StagedRun:
         return {"treino": summary["treino"], "teste": summary["teste"]}
 
     def _raw_rows(self) -> DataFrame:
-        return ingest.read_rows(self.spark, f"{self.output}/ingestao/rows")
+        return read_table(self.spark, f"{self.output}/ingestao/rows")
 
     def _base(self) -> DataFrame:
         return export.reread_cleaned(self.spark, self.config, f"{self.output}/limpeza/export")
@@ -154,13 +166,24 @@ class StagedRun:
             receipt = files.read_json(self.spark, self._receipt_path(stage))
         except InputError:
             return None
-        return receipt if receipt and receipt["upstream"] == self._upstream_run(stage) else None
+        return receipt if receipt and receipt.get("basis", "") == self._basis(stage) else None
 
-    def _upstream_run(self, stage: str) -> str | None:
-        if STAGES[stage] is None:
-            return self.source
-        receipt = self._receipt(STAGES[stage])
-        return receipt["run"] if receipt else None
+    def _basis(self, stage: str) -> str | None:
+        """A digest of all that decides a stage's outputs; None while an upstream stage is due."""
+        upstream = [self._receipt(name) for name in STAGES[stage]]
+        if not all(upstream):
+            return None
+        config = self.config
+        consulted = {
+            "ingestao": (self._input, config.dictionary),
+            "limpeza": (config.category_maps, config.columns),
+            "validacao": (config.rules, self.limits),
+        }
+        return provenance.digest(([receipt["run"] for receipt in upstream], consulted.get(stage)))
+
+    @cached_property
+    def _input(self) -> dict:
+        return provenance.of_input(self.spark, self.source)
 
     def _receipt_path(self, stage: str) -> str:
         return f"{self.output}/_receipts/{stage}.json"

@@ -11,7 +11,8 @@ from wreckon.sources.dataset import Dataset
 def ingest_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load raw files as text fields, setting aside the files and lines that cannot be read."""
     data = Dataset(spark, folder)
-    return ingest.run(data.file_lines(), data.config, data.output("ingest"))
+    rows = ingest.run(data.file_lines(), data.config, data.output("ingest"))
+    return rows.withColumnRenamed("arquivo_origem", "arquivo").drop("recebido_em")
 
 
 def raw_header_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ LATE_FROM = "2025-07-01 00:00:00Z"
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from raw files to training, up to a failed gate, and give their figures."""
     data = Dataset(spark, folder)
-    run = StagedRun(spark, data.folder, data.file_lines, data.config, data.output("run"), LIMITS)
+    lines = data.path("accident_file_lines")
+    run = StagedRun(spark, lines, data.config, data.output("run"), LIMITS)
     try:
         run.resume()
     except RejectedBase as rejection:

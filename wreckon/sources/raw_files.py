@@ -1,5 +1,7 @@
 """Text files as numbered lines. Large files are read in parallel splits."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.functions.sql import aggregate, assign, project
@@ -10,15 +12,29 @@ _SPLIT = ("_file", "_split_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The undecoded lines of the files at ``path``: ``linha_origem``, ``arquivo``, ``conteudo``."""
+    """The undecoded lines of the files at ``path``: ``linha_origem``, ``arquivo``, ``conteudo``.
+
+    ``recebido_em`` is when the file was last changed.
+    """
     lines = project(
         spark.read.text(files.require(spark, path)),
         arquivo="_metadata.file_path",
         conteudo="CAST(value AS BINARY)",
+        recebido_em="_metadata.file_modification_time",
     )
     return number_in_file_order(lines, "linha_origem")
 
 
+def skipped_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files at ``path`` of which :func:`read_lines` gives no line, each with the reason."""
+    opened = {_normal(uri) for uri in spark.read.text(path).inputFiles()}
+    return {
+        entry.uri: "arquivo oculto ou em subpasta" if entry.size else "arquivo vazio"
+        for entry in files.listing(spark, path)
+        if not (entry.size and _normal(entry.uri) in opened or entry.uri.endswith("/_SUCCESS"))
+    }
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
 
@@ -35,3 +51,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     shift = f"sum(size) OVER (ORDER BY {', '.join(_SPLIT)}) - size - start + 1"
     shifted = Lookup(project(splits, *_SPLIT, _shift=shift), _SPLIT).attach(located)
     return project(assign(shifted, **{name: "_counter + _shift"}), name, *scan.columns)
+
+
+def _normal(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
