@@ -1,6 +1,7 @@
 """The split, the trees and their evaluation against brute force and held-out accuracy."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -153,6 +154,15 @@ def test_both_trees_are_compared_with_the_baseline_on_one_test_set(spark, folder
             assert model[f"supera_{metric}"] == (model[metric] > baseline[metric])
 
 
+def test_with_forty_thousand_examples_the_tree_clearly_beats_the_baseline(spark, supplied):
+    larger = os.path.join(os.path.dirname(supplied), "sf0.1")
+    report = by_key(modelling.train_severity_tree(spark, larger), "modelo", "classe")
+    tree, baseline = report["arvore", FATAL], report["referencia", FATAL]
+    assert sum(report["arvore", label]["suporte"] for label in CLASSES.values()) >= 40_000 / 5
+    assert 0.03 <= tree["macro_f1"] - baseline["macro_f1"] <= 0.35
+    assert tree["acuracia_global"] >= baseline["acuracia_global"] - 0.03
+
+
 def test_new_accidents_are_scored_by_the_published_bases_tree(spark, folder, supplied, examples):
     tree = brute_force.grow(examples, MODEL_INPUTS, 4, balanced=True)
     expected = [
