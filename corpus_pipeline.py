@@ -16,6 +16,7 @@ from wreckon.llm import packing, pieces, pii, quality_rules, simhash, toxicity,
 from wreckon.llm.queries import WORD_TOKENIZER, table
 from wreckon.session import get_session
 from wreckon.sources import scratch
+from wreckon.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +41,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece: its place in a sequence, its token ``ids`` and their checksum."""
+    """One row per piece: its place in a sequence, its token ``ids`` and their checksum.
+
+    The pieces are written first, so that no task needs memory for the tokenizer and the bins both.
+    """
     cut = pieces.cut_into_pieces(docs.select("doc_id", "text"), vocabularies.locate(WORD_TOKENIZER))
-    packed = assign(packing.pack(cut), ids_crc32="crc32(ids)")
+    packed = assign(packing.pack(scratch.stage(cut)), ids_crc32="crc32(ids)")
     return packed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
@@ -60,8 +64,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, through Parquet tables in shared storage."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch.new_folder(spark, name)
+        with scratch.released_afterwards(spark):
+            docs = write_table(stage(spark, docs, sf_dir), output)
     return docs
 
 
