@@ -21,7 +21,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         parents = aggregate(links, ["node"], parent="min(other)")
         beyond = project(parents, other="node", beyond="parent")
         seen = salted_join(links.join(parents, "node"), beyond, "other", spread_by="node")
-        seen = assign(seen, beyond="coalesce(beyond, other)", moved="IF(other = parent, node, parent)")
+        seen = assign(
+            seen, beyond="coalesce(beyond, other)", moved="IF(other = parent, node, parent)"
+        )
         rewired = project(
             seen.where("moved <> beyond"),
             node="greatest(moved, beyond)",
@@ -39,13 +41,14 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     Rows are salted by the expression ``spread_by``. Each key and salt that occurs fetches its entry
     once, and the rows then join on both, so no task sees more of a key than one salt's share.
     """
-    salted = assign(rows, _salt=f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)})")
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = assign(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     entries = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(entries, [key, "_salt"], "left").drop("_salt")
 
 
 def merge_locally(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Add links to a forest in memory, in which ``roots[n]`` is the smallest node joined to ``n``."""
+    """Add links to a forest in memory, where ``roots[n]`` is the smallest node joined to ``n``."""
     while len(left):
         low, high = np.minimum(roots[left], roots[right]), np.maximum(roots[left], roots[right])
         np.minimum.at(roots, high, low)

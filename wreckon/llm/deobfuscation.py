@@ -63,8 +63,8 @@ def split_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     split = pc.utf8_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     words, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    if not lengths.all():
-        words, owners, lengths = words.filter(lengths > 0), owners[lengths > 0], lengths[lengths > 0]
+    if not (filled := lengths > 0).all():
+        words, owners, lengths = words.filter(filled), owners[filled], lengths[filled]
     is_first = arrays.run_starts(owners, lengths == 1)
     run = np.cumsum(is_first) - 1
     starts = np.flatnonzero(is_first | (lengths > 1) | (np.bincount(run)[run] < _SPELLED_OUT))
@@ -102,7 +102,10 @@ def _look_alike_table() -> np.ndarray:
 
 
 def lattice(points: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each character's readings (itself, nothing, look-alikes) and their costs; inf rules one out."""
+    """Each character's readings (itself, nothing, look-alikes) and their costs.
+
+    ``unit`` numbers the unit of each character. An infinite cost rules a reading out.
+    """
     symbols = symbol_table().take(points)
     is_sign, is_letter = symbols == GAP, symbols > DIGIT
     has_latin = np.bincount(unit, is_letter & (points < 128))[unit] > 0
@@ -119,7 +122,8 @@ def lattice(points: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     look_alikes = _look_alike_table().take(points, axis=0, mode="clip")
     costs = np.full((len(points), _READINGS), np.inf, np.float32)
-    costs[separates, 1] = np.where(is_spelled_out, _DROPPED_SEPARATOR, _DROPPED_PUNCTUATION)[separates]
+    costs[separates, 1] = _DROPPED_PUNCTUATION
+    costs[separates & is_spelled_out, 1] = _DROPPED_SEPARATOR
     costs[repeats, 1] = np.where(copies[repeats] > 2, _DROPPED_STRETCH, _DROPPED_DOUBLE)
     disguised = has_latin & (look_alikes[:, 0] > 0)
     price = np.where(is_inside[disguised], _SUBSTITUTION, _SIGN_AT_WORD_EDGE)

@@ -37,7 +37,6 @@ _FURNITURE_WORDS = frozenset(
     "subscribe signup login share sharing social comment comments reply replies respond responses "
     "discussion".split()
 )
-_HEADINGS = frozenset(["header"])
 _QUALIFIERS = frozenset("has with without no and".split())
 
 _TOKEN = re.compile(
@@ -119,11 +118,12 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag not in _BLOCKS and attributes.endswith("/") and tag != "a":
-            return self._add_text(" " * (tag in ("br", "hr")))
+            self._add_text(" " if tag in ("br", "hr") else "")
+            return
         self._in_link |= tag == "a"
         label, is_furniture, hints, declares_content = _describe(tag, attributes)
         if not (tag in _BLOCKS or is_furniture or hints or tag == self._open[-1].tag):
-            return None
+            return
         self._end_block()
         while tag in _BLOCKS and self._open[-1].tag in ("p", *_ENDS_SIBLING.get(tag, ())):
             self._open.pop()
@@ -136,21 +136,22 @@ class Page:
             path=_digest(label, parent.path),
             slot=_digest(f"{label}[{position}]", parent.slot),
             is_furniture=is_furniture,
-            looks_like_furniture=bool(hints - _HEADINGS if parent.in_content else hints),
+            looks_like_furniture=bool(hints - {"header"} if parent.in_content else hints),
             declares_content=declares_content,
             in_content=declares_content or parent.in_content,
         ))
-        return self.nodes.append(self._open[-1])
+        self.nodes.append(self._open[-1])
 
     def _close(self, tag: str) -> None:
         self._in_link &= tag != "a"
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag == tag:
                 self._end_block()
-                self._in_link &= tag in PROSE and tag != "li"
+                if tag == "li" or tag not in PROSE:
+                    self._in_link = False
                 del self._open[depth:]
                 return
-        self._add_text(" " * (tag in ("p", "br")))
+        self._add_text(" " if tag in ("p", "br") else "")
 
 
 # A tree for matching: label, payload and children.
@@ -158,7 +159,7 @@ Tree = tuple[str, object, list["Tree"]]
 
 
 def match_trees(left: Tree, right: Tree) -> list[tuple[Tree, Tree]]:
-    """Simple tree matching (Yang, 1991): the most node pairs that keep labels, ancestry and order."""
+    """Simple tree matching (Yang, 1991): the most pairs that keep labels, ancestry and order."""
     if left[0] != right[0]:
         return []
     common = {child[0] for child in left[2]} & {child[0] for child in right[2]}
@@ -171,7 +172,8 @@ def _match_forests(rows: list[Tree], columns: list[Tree]) -> Iterator[tuple[Tree
     best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
     for i in reversed(range(len(rows))):
         for j in reversed(range(len(columns))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + len(matches[i][j]))
+            paired = best[i + 1][j + 1] + len(matches[i][j])
+            best[i][j] = max(best[i + 1][j], best[i][j + 1], paired)
     i = j = 0
     while best[i][j]:
         if matches[i][j] and best[i][j] == best[i + 1][j + 1] + len(matches[i][j]):
@@ -189,7 +191,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str], boo
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", "").split(), values.get("role", "").lower()
     hints = {tag} & {"header", "form"}
-    for name in (*classes, values.get("id", "") * (tag in _BLOCKS - PROSE)):
+    for name in [*classes, values.get("id", "")] if tag in _BLOCKS - PROSE else classes:
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
         hints |= set() if words & _QUALIFIERS else words & _FURNITURE_WORDS
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))

@@ -1,8 +1,8 @@
 """Links that connect exactly the fingerprints that chains of small Hamming distances connect.
 
-Every fingerprint resides in one bucket per part of a :class:`ProbePlan`, and probes the buckets that
-its own thresholds ask for. A crowded bucket is split again by the pigeonhole principle on the bits
-that it does not fix yet, so no link is lost and no task compares more than a bounded number of
+Every fingerprint resides in one bucket per part of a :class:`ProbePlan`, and probes the buckets
+that its own thresholds ask for. A crowded bucket is split again by the pigeonhole principle on the
+bits that it does not fix yet, so no link is lost and no task compares more than a bounded number of
 pairs per row. A task returns a spanning forest of what it verified, never all pairs.
 """
 
@@ -40,13 +40,14 @@ def spanning_links(fingerprints: DataFrame, distance: int, bucket_limit: int = 1
     settled = []
     while True:
         entries = scratch.stage(entries)
-        buckets = aggregate(entries, _BUCKET, size="count(*)", useful="any(resides) AND any(probes)")
+        has_pairs = "any(resides) AND any(probes)"
+        buckets = aggregate(entries, _BUCKET, size="count(*)", has_pairs=has_pairs)
         can_split = f"{BITS} - bit_count(mask) > greatest({distance}, log2({bucket_limit}))"
         crowded = Lookup(buckets.where(f"size > {bucket_limit} AND {can_split}"), _BUCKET)
         if crowded.table.isEmpty():
             break
         settled.append(crowded.excluding(entries))
-        unsettled = crowded.attach(entries).where("useful").select(*entries.columns)
+        unsettled = crowded.attach(entries).where("has_pairs").select(*entries.columns)
         entries = map_batches(unsettled, lambda batches: _split(batches, distance), _ENTRY)
     dealt = union_all(*settled, entries).repartition(*_BUCKET)
     in_order = dealt.sortWithinPartitions(*_BUCKET, "fingerprint")
@@ -72,7 +73,8 @@ def _split(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[list]:
             rows = batch.filter(batch["mask"].to_numpy() == mask)
             _, keys, fingerprints, resides, probes = map(np.asarray, rows.columns)
             for share in _shares_outside(mask, distance + 1):
-                yield _columns(mask | share, keys | fingerprints & share, fingerprints, resides, probes)
+                longer_keys = keys | fingerprints & share
+                yield _columns(mask | share, longer_keys, fingerprints, resides, probes)
 
 
 @cache

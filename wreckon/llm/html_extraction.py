@@ -23,7 +23,7 @@ from wreckon.llm.main_text import main_text, region_of
 from wreckon.operators.joins import Lookup
 from wreckon.sources import scratch
 
-_AUTHORITY = literal(r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*?)(?::\d*)?(?:[/?#]|$)")
+_AUTHORITY = literal(r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#]*?)(?::\d*)?(?:[/?#]|$)")
 HOST = f"nullif(lower(regexp_extract(url, {_AUTHORITY})), '')"
 _HTML = "make_valid_utf8(coalesce(CAST(html AS STRING), ''))"
 
@@ -85,11 +85,12 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         f"2 * pairs > all_pairs AND (kind = {_TEXT}"
         f" OR kind = {_PROSE_TEXT} AND pairs >= {_PROSE_AGREEMENTS})"
     )
+    mean_size = "struct(key AS slot, size / pairs AS size)"
     return aggregate(
         totals.attach(evidence).where(f"pairs >= {_MIN_SHARE} * all_pairs"),
         ["host"],
         constants=f"collect_list(key) FILTER (WHERE {is_constant})",
-        slots=f"collect_list(struct(key AS slot, size / pairs AS size)) FILTER (WHERE kind = {_SLOT})",
+        slots=f"collect_list({mean_size}) FILTER (WHERE kind = {_SLOT})",
     )
 
 
@@ -135,7 +136,8 @@ def _evidence(tree: Tree, other: Tree) -> list[tuple[int, int, int]]:
                 agreeing.add((_PROSE_TEXT if label in PROSE else _TEXT, key, 0))
     if _are_copies(same, differing):
         return []
-    return [(_PAIR, 0, 0), *agreeing, *((_SLOT, slot, differing[slot]) for slot in same | differing)]
+    slots = ((_SLOT, slot, differing[slot]) for slot in same | differing)
+    return [(_PAIR, 0, 0), *agreeing, *slots]
 
 
 def _are_copies(same: Counter, differing: Counter) -> bool:

@@ -1,9 +1,9 @@
 """Learning which words and word stems mark a text as toxic, and how much of them it takes.
 
 A term is the beginning of a word followed by a space, so ``"fool "`` is that word alone and
-``"fool"`` also covers ``foolish``. A text's evidence is how surprising its counts of the terms would
-be in clean text of its length (their Poisson deviance). That weighs two insults in a short comment
-against a stray match in a book. A logistic curve turns evidence into a probability.
+``"fool"`` also covers ``foolish``. A text's evidence is how surprising its counts of the terms
+would be in clean text of its length (their Poisson deviance). That weighs two insults in a short
+comment against a stray match in a book. A logistic curve turns evidence into a probability.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,8 @@ def _weights(examples: DataFrame) -> DataFrame:
     """Let near copies share one vote, or every rare word of a much-copied text would look toxic."""
     shingle = "xxhash64(word, get(words, at + 1), get(words, at + 2), get(words, at + 3))"
     hashes = f"sort_array(array_distinct(transform(words, (word, at) -> {shingle})))"
-    signed = project(examples, "example", "toxic", sign=f"explode(slice({hashes}, 1, {_SIGNATURES}))")
+    smallest = f"slice({hashes}, 1, {_SIGNATURES})"
+    signed = project(examples, "example", "toxic", sign=f"explode({smallest})")
     shared = assign(signed, kin="count(*) OVER (PARTITION BY toxic, sign)")
     return aggregate(shared, ["example"], weight="1 / median(kin)")
 

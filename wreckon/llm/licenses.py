@@ -80,17 +80,19 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple
 
 def _hits(rows: DataFrame, grams: DataFrame, sizes: set[int]) -> DataFrame:
     """One row for each input row, and one for each pair of places with the same words."""
-    counted = rows.withColumn("input", F.col("input").withField("n_words", F.expr("bigint(size(words))")))
+    counted = F.col("input").withField("n_words", F.size("words").cast("long"))
     following = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(GRAM))
-    windows = counted.selectExpr("row", "input", f"posexplode_outer(arrays_zip({following})) AS (at, run)")
+    windows = rows.withColumn("input", counted).selectExpr(
+        "row", "input", f"posexplode_outer(arrays_zip({following})) AS (at, run)"
+    )
     words = [f"run.`{step}`" for step in range(GRAM)]
-    hashes = (f"nvl2({words[size - 1]}, xxhash64({', '.join(words[:size])}), NULL)" for size in sizes)
+    hashes = (f"nvl2({words[k - 1]}, xxhash64({', '.join(words[:k])}), NULL)" for k in sizes)
     row_itself = "IF(coalesce(at, 0) = 0, 0L, NULL)"
     probes = windows.selectExpr("*", f"posexplode({array([row_itself, *hashes])}) AS (probe, hash)")
-    same_words = f"probe > 0 AND startswith(concat_ws(' ', {', '.join(words)}, ''), expected || ' ')"
+    same_words = f"startswith(concat_ws(' ', {', '.join(words)}, ''), expected || ' ')"
     joined = probes.where("hash IS NOT NULL").join(
         F.broadcast(assign(grams, expected_hash="xxhash64(split(expected, ' '))")),
-        F.expr(f"hash = expected_hash AND {same_words}"),
+        F.expr(f"hash = expected_hash AND probe > 0 AND {same_words}"),
         "left",
     )
     return project(
@@ -101,7 +103,7 @@ def _hits(rows: DataFrame, grams: DataFrame, sizes: set[int]) -> DataFrame:
 
 
 def _merge_diagonals(hits: DataFrame) -> DataFrame:
-    """The ``votes`` of each band of diagonals that lie within the template's drift of each other."""
+    """The ``votes`` of each band of diagonals within the template's drift of each other."""
     diagonals = aggregate(
         assign(hits, diagonal="at - template_at"),
         ["row", "template", "diagonal"],
@@ -120,15 +122,14 @@ def _verified(bands: DataFrame, min_similarity: float) -> DataFrame:
     gained = "least(template.size, vote.at - chain.at, vote.template_at - chain.template_at)"
     longer = struct(at="vote.at", template_at="vote.template_at", words=f"chain.words + {gained}")
     empty = struct(at=str(-GRAM), template_at=str(-GRAM), words="0")
-    chains = compute_once(
-        bands, chain=f"aggregate(votes, {empty}, (chain, vote) -> IF({gained} > 0, {longer}, chain))"
-    )
+    chain = f"aggregate(votes, {empty}, (chain, vote) -> IF({gained} > 0, {longer}, chain))"
+    extent = "chain.at + template.size - votes[0].at"
     span = struct(
         first_word="bigint(votes[0].at)",
         last_word="bigint(chain.at + template.size - 1)",
         template="template.number",
         label="template.label",
-        similarity="chain.words / greatest(template.length, chain.at + template.size - votes[0].at)",
+        similarity=f"chain.words / greatest(template.length, {extent})",
     )
     enough = f"span.similarity >= IF(template.drift = 0, 1, {min_similarity}D)"
-    return assign(chains, span=span).where(enough).select("row", "span")
+    return assign(compute_once(bands, chain=chain), span=span).where(enough).select("row", "span")

@@ -96,9 +96,9 @@ def _article_around(core: Node, page: Page, blocks: list[Block]) -> set[Node]:
     inside = _below(page, {core})
     if any(node.tag == "h1" and node in inside for node in written):
         return inside
-    if core.tag != "td" and (core.label != "div" or core.parent.parent):
-        sections = {node for node in page.nodes if (node.parent, node.path) == (core.parent, core.path)}
-        inside = _below(page, sections)
+    if core.tag not in ("", "td") and (core.label != "div" or core.parent.parent):
+        siblings = (node for node in page.nodes if node.parent is core.parent)
+        inside = _below(page, {node for node in siblings if node.label == core.label})
     before = list(takewhile(lambda node: node not in inside, written))
     title = next((node for node in reversed(before) if node.tag == "h1"), None)
     lead = before[before.index(title):] if title else before[-1:]

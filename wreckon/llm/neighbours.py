@@ -90,7 +90,7 @@ def _search(wave: Broadcast, offered: DataFrame, k: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, block_rows: int, copies: int | None = None) -> DataFrame:
-    """Hash vectors into blocks. Of equal vectors, only the first ``copies`` can ever be returned."""
+    """Hash vectors into blocks. Of equal vectors, only the first ``copies`` can be returned."""
     blocks = max(ceil(rows.count() / block_rows), 1)
     element = "float" if rows.select("embedding").dtypes[0][1] == "array<float>" else "double"
     rows = project(rows, vec_id="bigint(vec_id)", embedding=f"CAST(embedding AS ARRAY<{element}>)")
@@ -170,8 +170,8 @@ def _shortlists(asked: list[_Block], offered: Iterable[_Block], k: int) -> Itera
             yield [queries.ids, scores, [[-negated for _, negated in heap] for heap in best]]
 
 
-def _survivors(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The pairs of a tile whose cosine may be among the query's ``k`` largest."""
+def _survivors(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tuple:
+    """The rows and columns of a tile whose cosine may be among the query's ``k`` largest."""
     exact = np.float32 if block.codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
     estimates = queries.codes.astype(exact) @ block.codes.astype(exact).T
     estimates *= np.outer(queries.scales, block.scales)

@@ -1,6 +1,6 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -16,7 +16,7 @@ from wreckon.llm.frames import annotate, columns_except
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 # A text that a tokenizer encodes differently word by word if white space matters to it.
-_SPACING_PROBE = " One  two,\tthree's\n\n4 56 . , ́é\r\x0b\x0cend "
+_SPACING_PROBE = " One  two,\tthree's\n\n4 56 . , \u0301é\r\x0b\x0cend "
 
 _WORDS_PER_CALL = 512
 
@@ -48,9 +48,10 @@ class TextEncoder:
     """The ids of texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode, add_special_tokens=False)
         self._known_words = arrays.Memo(self._encode_words, capacity=1_000_000)
         probe = pa.array([_SPACING_PROBE])
         self._ignores_spacing = self._word_by_word(probe) == self._text_by_text(probe)
@@ -60,8 +61,7 @@ class TextEncoder:
         return self._word_by_word(texts) if self._ignores_spacing else self._text_by_text(texts)
 
     def _text_by_text(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return pa.array([self._encode(text.as_py()).ids for text in texts], pa.list_(pa.int32()))
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
@@ -72,7 +72,7 @@ class TextEncoder:
         ids, sizes = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first:first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._encode(some, is_pretokenized=True)
             owners = np.array(encoding.word_ids, np.int64)
             sizes[first:first + len(some)] = np.bincount(owners, minlength=len(some))
             ids.append(encoding.ids)

@@ -74,7 +74,7 @@ class ProbePlan:
 
 
 def allocate(costs: list[np.ndarray]) -> np.ndarray:
-    """Thresholds by dynamic programming; ``costs[part][t + 1, n]`` is what ``t`` costs query ``n``."""
+    """Thresholds by dynamic programming; ``costs[part][t + 1, query]`` is the cost of ``t``."""
     cheapest, choices = costs[0], []
     for cost in costs[1:]:
         options = [cheapest[budget::-1] + cost[:budget + 1] for budget in range(len(cost))]

@@ -66,10 +66,8 @@ class _Transitions:
         for function in functions:
             reached = {_then(function, generator) for generator in functions[:self.reset + 1]}
             functions += sorted(reached.difference(functions))
-        self.composed = np.array(
-            [[functions.index(_then(first, second)) for second in functions] for first in functions],
-            np.uint8,
-        )
+        composed = [[functions.index(_then(f, g)) for g in functions] for f in functions]
+        self.composed = np.array(composed, np.uint8)
         self.is_constant = np.array([len(set(function)) == 1 for function in functions])
         self.outcome = np.array([function[CLOSED] for function in functions], np.uint8)
         self.opens = steps[:, :, 1].astype(bool)

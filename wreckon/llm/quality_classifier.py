@@ -122,7 +122,8 @@ def _word_habits(words: pa.Array, owners: np.ndarray) -> np.ndarray:
     codes = words.dictionary_encode().indices.to_numpy()
     echoes = np.zeros(len(words), np.int64)
     for back in (1, 2, 3):
-        echoes[back:] += ((codes[back:] == codes[:-back]) & (owners[back:] == owners[:-back])) << back
+        recurs = (codes[back:] == codes[:-back]) & (owners[back:] == owners[:-back])
+        echoes[back:] += recurs << back
     return np.where(echoes > 0, -echoes, pc.utf8_length(words).to_numpy().clip(max=30))
 
 

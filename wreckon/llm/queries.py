@@ -39,10 +39,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    counts = {
-        f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in pii.BASE_KINDS
-    }
-    base = f"filter(spans, s -> {one_of('s.kind', pii.BASE_KINDS)})"
+    def of_kinds(*kinds: str) -> str:
+        return f"filter(spans, s -> {one_of('s.kind', kinds)})"
+
+    counts = {f"n_{kind}": f"bigint(size({of_kinds(kind)}))" for kind in pii.BASE_KINDS}
+    base = of_kinds(*pii.BASE_KINDS)
     found = pii.find_personal_data(table(spark, folder, "documents"))
     return project(
         found, "doc_id", **counts, base_sha256=f"sha2({listed(base)}, 256)", spans=listed("spans")
@@ -60,14 +61,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     training_labels = table(spark, folder, "labels").where(f"NOT {toxicity.HELD_OUT}")
     scored = toxicity.ToxicityModel.fit(docs, training_labels).score(docs)
-    return project(scored, "doc_id", held_out=toxicity.HELD_OUT, score="score", predicted="predicted")
+    return scored.selectExpr("doc_id", f"{toxicity.HELD_OUT} AS held_out", "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, the rules' verdict, its posterior quality and the objections."""
-    judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     return project(
-        judged,
+        quality_rules.judge(docs, keep_text=False),
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality",
         objections="array_join(objections, ',')",
@@ -81,7 +82,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the number of byte-level tokens, and digests of the ids and of their decoding."""
+    """Per document: the number of byte-level tokens, and digests of the ids and their decoding."""
     coded = bpe.round_trip(table(spark, folder, "documents"), vocabularies.locate(BYTE_RANKS))
     return project(
         coded,

@@ -34,7 +34,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return project(grouped, "doc_id", "fingerprint", component_id="leader")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicates`, with the columns of ``docs``.
 
     It is the row with the smallest ``doc_id``; null ids come last, and equal ids go by the hash of
@@ -87,5 +89,5 @@ def _grouped(rows: DataFrame, key: str, shingle_words: int, max_distance: int) -
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = assign(rooted, root="coalesce(root, fingerprint)")
     leaders = aggregate(rooted, ["root"], leader="min(leader)")
-    led = salted_join(rooted.drop("leader"), leaders, "root", spread_by="fingerprint")
-    return salted_join(prints, led.drop("root"), "fingerprint", spread_by=f"{key}, _metadata.row_index")
+    led = salted_join(rooted.drop("leader"), leaders, "root", spread_by="fingerprint").drop("root")
+    return salted_join(prints, led, "fingerprint", spread_by=f"{key}, _metadata.row_index")

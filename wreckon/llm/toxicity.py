@@ -72,7 +72,11 @@ class ToxicityModel:
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with the columns of ``docs``."""
-        return shielded(docs, lambda rows: self.score(rows, threshold).where("predicted = 0"), "text")
+
+        def clean(rows: DataFrame) -> DataFrame:
+            return self.score(rows, threshold).where("predicted = 0")
+
+        return shielded(docs, clean, "text")
 
 
 def _per_text(texts: pa.Array, per_unit: arrays.Memo) -> pa.Array:
