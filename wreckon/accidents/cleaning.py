@@ -168,12 +168,13 @@ def conversion_failures(accidents: DataFrame) -> DataFrame:
     """
     originals = {f"_original_{name}": name for name in _CONVERSION_FAULTS}
     converted = _with_numbers(with_calendar(assign(accidents.where("kept"), **originals)))
-    failures = array(
-        f"IF({name} IS NULL AND _original_{name} IS NOT NULL, "
-        f"{struct(coluna=literal(name), valor_original=f'_original_{name}', motivo=literal(fault))},"
-        " NULL)"
-        for name, fault in _CONVERSION_FAULTS.items()
-    )
+
+    def failure(name: str, fault: str) -> str:
+        original = f"_original_{name}"
+        record = struct(coluna=literal(name), valor_original=original, motivo=literal(fault))
+        return f"IF({name} IS NULL AND {original} IS NOT NULL, {record}, NULL)"
+
+    failures = array(failure(*entry) for entry in _CONVERSION_FAULTS.items())
     return converted.selectExpr("id", f"inline(array_compact({failures}))")
 
 

@@ -156,10 +156,10 @@ def key_totals(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
         **summed,
     )
     for key in keys or _GROUP_FIGURES:
-        measures = {name: f"sum({name})" for name in summed}
+        measures = {name: f"sum({name})" for name in summed} | {"first_line": "min(first_line)"}
         if "pesid" in key:
             measures |= {name: f"min_by({name}, first_line)" for name in once}
-        level = aggregate(level, key, **_GROUP_FIGURES[key], **measures, first_line="min(first_line)")
+        level = aggregate(level, key, **_GROUP_FIGURES[key], **measures)
         summed |= _GROUP_FIGURES[key]
     return aggregate(level, **{name: f"coalesce(sum({name}), 0)" for name in summed})
 

@@ -43,7 +43,9 @@ class Lookup:
             return _join(rows, F.broadcast(self.table), self.keys, how)
         busy = F.broadcast(self._salts_of_busiest(rows))
         salts = "coalesce(_salts, 1)"
-        dealt = assign(_join(rows, busy, self.keys, "left"), _salt=f"spark_partition_id() % {salts}")
+        dealt = assign(
+            _join(rows, busy, self.keys, "left"), _salt=f"spark_partition_id() % {salts}"
+        )
         copies = assign(
             _join(self.table, busy, self.keys, "left"), _salt=f"explode(sequence(0, {salts} - 1))"
         )

@@ -23,7 +23,7 @@ def run(
 
     Returns the rows, which carry their file in ``arquivo_origem`` and, if the lines have one, their
     ``recebido_em``. Line numbers are raised by ``after_line``, so that deliveries which are loaded
-    one after another keep their order. ``skipped`` gives the reason for each file that has no lines.
+    one after another keep their order. ``skipped`` holds the reason for each file without lines.
     """
     require_columns(lines, ("linha_origem", "arquivo", "conteudo"), "the table of file lines")
     spark = lines.sparkSession
@@ -31,7 +31,8 @@ def run(
     lines = assign(lines, linha_origem=f"linha_origem + {after_line}L", recebido_em=received)
     parsed = parse_files(lines, config.dictionary)
     unread = [{"arquivo": name, "motivo": reason} for name, reason in (skipped or {}).items()]
-    refused = union_all(parsed.refused_files, small_table(spark, unread, "arquivo STRING, motivo STRING"))
+    unread_files = small_table(spark, unread, "arquivo STRING, motivo STRING")
+    refused = union_all(parsed.refused_files, unread_files)
     written = write_tables(output, **parsed._replace(refused_files=refused)._asdict())
     (last,) = lines.selectExpr(f"coalesce(max(linha_origem), {after_line}L)").first()
     files.write_json(spark, f"{output}/summary.json", {"ultima_linha": last})
@@ -41,7 +42,7 @@ def run(
 def run_on_path(
     spark: SparkSession, path: str, config: Config, output: str, after_line: int = 0
 ) -> DataFrame:
-    """:func:`run` on raw files or on a table of their lines, received when they were last changed."""
+    """:func:`run` on raw files or a table of their lines, received when last changed."""
     if not is_table(spark, path):
         lines, skipped = raw_files.read_lines(spark, path), raw_files.skipped_files(spark, path)
         return run(lines, config, output, after_line, skipped)

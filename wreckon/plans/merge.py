@@ -81,7 +81,7 @@ class AccidentStore:
         return with_accident_id(project(rows, "linha_origem", *RAW_FIELDS, *extra), self.config)
 
     def _not_yet_stored(self, arrived: DataFrame) -> DataFrame:
-        """Compare with the stored rows of the same numbers, if the numbering does not just go on."""
+        """Compare with the stored rows of the same numbers, unless the numbering goes on."""
         first, last = arrived.selectExpr("min(linha_origem)", "max(linha_origem)").first()
         if first is None or first > self.tables.notes.get("last_line", first - 1):
             return arrived

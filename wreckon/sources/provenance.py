@@ -26,7 +26,7 @@ def of_input(spark: SparkSession, path: str) -> dict:
 
 
 def record(spark: SparkSession, folder: str, source: dict, config: Config) -> None:
-    """Name ``source`` and the configuration under ``origem`` in the summary and model in ``folder``.
+    """Add ``source`` and the configuration as ``origem`` to the summary and model in ``folder``.
 
     A job that writes no summary gets one that holds nothing else.
     """

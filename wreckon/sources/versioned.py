@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wreckon.errors import InputError
 from wreckon.functions.sql import aggregate, assign
@@ -18,7 +17,7 @@ _UPDATE, _WHOLE = "update", "whole"
 
 
 def number_ranges(key: str, width: int) -> str:
-    """SQL that puts ``width`` consecutive numbers in a range, and all other keys in a further one."""
+    """SQL that puts ``width`` consecutive numbers in a range, and all other keys in one more."""
     return f"coalesce(try_cast({key} AS BIGINT) DIV {width}, -1)"
 
 
@@ -147,11 +146,13 @@ class VersionedTables:
             rows = replaced.attach(rows, "left").where("_latest IS NULL OR _version = _latest")
         return rows.drop("_version", "_latest")
 
-    def _scan(self, table: str, places: Iterable[tuple[str, int]], only: Lookup | None) -> DataFrame:
+    def _scan(
+        self, table: str, places: Iterable[tuple[str, int]], only: Lookup | None
+    ) -> DataFrame:
         ddl, paths = self._schemas[table], self._paths(table, places)
         if not paths:
             return small_table(self.spark, [], ddl)
-        rows = self.spark.read.schema(StructType.fromDDL(ddl)).parquet(*paths)
+        rows = self.spark.read.schema(ddl).parquet(*paths)
         return only.matching(rows) if only else rows
 
     def _paths(self, table: str, places: Iterable[tuple[str, int]]) -> list[str]:

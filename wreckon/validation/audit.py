@@ -134,9 +134,10 @@ class Audit:
         return first.selectExpr(*self.scope, *shown)
 
     def class_support(self, findings: DataFrame | None = None) -> DataFrame:
-        """Per file and class ``label``, its ``support`` among the rows that are fit for training."""
+        """Per file and class ``label``, its ``support`` among the rows fit for training."""
         rows = assign(self.cells, label=self._eligible_class()) if findings is None else findings
-        return aggregate(rows.where("label IS NOT NULL"), [*self.scope, "label"], support="count(*)")
+        eligible = rows.where("label IS NOT NULL")
+        return aggregate(eligible, [*self.scope, "label"], support="count(*)")
 
     def _marked(self) -> DataFrame:
         return self.book.mark(spread(self.cells))
