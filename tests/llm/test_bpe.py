@@ -58,7 +58,9 @@ def test_ids_equal_the_librarys_for_any_script_and_any_length(ranks_path, librar
 
 def test_offsets_tie_every_token_to_its_bytes(spark, ranks_path, library):
     texts = ["Olá, 世界!  it's", "", None, "second text"]
-    decoded = by_key(bpe.decode(bpe.encode(documents(spark, texts), ranks_path), ranks_path), "doc_id")
+    decoded = by_key(
+        bpe.decode(bpe.encode(documents(spark, texts), ranks_path), ranks_path), "doc_id"
+    )
     for row in decoded.values():
         data = (row["text"] or "").encode()
         cut = [data[start:end] for start, end in zip(row["offsets"], [*row["offsets"][1:], None])]

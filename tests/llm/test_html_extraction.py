@@ -18,8 +18,8 @@ NOTICE = "We store small files on your device, and by reading on you agree to th
 # Each site's page, and how it writes a paragraph. Only the first says what its parts are.
 SITES = {
     "semantic": (
-        "<header><h1>Site</h1></header><nav>{menu}</nav><div class='cookie-bar'>{notice}</div><main>"
-        "<article><header><h1>{title}</h1></header>{body}<div class=ad>{advert}</div>"
+        "<header><h1>Site</h1></header><nav>{menu}</nav><div class='cookie-bar'>{notice}</div>"
+        "<main><article><header><h1>{title}</h1></header>{body}<div class=ad>{advert}</div>"
         "<section id=comments><article><p>{comment}</p></article></section></article>"
         "<aside><p>{advert}</p></aside><form><label>Mail</label></form></main><footer>{advert}",
         "<p>{}</p>",
@@ -36,7 +36,8 @@ SITES = {
         "<div>{}</div>",
     ),
     "tables": (
-        "<table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>",
+        "<table><tr><td colspan=3>{notice}<tr><td>{menu}"
+        "<td><h1>{title}</h1>{body}<td>{advert}</table>",
         "{}<br><br>",
     ),
     "sections": (
@@ -51,7 +52,9 @@ def page_of(site: str, random: Random) -> tuple[str, str]:
     layout, paragraph = SITES[site]
     title, *paragraphs = (prose(random, size) for size in (1, *[4] * random.randint(2, 12)))
     html = layout.format(
-        menu="".join(f"<a href='/{word}'>{word}</a> | " for word in prose(random, 4).split() if len(word) > 5),
+        menu="".join(
+            f"<a href='/{word}'>{word}</a> | " for word in prose(random, 4).split() if len(word) > 5
+        ),
         title=title,
         body="".join(map(paragraph.format, paragraphs)),
         notice=NOTICE,
@@ -62,7 +65,9 @@ def page_of(site: str, random: Random) -> tuple[str, str]:
 
 
 def pages(spark, rows):
-    records = ({"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(rows))
+    records = (
+        {"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(rows)
+    )
     return small_table(spark, records, "page_id BIGINT, url STRING, html STRING")
 
 
@@ -114,7 +119,9 @@ def test_templates_are_learnt_per_host_whatever_the_markup(spark):
     random = Random(27)
     made = [(site, *page_of(site, random)) for site in SITES for _ in range(12)]
     made += [("obscure", *page_of("obscure", random)) for _ in range(100)]
-    table = pages(spark, [(f"https://ana@{site}.Example.org:8443/x", html) for site, html, _ in made])
+    table = pages(
+        spark, [(f"https://ana@{site}.Example.org:8443/x", html) for site, html, _ in made]
+    )
     extracted = by_key(html_extraction.extract(table), "page_id")
     for number, (site, _, article) in enumerate(made):
         assert extracted[number]["text"] == article, site
@@ -125,16 +132,26 @@ def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     html, article = page_of("semantic", Random(28))
     rows = [("http://a.example/", f"{html}{number % 9}") for number in range(40)]
     rows += [(None, html), ("no address", html), ("http://b.example/", html)]
-    assert {row["text"] for row in rows_of(html_extraction.extract(pages(spark, rows)))} == {article}
+    assert {
+        row["text"] for row in rows_of(html_extraction.extract(pages(spark, rows)))
+    } == {article}
 
 
 def test_odd_pages_are_answered(spark):
     long = "<p>word</p>" * 50_000
-    rows = [(None, None), ("http://a/", None), ("http://a/", ""), ("http://a/", long), ("http://a/", long + "<p>x")]
-    odd = pages(spark, rows).selectExpr("*", "'mine' AS text", "1 AS host", "2 AS _wrapper")
+    rows = [
+        (None, None),
+        ("http://a/", None),
+        ("http://a/", ""),
+        ("http://a/", long),
+        ("http://a/", long + "<p>x"),
+    ]
+    odd = pages(spark, rows).selectExpr("*", "'mine' AS text", "1 AS host", "2 AS slots")
     extracted = html_extraction.extract(odd.union(odd))
-    assert extracted.columns == ["page_id", "url", "html", "host", "text"]
-    assert sorted(len(row["text"]) for row in rows_of(extracted)) == [0] * 6 + [249_999] * 2 + [250_001] * 2
+    assert extracted.columns == ["page_id", "url", "html", "host", "slots", "text"]
+    assert sorted(
+        len(row["text"]) for row in rows_of(extracted)
+    ) == [0] * 6 + [249_999] * 2 + [250_001] * 2
     assert html_extraction.extract(pages(spark, [])).isEmpty()
 
 

@@ -8,7 +8,9 @@ from tests.support import by_key
 from wreckon.llm import licenses, queries
 from wreckon.llm.license_templates import BASE_TEMPLATES, TEMPLATES, Template
 
-NOTICE = max((template for template in TEMPLATES if template.label == "mit"), key=lambda t: len(t.text))
+NOTICE = max(
+    (template for template in TEMPLATES if template.label == "mit"), key=lambda t: len(t.text)
+)
 
 
 def test_base_places_equal_a_search_at_every_word(spark, tmp_path):
@@ -57,13 +59,20 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
 
 
 def test_other_licenses_are_labelled_and_prose_is_not(spark):
-    texts = ["Licensed under CC BY-NC 4.0.", "GNU Lesser General Public License", prose(Random(11), 200)]
-    labels = [{span["label"] for span in spans} for spans in column(licenses.scan(documents(spark, texts)), "spans")]
+    texts = [
+        "Licensed under CC BY-NC 4.0.", "GNU Lesser General Public License", prose(Random(11), 200)
+    ]
+    labels = [
+        {span["label"] for span in spans}
+        for spans in column(licenses.scan(documents(spark, texts)), "spans")
+    ]
     assert labels == [{"cc-by-nc"}, {"gpl", "lgpl"}, set()]
 
 
 def test_templates_may_have_one_word_or_none(spark):
     docs = documents(spark, ["the WTFPL", "nothing"])
     scanned = licenses.scan(docs, [Template("blank", " - "), Template("short", "wtfpl")])
-    assert [[span["label"] for span in spans] for spans in column(scanned, "spans")] == [["short"], []]
+    assert [
+        [span["label"] for span in spans] for spans in column(scanned, "spans")
+    ] == [["short"], []]
     assert column(licenses.scan(docs, []), "n_words") == [2, 1]

@@ -29,7 +29,9 @@ def test_recall_is_perfect_among_copies_and_near_ties(spark, width):
     vectors[2::6] *= 10.0 ** random.integers(-20, 20, (100, 1))
     vectors = vectors.astype(np.float32).astype(float)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = neighbours.nearest(table.where("vec_id % 7 = 0"), table, block_rows=30, wave_bytes=400 * width)
+    found = neighbours.nearest(
+        table.where("vec_id % 7 = 0"), table, block_rows=30, wave_bytes=400 * width
+    )
 
     norms, expected = np.linalg.norm(vectors, axis=1), []
     for query in range(0, 600, 7):

@@ -1,4 +1,4 @@
-"""Every document operator on nulls, repeats, huge and broken texts, clashing columns and no rows."""
+"""Every operator on nulls, repeats, huge and broken texts, clashing columns and no rows."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +24,10 @@ from wreckon.sources.tables import small_table
 
 TEXT = prose(Random(29))
 ROWS = [
-    (1, TEXT.encode()), (1, TEXT.encode()), (1, b"another text under that id"), (None, TEXT.encode()),
+    (1, TEXT.encode()),
+    (1, TEXT.encode()),
+    (1, b"another text under that id"),
+    (None, TEXT.encode()),
     (None, None), (2, None), (3, b""), (4, b" \n\t"), (5, b"not \xff\xc3 UTF-8 \x00"),
     (6, prose(Random(30), 4000).encode()), (7, b"x1" * 10_000), (2**63 - 1, "😀".encode()),
 ]
@@ -64,15 +67,27 @@ OPERATORS = {
 
 
 @pytest.fixture(scope="module")
-def results(spark):
+def results(spark, request):
     def run(operator, rows):
-        table = small_table(spark, ({"id": id_, "raw": raw} for id_, raw in rows), "id BIGINT, raw BINARY")
+        table = small_table(
+            spark, ({"id": id_, "raw": raw} for id_, raw in rows), "id BIGINT, raw BINARY"
+        )
         extras = (f"'mine' AS `{name}`" for name in CLASHING)
-        result = operator(table.coalesce(2).selectExpr("id AS doc_id", "string(raw) AS text", *extras))
+        result = operator(
+            table.coalesce(2).selectExpr("id AS doc_id", "string(raw) AS text", *extras)
+        )
         return result.dtypes, [row.asDict() for row in result.drop("text").collect()]
 
+    selected = {
+        item.callspec.params["operator"]
+        for item in request.session.items
+        if item.module is request.module
+    }
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {operator: [pool.submit(run, operator, rows) for rows in (ROWS, [])] for operator in OPERATORS}
+        return {
+            operator: [pool.submit(run, operator, rows) for rows in (ROWS, [])]
+            for operator in selected
+        }
 
 
 @pytest.mark.parametrize("operator", OPERATORS, ids=lambda operator: operator.__name__)
@@ -80,7 +95,9 @@ def test_every_row_gets_one_defined_answer(results, operator):
     types, rows = results[operator][0].result()
     assert len({name.lower() for name, _ in types}) == len(types)
     assert Counter(row["doc_id"] for row in rows) == Counter(doc_id for doc_id, _ in ROWS)
-    assert all(OPERATORS[operator].items() <= row.items() for row in rows if row["doc_id"] in (2, 3))
+    assert all(
+        OPERATORS[operator].items() <= row.items() for row in rows if row["doc_id"] in (2, 3)
+    )
 
 
 @pytest.mark.parametrize("operator", OPERATORS, ids=lambda operator: operator.__name__)

@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, scrambles
@@ -48,7 +49,9 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
 def test_only_documents_beyond_the_capacity_are_cut(spark):
     docs = documents(spark, [None, "", "a " * 7, "a " * 8, "a " * 15, "a " * 18])
     cut = pieces.cut_into_pieces(docs, vocabularies.locate(queries.WORD_TOKENIZER), capacity=8)
-    found = {key: (row["start"], row["length"]) for key, row in by_key(cut, "doc_id", "piece").items()}
+    found = {
+        key: (row["start"], row["length"]) for key, row in by_key(cut, "doc_id", "piece").items()
+    }
     assert found == {
         (0, 0): (0, 1), (1, 0): (0, 1), (2, 0): (0, 8), (3, 0): (0, 8), (3, 1): (8, 1),
         (4, 0): (0, 8), (4, 1): (8, 8), (5, 0): (0, 8), (5, 1): (8, 8), (5, 2): (16, 3),
@@ -68,9 +71,12 @@ def test_best_fit_leaves_the_same_rooms_as_a_search_of_all_bins():
 def test_residues_of_many_partitions_are_merged_over_several_rounds(spark):
     random = Random(7)
     lengths = [min(ceil(random.lognormvariate(4, 1)), 1000) for _ in range(1500)]
-    placed = rows_of(packing.pack(of_lengths(spark, lengths, 24), capacity=1000, group_size=48))
+    table = of_lengths(spark, lengths, 24)
+    placed = rows_of(packing.pack(table, capacity=1000, group_size=48))
+    tokens_per_partition = table.groupBy(F.spark_partition_id()).sum("length").collect()
+    fewest_without_merging = sum(ceil(tokens / 1000) for _, tokens in tokens_per_partition)
     assert sorted(row["number"] for row in placed) == list(range(1500))
-    assert len(sequences(placed, 1000)) <= ceil(sum(lengths) / 1000) + 1
+    assert len(sequences(placed, 1000)) <= 1.02 * ceil(sum(lengths) / 1000) < fewest_without_merging
     assert len({row["sequence_id"] >> 58 for row in placed}) > 2
 
 
@@ -80,7 +86,9 @@ def test_pieces_that_cannot_share_a_sequence_end_the_rounds(spark):
 
 
 def test_odd_lengths_have_a_place(spark):
-    placed = by_key(packing.pack(of_lengths(spark, [None, -3, 0, 25, 6, 4], 1), capacity=10), "length")
+    placed = by_key(
+        packing.pack(of_lengths(spark, [None, -3, 0, 25, 6, 4], 1), capacity=10), "length"
+    )
     assert len(placed) == 6 and placed[6]["sequence_id"] == placed[4]["sequence_id"]
     assert Counter(row["sequence_id"] for row in placed.values())[placed[25]["sequence_id"]] == 1
 

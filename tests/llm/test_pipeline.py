@@ -31,7 +31,11 @@ PLANTED = {
 
 def write_corpus(spark, folder, texts: list[tuple]) -> str:
     rows = ({"doc_id": doc_id, "text": text, "score": "mine", "kept": 0} for doc_id, text in texts)
-    labels = ({"doc_id": doc_id, "toxic": int(doc_id in TOXIC)} for doc_id, _ in texts if doc_id not in PLANTED)
+    labels = (
+        {"doc_id": doc_id, "toxic": int(doc_id in TOXIC)}
+        for doc_id, _ in texts
+        if doc_id not in PLANTED
+    )
     write_table(small_table(spark, rows, DOCUMENTS).coalesce(2), f"{folder}/documents.parquet")
     write_table(small_table(spark, labels, "doc_id BIGINT, toxic INT"), f"{folder}/labels.parquet")
     return str(folder)
@@ -64,7 +68,9 @@ def test_the_packed_tokens_are_those_of_the_redacted_text(outputs):
     placed = rows_of(outputs["packing"])
     tokenizer = Tokenizer.from_file(vocabularies.locate(queries.WORD_TOKENIZER))
     ids = [*tokenizer.encode(f"{PRIVATE} [EMAIL]", add_special_tokens=False).ids, 0]
-    assert [row["ids"] for row in placed if row["doc_id"] == 306] == [struct.pack(f"<{len(ids)}I", *ids)]
+    assert [
+        row["ids"] for row in placed if row["doc_id"] == 306
+    ] == [struct.pack(f"<{len(ids)}I", *ids)]
     assert sequences(placed, 2048)
 
 

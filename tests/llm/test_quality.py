@@ -19,7 +19,9 @@ def plain_counts(text: str) -> dict[str, int]:
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[at:at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -66,7 +68,9 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_a_rule_that_contradicts_the_others_loses_its_say(spark):
     random = Random(20)
-    texts = [*(prose(random) for _ in range(200)), *(text for _ in range(10) for text in junk(random))]
+    texts = [
+        *(prose(random) for _ in range(200)), *(text for _ in range(10) for text in junk(random))
+    ]
     rules = quality_rules.RULES | {"fussy": Labeller(bad="n_words % 2 = 0")}
     judged = quality_rules.judge(documents(spark, texts), rules)
     assert column(judged, "kept") == [True] * 200 + [False] * 40
@@ -76,7 +80,9 @@ def test_a_rule_that_contradicts_the_others_loses_its_say(spark):
 def test_no_vote_outweighs_the_base_limits(spark):
     words = prose(Random(21), 20).split()
     repeats = [" ".join([*words[:5], *words[10:10 + others], *words[:5]]) for others in (40, 39)]
-    judged = quality_rules.judge(documents(spark, [" ".join(words[:10]), " ".join(words[:9]), *repeats]))
+    judged = quality_rules.judge(
+        documents(spark, [" ".join(words[:10]), " ".join(words[:9]), *repeats])
+    )
     assert column(judged, "base_failed") == [False, True, False, True]
     assert column(judged, "kept") == [True, False, True, False]
 
@@ -94,8 +100,12 @@ def test_features_do_not_depend_on_neighbouring_texts():
 
 def test_the_classifier_is_right_on_documents_that_it_never_saw(spark, supplied):
     docs, labels = (queries.table(spark, supplied, name) for name in ("documents", "labels"))
-    model = quality_classifier.QualityClassifier.fit(docs.join(labels, "doc_id", "anti"), max_examples=500)
-    outcomes = Counter((row.quality, row.kept) for row in model.score(docs.join(labels, "doc_id")).collect())
+    model = quality_classifier.QualityClassifier.fit(
+        docs.join(labels, "doc_id", "anti"), max_examples=500
+    )
+    outcomes = Counter(
+        (row.quality, row.kept) for row in model.score(docs.join(labels, "doc_id")).collect()
+    )
     assert outcomes[1, True] >= 0.98 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.9 * (outcomes[0, True] + outcomes[0, False])
 

@@ -50,7 +50,9 @@ def clustered_fingerprints(third: int = 700) -> list[int]:
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [*scrambles(13, [*"aAÉé \n\x0b\xa0\x1c", "word "], 300, 20), "long text " * 40_000, None]
+    texts = [
+        *scrambles(13, [*"aAÉé \n\x0b\xa0\x1c", "word "], 300, 20), "long text " * 40_000, None
+    ]
     found = column(simhash.fingerprint(documents(spark, texts)), "fingerprint")
     assert [value % 2**64 for value in found] == [plain_fingerprint(text) for text in texts]
 
@@ -60,7 +62,9 @@ def test_allocated_thresholds_are_valid_and_cheapest():
     costs = [np.pad(random.exponential(size=(4, 50)).cumsum(0), ((1, 0), (0, 0))) for _ in range(3)]
     valid = [choice for choice in product(range(-1, 4), repeat=3) if sum(choice) == 3 - 3 + 1]
     for query, chosen in enumerate(pigeonhole.allocate(costs).T.tolist()):
-        totals = {choice: sum(cost[t + 1, query] for cost, t in zip(costs, choice)) for choice in valid}
+        totals = {
+            choice: sum(cost[t + 1, query] for cost, t in zip(costs, choice)) for choice in valid
+        }
         assert tuple(chosen) == min(totals, key=totals.get)
 
 
@@ -90,7 +94,9 @@ def test_fingerprints_skip_the_parts_in_which_they_are_common(spark):
 
 def test_components_of_a_long_chain_a_hub_and_loops(spark):
     chain = Random(16).sample(range(-100, 100), 60)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 600)), (700, 701), (701, 700)]
+    links = [
+        *zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 600)), (700, 701), (701, 700)
+    ]
     table = small_table(spark, ({"a": a, "b": b} for a, b in links), "a BIGINT, b BIGINT")
     roots = {node: row["root"] for node, row in by_key(component_roots(table), "node").items()}
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -100,7 +106,15 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
 def test_one_row_of_each_group_stays(spark):
     random = Random(17)
     text, other, third = prose(random, 400), prose(random), prose(random)
-    rows = [(5, text), (3, text + " more"), (9, text.upper()), (None, text), (7, other), (7, other), (7, third)]
+    rows = [
+        (5, text),
+        (3, text + " more"),
+        (9, text.upper()),
+        (None, text),
+        (7, other),
+        (7, other),
+        (7, third),
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key")
     kept = sorted(tuple(row.values()) for row in rows_of(simhash.drop_near_duplicates(docs)))
     assert kept == sorted([(3, text + " more", 1), (7, other, 1), (7, third, 1)])

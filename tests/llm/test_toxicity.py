@@ -31,7 +31,9 @@ def training(spark):
         for number in range(400)
     ]
     texts += [f"{texts[0]} weather forecast {number}" for number in range(200)]
-    labels = ({"doc_id": number, "toxic": int(number % 4 == 0 or number >= 400)} for number in range(600))
+    labels = (
+        {"doc_id": number, "toxic": int(number % 4 == 0 or number >= 400)} for number in range(600)
+    )
     return documents(spark, texts), small_table(spark, labels, "doc_id BIGINT, toxic INT")
 
 
@@ -72,7 +74,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
     units = [unit for unit in scrambles(24, [*"10$.idot", "oo"], 150, 5) if unit]
     for unit, decoded in zip(units, deobfuscation.decode(pa.array(units), model.characters)):
-        readings, costs = deobfuscation.lattice(np.array([*map(ord, unit)], np.uint32), np.zeros(len(unit), int))
+        readings, costs = deobfuscation.lattice(
+            np.array([*map(ord, unit)], np.uint32), np.zeros(len(unit), int)
+        )
         totals = {}
         for path in product(*(np.flatnonzero(np.isfinite(row)) for row in costs)):
             points = readings[range(len(unit)), path]

@@ -81,13 +81,20 @@ def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col(quoted(name)) for name in rows.columns if name.lower() not in names]
 
 
-def shielded(rows: DataFrame, step: Callable[[DataFrame], DataFrame], *visible: str) -> DataFrame:
-    """Apply ``step``, which sees only ``visible`` by name, and return the columns of ``rows``."""
-    aliases = [
-        name.lower() if name.lower() in visible else f"_column_{place}"
+def shielded(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], *visible: str, adds: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``step``, which sees only ``visible`` by name, so that no working column can clash.
+
+    Returns the columns of ``rows`` that ``step`` keeps, and then ``adds`` in place of namesakes.
+    """
+    names = {
+        name.lower() if name.lower() in visible else f"_column_{place}": name
         for place, name in enumerate(rows.columns)
-    ]
-    return step(rows.toDF(*aliases)).select(*aliases).toDF(*rows.columns)
+    }
+    result = step(rows.toDF(*names).drop(*(key for key in names if names[key].lower() in adds)))
+    kept = (F.col(key).alias(name) for key, name in names.items() if key in result.columns)
+    return result.select(*kept, *adds)
 
 
 def ship_library(spark: SparkSession) -> None:

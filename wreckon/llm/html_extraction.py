@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from wreckon.functions.sql import aggregate, assign, literal, project
 from wreckon.llm import arrays
 from wreckon.llm.dom import PROSE, Page, Tree, match_trees
-from wreckon.llm.frames import annotate, columns_except, map_batches
+from wreckon.llm.frames import annotate, map_batches, shielded
 from wreckon.llm.main_text import main_text, region_of
 from wreckon.operators.joins import Lookup
 from wreckon.sources import scratch
@@ -49,11 +49,13 @@ def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     ones alike, and an input column ``text`` is replaced. Of equally rich regions the first wins.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    known = Lookup(project(wrappers, _host="host", _wrapper="struct(constants, slots)"), ["_host"])
-    pages = assign(pages.select(*columns_except(pages, "_host", "_wrapper")), _host=HOST)
-    source = f"struct({_HTML} AS html, _wrapper.constants, _wrapper.slots)"
-    extracted = annotate(known.attach(pages, "left"), _main_texts, "text string", source)
-    return extracted.drop("_host", "_wrapper")
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        wrapped = Lookup(wrappers, ["host"]).attach(assign(rows, host=HOST), "left")
+        source = f"struct({_HTML} AS html, constants, slots)"
+        return annotate(wrapped, _main_texts, "text string", source)
+
+    return shielded(pages, with_text, "url", "html", adds=("text",))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.sql import aggregate, array, assign, compute_once, literal, project, struct
-from wreckon.llm.frames import TEXT, columns_except
+from wreckon.llm.frames import TEXT, shielded
 from wreckon.llm.license_templates import TEMPLATES, Template
 from wreckon.sources import scratch
 from wreckon.sources.tables import small_table
@@ -41,20 +41,23 @@ def scan(
     name.
     """
     grams, sizes = _template_grams(docs.sparkSession, templates)
-    others = columns_except(docs, "text", "n_words", "spans")
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.struct(F.lit(0).alias("n_words"), *others).alias("input"),
-        "text",
-    )
-    rows = compute_once(rows, words=f"regexp_extract_all(lower({TEXT}), {literal(WORD)}, 0)")
-    # Row numbers are only stable once written, so rows and their hits leave in one table.
-    found = scratch.stage(_hits(rows, grams, sizes))
-    spans = _verified(_merge_diagonals(found.where("template IS NOT NULL")), min_similarity)
-    spans = aggregate(spans, ["row"], spans="sort_array(collect_list(span))")
-    answered = found.where("input IS NOT NULL").select("row", "input").join(spans, "row", "left")
-    result = answered.select("input.*", F.coalesce("spans", F.array()).alias("spans"))
-    return result.select(*others, "n_words", "spans")
+
+    def with_spans(rows: DataFrame) -> DataFrame:
+        others = {name: name for name in rows.columns if name != "text"}
+        rows = project(
+            compute_once(rows, words=f"regexp_extract_all(lower({TEXT}), {literal(WORD)}, 0)"),
+            "words",
+            row="monotonically_increasing_id()",
+            input=struct(**others, n_words="bigint(size(words))"),
+        )
+        # Row numbers are only stable once written, so rows and their hits leave in one table.
+        found = scratch.stage(_hits(rows, grams, sizes))
+        spans = _verified(_merge_diagonals(found.where("template IS NOT NULL")), min_similarity)
+        spans = aggregate(spans, ["row"], spans="sort_array(collect_list(span))")
+        answered = found.where("input IS NOT NULL").join(spans, "row", "left")
+        return answered.selectExpr("input.*", "coalesce(spans, array()) AS spans")
+
+    return shielded(docs, with_spans, "text", adds=("n_words", "spans"))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, set]:
@@ -80,9 +83,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple
 
 def _hits(rows: DataFrame, grams: DataFrame, sizes: set[int]) -> DataFrame:
     """One row for each input row, and one for each pair of places with the same words."""
-    counted = F.col("input").withField("n_words", F.size("words").cast("long"))
     following = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(GRAM))
-    windows = rows.withColumn("input", counted).selectExpr(
+    windows = rows.selectExpr(
         "row", "input", f"posexplode_outer(arrays_zip({following})) AS (at, run)"
     )
     words = [f"run.`{step}`" for step in range(GRAM)]

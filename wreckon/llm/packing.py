@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from wreckon.functions.sql import aggregate
 from wreckon.llm import arrays
-from wreckon.llm.frames import columns_except, ship_library
+from wreckon.llm.frames import shielded, ship_library
 from wreckon.operators.joins import union_all
 from wreckon.sources import scratch
 
@@ -50,26 +50,7 @@ def pack(
     """
     ship_library(pieces.sparkSession)
     packer = _Packer(capacity, ceil(full_share * capacity), group_size)
-    pieces = pieces.select(*columns_except(pieces, "sequence_id", "offset", "_is_full", "_group"))
-    schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACEMENT)]).toNullable()
-
-    placed, final = scratch.stage(pieces.mapInArrow(packer.pack_partition, schema)), []
-    rows, bins = _count_open(placed)
-    for round_number in range(1, _LAST_ROUND + 1):
-        if bins < 2:
-            break
-        groups = ceil(rows / group_size)
-        group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
-        first_id = F.shiftleft(group, _GROUP_SHIFT) + (round_number << _ROUND_SHIFT)
-        residue = placed.where("NOT _is_full").withColumn("_group", first_id)
-        final.append(placed.where("_is_full"))
-        placed = scratch.stage(residue.groupBy("_group").applyInArrow(packer.merging(), schema))
-        if groups == 1:
-            break
-        before, (rows, bins) = bins, _count_open(placed)
-        if bins > (1 - _WORTHWHILE_SAVING) * before:
-            break
-    return union_all(*final, placed).drop("_is_full")
+    return shielded(pieces, packer.place, "length", adds=("sequence_id", "offset"))
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -111,23 +92,40 @@ class _Packer:
     full: int
     group_size: int
 
-    def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(self, pieces: DataFrame) -> DataFrame:
+        schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACEMENT)]).toNullable()
+        placed, final = scratch.stage(pieces.mapInArrow(self._pack_partition, schema)), []
+        rows, bins = _count_open(placed)
+        for round_number in range(1, _LAST_ROUND + 1):
+            if bins < 2:
+                break
+            groups = ceil(rows / self.group_size)
+            group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
+            first_id = F.shiftleft(group, _GROUP_SHIFT) + (round_number << _ROUND_SHIFT)
+            residue = placed.where("NOT _is_full").withColumn("_group", first_id).groupBy("_group")
+            final.append(placed.where("_is_full"))
+            placed = scratch.stage(residue.applyInArrow(lambda held: self._merge(held), schema))
+            if groups == 1:
+                break
+            before, (rows, bins) = bins, _count_open(placed)
+            if bins > (1 - _WORTHWHILE_SAVING) * before:
+                break
+        return union_all(*final, placed)
+
+    def _pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _GROUP_SHIFT
         for rows in self._windows(batches):
             bins = best_fit(_lengths(rows), self.capacity)
             yield from self._placed(rows, bins, first_id).to_batches(max_chunksize=512)
             first_id += int(bins.max()) + 1
 
-    def merging(self):
-        def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-            lengths = _lengths(rows)
-            item = np.cumsum(arrays.run_starts(rows["sequence_id"].to_numpy())) - 1
-            bins = best_fit(_loads(item, lengths), self.capacity)[item]
-            bare = rows.drop_columns(["sequence_id", "offset", "_is_full", "_group"])
-            return self._placed(bare, self._loosened(bins, lengths), key[0].as_py())
-
-        return merge
+    def _merge(self, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        lengths = _lengths(rows)
+        item = np.cumsum(arrays.run_starts(rows["sequence_id"].to_numpy())) - 1
+        bins = best_fit(_loads(item, lengths), self.capacity)[item]
+        bare = rows.drop_columns(["sequence_id", "offset", "_is_full", "_group"])
+        return self._placed(bare, self._loosened(bins, lengths), rows["_group"][0].as_py())
 
     def _loosened(self, bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Bins above half cannot share a bin, so take what stays underfull apart if that helps."""
