@@ -176,7 +176,9 @@ def test_separately_ingested_deliveries_feed_merges_and_streams(spark, config, t
 def test_the_country_is_where_the_contract_says(spark, tmp_path):
     rows = [base_row(number) for number in range(119)] + [base_row(119, latitude="-31,00000000")]
     contract = ("--config", str(edited_contract(tmp_path / "config", "-34.0", "-30.0")))
-    assert wreckon("validate", write_export(tmp_path / "base.csv", rows), tmp_path, *contract) == SUCCESS
+    assert wreckon(
+        "validate", write_export(tmp_path / "base.csv", rows), tmp_path, *contract
+    ) == SUCCESS
     (verdict,) = rows_of(spark.read.parquet(f"{tmp_path}/verdicts"))
     assert verdict["ressalvas"] == ["C40-latitude", "X314"]
 
@@ -251,7 +253,9 @@ def test_an_exported_index_fails_validation_and_the_gate(spark, tmp_path):
     assert wreckon("validate", export, tmp_path / "output") == QUALITY_FAILURE
     (verdict,) = rows_of(spark.read.parquet(f"{tmp_path}/output/verdicts"))
     assert verdict["criticas_falhadas"] == ["E003"]
-    assert wreckon("analyze", export, tmp_path) == wreckon("train", export, tmp_path) == QUALITY_FAILURE
+    assert wreckon(
+        "analyze", export, tmp_path
+    ) == wreckon("train", export, tmp_path) == QUALITY_FAILURE
 
 
 def test_part_files_must_share_their_header(tmp_path):

@@ -64,7 +64,9 @@ def test_a_large_lookup_reads_the_wide_rows_once_and_never_copies_them(spark, ro
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         matched = Lookup(wanted.select("key", "line"), ["key", "line"]).matching(wide)
     assert_same_rows(rows_of(matched), rows_of(wanted))
-    with_payload = [path for path in matched.inputFiles() if "payload" in pq.read_schema(path).names]
+    with_payload = [
+        path for path in matched.inputFiles() if "payload" in pq.read_schema(path).names
+    ]
     assert sorted(with_payload) == sorted(wide.inputFiles())
     assert len(re.findall("ReadSchema: .*payload", plan_of(matched.select("*")))) == 1
 

@@ -29,7 +29,9 @@ class Metered:
             return batch
 
         ticked = table.withColumn("_tick", F.arrow_udf(tick, "long")(F.xxhash64(table.columns[0])))
-        self.table = ticked.selectExpr(*(f"nvl2(_tick, {name}, NULL) AS {name}" for name in table.columns))
+        self.table = ticked.selectExpr(
+            *(f"nvl2(_tick, {name}, NULL) AS {name}" for name in table.columns)
+        )
 
     @property
     def passes(self) -> float:
@@ -40,7 +42,9 @@ def assert_written(spark, path, statement, folder):
     assert_same_rows(rows_of(spark.read.parquet(str(path))), run_sql(statement, folder))
 
 
-def test_cleaning_takes_six_passes_and_writes_what_the_single_queries_give(spark, awkward, tmp_path):
+def test_cleaning_takes_six_passes_and_writes_what_the_single_queries_give(
+    spark, awkward, tmp_path
+):
     data = Dataset(spark, awkward)
     raw = Metered(data.raw_rows())
     clean.run(raw.table, data.config, str(tmp_path))
@@ -55,7 +59,9 @@ def test_cleaning_takes_six_passes_and_writes_what_the_single_queries_give(spark
         assert_written(spark, tmp_path / name, statement, awkward)
 
 
-def test_diagnosis_takes_four_passes_and_writes_what_the_single_queries_give(spark, awkward, tmp_path):
+def test_diagnosis_takes_four_passes_and_writes_what_the_single_queries_give(
+    spark, awkward, tmp_path
+):
     data = Dataset(spark, awkward)
     raw = Metered(data.raw_rows())
     diagnose.run(raw.table, data.config, str(tmp_path))
@@ -63,16 +69,22 @@ def test_diagnosis_takes_four_passes_and_writes_what_the_single_queries_give(spa
     summary = json.loads((tmp_path / "summary.json").read_text())
     assert_same_rows([summary["granularidade"]], run_sql(diagnosis_sql.GRAIN, awkward))
     assert_same_rows([summary["datas_e_idades"]], run_sql(diagnosis_sql.DATES_AND_AGES, awkward))
-    assert_same_rows(summary["somas_de_vitimas"], run_sql(diagnosis_sql.VICTIM_SUM_INFLATION, awkward))
+    assert_same_rows(
+        summary["somas_de_vitimas"], run_sql(diagnosis_sql.VICTIM_SUM_INFLATION, awkward)
+    )
     surplus = [group["excedentes"] for group in run_sql(diagnosis_sql.EXACT_DUPLICATES, awkward)]
     assert summary["duplicatas_exatas"] == {"grupos": len(surplus), "duplicatas": sum(surplus)}
-    assert_written(spark, tmp_path / "category_frequencies", diagnosis_sql.CATEGORY_FREQUENCIES, awkward)
+    assert_written(
+        spark, tmp_path / "category_frequencies", diagnosis_sql.CATEGORY_FREQUENCIES, awkward
+    )
 
 
 def test_validation_takes_three_passes_and_names_thin_classes(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     drafts = Metered(data.drafts())
-    outcome = validate.run(drafts.table, data.manifests(), Rulebook(data.config, LIMITS), str(tmp_path))
+    outcome = validate.run(
+        drafts.table, data.manifests(), Rulebook(data.config, LIMITS), str(tmp_path)
+    )
     assert 1 <= drafts.passes <= 3
     assert_written(spark, tmp_path / "before_after", validation_sql.DECLARED_AND_MEASURED, awkward)
     thin = by_key(outcome.rules.where("regra = 'M404' AND status = 'FALHOU'"), "lote").values()
@@ -82,7 +94,9 @@ def test_validation_takes_three_passes_and_names_thin_classes(spark, awkward, tm
 
 def test_training_computes_its_split_once(spark, awkward):
     data = Dataset(spark, awkward)
-    alone, in_training = (Metered(select_examples(data.base(), data.config.model_inputs)) for _ in range(2))
+    alone, in_training = (
+        Metered(select_examples(data.base(), data.config.model_inputs)) for _ in range(2)
+    )
     rows_of(split_examples(alone.table))
     training.HoldOut(in_training.table, data.config.model_inputs)
     assert 1 <= in_training.passes == alone.passes

@@ -167,7 +167,9 @@ def test_versions_replace_and_delete_by_key_and_survive_compaction(spark, tmp_pa
 
 def test_a_long_lived_writer_compacts_busy_ranges_and_releases_only_its_own_files(spark, tmp_path):
     def opened():
-        return VersionedTables(spark, str(tmp_path), ["key"], ["items"], "key DIV 10", compact_after=2)
+        return VersionedTables(
+            spark, str(tmp_path), ["key"], ["items"], "key DIV 10", compact_after=2
+        )
 
     def put(store, *keys):
         rows = ({"key": key, "item": store.next_version} for key in keys)

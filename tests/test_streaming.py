@@ -105,7 +105,9 @@ def test_rows_that_do_not_name_their_file_stop_the_profile(spark, config, awkwar
     unnamed = pq.read_table(f"{awkward}/accident_rows.parquet").drop_columns("arquivo_origem")
     pq.write_table(unnamed, tmp_path / "rows.parquet")
     with pytest.raises(StreamingQueryException, match="arquivo_origem"):
-        monitors.profile_deliveries(spark, Arrivals(f"{tmp_path}/rows.parquet"), config, f"{tmp_path}/out")
+        monitors.profile_deliveries(
+            spark, Arrivals(f"{tmp_path}/rows.parquet"), config, f"{tmp_path}/out"
+        )
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)

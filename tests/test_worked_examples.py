@@ -35,7 +35,9 @@ def accidents(count: int, severity: str, **cells) -> list[dict]:
 
 def test_top_categories_break_ties_by_first_line_and_count_beyond_the_tenth(run):
     states = ["Z", "Y", "NA", None, "Y", "Z", *"JIHGFEDCB"]
-    top = run(diagnosis.top_categories, raw=[raw_row(uf=uf) for uf in states], where="coluna = 'uf'")
+    top = run(
+        diagnosis.top_categories, raw=[raw_row(uf=uf) for uf in states], where="coluna = 'uf'"
+    )
     assert [row[2:] for row in sorted(top)] == [
         ("Z", 2, 12), ("Y", 2, 12), ("<AUSENTE>", 2, 12), *((uf, 1, 12) for uf in "JIHGFED")
     ]
@@ -59,14 +61,26 @@ def test_format_failures_test_only_the_shape_and_show_the_first_five(run):
 
 
 def test_dates_are_ranged_as_text_and_negative_ages_told_apart(run):
-    cells = [("2025-02-30", "-1"), ("2025-02-30", " -1"), (" 31/12/2024", "-2"), ("ontem", "-1,5"), ("NA", "-0")]
+    cells = [
+        ("2025-02-30", "-1"),
+        ("2025-02-30", " -1"),
+        (" 31/12/2024", "-2"),
+        ("ontem", "-1,5"),
+        ("NA", "-0"),
+    ]
     rows = [raw_row(data_inversa=day, idade=age) for day, age in cells]
     assert run(diagnosis.date_age_profile, raw=rows) == [(2, 1, 1, "2025-02-30", "ontem", 2, 1)]
 
 
 def test_victims_count_by_the_first_row_of_each_pair(run):
     dead = {"feridos_leves": "0", "mortos": "1"}
-    rows = [raw_row(**dead), raw_row(**dead), raw_row(id="2"), raw_row(id="2", **dead), raw_row(pesid=None, mortos="x")]
+    rows = [
+        raw_row(**dead),
+        raw_row(**dead),
+        raw_row(id="2"),
+        raw_row(id="2", **dead),
+        raw_row(pesid=None, mortos="x"),
+    ]
     assert run(diagnosis.victim_sum_inflation, raw=rows) == [
         ("feridos_graves", 0, 0, 3, None), ("feridos_leves", 2, 2, 3, 1.0),
         ("ilesos", 0, 0, 3, None), ("mortos", 3, 1, 3, 3.0),
@@ -79,24 +93,35 @@ def test_unmapped_values_are_grouped_by_fold_and_each_row_counts_once(run):
         raw_row(tracado_via="Vão", condicao_metereologica="ignorado"),
     ]
     assert run(cleaning.unmapped_categories, raw=rows) == [
-        ("condicao_metereologica", "ignorado", 1, 1, "ignorado"), ("tracado_via", "vao", 2, 2, "VAO")
+        ("condicao_metereologica", "ignorado", 1, 1, "ignorado"),
+        ("tracado_via", "vao", 2, 2, "VAO"),
     ]
 
 
 def test_level_consistency_tells_conflicts_from_values_lost_in_the_first_row(run):
     rows = [
-        raw_row(idade=None), raw_row(idade="30"), raw_row(idade="31"), raw_row(pesid="2", sexo=None),
+        raw_row(idade=None),
+        raw_row(idade="30"),
+        raw_row(idade="31"),
+        raw_row(pesid="2", sexo=None),
         raw_row(pesid="2"), raw_row(pesid=None, marca="OUTRA"),
         raw_row(id="held", idade="1"), raw_row(id="held", idade="2", uf="SP"),
     ]
-    assert run(cleaning.level_consistency, raw=rows, where="com_conflito + perdidos_na_primeira > 0") == [
+    assert run(
+        cleaning.level_consistency, raw=rows, where="com_conflito + perdidos_na_primeira > 0"
+    ) == [
         ("idade", "pessoa", 2, 1, 1), ("marca", "veiculo", 1, 1, 0), ("sexo", "pessoa", 2, 0, 1)
     ]
 
 
 def test_an_accident_counts_in_full_under_each_of_its_causes(run):
     rain = {"causa_acidente": "Chuva", "causa_principal": "Não"}
-    rows = [raw_row(), raw_row(**rain), raw_row(pesid="2", feridos_leves="0", mortos="1"), raw_row(id="2")]
+    rows = [
+        raw_row(),
+        raw_row(**rain),
+        raw_row(pesid="2", feridos_leves="0", mortos="1"),
+        raw_row(id="2"),
+    ]
     assert run(cleaning.victims_by_cause, raw=rows) == [
         ("causa_acidente", "Chuva", 1, 0, 2, 1, 1), ("causa_acidente", "Sono", 2, 2, 3, 2, 1),
         ("tipo_acidente", "Capotamento", 2, 2, 3, 2, 1),
@@ -104,21 +129,39 @@ def test_an_accident_counts_in_full_under_each_of_its_causes(run):
 
 
 def test_only_different_standard_values_are_a_reason_for_quarantine(run):
-    rows = [raw_row(uf="sp", km=None), raw_row(uf="BA", tipo_pista=" simples"), raw_row(), raw_row(id=None)]
+    rows = [
+        raw_row(uf="sp", km=None),
+        raw_row(uf="BA", tipo_pista=" simples"),
+        raw_row(),
+        raw_row(id=None),
+    ]
     assert run(cleaning.quarantine_reasons, raw=rows) == [("100", "uf", "BA", "SP")]
 
 
 def test_weekdays_diverge_from_the_date_but_not_by_spelling(run):
-    rows = [raw_row(id=name, dia_semana=day) for name, day in (("9", "domingo"), ("10", "Domingo"), ("1", "SABADO"))]
+    rows = [
+        raw_row(id=name, dia_semana=day)
+        for name, day in (("9", "domingo"), ("10", "Domingo"), ("1", "SABADO"))
+    ]
     assert run(cleaning.weekday_divergences, raw=rows) == [("Domingo", "Sábado", 2, "10")]
 
 
 def test_conversion_failures_name_what_the_rollup_nulls_once_per_accident(run):
-    bad = raw_row(data_inversa="2025-02-30", horario=" 24:00:00", br="38,5", km="1.2.3", latitude="NA")
-    rows = [bad, bad, raw_row(id="2", br="381,0"), raw_row(id="held", km="x"), raw_row(id="held", km="y")]
+    bad = raw_row(
+        data_inversa="2025-02-30", horario=" 24:00:00", br="38,5", km="1.2.3", latitude="NA"
+    )
+    rows = [
+        bad,
+        bad,
+        raw_row(id="2", br="381,0"),
+        raw_row(id="held", km="x"),
+        raw_row(id="held", km="y"),
+    ]
     assert run(cleaning.conversion_failures, raw=rows) == [
-        ("100", "br", "38,5", "inteiro ilegivel"), ("100", "data_inversa", "2025-02-30", "data invalida"),
-        ("100", "horario", "24:00:00", "horario invalido"), ("100", "km", "1.2.3", "numero ilegivel"),
+        ("100", "br", "38,5", "inteiro ilegivel"),
+        ("100", "data_inversa", "2025-02-30", "data invalida"),
+        ("100", "horario", "24:00:00", "horario invalido"),
+        ("100", "km", "1.2.3", "numero ilegivel"),
     ]
 
 
@@ -134,17 +177,34 @@ def test_rows_that_share_an_id_are_told_apart_as_copies_and_versions(run):
 
 
 def test_declared_figures_stand_beside_measured_ones(run):
-    drafts = [base_row(0, FATAL), base_row(0, FATAL), base_row(1, qtd_mortos="3,0", km=None), base_row(2, lote=9)]
-    found = run(validation.audited_before_after, drafts=drafts, manifests=[manifest(1, 3, ids_brutos=None)])
+    drafts = [
+        base_row(0, FATAL),
+        base_row(0, FATAL),
+        base_row(1, qtd_mortos="3,0", km=None),
+        base_row(2, lote=9),
+    ]
+    found = run(
+        validation.audited_before_after, drafts=drafts, manifests=[manifest(1, 3, ids_brutos=None)]
+    )
     assert found == [
-        (1, "celulas_vazias", None, 7), (1, "duplicatas_exatas", 2, 1), (1, "ids_distintos", None, 2),
+        (1, "celulas_vazias", None, 7),
+        (1, "duplicatas_exatas", 2, 1),
+        (1, "ids_distintos", None, 2),
         (1, "linhas", 14, 3), (1, "mortos_por_linha", 9, 2), (1, "mortos_por_pessoa", 4, 2),
     ]
 
 
 def test_typed_reload_nulls_and_lists_what_has_no_type(run):
-    cells = {"id": "007", "data_inversa": "2025-02-30", "uf": "NA", "km": "1,000000005", "qtd_pessoas": "3,0"}
-    found = run(validation.typed_reload, *cells, "falhas", drafts=[base_row(0, **cells), base_row(0, km="")])
+    cells = {
+        "id": "007",
+        "data_inversa": "2025-02-30",
+        "uf": "NA",
+        "km": "1,000000005",
+        "qtd_pessoas": "3,0",
+    }
+    found = run(
+        validation.typed_reload, *cells, "falhas", drafts=[base_row(0, **cells), base_row(0, km="")]
+    )
     assert found == [
         ("007", None, "NA", Decimal("1.00000001"), None, ["data_inversa", "qtd_pessoas"]),
         ("990", date(2025, 1, 1), "MG", None, 2, []),
@@ -171,7 +231,8 @@ def test_a_layout_component_counts_once_and_is_small_below_two_hundred(run):
         *accidents(1, NO_VICTIMS, tracado_via=" ; "), *accidents(1, "Ignorado"),
     ]
     assert run(analysis.severity_by_layout_component, base=base) == [
-        ("(ausente)", 1, 0, 0, 1, 100.0, 0.0, 0.0, "Sim"), ("Ponte", 0, 199, 0, 199, 0.0, 100.0, 0.0, "Sim"),
+        ("(ausente)", 1, 0, 0, 1, 100.0, 0.0, 0.0, "Sim"),
+        ("Ponte", 0, 199, 0, 199, 0.0, 100.0, 0.0, "Sim"),
         ("Reta", 0, 199, 1, 200, 0.0, 99.5, 0.5, "Não"),
     ]
 
@@ -188,7 +249,9 @@ def test_every_level_of_state_and_month_sums_to_the_total(run):
 
 def test_association_counts_unobserved_combinations(run):
     base = [*accidents(4, FATAL, tipo_pista="Dupla"), *accidents(2, FATAL), *accidents(4, INJURED)]
-    assert run(analysis.severity_association, base=base, where="entrada IN ('mes', 'tipo_pista')") == [
+    assert run(
+        analysis.severity_association, base=base, where="entrada IN ('mes', 'tipo_pista')"
+    ) == [
         ("mes", 1, 10, 0, pytest.approx(0), 0),
         ("tipo_pista", 2, 10, 1, pytest.approx(40 / 9), pytest.approx(2 / 3)),
     ]
@@ -199,7 +262,9 @@ def test_a_pattern_qualifies_at_exactly_two_hundred_examples_and_a_lift_of_five_
     base = [
         row
         for lanes, (fatal, injured) in groups.items()
-        for row in accidents(fatal, FATAL, tipo_pista=lanes) + accidents(injured, INJURED, tipo_pista=lanes)
+        for row in accidents(fatal, FATAL, tipo_pista=lanes) + accidents(
+            injured, INJURED, tipo_pista=lanes
+        )
     ]
     assert run(analysis.severity_patterns, base=base, where="tamanho = 1") == [
         ("tipo_pista=Dupla", FATAL, 1, 200, 100, 1.25),
@@ -207,11 +272,15 @@ def test_a_pattern_qualifies_at_exactly_two_hundred_examples_and_a_lift_of_five_
     ]
 
 
-TWO_LANE_TYPES = [base_row(0), base_row(0, tipo_pista=""), base_row(0, tipo_pista="Dupla", elegivel_modelo="Não")]
+TWO_LANE_TYPES = [
+    base_row(0), base_row(0, tipo_pista=""), base_row(0, tipo_pista="Dupla", elegivel_modelo="Não")
+]
 
 
 def test_the_vocabulary_numbers_the_categories_of_examples_only(run):
-    assert run(modelling.one_hot_vocabulary, base=TWO_LANE_TYPES, where="indice BETWEEN 6 AND 8") == [
+    assert run(
+        modelling.one_hot_vocabulary, base=TWO_LANE_TYPES, where="indice BETWEEN 6 AND 8"
+    ) == [
         (6, "tipo_pista", "(ausente)", "tipo_pista_(ausente)", 1),
         (7, "tipo_pista", "Simples", "tipo_pista_Simples", 1),
         (8, "tracado_via", "Reta", "tracado_via_Reta", 2),
@@ -221,5 +290,6 @@ def test_the_vocabulary_numbers_the_categories_of_examples_only(run):
 def test_an_unknown_category_sets_no_position(run):
     drafts = [base_row(0, tipo_pista=None), base_row(0, tipo_pista="Dupla", mes="1 ")]
     assert run(modelling.one_hot_encoding, base=TWO_LANE_TYPES, drafts=drafts) == [
-        (1, 10, [0, 1, 2, 3, 4, 5, 6, 8, 9], []), (4, 10, [0, 1, 2, 4, 5, 8, 9], ["mes", "tipo_pista"])
+        (1, 10, [0, 1, 2, 3, 4, 5, 6, 8, 9], []),
+        (4, 10, [0, 1, 2, 4, 5, 8, 9], ["mes", "tipo_pista"]),
     ]
