@@ -81,8 +81,9 @@ def _weights(examples: DataFrame) -> DataFrame:
     shingle = "xxhash64(word, get(words, at + 1), get(words, at + 2), get(words, at + 3))"
     hashes = f"sort_array(array_distinct(transform(words, (word, at) -> {shingle})))"
     smallest = f"slice({hashes}, 1, {_SIGNATURES})"
-    signed = project(examples, "example", "toxic", sign=f"explode({smallest})")
-    shared = assign(signed, kin="count(*) OVER (PARTITION BY toxic, sign)")
+    signed = scratch.stage(project(examples, "example", "toxic", sign=f"explode({smallest})"))
+    kin = aggregate(signed, ["toxic", "sign"], kin="count(*)")
+    shared = signed.join(F.broadcast(kin), ["toxic", "sign"])
     return aggregate(shared, ["example"], weight="1 / median(kin)")
 
 
