@@ -40,8 +40,8 @@ RULES = {
         good=f"8 * n_function > n_words AND {_PROSE}",
     ),
     "sentences": Labeller(
-        bad="n_words >= 100 AND n_sentences = 0",
-        good=f"40 * n_sentences > n_words AND {_PROSE}",
+        bad="n_words >= 100 AND n_stops = 0",
+        good=f"40 * n_stops > n_words AND {_PROSE}",
     ),
 }
 

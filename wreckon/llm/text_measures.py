@@ -1,10 +1,11 @@
 """Counts that describe the form of a text, in Spark SQL alone."""
 
+from functools import reduce
 from string import ascii_lowercase, whitespace
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import compute_once, let, literal, one_of
+from wreckon.functions.sql import assign, inline, let, literal, one_of, struct
 from wreckon.llm.frames import TEXT, columns_except
 
 WORD = f"[^{whitespace}]+"
@@ -19,16 +20,9 @@ FUNCTION_WORDS = (
     "o", "os", "e", "do", "da", "em", "um",
 )
 
-# Most characters are a-z or white space. Without them, counting the other kinds is cheap.
-_PARTS = {
-    "_words": f"regexp_extract_all({TEXT}, {literal(WORD)}, 0)",
-    "_lines": f"filter(split({TEXT}, '\\n'), line -> line RLIKE {literal(WORD)})",
-    "_unusual": f"regexp_replace({TEXT}, {literal(f'[{ascii_lowercase}{whitespace}]+')}, '')",
-}
-
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Append the long columns ``MEASURES``, which are all 0 for a null, empty or blank text.
+    """Append these long columns, which are all 0 for a null, empty or blank text.
 
     ============== ==========================================================================
     n_words        runs of anything but ASCII white space
@@ -43,24 +37,37 @@ def measure(docs: DataFrame) -> DataFrame:
     n_nonletters   characters in words that are neither letters nor marks
     n_capitals     upper-case letters
     n_exclamations exclamation marks
-    n_sentences    sentence ends: one stop after a letter that is no capital, then white space
+    n_stops        full stops and question marks
     ============== ==========================================================================
     """
-    parts = compute_once(docs.select(*columns_except(docs, *MEASURES, *_PARTS)), **_PARTS)
-    counts = {name: f"bigint({sql})" for name, sql in MEASURES.items()}
-    return compute_once(parts, **counts).drop(*_PARTS)
+    steps = [*_PARTS, {f"_{name}": f"bigint({sql})" for name, sql in _MEASURES.items()}]
+    working = [name for step in steps for name in step]
+    rows = docs.select(*columns_except(docs, *_MEASURES, *working))
+    rows = reduce(lambda frame, step: assign(frame, **step), steps, rows)
+    # Through a generator, or a filter on a count would have all its parts inlined into lambdas.
+    counts = inline([struct(**{name: f"_{name}" for name in _MEASURES})])
+    return rows.selectExpr("*", counts).drop(*working)
 
 
-def _removed(pattern: str) -> str:
+def _unusual(pattern: str) -> str:
     return f"length(_unusual) - length(regexp_replace(_unusual, {literal(pattern)}, ''))"
 
 
+def _window_keys() -> str:
+    """Per window one number, its hash above its start, sorted so that equal windows meet."""
+    later = " ^ ".join(f"shiftleft(_hashes[start + {step}], {step})" for step in (2, WINDOW - 1))
+    firsts = f"slice(_hashes, 1, greatest(size(_hashes) - {WINDOW - 1}, 0))"
+    key = f"coalesce(shiftleft(hash ^ {later}, 32) | start, 0)"
+    return f"sort_array(transform({firsts}, (hash, start) -> {key}))"
+
+
 def _repeated_words() -> str:
-    """Sort the windows so that equal ones meet; skip that if their hashes already all differ."""
-    window = ", ".join(f"_words[start + {step}]" for step in range(WINDOW))
-    starts = f"sequence(0, size(_words) - {WINDOW})"
-    hashes = f"transform({starts}, start -> xxhash64({window}))"
-    entry = f"struct(xxhash64({window}) AS hash, concat_ws(' ', {window}) AS words, start)"
+    """Compare word for word the windows whose hashes collide, and count what equal ones cover."""
+    collides = "shiftright(get(_keys, at) ^ get(_keys, at - 1), 32) = 0"
+    pairs = f"filter(sequence(0, size(_keys)), at -> {collides})"
+    suspects = f"array_distinct(flatten(transform({pairs}, at -> slice(_keys, at, 2))))"
+    start = f"int(key & {2**31 - 1})"
+    entry = struct(words=f"concat_ws(' ', slice(_words, {start} + 1, {WINDOW}))", start=start)
 
     def repeats(ordered: str) -> str:
         twin = " OR ".join(f"get({ordered}, at {side} 1).words = entry.words" for side in "-+")
@@ -70,25 +77,33 @@ def _repeated_words() -> str:
         gaps = f"transform({found}, (start, at) -> least({WINDOW}, get({found}, at + 1) - start))"
         return f"aggregate({gaps}, 0, (total, gap) -> total + gap)"
 
-    exact = let(let(f"sort_array(transform({starts}, start -> {entry}))", repeats), covered)
-    all_differ = f"size(array_distinct({hashes})) = size(_words) - {WINDOW - 1}"
-    return f"IF(size(_words) <= {WINDOW} OR {all_differ}, 0, {exact})"
+    return let(let(f"sort_array(transform({suspects}, key -> {entry}))", repeats), covered)
 
 
-_SENTENCE_END = r"[.?!।。？！](?<=[\p{Ll}\p{Lo}\p{M}].)(?:(?!\S)|(?<=[。？！]))"
+# What the counts are taken from, each step building on those before it. Most characters are a-z or
+# white space, so the other kinds are counted in a text without those.
+_PARTS = (
+    {
+        "_words": f"regexp_extract_all({TEXT}, {literal(WORD)}, 0)",
+        "_lines": f"filter(split({TEXT}, '\\n'), line -> line RLIKE {literal(WORD)})",
+        "_unusual": f"regexp_replace({TEXT}, {literal(f'[{ascii_lowercase}{whitespace}]+')}, '')",
+    },
+    {"_hashes": "transform(_words, word -> xxhash64(word))"},
+    {"_keys": _window_keys()},
+)
 
-MEASURES = {
+_MEASURES = {
     "n_words": "size(_words)",
     "word_chars": "length(concat_ws('', _words))",
-    "n_symbols": _removed(r"[#*$%&|<>]+"),
+    "n_symbols": _unusual(r"[#*$%&|<>]+"),
     "n_lines": "size(_lines)",
     "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
     "n_repeat_words": _repeated_words(),
-    "n_echoes": "size(filter(_words, (word, at) -> word = get(_words, at - 1)))",
-    "n_distinct": "size(array_distinct(_words))",
+    "n_echoes": "size(filter(_hashes, (hash, at) -> hash = get(_hashes, at - 1)))",
+    "n_distinct": "size(array_distinct(_hashes))",
     "n_function": f"size(filter(_words, word -> {one_of('word', FUNCTION_WORDS)}))",
-    "n_nonletters": _removed(r"[^\p{L}\p{M}]+"),
-    "n_capitals": _removed(r"\p{Lu}+"),
-    "n_exclamations": _removed("!+"),
-    "n_sentences": f"regexp_count({TEXT}, {literal(_SENTENCE_END)})",
+    "n_nonletters": _unusual(r"[^\p{L}\p{M}]+"),
+    "n_capitals": _unusual(r"\p{Lu}+"),
+    "n_exclamations": _unusual("!+"),
+    "n_stops": _unusual("[.?।。？]+"),
 }
