@@ -218,12 +218,10 @@ def _with_tidied_row(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     Plain values joined by single spaces are plain text, so a single match clears nearly every row.
     In the other rows the array goes on with the values as read, for the audit.
     """
-
-    def tidied(read: str) -> str:
-        joined = f"concat_ws(' ', {read})"
-        return f"IF({is_plain(joined)}, {read}, concat({each(read, tidy)}, {read}))"
-
-    return assign(rows, _tidied=let(each(array(map(quoted, fields)), as_read), tidied))
+    read = assign(rows, _read=array(as_read(quoted(name)) for name in fields))
+    all_plain = is_plain("concat_ws(' ', _read)")
+    cells = each("_read", lambda cell: f"IF(NOT {is_plain(cell)}, {tidy(cell)}, {cell})")
+    return assign(read, _tidied=f"IF({all_plain}, _read, concat({cells}, _read))").drop("_read")
 
 
 def _change(field: str, rule: str, before: str, after: str) -> str:
