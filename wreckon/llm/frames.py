@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wreckon.functions.sql import quoted
+from wreckon.functions.sql import aggregate, quoted
 from wreckon.llm.arrays import slices
 from wreckon.sources import files, scratch
 
@@ -76,6 +76,17 @@ def total_counts(
     return total
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, **measures: str) -> DataFrame:
+    """The ``size`` distinct values of ``key`` with the smallest hashes, and their ``measures``.
+
+    Hashes that are far too large to make it are dropped in the scan, so few rows are ever sorted.
+    """
+    (distinct,) = rows.agg(F.approx_count_distinct(key)).first()
+    highest = min(2**64 * (2 * size + 100) // max(distinct, 1), 2**64 - 1) - 2**63
+    likely = aggregate(rows.where(F.xxhash64(key) <= highest), [key], **measures)
+    return scratch.stage(likely.orderBy(F.xxhash64(key), key).limit(size))
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` but those that Spark would confuse with one of ``names``."""
     return [F.col(quoted(name)) for name in rows.columns if name.lower() not in names]

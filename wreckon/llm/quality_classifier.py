@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.sql import assign, project
 from wreckon.llm import arrays
-from wreckon.llm.frames import annotate
+from wreckon.llm.frames import annotate, hash_sample
 from wreckon.llm.label_model import Labeller, LabelModel, ballot
 from wreckon.llm.quality_rules import RULES
 from wreckon.llm.text_measures import measure
@@ -59,8 +59,8 @@ class QualityClassifier:
         voted = project(measure(docs), "n_words", key="xxhash64(text)", votes=ballot(labellers))
         voted = scratch.stage(voted)
         teacher = LabelModel.fit(voted, labellers)
-        labelled = project(voted.where("n_words > 0"), "key", good=teacher.posterior()).distinct()
-        chosen = scratch.stage(labelled.orderBy("key").limit(max_examples))
+        labelled = project(voted.where("n_words > 0"), "key", good=teacher.posterior())
+        chosen = hash_sample(labelled, "key", max_examples, good="max(good)")
         if not (size := chosen.count()):
             return cls(teacher, np.zeros(BUCKETS), 0.0)
         texts = project(docs, "text", key="xxhash64(text)").join(F.broadcast(chosen), "key")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wreckon.functions.sql import aggregate, project
 from wreckon.llm import arrays, deobfuscation
 from wreckon.llm.character_model import GAP, CharacterModel, symbol_table
-from wreckon.llm.frames import annotate, shielded
+from wreckon.llm.frames import annotate, hash_sample, shielded
 from wreckon.llm.lexicon import Lexicon, first_match
 from wreckon.sources import scratch
 
@@ -45,8 +45,7 @@ class ToxicityModel:
         docs = docs.select("doc_id", "text")
         characters = CharacterModel.fit(docs)
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        known = aggregate(known, ["doc_id"], toxic="max(int(int(toxic) > 0))")
-        chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        chosen = hash_sample(known, "doc_id", max_examples, toxic="max(int(int(toxic) > 0))")
         texts = docs.join(F.broadcast(chosen), "doc_id")
         texts = aggregate(texts, ["doc_id", "toxic"], text="min(text)")
         shared = docs.sparkSession.sparkContext.broadcast(characters)
