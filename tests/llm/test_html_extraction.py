@@ -84,10 +84,13 @@ def alone(html: str) -> str:
         ("<article><ul><li>one<li>two</ul><table><tr><td>3<td>4</table></article>", "one two 3 4"),
         ("<article><p>See <a href=x>this long link</a></p></article>", "See this long link"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>one</p><p>two</p></div></form>", "T one two"),
+        ("<div><div class=post-header><h1>T</h1></div><div><p>one two</div></div>", "T one two"),
+        ("<div><p>the story</div><div><article>more</article><article>news</article>", "the story"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
         ("just text <!-- never closed", "just text"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_a_single_page_is_read_like_a_browser_would(html, text):
     assert alone(html) == text

@@ -37,7 +37,9 @@ _FURNITURE_WORDS = frozenset(
     "subscribe signup login share sharing social comment comments reply replies respond responses "
     "discussion".split()
 )
+# Words that make a class name mean something else, as in ``has-sidebar`` and ``post-header``.
 _QUALIFIERS = frozenset("has with without no and".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _TOKEN = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
@@ -193,7 +195,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str], boo
     hints = {tag} & {"header", "form"}
     for name in [*classes, values.get("id", "")] if tag in _BLOCKS - PROSE else classes:
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        hints |= set() if words & _QUALIFIERS else words & _FURNITURE_WORDS
+        if words & _ARTICLE_WORDS:
+            words.discard("header")
+        if not words & _QUALIFIERS:
+            hints |= words & _FURNITURE_WORDS
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
     return (
         ".".join([tag, *(re.sub(r"\d+", "", name) for name in classes[:1])]),

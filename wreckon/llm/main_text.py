@@ -29,7 +29,7 @@ def main_text(page: Page, constants: Set[int], slot_sizes: Mapping[int, float])
     ]
     if not blocks:
         return ""
-    article = _article_around(_richest_region(blocks, slot_sizes), page, blocks)
+    article = _article_around(_richest_region(page, blocks, slot_sizes), page, blocks)
     return " ".join(block.text for block in blocks if block.node in article)
 
 
@@ -68,7 +68,10 @@ def _link_lists(page: Page, blocks: list[Block]) -> set[Node]:
     }
 
 
-def _richest_region(blocks: list[Block], slot_sizes: Mapping[int, float]) -> Node:
+def _richest_region(page: Page, blocks: list[Block], slot_sizes: Mapping[int, float]) -> Node:
+    """A title counts, and so does an article element, unless it is one of a list of teasers."""
+    articles = Counter(node.path for node in page.nodes if node.declares_content)
+    teasers = _below(page, {node for node in page.nodes if articles[node.path] > 1})
     sizes, titled = Counter(), set()
     for block in blocks:
         sizes[region_of(block.node)] += len(block.text) - block.linked
@@ -77,7 +80,8 @@ def _richest_region(blocks: list[Block], slot_sizes: Mapping[int, float]) -> Nod
 
     def richness(region: Node) -> float:
         usual = slot_sizes.get(region.slot, sizes[region])
-        bonus = (_DECLARED_CONTENT_BONUS if region.in_content else 1) * (1 + (region in titled))
+        is_declared = region.in_content and region not in teasers
+        bonus = (_DECLARED_CONTENT_BONUS if is_declared else 1) * (1 + (region in titled))
         return bonus * sqrt((1 + usual) * (1 + sizes[region]))
 
     return max(sizes, key=richness)
