@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wreckon.functions.sql import assign, names_where
-from wreckon.llm.frames import columns_except, shielded
+from wreckon.llm.frames import shielded
 from wreckon.llm.label_model import Labeller, LabelModel, ballot
-from wreckon.llm.text_measures import measure
+from wreckon.llm.text_measures import MEASURES, measure
 from wreckon.sources import scratch
 
 _REPETITIVE = "100 * n_repeat_words > 20 * n_words"
@@ -45,8 +45,6 @@ RULES = {
     ),
 }
 
-_RESULTS = ("votes", "objections", "quality", "base_failed", "kept")
-
 
 def judge(
     docs: DataFrame,
@@ -65,15 +63,20 @@ def judge(
     Texts are measured once, into shared scratch space; ``keep_text=False`` leaves them out of it
     and of the result.
     """
-    voted = assign(measure(docs.select(*columns_except(docs, *_RESULTS))), votes=ballot(rules))
-    voted = scratch.stage(voted if keep_text else voted.drop("text"))
-    judged = assign(
-        voted,
-        objections=names_where({name: f"votes[{at}] < 0" for at, name in enumerate(rules)}),
-        quality=LabelModel.fit(voted, rules).posterior(),
-        base_failed=BASE_FAILED,
-    )
-    return assign(judged, kept=f"NOT base_failed AND quality >= {threshold}D").drop("votes")
+
+    def with_verdict(rows: DataFrame) -> DataFrame:
+        voted = assign(measure(rows), votes=ballot(rules))
+        voted = scratch.stage(voted if keep_text else voted.drop("text"))
+        judged = assign(
+            voted,
+            objections=names_where({name: f"votes[{at}] < 0" for at, name in enumerate(rules)}),
+            quality=LabelModel.fit(voted, rules).posterior(),
+            base_failed=BASE_FAILED,
+        )
+        return assign(judged, kept=f"NOT base_failed AND quality >= {threshold}D")
+
+    verdict = ("objections", "quality", "base_failed", "kept")
+    return shielded(docs, with_verdict, "text", adds=(*MEASURES, *verdict))
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:

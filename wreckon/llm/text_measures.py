@@ -40,12 +40,12 @@ def measure(docs: DataFrame) -> DataFrame:
     n_stops        full stops and question marks
     ============== ==========================================================================
     """
-    steps = [*_PARTS, {f"_{name}": f"bigint({sql})" for name, sql in _MEASURES.items()}]
+    steps = [*_PARTS, {f"_{name}": f"bigint({sql})" for name, sql in MEASURES.items()}]
     working = [name for step in steps for name in step]
-    rows = docs.select(*columns_except(docs, *_MEASURES, *working))
+    rows = docs.select(*columns_except(docs, *MEASURES, *working))
     rows = reduce(lambda frame, step: assign(frame, **step), steps, rows)
     # Through a generator, or a filter on a count would have all its parts inlined into lambdas.
-    counts = inline([struct(**{name: f"_{name}" for name in _MEASURES})])
+    counts = inline([struct(**{name: f"_{name}" for name in MEASURES})])
     return rows.selectExpr("*", counts).drop(*working)
 
 
@@ -92,7 +92,7 @@ _PARTS = (
     {"_keys": _window_keys()},
 )
 
-_MEASURES = {
+MEASURES = {
     "n_words": "size(_words)",
     "word_chars": "length(concat_ws('', _words))",
     "n_symbols": _unusual(r"[#*$%&|<>]+"),
