@@ -7,7 +7,12 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
-from wreckon.accidents.standardization import standardize, with_accident_id
+from wreckon.accidents.standardization import (
+    fields_for_review,
+    needs_review,
+    standardize,
+    with_accident_id,
+)
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
@@ -25,6 +30,7 @@ from wreckon.functions.text import as_read, by_fold, fold, yes_no
 from wreckon.operators import duplicates, rollup
 from wreckon.operators.joins import Lookup
 from wreckon.schema import ACCIDENT_ATTRIBUTES, CLASS_COLUMN, INDICATORS, RAW_FIELDS, WEEKEND, YES
+from wreckon.sources import scratch
 
 CONFLICT_REASON = "colunas de ocorrencia com valores divergentes dentro do mesmo id"
 NULL_KEY_REASON = "null key"
@@ -180,12 +186,23 @@ def conversion_failures(accidents: DataFrame) -> DataFrame:
 
 def held_ids(summary: DataFrame) -> Lookup:
     """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``."""
-    return Lookup(project(summary.where("NOT kept"), accident="id"), ["accident"])
+    return Lookup(project(summary.where("NOT kept"), accident="id", held="TRUE"), ["accident"])
 
 
 def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
     """The standardized rows of the :func:`held_ids` with the reason, each distinct row once."""
-    suspects = held.matching(with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config))
+    keyed = with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config)
+    return _quarantined(held.matching(keyed), config)
+
+
+def set_aside(rows: DataFrame, config: Config, held: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The :func:`quarantine` and the fields for review, from one pass that finds their few rows."""
+    keyed = with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config)
+    found = scratch.stage(held.attach(keyed, "left").where(f"held OR {needs_review()}"))
+    return _quarantined(found.where("held"), config), fields_for_review(found)
+
+
+def _quarantined(suspects: DataFrame, config: Config) -> DataFrame:
     identified = assign(suspects, digest=duplicates.digest(RAW_FIELDS, as_read))
     distinct = rollup.first_rows(identified, ["digest"], "linha_origem", suspects.columns)
     reason = f"IF(id IS NULL, {literal(NULL_KEY_REASON)}, {literal(CONFLICT_REASON)})"

@@ -105,10 +105,7 @@ def category_rule(field: str) -> str:
 
 
 def audit(rows: DataFrame, config: Config) -> DataFrame:
-    """Every change that a cleaning step makes to a value, with the value before and after.
-
-    A dropped age also names its person, in ``pesid_origem``.
-    """
+    """Every change that a cleaning step makes to a value, with the value before and after."""
     steps = _field_steps(config)
     outcomes, step_changes, standard = {}, [], {}
     for place, field in enumerate(steps):
@@ -123,14 +120,12 @@ def audit(rows: DataFrame, config: Config) -> DataFrame:
     tidying = _change(f"{text_array(steps)}[place]", TIDY_RULE, "cell", "_tidied[place]")
     untidy_cells = f"slice(_tidied, {len(steps) + 1}, {len(steps)})"
     tidy_changes = f"transform({untidy_cells}, (cell, place) -> {tidying})"
-    origin = {"id_origem": standard["id"], "_person": standard["pesid"]}
-    traced = assign(_with_tidied_row(rows, list(steps)), **origin, **outcomes)
+    traced = assign(_with_tidied_row(rows, list(steps)), id_origem=standard["id"], **outcomes)
     changes = f"inline(array_compact(concat({tidy_changes}, {array(step_changes)})))"
     return project(
         traced.selectExpr("*", changes),
         "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
         "valor_anterior", "valor_posterior",
-        pesid_origem=f"IF(regra = {literal(AGE_RULE)}, _person, NULL)",
     )
 
 
@@ -183,20 +178,8 @@ def unmapped_categories(rows: DataFrame, config: Config) -> DataFrame:
 def fields_for_review(rows: DataFrame) -> DataFrame:
     """A traceable copy of each impossible age; the row itself stays in use without it."""
     ages = tidy_fields(project(rows, "linha_origem", "id", "pesid", "idade"), ["idade"])
-    return _for_review(tidy_fields(ages.where(_impossible_age("idade")), ["id", "pesid"]))
-
-
-def audited_for_review(changes: DataFrame) -> DataFrame:
-    """:func:`fields_for_review`, read off an :func:`audit` that is already written."""
-    dropped = changes.where(f"regra = {literal(AGE_RULE)}")
-    return _for_review(
-        assign(dropped, id="id_origem", pesid="pesid_origem", idade="valor_anterior")
-    )
-
-
-def _for_review(ages: DataFrame) -> DataFrame:
     return project(
-        ages,
+        tidy_fields(ages.where(_impossible_age("idade")), ["id", "pesid"]),
         "linha_origem",
         "id",
         "pesid",
@@ -207,6 +190,11 @@ def _for_review(ages: DataFrame) -> DataFrame:
     )
 
 
+def needs_review() -> str:
+    """SQL for whether a raw row is among the :func:`fields_for_review`."""
+    return f"octet_length(idade) > 1 AND {let(_tidied('idade'), _impossible_age)}"
+
+
 def _tidied(field: str) -> str:
     value = quoted(field)
     return f"IF({is_plain(value)}, {value}, {tidy(as_read(value))})"

@@ -25,7 +25,7 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     base, _ = concurrently(
         rows.sparkSession,
         lambda: _write_rollups(rows, config, output),
-        lambda: _write_changes(rows, config, output),
+        lambda: write_table(standardization.audit(rows, config), f"{output}/audit"),
     )
     _describe_base(rows.sparkSession, config, output)
     return base
@@ -77,11 +77,6 @@ def in_person_order(persons: DataFrame) -> DataFrame:
     return persons.sort(id_order("id", "pesid"))
 
 
-def _write_changes(rows: DataFrame, config: Config, output: str) -> None:
-    changes = write_table(standardization.audit(rows, config), f"{output}/audit")
-    write_table(standardization.audited_for_review(changes), f"{output}/fields_for_review")
-
-
 def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
     spark = rows.sparkSession
     summary, counted, total_rows = concurrently(
@@ -90,6 +85,7 @@ def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
         lambda: scratch.stage(accounting.census(rows)),
         rows.count,
     )
+    held = cleaning.held_ids(summary)
 
     def write_base_and_its_reports() -> DataFrame:
         base = write_table(cleaning.to_base(summary, config), f"{output}/base")
@@ -100,13 +96,12 @@ def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
         )
         return base
 
-    def write_routed_rows() -> None:
-        held = cleaning.held_ids(summary)
-        write_tables(
-            output,
-            persons=in_person_order(cleaning.persons(rows, config, held)),
-            quarantine=cleaning.quarantine(rows, config, held),
-        )
+    def write_rows_set_aside() -> None:
+        quarantined, for_review = cleaning.set_aside(rows, config, held)
+        write_tables(output, quarantine=quarantined, fields_for_review=for_review)
+
+    def write_persons() -> None:
+        write_table(in_person_order(cleaning.persons(rows, config, held)), f"{output}/persons")
 
     def write_accounts() -> None:
         write_tables(
@@ -116,7 +111,10 @@ def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
             layout_labels=standardization.layout_labels(counted, config, weight="linhas"),
         )
 
-    return concurrently(spark, write_base_and_its_reports, write_routed_rows, write_accounts)[0]
+    base, *_ = concurrently(
+        spark, write_base_and_its_reports, write_rows_set_aside, write_persons, write_accounts
+    )
+    return base
 
 
 def _describe_base(spark: SparkSession, config: Config, output: str) -> None:
