@@ -7,6 +7,7 @@ counts, which repeated rows cannot change, so the base needs no deduplication pa
 
 from pyspark.sql import DataFrame
 
+from wreckon.accidents import conversions
 from wreckon.accidents.standardization import (
     fields_for_review,
     needs_review,
@@ -16,16 +17,7 @@ from wreckon.accidents.standardization import (
 from wreckon.config import Config
 from wreckon.functions import dates
 from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
-from wreckon.functions.sql import (
-    aggregate,
-    array,
-    assign,
-    literal,
-    one_of,
-    project,
-    quoted,
-    struct,
-)
+from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
 from wreckon.functions.text import as_read, by_fold, fold, yes_no
 from wreckon.operators import duplicates, rollup
 from wreckon.operators.joins import Lookup
@@ -45,12 +37,6 @@ CALENDAR_COLUMNS = (
     "ano", "mes", "mes_nome", "hora", "faixa_horaria", "fim_de_semana",
 )
 _DECIMAL_PLACES = {"km": 1, "latitude": 8, "longitude": 8}
-_CONVERSION_FAULTS = {
-    "data_inversa": "data invalida",
-    "horario": "horario invalido",
-    "br": "inteiro ilegivel",
-    **dict.fromkeys(_DECIMAL_PLACES, "numero ilegivel"),
-}
 _ENTITY_IDENTIFIERS = ("pesid", "id_veiculo", "causa_acidente", "tipo_acidente")
 _PERSON_FIELDS = ("tipo_envolvido", "estado_fisico", "idade", "sexo", *INDICATORS)
 _NO_OUTCOME = " + ".join(f"coalesce({name}, 0L)" for name in INDICATORS) + " = 0"
@@ -167,23 +153,6 @@ def with_eligibility(accidents: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def conversion_failures(accidents: DataFrame) -> DataFrame:
-    """Each date, time or number of the kept :func:`attributes` that the base can only show as null.
-
-    The rollup itself converts them here, so this list cannot drift from what it does.
-    """
-    originals = {f"_original_{name}": name for name in _CONVERSION_FAULTS}
-    converted = _with_numbers(with_calendar(assign(accidents.where("kept"), **originals)))
-
-    def failure(name: str, fault: str) -> str:
-        original = f"_original_{name}"
-        record = struct(coluna=literal(name), valor_original=original, motivo=literal(fault))
-        return f"IF({name} IS NULL AND {original} IS NOT NULL, {record}, NULL)"
-
-    failures = array(failure(*entry) for entry in _CONVERSION_FAULTS.items())
-    return converted.selectExpr("id", f"inline(array_compact({failures}))")
-
-
 def held_ids(summary: DataFrame) -> Lookup:
     """The ids of :func:`attributes` or :func:`summarize` that are not kept, as ``accident``."""
     return Lookup(project(summary.where("NOT kept"), accident="id", held="TRUE"), ["accident"])
@@ -195,11 +164,16 @@ def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
     return _quarantined(held.matching(keyed), config)
 
 
-def set_aside(rows: DataFrame, config: Config, held: Lookup) -> tuple[DataFrame, DataFrame]:
-    """The :func:`quarantine` and the fields for review, from one pass that finds their few rows."""
-    keyed = with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config)
-    found = scratch.stage(held.attach(keyed, "left").where(f"held OR {needs_review()}"))
-    return _quarantined(found.where("held"), config), fields_for_review(found)
+def set_aside(rows: DataFrame, config: Config, held: Lookup) -> tuple[DataFrame, ...]:
+    """The :func:`quarantine`, the fields for review, and the kept rows that may fail to convert.
+
+    All three concern few rows, which one pass finds.
+    """
+    keyed = with_accident_id(project(rows, *conversions.LINEAGE, *RAW_FIELDS), config)
+    is_notable = f"held OR {needs_review()} OR {conversions.may_fail()}"
+    found = scratch.stage(held.attach(keyed, "left").where(is_notable))
+    quarantined = _quarantined(found.where("held"), config)
+    return quarantined, fields_for_review(found), found.where("held IS NULL")
 
 
 def _quarantined(suspects: DataFrame, config: Config) -> DataFrame:
@@ -211,23 +185,27 @@ def _quarantined(suspects: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def persons(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
+def persons(rows: DataFrame, config: Config, held: Lookup, *extra: str) -> DataFrame:
     """One row per person of each kept accident, taken from that person's first row alone."""
-    details = f"struct({', '.join(_PERSON_FIELDS)})"
+    return typed_persons(person_rows(rows, config, held, *extra), *extra)
+
+
+def person_rows(rows: DataFrame, config: Config, held: Lookup, *extra: str) -> DataFrame:
+    """The standardized first row of each kept person, with any ``extra`` columns of that row."""
+    details = f"struct({', '.join((*_PERSON_FIELDS, *extra))})"
     keyed = standardize(project(rows, "linha_origem", "id", "pesid", details=details), config)
     first = rollup.first_rows(
         keyed.where("pesid IS NOT NULL"), ["id", "pesid"], "linha_origem", ["details"]
     )
     kept = held.excluding(first.selectExpr("id AS accident", "pesid AS person", "details.*"))
-    typed = assign(
-        standardize(kept, config), **{name: to_integer(name) for name in ("idade", *INDICATORS)}
-    )
-    return typed.selectExpr(
-        "accident AS id",
-        "person AS pesid",
-        *_PERSON_FIELDS,
-        f"CAST({_NO_OUTCOME} AS INT) AS sem_estado_fisico",
-    )
+    return standardize(kept, config).withColumnsRenamed({"accident": "id", "person": "pesid"})
+
+
+def typed_persons(first_rows: DataFrame, *extra: str) -> DataFrame:
+    """The person table of :func:`person_rows`."""
+    typed = assign(first_rows, **{name: to_integer(name) for name in ("idade", *INDICATORS)})
+    no_outcome = f"CAST({_NO_OUTCOME} AS INT)"
+    return project(typed, "id", "pesid", *_PERSON_FIELDS, *extra, sem_estado_fisico=no_outcome)
 
 
 def _attribute_variants(rows: DataFrame, config: Config) -> DataFrame:

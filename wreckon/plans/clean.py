@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.accidents import accounting, cleaning, standardization
+from wreckon.accidents import accounting, cleaning, conversions, standardization
 from wreckon.config import Config
-from wreckon.functions.sql import aggregate, project
+from wreckon.functions.sql import aggregate, assign, project
 from wreckon.operators.duplicates import fingerprint
 from wreckon.operators.joins import union_all
 from wreckon.operators.ranking import first_n, id_order
 from wreckon.schema import RAW_FIELDS
 from wreckon.session import concurrently
 from wreckon.sources import delimited, files, scratch
-from wreckon.sources.tables import require_columns, write_table, write_tables
+from wreckon.sources.tables import records, require_columns, write_table, write_tables
 
 
 def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
@@ -19,7 +19,7 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
 
     The companions are ``persons``, ``quarantine``, ``fields_for_review``, ``audit``,
     ``conversion_failures``, ``layout_labels``, ``reconciliation``, ``before_after`` and
-    ``class_composition``. The raw rows are read six times.
+    ``class_composition``, with a ``summary.json``. The raw rows are read six times.
     """
     require_columns(rows, ("linha_origem", "arquivo_origem", *RAW_FIELDS), "the raw input")
     base, _ = concurrently(
@@ -66,6 +66,18 @@ def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
     )
 
 
+def base_figures(base: DataFrame) -> dict[str, int]:
+    """A base's accidents, those without a date or a time, and its fingerprint modulo 2**63."""
+    (figures,) = records(aggregate(
+        assign(base, line=delimited.line(base.columns)),
+        ocorrencias="count(*)",
+        sem_data="count_if(data_inversa IS NULL)",
+        sem_horario="count_if(horario IS NULL)",
+        impressao_base=f"CAST({fingerprint('line')} % {2**63}BD AS BIGINT)",
+    ))
+    return figures
+
+
 def write_base(base: DataFrame, config: Config, output: str) -> DataFrame:
     """Write ``base`` and the description of its columns in ``base_schema.json``."""
     _describe_base(base.sparkSession, config, output)
@@ -89,30 +101,39 @@ def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
 
     def write_base_and_its_reports() -> DataFrame:
         base = write_table(cleaning.to_base(summary, config), f"{output}/base")
-        write_tables(
-            output,
-            before_after=accounting.before_after(counted, base, config),
-            class_composition=accounting.class_composition(base),
+        concurrently(
+            spark,
+            lambda: files.write_json(spark, f"{output}/summary.json", base_figures(base)),
+            lambda: write_tables(
+                output,
+                before_after=accounting.before_after(counted, base, config),
+                class_composition=accounting.class_composition(base),
+            ),
         )
         return base
 
-    def write_rows_set_aside() -> None:
-        quarantined, for_review = cleaning.set_aside(rows, config, held)
-        write_tables(output, quarantine=quarantined, fields_for_review=for_review)
-
-    def write_persons() -> None:
-        write_table(in_person_order(cleaning.persons(rows, config, held)), f"{output}/persons")
+    def write_persons_and_rows_set_aside() -> None:
+        first_rows = cleaning.person_rows(rows, config, held, *conversions.LINEAGE)
+        people, (quarantined, for_review, doubtful) = concurrently(
+            spark, lambda: scratch.stage(first_rows), lambda: cleaning.set_aside(rows, config, held)
+        )
+        write_tables(
+            output,
+            persons=in_person_order(cleaning.typed_persons(people)),
+            quarantine=quarantined,
+            fields_for_review=for_review,
+            conversion_failures=conversions.failures(doubtful, people, config),
+        )
 
     def write_accounts() -> None:
         write_tables(
             output,
             reconciliation=accounting.reconciliation(counted, total_rows, config, summary),
-            conversion_failures=cleaning.conversion_failures(summary),
             layout_labels=standardization.layout_labels(counted, config, weight="linhas"),
         )
 
     base, *_ = concurrently(
-        spark, write_base_and_its_reports, write_rows_set_aside, write_persons, write_accounts
+        spark, write_base_and_its_reports, write_persons_and_rows_set_aside, write_accounts
     )
     return base
 
