@@ -55,6 +55,7 @@ STATEMENTS = {
     cleaning.accident_counts: cleaning_sql.ACCIDENT_COUNTS,
     cleaning.accident_calendar: cleaning_sql.ACCIDENT_CALENDAR,
     cleaning.conversion_failures: cleaning_sql.CONVERSION_FAILURES,
+    cleaning.person_outcomes: cleaning_sql.PERSON_OUTCOMES,
     cleaning.weekday_divergences: cleaning_sql.WEEKDAY_DIVERGENCES,
     cleaning.eligibility_summary: cleaning_sql.ELIGIBILITY_SUMMARY,
     cleaning.class_composition: cleaning_sql.CLASS_COMPOSITION,
@@ -89,6 +90,7 @@ STATEMENTS = {
     analysis.severity_by_layout_component: analysis_sql.SEVERITY_BY_LAYOUT_COMPONENT,
     analysis.severity_by_state_month: analysis_sql.SEVERITY_BY_STATE_AND_MONTH,
     analysis.severity_association: analysis_sql.SEVERITY_ASSOCIATION,
+    analysis.road_hotspots: analysis_sql.ROAD_HOTSPOTS,
     analysis.severity_patterns: analysis_sql.SEVERITY_PATTERNS,
     modelling.model_inputs: modelling_sql.TRAINING_TABLE,
     modelling.class_support: modelling_sql.CLASS_SUPPORT,

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.accidents import severity
+from wreckon.accidents import outcomes, severity
 from wreckon.errors import RejectedBase
 from wreckon.mining import association
 from wreckon.mining.examples import select_examples
@@ -66,3 +66,8 @@ def severity_patterns(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     inputs = data.config.model_inputs
     return association.severity_patterns(select_examples(data.base(), inputs), inputs)
+
+
+def road_hotspots(spark: SparkSession, folder: str, radius: int = 2) -> DataFrame:
+    """The separate stretches of each road where accidents concentrate, ranked within each state."""
+    return outcomes.hotspots(Dataset(spark, folder).base(), radius)

@@ -11,6 +11,7 @@ from wreckon.queries.shared_sql import (
     integer,
     labels,
     long_form,
+    number,
     percent,
 )
 from wreckon.queries.validation_sql import gate
@@ -130,3 +131,26 @@ FROM covered JOIN classes USING (classe)
 WHERE tamanho > 0 AND cobertos >= 200 AND 100 * cobertos >= total
   AND 4 * na_classe * total >= 5 * cobertos * size
 """
+
+ROAD_HOTSPOTS = f"""
+WITH located AS (
+    SELECT uf, {integer("br")} AS road, floor({number("km")})::INT AS post, classificacao_acidente,
+           {integer("qtd_feridos")} AS hurt, {integer("qtd_mortos")} AS dead
+    FROM occurrences WHERE uf <> '' AND {number("km")} >= 0.1
+), stretches AS (
+    SELECT uf, road AS br, marco, count(*) AS acidentes,
+           count(*) FILTER (classificacao_acidente = 'Com Vítimas Fatais') AS fatais,
+           coalesce(sum(hurt), 0)::BIGINT AS feridos, coalesce(sum(dead), 0)::BIGINT AS mortos
+    FROM (SELECT DISTINCT uf, road, post AS marco FROM located) JOIN located USING (uf, road)
+    WHERE abs(post - marco) <= 2 GROUP BY ALL
+)
+SELECT uf, br, marco,
+       row_number() OVER (PARTITION BY uf ORDER BY acidentes DESC, br, marco) AS posicao,
+       acidentes, fatais, feridos, mortos
+FROM stretches AS own
+WHERE acidentes >= 2 AND NOT EXISTS (
+    FROM stretches AS rival
+    WHERE rival.uf = own.uf AND rival.br = own.br AND abs(rival.marco - own.marco) <= 4
+      AND (rival.acidentes, own.marco) > (own.acidentes, rival.marco)
+)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.accidents import accounting, cleaning, standardization
+from wreckon.accidents import accounting, cleaning, conversions, outcomes, standardization
 from wreckon.accidents.evidence import changed_cells, first_raw_rows
 from wreckon.functions.sql import project
 from wreckon.plans import clean, evidence, export
@@ -129,9 +129,21 @@ def accident_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each date, time or number of a kept accident that cannot be read, with its original text."""
+    """Each date, time or number that cleaning leaves null, with its original text and its row."""
     data = Dataset(spark, folder)
-    return cleaning.conversion_failures(cleaning.attributes(data.raw_rows(), data.config))
+    rows, config = data.raw_rows(), data.config
+    held = cleaning.held_ids(cleaning.attributes(rows, config))
+    doubtful = standardization.with_accident_id(rows.where(conversions.may_fail()), config)
+    people = cleaning.person_rows(rows, config, held, *conversions.LINEAGE)
+    return conversions.failures(held.excluding(doubtful), people, config)
+
+
+def person_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Injuries and deaths by role, sex, age band and vehicle type, each person counted once."""
+    data = Dataset(spark, folder)
+    rows = data.raw_rows()
+    held = cleaning.held_ids(cleaning.attributes(rows, data.config))
+    return outcomes.by_kind_of_person(cleaning.persons(rows, data.config, held, "tipo_veiculo"))
 
 
 def weekday_divergences(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,18 @@ from wreckon.queries.shared_sql import (
     cleaning,
     each,
     fold,
+    integer,
+    labels,
     long_form,
     number,
     percent,
     raw,
     tidy,
     trim,
+    valid_date,
+    valid_hour,
 )
-from wreckon.schema import ACCIDENT_ATTRIBUTES, BASE_COLUMNS, RAW_FIELDS
+from wreckon.schema import ACCIDENT_ATTRIBUTES, BASE_COLUMNS, INDICATORS, RAW_FIELDS
 
 _CLEANING = f"WITH {cleaning()}"
 
@@ -81,15 +85,48 @@ GROUP BY ALL HAVING count(DISTINCT valor) > 1
 """
 
 _CONVERTED = ("data_inversa", "horario", "br", "km", "latitude", "longitude")
+_FIRST_ROWS = """firsts AS (
+    FROM kept WHERE pesid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, pesid ORDER BY linha_origem) = 1
+)"""
 
 CONVERSION_FAILURES = f"""
-{_CLEANING}, converted AS (SELECT * REPLACE (br::VARCHAR AS br) FROM base)
-SELECT id, coluna, original.valor AS valor_original,
-       CASE coluna WHEN 'data_inversa' THEN 'data invalida' WHEN 'horario' THEN 'horario invalido'
-                   WHEN 'br' THEN 'inteiro ilegivel' ELSE 'numero ilegivel' END AS motivo
-FROM {long_form("accidents", _CONVERTED)} AS original
-JOIN {long_form("converted", _CONVERTED)} AS result USING (id, coluna)
-WHERE original.valor IS NOT NULL AND result.valor IS NULL
+{_CLEANING}, {_FIRST_ROWS}, converted AS (
+    SELECT min(linha_origem) AS linha_origem, coluna, id, NULL AS pesid, valor
+    FROM {long_form("kept", _CONVERTED)} GROUP BY coluna, id, valor
+    UNION ALL
+    SELECT linha_origem, coluna, id, pesid, valor FROM {long_form("firsts", ("idade", *INDICATORS))}
+)
+SELECT linha_origem, coluna, arquivo_origem, converted.id, converted.pesid, valor AS valor_original,
+       CASE WHEN converted.pesid IS NOT NULL
+            THEN if({integer("valor")} IS NULL, 'inteiro_invalido', NULL)
+            WHEN coluna = 'data_inversa'
+            THEN if({valid_date("valor")} IS NULL, 'data_invalida', NULL)
+            WHEN coluna = 'horario' THEN if({valid_hour("valor")} IS NULL, 'horario_invalido', NULL)
+            WHEN coluna = 'br' THEN if({number("valor")} % 1 = 0, NULL, 'inteiro_invalido')
+            WHEN {number("valor")} IS NULL THEN 'numero_invalido' END AS motivo
+FROM converted JOIN accident_rows USING (linha_origem)
+WHERE valor IS NOT NULL AND motivo IS NOT NULL
+"""
+
+_HURT = "coalesce(sum(feridos_leves), 0) + coalesce(sum(feridos_graves), 0)"
+_DEAD = "coalesce(sum(mortos), 0)"
+
+PERSON_OUTCOMES = f"""
+{_CLEANING}, {_FIRST_ROWS}, people AS (
+    SELECT persons.*, tipo_veiculo,
+           {labels([*(f"{age}-{age + 9}" for age in range(0, 80, 10)), *["80+"] * 5])}
+               [persons.idade // 10 + 1] AS faixa_etaria
+    FROM persons JOIN firsts USING (id, pesid)
+)
+SELECT coluna AS dimensao, coalesce(valor, '(ausente)') AS categoria, count(*) AS pessoas,
+       count(DISTINCT id) AS ocorrencias,
+       {each("coalesce(sum(@), 0)::BIGINT AS @", (*INDICATORS, "sem_estado_fisico"))},
+       sign({_HURT}) * {percent(f"abs({_HURT})", "count(*)", 2)} AS pct_feridos,
+       sign({_DEAD}) * {percent(f"abs({_DEAD})", "count(*)", 2)} AS pct_mortos,
+       if(count(*) < 200, 'Sim', 'Não') AS grupo_pequeno
+FROM {long_form("people", ("tipo_envolvido", "sexo", "tipo_veiculo", "faixa_etaria"))}
+GROUP BY 1, 2
 """
 
 WEEKDAY_DIVERGENCES = f"""
