@@ -173,6 +173,13 @@ def test_separately_ingested_deliveries_feed_merges_and_streams(spark, config, t
     assert sizes == {("01.csv", 3), ("07.csv", 1)}
 
 
+def test_a_proposed_limit_changes_only_its_own_rule(spark, awkward, tmp_path):
+    proposal = ("--manifests", f"{awkward}/draft_manifests.parquet", "--proposed-min-km", "500")
+    assert wreckon("impact", f"{awkward}/occurrence_drafts.parquet", tmp_path, *proposal) == SUCCESS
+    changed = rows_of(spark.read.parquet(f"{tmp_path}/changed_results"))
+    assert {row["regra"] for row in changed} == {"X312"}
+
+
 def test_the_country_is_where_the_contract_says(spark, tmp_path):
     rows = [base_row(number) for number in range(119)] + [base_row(119, latitude="-31,00000000")]
     contract = ("--config", str(edited_contract(tmp_path / "config", "-34.0", "-30.0")))

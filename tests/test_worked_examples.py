@@ -2,13 +2,22 @@
 
 from datetime import date
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
-from tests.builders import base_row, manifest, numbered, raw_row, write_dataset
-from tests.support import rows_of
-from wreckon.queries import analysis, cleaning, diagnosis, modelling, validation
-from wreckon.schema import FATAL, INJURED, NO_VICTIMS
+from tests.builders import base_row, manifest, numbered, raw_line, raw_row, write_dataset
+from tests.support import rows_of, run_sql
+from wreckon.queries import (
+    analysis,
+    cleaning,
+    cleaning_sql,
+    diagnosis,
+    modelling,
+    operations,
+    validation,
+)
+from wreckon.schema import FATAL, INJURED, NO_VICTIMS, RAW_FIELDS
 
 
 @pytest.fixture
@@ -146,22 +155,95 @@ def test_weekdays_diverge_from_the_date_but_not_by_spelling(run):
     assert run(cleaning.weekday_divergences, raw=rows) == [("Domingo", "Sábado", 2, "10")]
 
 
-def test_conversion_failures_name_what_the_rollup_nulls_once_per_accident(run):
-    bad = raw_row(
-        data_inversa="2025-02-30", horario=" 24:00:00", br="38,5", km="1.2.3", latitude="NA"
-    )
+def test_conversion_failures_name_the_first_row_of_each_value_that_becomes_null(run):
+    bad = raw_row(data_inversa="2025-02-30", horario=" 24:00:00", br="38,5", km="1.2.3")
     rows = [
-        bad,
-        bad,
-        raw_row(id="2", br="381,0"),
-        raw_row(id="held", km="x"),
-        raw_row(id="held", km="y"),
-    ]
-    assert run(cleaning.conversion_failures, raw=rows) == [
-        ("100", "br", "38,5", "inteiro ilegivel"),
-        ("100", "data_inversa", "2025-02-30", "data invalida"),
-        ("100", "horario", "24:00:00", "horario invalido"),
-        ("100", "km", "1.2.3", "numero ilegivel"),
+        bad | {"km": "NA", "idade": "30,5"}, bad | {"mortos": "x"}, bad,
+        raw_row(id="2", br="381,0", idade="999"),
+        raw_row(id="held", km="x", ilesos="x"), raw_row(id="held", km="y"),
+    ]
+    columns = ("linha_origem", "coluna", "id", "pesid", "valor_original", "motivo")
+    assert run(cleaning.conversion_failures, *columns, raw=rows) == [
+        (1, "br", "100", None, "38,5", "inteiro_invalido"),
+        (1, "data_inversa", "100", None, "2025-02-30", "data_invalida"),
+        (1, "horario", "100", None, "24:00:00", "horario_invalido"),
+        (1, "idade", "100", "1", "30,5", "inteiro_invalido"),
+        (4, "km", "100", None, "1.2.3", "numero_invalido"),
+    ]
+
+
+def test_persons_count_once_in_ten_year_bands(run):
+    ages = {"1": "9", "2": "10", "3": "80", "4": "121"}
+    rows = [raw_row(pesid=person, idade=age) for person, age in ages.items()] * 2
+    rows.append(raw_row(id="2", idade="120", feridos_leves=None, mortos="1"))
+    columns = ("categoria", "pessoas", "ocorrencias", "pct_feridos", "pct_mortos")
+    assert run(cleaning.person_outcomes, *columns, raw=rows, where="dimensao = 'faixa_etaria'") == [
+        ("(ausente)", 1, 1, 100.0, 0.0), ("0-9", 1, 1, 100.0, 0.0), ("10-19", 1, 1, 100.0, 0.0),
+        ("80+", 2, 2, 50.0, 50.0),
+    ]
+
+
+def test_of_equal_overlapping_stretches_the_lowest_is_the_hotspot(run):
+    kilometres = ["0,0", "0,1", "10,9", "12,0", "17,0", "17,5", "19,0", "40,0", "x"]
+    assert run(analysis.road_hotspots, base=[base_row(0, FATAL, km=km) for km in kilometres]) == [
+        ("MG", 381, 10, 2, 2, 2, 2, 2), ("MG", 381, 17, 1, 3, 3, 3, 3)
+    ]
+
+
+def test_a_violation_is_traced_to_the_distinct_rows_of_its_accident(run):
+    bad = raw_row(tipo_pista="Tripla")
+    rows = [
+        raw_row(id="2"), bad, bad | {"arquivo_origem": "repeat.csv"},
+        bad | {"id": " 100", "pesid": "2", "arquivo_origem": "abril.csv"},
+        bad | {"id": "3"}, bad | {"id": "3", "uf": "SP"},
+    ]
+    assert run(validation.trace_violations, raw=rows) == [
+        ("100", "C50-tipo_pista", "critico", ["Tripla"], 2, 4, ["abril.csv", "janeiro.csv"])
+    ]
+
+
+def test_a_proposed_contract_changes_results_and_the_verdict(run):
+    drafts = [
+        base_row(0, km="0,0"), base_row(1, latitude="-30,00000000"), base_row(2, municipio=""),
+        base_row(31),
+    ]
+    columns = ("regra", "violacoes_antes", "violacoes_depois", "veredito_depois")
+    found = run(
+        validation.contract_change_impact, *columns, drafts=drafts, manifests=[manifest(1, 4)]
+    )
+    assert [row[:3] for row in found] == [
+        ("C10-municipio", 1, 1), ("C40-latitude", 0, 1), ("T202", 0, 1), ("X312", 1, 0),
+        ("X314", 0, 1),
+    ]
+    assert {row[3] for row in found} == {"REPROVADA"}
+
+
+def test_every_stage_is_tied_to_its_files_and_its_base(spark, tmp_path):
+    header = ";".join(RAW_FIELDS)
+    files = {"b": [header, raw_line(raw_row()), raw_line(raw_row(pesid="2"))], "a": ["torn"]}
+    lines = [
+        {"arquivo": name, "conteudo": line.encode("latin-1")}
+        for name in files for line in files[name]
+    ]
+    folder = write_dataset(
+        tmp_path,
+        accident_file_lines=numbered(lines),
+        accident_rows=numbered([raw_row(), raw_row(pesid="2")]),
+    )
+    contents = {name: "".join(f"{line}\n" for line in files[name]) for name in "ab"}
+    listing = "".join(
+        f"{sha256(text.encode('latin-1')).hexdigest()} {name}\n" for name, text in contents.items()
+    )
+    base = run_sql(cleaning_sql.RUN_FINGERPRINTS, folder)[0]["impressao"]
+    stages = rows_of(operations.run_provenance(spark, folder))
+    assert {row.pop("sha256_arquivos") for row in stages} == {sha256(listing.encode()).hexdigest()}
+    assert len({row.pop("impressao_contrato") for row in stages} - {None}) == 1
+    assert [tuple(row.values()) for row in stages] == [
+        ("ingestao", 4, None, None, None),
+        ("diagnostico", 2, None, None, None),
+        ("limpeza", 2, base, "1.0.0", None),
+        ("validacao", 1, base, "1.0.0", "APROVADA_COM_RESSALVAS"),
+        ("analise", 1, base, "1.0.0", "APROVADA_COM_RESSALVAS"),
     ]
 
 

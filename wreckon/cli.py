@@ -19,10 +19,19 @@ from wreckon.config import DEFAULT_FOLDER, Config
 from wreckon.errors import InputError, QualityError
 from wreckon.mining.examples import TRAINING_MIN_SUPPORT
 from wreckon.mining.training import DEPTHS
-from wreckon.operators.checksums import file_checksums, stored_checksums
-from wreckon.plans import analyze, clean, diagnose, evidence, export, ingest, train, validate
+from wreckon.plans import (
+    analyze,
+    clean,
+    diagnose,
+    evidence,
+    export,
+    impact,
+    ingest,
+    train,
+    validate,
+)
 from wreckon.plans.merge import AccidentStore
-from wreckon.plans.stages import STAGES, StagedRun
+from wreckon.plans.stages import CONTRACT_VERSION, STAGES, StagedRun
 from wreckon.queries.catalog import QUERIES
 from wreckon.session import get_session
 from wreckon.sources import delimited, files, provenance, scratch
@@ -55,11 +64,7 @@ class Commands:
 
     def checksums(self) -> None:
         """Record the size and SHA-256 of each raw file."""
-        if is_table(self.spark, self.input):
-            checksums = file_checksums(read_table(self.spark, self.input))
-        else:
-            checksums = stored_checksums(self.spark, self.input)
-        write_table(checksums, f"{self.output}/checksums")
+        write_table(ingest.checksums(self.spark, self.input), f"{self.output}/checksums")
 
     def diagnose(self) -> None:
         """Profile raw rows without changing them."""
@@ -107,6 +112,22 @@ class Commands:
         if not outcome.approved():
             raise QualityError(f"an export was rejected; see {self.output}/verdicts")
 
+    def impact(self) -> None:
+        """Show which rule results and verdicts a proposed contract would change."""
+        options, limits = self.options, self._limits()
+        new_limits = Limits(
+            limits.audit_day,
+            tuple(options.proposed_period or limits.period),
+            limits.min_km if options.proposed_min_km is None else options.proposed_min_km,
+        )
+        impact.run(
+            read_table(self.spark, self.input),
+            read_table(self.spark, options.manifests),
+            Rulebook(self.config, limits),
+            Rulebook(Config(self.spark, options.proposed_config or options.config), new_limits),
+            self.output,
+        )
+
     def evidence(self) -> None:
         """Show on traceable accidents what cleaning changes."""
         criteria = CRITERIA[: self.options.picks]
@@ -137,7 +158,8 @@ class Commands:
 
     def run(self) -> None:
         """Run all stages from raw files to training, resuming where an earlier run stopped."""
-        stages = StagedRun(self.spark, self.input, self.config, self.output, self._limits())
+        limits, version = self._limits(), self.options.contract_version
+        stages = StagedRun(self.spark, self.input, self.config, self.output, limits, version)
         if self.options.only:
             stages.run_stage(self.options.only)
         else:
@@ -270,6 +292,12 @@ def _parser() -> argparse.ArgumentParser:
     declared.add_argument("--reconciliation", help="the cleaner's reconciliation of this export")
     validation.add_argument("--diagnosis", help="the summary.json of the raw rows, to compare with")
 
+    proposal = command(Commands.impact, "table of drafts", dates)
+    proposal.add_argument("--manifests", required=True, help="table of the drafts' manifests")
+    proposal.add_argument("--proposed-config", help="folder of the proposed configuration")
+    proposal.add_argument("--proposed-period", type=date.fromisoformat, nargs=2, metavar="DAY")
+    proposal.add_argument("--proposed-min-km", type=float)
+
     shown = command(Commands.evidence, raw).add_mutually_exclusive_group()
     shown.add_argument("--ids", nargs="+", help="show these accidents")
     shown.add_argument(
@@ -288,7 +316,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(Commands.score, base, text).add_argument("--model", required=True, help="a model.json")
 
-    part = command(Commands.run, lines, dates).add_mutually_exclusive_group()
+    whole_run = command(Commands.run, lines, dates)
+    whole_run.add_argument("--contract-version", default=CONTRACT_VERSION, help="for the summaries")
+    part = whole_run.add_mutually_exclusive_group()
     part.add_argument("--only", choices=STAGES, help="redo just this stage")
     part.add_argument("--stop-after", choices=STAGES, help="leave the later stages for another run")
 

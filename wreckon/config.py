@@ -2,8 +2,9 @@
 
 import hashlib
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass, replace
 from functools import cached_property
 from io import BytesIO
 from pathlib import Path
@@ -150,6 +151,14 @@ class Config:
 
         return {table: digest(table) for table in TABLES if self._path(table)}
 
+    def revised(self, **changes: Mapping) -> "Config":
+        """A copy for trying out a contract in which the named columns have other attributes."""
+        proposal = copy(self)
+        proposal.columns = tuple(
+            replace(column, **changes.get(column.name, {})) for column in self.columns
+        )
+        return proposal
+
     def _path(self, table: str) -> str | None:
         candidates = (f"{self.folder}/{table}.{kind}" for kind in ("parquet", "jsonl"))
         return next((path for path in candidates if files.exists(self.spark, path)), None)

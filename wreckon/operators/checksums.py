@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.functions.sql import aggregate, assign
+from wreckon.functions.sql import aggregate, assign, project
+from wreckon.operators.ranking import with_position
 from wreckon.session import shuffle_partitions
 from wreckon.sources import files
 from wreckon.sources.tables import small_table
@@ -37,6 +38,18 @@ def stored_checksums(spark: SparkSession, path: str) -> DataFrame:
     return names.mapInArrow(hash_files, "arquivo STRING, tamanho_bytes BIGINT, sha256 STRING")
 
 
+def listing_checksum(checksums: DataFrame) -> str:
+    """One SHA-256 for a set of files: that of a line ``SHA256 NAME`` for each, in name order."""
+    lines = project(
+        with_position(checksums.sort("arquivo")),
+        linha_origem="position",
+        conteudo="CAST(concat(sha256, ' ', arquivo) AS BINARY)",
+        arquivo="'listing'",
+    )
+    listing = file_checksums(lines).first()
+    return listing.sha256 if listing else hashlib.sha256().hexdigest()
+
+
 def file_checksums(lines: DataFrame) -> DataFrame:
     """Per ``arquivo``, the line count, size and SHA-256 of its lines, each ended by a line feed.
 

@@ -31,7 +31,7 @@ def run(rows: DataFrame, config: Config, output: str) -> DataFrame:
     (profile, dates), keyed, conflicts = concurrently(
         spark,
         lambda: _profile_cells(rows, dictionary, output),
-        lambda: _keyed_sections(rows),
+        lambda: keyed_sections(rows),
         lambda: records(diagnosis.key_conflicts(rows), by="coluna"),
     )
     summary = keyed | {"conflitos_de_chave": conflicts, "datas_e_idades": dates}
@@ -58,7 +58,8 @@ def _profile_cells(
     return written["column_profile"], dates
 
 
-def _keyed_sections(rows: DataFrame) -> dict:
+def keyed_sections(rows: DataFrame) -> dict:
+    """The parts of the summary that one pass gives: grain, repeats and victim sums."""
     figures = diagnosis.key_totals(rows).toArrow()
     totals = rows.sparkSession.createDataFrame(figures)
     return {

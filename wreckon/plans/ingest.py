@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.accidents.ingestion import parse_files
 from wreckon.config import Config
 from wreckon.functions.sql import assign
+from wreckon.operators.checksums import file_checksums, stored_checksums
 from wreckon.operators.joins import union_all
 from wreckon.sources import files, raw_files
 from wreckon.sources.tables import is_table, read_table, require_columns, small_table, write_tables
@@ -34,8 +35,8 @@ def run(
     unread_files = small_table(spark, unread, "arquivo STRING, motivo STRING")
     refused = union_all(parsed.refused_files, unread_files)
     written = write_tables(output, **parsed._replace(refused_files=refused)._asdict())
-    (last,) = lines.selectExpr(f"coalesce(max(linha_origem), {after_line}L)").first()
-    files.write_json(spark, f"{output}/summary.json", {"ultima_linha": last})
+    size, last = lines.selectExpr("count(*)", f"coalesce(max(linha_origem), {after_line}L)").first()
+    files.write_json(spark, f"{output}/summary.json", {"linhas": size, "ultima_linha": last})
     return written["rows"]
 
 
@@ -52,6 +53,13 @@ def run_on_path(
     return run(lines, config, output, after_line)
 
 
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """The size and SHA-256 of each raw file at ``path``, or of each file in a table of lines."""
+    if is_table(spark, path):
+        return file_checksums(read_table(spark, path))
+    return stored_checksums(spark, path)
+
+
 def last_line(spark: SparkSession, output: str) -> int:
     """The highest line number that the :func:`run` into ``output`` gave out."""
     return files.read_json(spark, f"{output.rstrip('/')}/summary.json")["ultima_linha"]

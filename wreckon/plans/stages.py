@@ -15,16 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.config import Config
 from wreckon.errors import InputError, QualityError, RejectedBase, TooFewClasses
 from wreckon.functions.sql import aggregate, one_of
-from wreckon.operators.checksums import stored_checksums
-from wreckon.plans import analyze, clean, diagnose, export, ingest, train, validate
+from wreckon.operators.checksums import listing_checksum
+from wreckon.plans import analyze, clean, diagnose, export, ingest, trace, train, validate
 from wreckon.sources import files, provenance
-from wreckon.sources.tables import is_table, read_table, records, small_table, write_table
+from wreckon.sources.tables import read_table, records, small_table, write_table
 from wreckon.validation import gate
 from wreckon.validation.exports import DELIVERY_RULES
 from wreckon.validation.rules import Limits, Rulebook
 
 log = logging.getLogger(__name__)
 
+CONTRACT_VERSION = "1.0.0"
+
+_ORIGIN_DDL = (
+    "etapa STRING, linhas_lidas BIGINT, sha256_arquivos STRING, impressao_base BIGINT, "
+    "versao_contrato STRING, impressao_contrato STRING, status_validacao STRING"
+)
+
 # Each stage in running order, with the stages whose outputs it builds on.
 STAGES = {
     "ingestao": (),
@@ -46,12 +53,14 @@ class StagedRun:
         config: Config,
         output: str,
         limits: Limits = Limits(),
+        contract_version: str = CONTRACT_VERSION,
     ):
         self.spark = spark
         self.source = source
         self.config = config
         self.output = output
         self.limits = limits
+        self.contract_version = contract_version
 
     def resume(self, stop_after: str | None = None) -> None:
         """Run the unfinished stages in order; a rejected base raises :class:`RejectedBase`."""
@@ -81,8 +90,9 @@ class StagedRun:
         files.write_json(self.spark, self._receipt_path(stage), {})
         figures = work(f"{self.output}/{stage}")
         summary_folder = f"{self.output}/{stage}" + ("/tree" if stage == "treino" else "")
-        provenance.record(self.spark, summary_folder, self._input, self.config)
-        receipt = {"run": uuid.uuid4().hex, "basis": basis, "figures": figures}
+        origin = self._origin(stage)
+        provenance.record(self.spark, summary_folder, self._input, self.config, **origin)
+        receipt = {"run": uuid.uuid4().hex, "basis": basis, "figures": figures, "origin": origin}
         files.write_json(self.spark, self._receipt_path(stage), receipt)
         log.info("stage %s is finished: %s", stage, figures)
         if stage == "validacao":
@@ -99,9 +109,42 @@ class StagedRun:
         )
         return small_table(self.spark, rows, "etapa STRING, metrica STRING, valor BIGINT")
 
+    def origins(self) -> DataFrame:
+        """For each stage with figures, the files, base, contract and verdict behind them."""
+        receipts = {stage: self._receipt(stage) for stage in STAGES}
+        rows = (
+            {"etapa": stage} | receipt["origin"]
+            for stage, receipt in receipts.items()
+            if receipt and receipt["figures"]
+        )
+        return small_table(self.spark, rows, _ORIGIN_DDL)
+
+    def _origin(self, stage: str) -> dict:
+        """Identify by content what a stage that has just run was made from."""
+        if stage == "ingestao":
+            folder = f"{self.output}/ingestao"
+            return {
+                "linhas_lidas": files.read_json(self.spark, f"{folder}/summary.json")["linhas"],
+                "sha256_arquivos": listing_checksum(read_table(self.spark, f"{folder}/checksums")),
+            }
+        ingested = self._receipt("ingestao")
+        origin = ingested["origin"] | {"linhas_lidas": ingested["figures"]["linhas"]}
+        if stage == "diagnostico":
+            return origin
+        if stage == "limpeza":
+            base = files.read_json(self.spark, f"{self.output}/limpeza/summary.json")
+        else:
+            base = clean.base_figures(self._base())
+            origin["linhas_lidas"] = base["ocorrencias"]
+            origin["status_validacao"] = self._verdict()["status_global"]
+        return origin | {
+            "impressao_base": base["impressao_base"],
+            "versao_contrato": self.contract_version,
+            "impressao_contrato": provenance.digest(self.config.digests),
+        }
+
     def _ingest(self, folder: str) -> dict[str, int]:
-        if not is_table(self.spark, self.source):
-            write_table(stored_checksums(self.spark, self.source), f"{folder}/checksums")
+        write_table(ingest.checksums(self.spark, self.source), f"{folder}/checksums")
         return {"linhas": ingest.run_on_path(self.spark, self.source, self.config, folder).count()}
 
     def _diagnose(self, folder: str) -> dict[str, int]:
@@ -116,16 +159,17 @@ class StagedRun:
         return {name: account[name] for name in names}
 
     def _validate(self, folder: str) -> dict[str, int]:
-        account = self._reconciliation()
-        rules = validate.run_on_files(
+        account, book = self._reconciliation(), Rulebook(self.config, self.limits)
+        rules, _, offences = validate.run_on_files(
             self.spark,
             f"{self.output}/limpeza/export/text",
-            Rulebook(self.config, self.limits),
+            book,
             folder,
             account,
             multiline=False,
             diagnosis=files.read_json(self.spark, f"{self.output}/diagnostico/summary.json"),
-        ).rules
+        )
+        trace.run(offences, self._raw_rows(), book, folder)
         (decision,) = records(gate.decision(rules.where(f"NOT {one_of('regra', DELIVERY_RULES)}")))
         files.write_json(self.spark, f"{folder}/verdict.json", decision)
         if not account["reconciliado"] or account["ocorrencias"] != decision["linhas"]:
@@ -176,8 +220,8 @@ class StagedRun:
         config = self.config
         consulted = {
             "ingestao": (self._input, config.dictionary),
-            "limpeza": (config.category_maps, config.columns),
-            "validacao": (config.rules, self.limits),
+            "limpeza": (config.digests, self.contract_version),
+            "validacao": self.limits,
         }
         return provenance.digest(([receipt["run"] for receipt in upstream], consulted.get(stage)))
 

@@ -24,10 +24,11 @@ _FIGURES = (
 
 
 class Validation(NamedTuple):
-    """The written rule table and verdicts."""
+    """The written rule table and verdicts, and every offence behind them."""
 
     rules: DataFrame
     verdicts: DataFrame
+    offences: DataFrame
 
     def approved(self) -> bool:
         """Whether no file was rejected."""
@@ -61,7 +62,8 @@ def run(drafts: DataFrame, manifests: DataFrame, book: Rulebook, output: str) ->
         results = exports.all_rules(manifests, tallies, book)
         explained = _explained(results, union_all(examples, thin_classes), manifests, book)
         rules = write_table(explained, f"{output}/rules")
-        return Validation(rules, write_table(gate.verdicts(rules, ["lote"]), f"{output}/verdicts"))
+        verdicts = write_table(gate.verdicts(rules, ["lote"]), f"{output}/verdicts")
+        return Validation(rules, verdicts, audit.offences(findings))
 
     validation, _ = concurrently(
         drafts.sparkSession, write_rules, lambda: write_table(figures, f"{output}/before_after")

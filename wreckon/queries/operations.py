@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.errors import RejectedBase
 from wreckon.functions.sql import literal, project
 from wreckon.plans.merge import AccidentStore, with_untouched
-from wreckon.plans.stages import StagedRun
+from wreckon.plans.stages import CONTRACT_VERSION, StagedRun
 from wreckon.queries.validation import LIMITS
 from wreckon.sources.dataset import Dataset
 from wreckon.streaming import accidents, monitors, rows
@@ -21,14 +21,14 @@ LATE_FROM = "2025-07-01 00:00:00Z"
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from raw files to training, up to a failed gate, and give their figures."""
-    data = Dataset(spark, folder)
-    lines = data.path("accident_file_lines")
-    run = StagedRun(spark, lines, data.config, data.output("run"), LIMITS)
-    try:
-        run.resume()
-    except RejectedBase as rejection:
-        log.warning("run stopped: %s", rejection)
-    return run.figures()
+    return _full_run(spark, folder).figures()
+
+
+def run_provenance(
+    spark: SparkSession, folder: str, contract_version: str = CONTRACT_VERSION
+) -> DataFrame:
+    """Run every stage, and tie each to the raw files, the base and the contract behind it."""
+    return _full_run(spark, folder, contract_version).origins()
 
 
 def merge_late_deliveries(
@@ -93,3 +93,14 @@ def stream_rule_monitor(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     arrivals, book = Arrivals(data.path("occurrence_drafts")), Rulebook(data.config, LIMITS)
     return monitors.rule_violations(spark, arrivals, book, data.output("stream"))
+
+
+def _full_run(spark: SparkSession, folder: str, version: str = CONTRACT_VERSION) -> StagedRun:
+    data = Dataset(spark, folder)
+    lines = data.path("accident_file_lines")
+    run = StagedRun(spark, lines, data.config, data.output("run"), LIMITS, version)
+    try:
+        run.resume()
+    except RejectedBase as rejection:
+        log.warning("run stopped: %s", rejection)
+    return run

@@ -4,20 +4,23 @@ Queries that give a row per ``lote`` audit each export on its own; the others ta
 together as one file.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.accidents import cleaning
+from wreckon.accidents import accounting, cleaning
+from wreckon.config import Config
 from wreckon.functions.sql import aggregate, literal
 from wreckon.operators.joins import union_all
-from wreckon.plans import export, validate
+from wreckon.plans import diagnose, export, impact, trace, validate
 from wreckon.session import concurrently
 from wreckon.sources import delimited, scratch
 from wreckon.sources.dataset import Dataset
+from wreckon.sources.tables import records
 from wreckon.validation import exports, gate
 from wreckon.validation.audit import Audit
-from wreckon.validation.rules import Limits, Rulebook
+from wreckon.validation.rules import CRITICAL, Limits, Rulebook
 
 # A fixed audit day, so that results do not depend on the day of the run.
 LIMITS = Limits(audit_day=date(2026, 9, 12))
@@ -66,6 +69,33 @@ def clean_then_validate(spark: SparkSession, folder: str) -> DataFrame:
     return Audit(cells, Rulebook(data.config, LIMITS)).results()
 
 
+def trace_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, export and validate, and trace every violation to the raw files and rows behind it."""
+    data = Dataset(spark, folder)
+    rows, config, output = data.raw_rows(), data.config, data.output("trace")
+    book, summary = Rulebook(config, LIMITS), scratch.stage(cleaning.summarize(rows, config))
+    routed = accounting.reconciliation(accounting.census(rows), rows.count(), config, summary)
+    _, (account,), raw_figures = concurrently(
+        spark,
+        lambda: export.run(cleaning.to_base(summary, config), config, output),
+        lambda: records(routed),
+        lambda: diagnose.keyed_sections(rows),
+    )
+    report = validate.run_on_files(
+        spark, f"{output}/text", book, output, account, multiline=False, diagnosis=raw_figures
+    )
+    return trace.run(report.offences, rows, book, output)
+
+
+def contract_change_impact(
+    spark: SparkSession, folder: str, proposed: Rulebook | None = None
+) -> DataFrame:
+    """The rule results and verdicts of the exports that a proposed contract would change."""
+    data = Dataset(spark, folder)
+    current, proposed = Rulebook(data.config, LIMITS), proposed or _pending_proposal(data.config)
+    return impact.run(data.drafts(), data.manifests(), current, proposed, data.output("impact"))
+
+
 def header_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each export's missing, repeated, accidental index and unexpected columns."""
     data = Dataset(spark, folder)
@@ -144,6 +174,18 @@ def typed_reload(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.apply_types(data.drafts(), data.config.columns, keep=["linha"])
 
 
+def _pending_proposal(config: Config) -> Rulebook:
+    """A year from December, km 0 and dust allowed, a nearer southern bound, and towns critical."""
+    weather = {column.name: column.domain for column in config.columns}["condicao_metereologica"]
+    revised = config.revised(
+        latitude={"minimum": -28.0},
+        condicao_metereologica={"domain": None if weather is None else (*weather, "Poeira")},
+        municipio={"severity": CRITICAL},
+    )
+    period = (date(2024, 12, 1), date(2025, 11, 30))
+    return Rulebook(revised, replace(LIMITS, period=period, min_km=0.0))
+
+
 def _export_results(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     book = Rulebook(data.config, LIMITS)

@@ -25,12 +25,12 @@ def of_input(spark: SparkSession, path: str) -> dict:
     }
 
 
-def record(spark: SparkSession, folder: str, source: dict, config: Config) -> None:
+def record(spark: SparkSession, folder: str, source: dict, config: Config, **facts) -> None:
     """Add ``source`` and the configuration as ``origem`` to the summary and model in ``folder``.
 
-    A job that writes no summary gets one that holds nothing else.
+    A job that writes no summary gets one that holds nothing else. ``facts`` are added too.
     """
     origin = {"entrada": source, "contrato": {"caminho": config.folder, "sha256": config.digests}}
     for path in {f"{folder}/summary.json", *files.matching(spark, f"{folder}/model.json")}:
         document = files.read_json(spark, path) if files.exists(spark, path) else {}
-        files.write_json(spark, path, document | {"origem": origin})
+        files.write_json(spark, path, document | {"origem": origin | facts})

@@ -112,6 +112,12 @@ class Audit:
 
     def examples(self, findings: DataFrame | None = None, k: int = EXAMPLES_PER_RULE) -> DataFrame:
         """Each broken rule's first ``k`` offending rows, with the cells that the rule reads."""
+        first = leading_rows(self.offences(findings), [*self.scope, "regra"], ["linha"], k)
+        shown = ("regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes")
+        return first.selectExpr(*self.scope, *shown)
+
+    def offences(self, findings: DataFrame | None = None) -> DataFrame:
+        """One row per row and rule that it breaks, with its ``id`` and the ``valores`` involved."""
         if findings is None:
             marks = (self._marked(), self._repeat_marks())
             findings = union_all(*map(self._evidence, marks))
@@ -121,7 +127,7 @@ class Audit:
         }
         offences = assign(findings, regra="explode(regras)")
         offences = offences.withColumn("places", constant(places, "MAP<STRING, ARRAY<INT>>"))
-        offences = project(
+        return project(
             offences,
             *self.scope,
             "regra",
@@ -129,9 +135,6 @@ class Audit:
             id=f"cells[{self.book.cells.index('id')}]",
             valores="transform(places[regra], place -> cells[place])",
         )
-        first = leading_rows(offences, [*self.scope, "regra"], ["linha"], k)
-        shown = ("regra", "rank AS ordem", "linha", "id", "valores", "group_size AS violacoes")
-        return first.selectExpr(*self.scope, *shown)
 
     def class_support(self, findings: DataFrame | None = None) -> DataFrame:
         """Per file and class ``label``, its ``support`` among the rows fit for training."""
