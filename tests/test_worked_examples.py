@@ -17,7 +17,7 @@ from wreckon.queries import (
     operations,
     validation,
 )
-from wreckon.schema import FATAL, INJURED, NO_VICTIMS, RAW_FIELDS
+from wreckon.schema import BASE_COLUMNS, FATAL, INJURED, NO_VICTIMS, RAW_FIELDS
 
 
 @pytest.fixture
@@ -276,6 +276,17 @@ def test_declared_figures_stand_beside_measured_ones(run):
     ]
 
 
+def test_exports_are_counted_by_the_status_of_each_rule(run):
+    without_km = [name for name in BASE_COLUMNS if name != "km"]
+    manifests = [manifest(1, 2), manifest(2, 1, reconciliar=False), manifest(3, 5, without_km)]
+    drafts = [base_row(0, km="0,0"), base_row(1, km="0,0"), base_row(2, lote=2, km="0,1")]
+    columns = ("regra", "passou", "falhou", "nao_verificada", "nao_aplicavel", "violacoes")
+    chosen = "regra IN ('M401', 'X312')"
+    assert run(
+        validation.rule_status_counts, *columns, drafts=drafts, manifests=manifests, where=chosen
+    ) == [("M401", 1, 1, 0, 1, 1), ("X312", 1, 1, 1, 0, 2)]
+
+
 def test_typed_reload_nulls_and_lists_what_has_no_type(run):
     cells = {
         "id": "007",
