@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -114,6 +115,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.T
         yield held
 
 
+@lru_cache(maxsize=1)
+def resident[T](build: Callable[..., T], *arguments) -> T:
+    """The one large object that a worker keeps between tasks; the next operator's replaces it."""
+    return build(*arguments)
+
+
+def release_freed_memory() -> None:
+    """Hand back what the allocators of Arrow and NumPy would hold on to for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Memo:
     """A bounded cache around a function from an array of keys to an array of results.
 

@@ -9,7 +9,6 @@ its own, and their results replace input columns of the same name.
 """
 
 import base64
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = vocabularies.share(docs.sparkSession, ranks_path)
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
-        codec = _codec(ranks.value)
+        codec = arrays.resident(Codec, ranks.value)
         ids = codec.encode(texts)
         return [ids, codec.offsets(ids)]
 
@@ -43,7 +42,11 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     bytes; a list with a null or unknown id decodes to null.
     """
     ranks = vocabularies.share(encoded.sparkSession, ranks_path)
-    return annotate(encoded, lambda ids: [_codec(ranks.value).decode(ids)], "decoded binary", "ids")
+
+    def kernel(ids: pa.Array) -> list[pa.Array]:
+        return [arrays.resident(Codec, ranks.value).decode(ids)]
+
+    return annotate(encoded, kernel, "decoded binary", "ids")
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -55,7 +58,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = vocabularies.share(docs.sparkSession, ranks_path)
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
-        codec = _codec(ranks.value)
+        codec = arrays.resident(Codec, ranks.value)
         ids = codec.encode(texts)
         return [arrays.little_endian(ids), codec.decode(ids)]
 
@@ -89,9 +92,3 @@ class Codec:
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens)))
         tokens = arrays.as_lists(self._tokens.take(known), arrays.offsets_of(arrays.sizes_of(ids)))
         return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
-
-
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> Codec:
-    """One codec per worker, so that its cache outlives a task."""
-    return Codec(rank_file)

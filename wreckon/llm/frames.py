@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wreckon.functions.sql import aggregate, quoted
-from wreckon.llm.arrays import slices
+from wreckon.llm.arrays import release_freed_memory, slices
 from wreckon.sources import files, scratch
 
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
@@ -40,6 +40,7 @@ def annotate(
         for batch in batches:
             for values in slices(batch):
                 yield pa.record_batch(list(kernel(values)), schema=layout).to_struct_array()
+            release_freed_memory()
 
     results = F.inline(F.array(F.arrow_udf(run, schema)(F.expr(source))))
     return rows.select(*columns_except(rows, *schema.names), results)

@@ -1,6 +1,6 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -37,7 +37,8 @@ def cut_into_pieces(
     definition = vocabularies.share(docs.sparkSession, tokenizer_path)
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
-        return [_cut(_encoder(definition.value)(texts), capacity, end_id)]
+        encoder = arrays.resident(TextEncoder, definition.value)
+        return [_cut(encoder(texts), capacity, end_id)]
 
     cut = annotate(docs, kernel, _PIECES)
     others = columns_except(cut, "text", "pieces", "piece", "start", "length", "ids")
@@ -80,12 +81,6 @@ class TextEncoder:
         return arrays.as_lists(flat, arrays.offsets_of(sizes))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> TextEncoder:
-    """One encoder per worker, so that its cache outlives a task."""
-    return TextEncoder(definition)
-
-
 def _cut(ids: pa.Array, capacity: int, end_id: int) -> pa.Array:
     sizes = arrays.sizes_of(ids)
     ended = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id)

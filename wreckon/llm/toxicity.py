@@ -5,6 +5,7 @@ corpus, and then scored by a :class:`Lexicon` that was learnt from restored, lab
 depends on nothing but the text. Scoring shuffles nothing and broadcasts a model of fixed size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,8 +50,9 @@ class ToxicityModel:
         texts = docs.join(F.broadcast(chosen), "doc_id")
         texts = aggregate(texts, ["doc_id", "toxic"], text="min(text)")
         shared = docs.sparkSession.sparkContext.broadcast(characters)
-        memo = arrays.Memo(partial(_restored_words, shared))
-        restored = annotate(texts, lambda batch: [_per_text(batch, memo)], "words array<string>")
+        restored = annotate(
+            texts, lambda batch: [_per_text(batch, _restored_words, shared)], "words array<string>"
+        )
         examples = scratch.stage(project(restored, "toxic", "words", example="doc_id"))
         return cls(characters, Lexicon.fit(examples))
 
@@ -61,10 +63,9 @@ class ToxicityModel:
         its own, and the results replace input columns of the same name.
         """
         shared, lexicon = docs.sparkSession.sparkContext.broadcast(self.characters), self.lexicon
-        memo = arrays.Memo(partial(_matched_terms, shared, lexicon))
 
         def kernel(texts: pa.Array) -> list[np.ndarray]:
-            scores = lexicon.probabilities(_per_text(texts, memo))
+            scores = lexicon.probabilities(_per_text(texts, _matched_terms, shared, lexicon))
             return [scores, (scores >= threshold).astype(np.int32)]
 
         return annotate(docs, kernel, "score double, predicted int")
@@ -78,9 +79,14 @@ class ToxicityModel:
         return shielded(docs, clean, "text")
 
 
-def _per_text(texts: pa.Array, per_unit: arrays.Memo) -> pa.Array:
+def _per_text(texts: pa.Array, per_unit: Callable, *models) -> pa.Array:
+    """Join the lists that ``per_unit`` gives for each text's units; a worker remembers them."""
     units, offsets = deobfuscation.split_units(texts)
-    return arrays.join_lists(per_unit(units), offsets)
+    return arrays.join_lists(arrays.resident(_memo, per_unit, *models)(units), offsets)
+
+
+def _memo(per_unit: Callable, *models) -> arrays.Memo:
+    return arrays.Memo(partial(per_unit, *models))
 
 
 def _restored_words(characters: Broadcast, units: pa.Array) -> pa.Array:
