@@ -15,11 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wreckon.functions.sql import aggregate, quoted
-from wreckon.llm.arrays import release_freed_memory, slices
+from wreckon.llm.arrays import SLICE_SIZE, release_freed_memory, slices
 from wreckon.sources import files, scratch
 
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = threading.Lock()
 
@@ -32,7 +34,7 @@ def annotate(
     Only ``source`` goes to Python. The results leave through a generator, so that a later filter
     on them does not make the optimizer run the kernel a second time.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
 
@@ -50,7 +52,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], ddl: str
 ) -> DataFrame:
     """Stream each partition through ``task``, which yields the columns ``ddl`` batch by batch."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +111,14 @@ def shielded(
     return result.select(*kept, *adds)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, present and future, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all executors, and bound the batches that they are sent.
+
+    A batch is held several times over outside the JVM's heap, so its default of 64 MB is lowered,
+    unless the session sets its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_SIZE))
     with _SHIPPING:
         if spark.sparkContext.applicationId in _SHIPPED_TO:
             return

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from wreckon.functions.sql import aggregate, assign, project
 from wreckon.llm import arrays
-from wreckon.llm.frames import map_batches, ship_library
+from wreckon.llm.frames import map_batches, prepare_workers
 from wreckon.session import concurrently
 from wreckon.sources import scratch
 from wreckon.sources.tables import write_table
@@ -61,7 +61,7 @@ def nearest(
     ``wave_bytes``, and one at least. Neither changes the result.
     """
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     asked, offered = concurrently(
         spark, lambda: _packed(queries, block_rows), lambda: _packed(candidates, block_rows, k + 1)
     )

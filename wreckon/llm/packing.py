@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from wreckon.functions.sql import aggregate
 from wreckon.llm import arrays
-from wreckon.llm.frames import shielded, ship_library
+from wreckon.llm.frames import prepare_workers, shielded
 from wreckon.operators.joins import union_all
 from wreckon.sources import scratch
 
@@ -48,7 +48,7 @@ def pack(
     A bin is final once ``full_share`` of it is used. A task holds about ``group_size`` rows at a
     time. Each round is written to shared storage, so a lost executor cannot change a placement.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     packer = _Packer(capacity, ceil(full_share * capacity), group_size)
     return shielded(pieces, packer.place, "length", adds=("sequence_id", "offset"))
 
