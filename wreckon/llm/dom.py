@@ -10,7 +10,9 @@ from html import unescape
 from xxhash import xxh64_intdigest
 
 # HTML elements by how they are read. Any other element is inline and only lends its text.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd blockquote pre figcaption caption tr".split())
+_PARTS_OF_A_TEXT = PROSE - {"tr"} | {"ul", "ol", "dl", "figure", "hgroup"}
 _BLOCKS = PROSE | frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup "
     "legend main menu nav ol section summary table tbody td tfoot th thead ul".split()
@@ -58,31 +60,46 @@ _MAX_POSITION = 8
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element. ``path`` hashes the labels above it, ``slot`` also their positions."""
+    """A block element. ``path`` hashes the labels above it, ``slot`` also their positions.
+
+    ``style`` is its first class name. The label leaves out the digits, which may number the page.
+    """
 
     tag: str
     label: str
     parent: "Node | None" = None
     path: int = 0
     slot: int = 0
+    style: str = ""
     is_furniture: bool = False
     looks_like_furniture: bool = False
     declares_content: bool = False
     in_content: bool = False
 
+    def lineage(self) -> Iterator["Node"]:
+        """This node and all above it."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
+    @property
+    def region(self) -> "Node":
+        """The nearest element, from this one up, that is more than a paragraph or a list."""
+        return self.parent.region if self.tag in _PARTS_OF_A_TEXT else self
+
 
 @dataclass(slots=True)
 class Block:
-    """A run of text directly in ``node``, with white space collapsed, and how much is linked."""
+    """A run of text directly in ``node``, with white space collapsed, and how much is linked.
+
+    ``key`` is the same for the same text under the same labels.
+    """
 
     node: Node
     text: str
     linked: int
-
-    @property
-    def key(self) -> int:
-        """The same for the same text under the same labels."""
-        return _digest(self.text, self.node.path)
+    key: int
 
 
 class Page:
@@ -108,6 +125,14 @@ class Page:
         self._add_text(html[place:])
         self._end_block()
 
+    def below(self, roots: set[Node]) -> set[Node]:
+        """``roots`` and all their descendants."""
+        found = set(roots)
+        for node in self.nodes:
+            if node.parent in found:
+                found.add(node)
+        return found
+
     def _add_text(self, markup: str) -> None:
         if markup:
             self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", markup)))
@@ -115,7 +140,8 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._open[-1], text, min(self._linked, len(text))))
+            node, linked = self._open[-1], min(self._linked, len(text))
+            self.blocks.append(Block(node, text, linked, _digest(text, node.path)))
         self._parts, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -123,7 +149,7 @@ class Page:
             self._add_text(" " if tag in ("br", "hr") else "")
             return
         self._in_link |= tag == "a"
-        label, is_furniture, hints, declares_content = _describe(tag, attributes)
+        label, style, is_furniture, hints, declares_content = _describe(tag, attributes)
         if not (tag in _BLOCKS or is_furniture or hints or tag == self._open[-1].tag):
             return
         self._end_block()
@@ -137,6 +163,7 @@ class Page:
             tag, label, parent,
             path=_digest(label, parent.path),
             slot=_digest(f"{label}[{position}]", parent.slot),
+            style=style,
             is_furniture=is_furniture,
             looks_like_furniture=bool(hints - {"header"} if parent.in_content else hints),
             declares_content=declares_content,
@@ -188,8 +215,8 @@ def _match_forests(rows: list[Tree], columns: list[Tree]) -> Iterator[tuple[Tree
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str], bool]:
-    """An element's label, whether it is furniture, hints that it may be, and if it is content."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool, frozenset[str], bool]:
+    """An element's label and style, if it is furniture, hints that it may be, if it is content."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", "").split(), values.get("role", "").lower()
     hints = {tag} & {"header", "form"}
@@ -202,6 +229,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str], boo
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
     return (
         ".".join([tag, *(re.sub(r"\d+", "", name) for name in classes[:1])]),
+        "".join(classes[:1]),
         tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden,
         frozenset(hints),
         bool({tag, role} & {"article", "main"}) or values.get("itemprop") == "articleBody",

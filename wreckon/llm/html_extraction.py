@@ -19,7 +19,7 @@ from wreckon.functions.sql import aggregate, assign, literal, project
 from wreckon.llm import arrays
 from wreckon.llm.dom import PROSE, Page, Tree, match_trees
 from wreckon.llm.frames import annotate, map_batches, shielded
-from wreckon.llm.main_text import main_text, region_of
+from wreckon.llm.main_text import main_text
 from wreckon.operators.joins import Lookup
 from wreckon.sources import scratch
 
@@ -36,8 +36,11 @@ _MIN_SHARE = 0.05
 # Unmarked paragraphs recur in articles too, so they need this many agreements to be template.
 _PROSE_AGREEMENTS = 3
 
+# A slot rotates through a stock of texts if all that it holds agrees in this many alignments.
+_ROTATION_AGREEMENTS = 2
+
 # What an alignment gives evidence of.
-_PAIR, _SLOT, _TEXT, _PROSE_TEXT = range(4)
+_PAIR, _SLOT, _TEXT, _PROSE_TEXT, _EQUAL_SLOT = range(5)
 
 
 def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -52,7 +55,7 @@ def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
 
     def with_text(rows: DataFrame) -> DataFrame:
         wrapped = Lookup(wrappers, ["host"]).attach(assign(rows, host=HOST), "left")
-        source = f"struct({_HTML} AS html, constants, slots)"
+        source = f"struct({_HTML} AS html, constants, slots, rotating)"
         return annotate(wrapped, _main_texts, "text string", source)
 
     return shielded(pages, with_text, "url", "html", adds=("text",))
@@ -62,8 +65,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` that has two unlike pages.
 
     ``constants`` holds the keys of blocks that agree in most alignments. ``slots`` holds the mean
-    ``size`` of the differing text in each ``slot``. Copies of a page are no evidence of a template,
-    so pairs that agree in their largest slot are left out.
+    ``size`` of the differing text in each ``slot``, and ``rotating`` the slots whose whole text
+    agrees now and then, as adverts do. Copies of a page are no evidence of a template, so pairs
+    that agree in their largest slot are left out.
     """
     pages = project(pages, host=HOST, html=_HTML).where("host IS NOT NULL")
     sizes = aggregate(pages, ["host"], groups=f"ceil(count(*) / {_PAGES_PER_GROUP})")
@@ -87,12 +91,14 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         f"2 * pairs > all_pairs AND (kind = {_TEXT}"
         f" OR kind = {_PROSE_TEXT} AND pairs >= {_PROSE_AGREEMENTS})"
     )
+    rotates = f"kind = {_EQUAL_SLOT} AND pairs >= {_ROTATION_AGREEMENTS}"
     mean_size = "struct(key AS slot, size / pairs AS size)"
     return aggregate(
         totals.attach(evidence).where(f"pairs >= {_MIN_SHARE} * all_pairs"),
         ["host"],
         constants=f"collect_list(key) FILTER (WHERE {is_constant})",
         slots=f"collect_list({mean_size}) FILTER (WHERE kind = {_SLOT})",
+        rotating=f"collect_list(key) FILTER (WHERE {rotates})",
     )
 
 
@@ -101,7 +107,7 @@ def outline(page: Page) -> Tree:
     trees = {}
     for node in page.nodes:
         if node.slot not in trees:
-            trees[node.slot] = (node.label, (region_of(node).slot, []), [])
+            trees[node.slot] = (node.label, (node.region.slot, []), [])
             if node.parent:
                 trees[node.parent.slot][2].append(trees[node.slot])
     for block in page.blocks:
@@ -139,7 +145,8 @@ def _evidence(tree: Tree, other: Tree) -> list[tuple[int, int, int]]:
     if _are_copies(same, differing):
         return []
     slots = ((_SLOT, slot, differing[slot]) for slot in same | differing)
-    return [(_PAIR, 0, 0), *agreeing, *slots]
+    equal_slots = ((_EQUAL_SLOT, slot, 0) for slot in same if not differing[slot])
+    return [(_PAIR, 0, 0), *agreeing, *slots, *equal_slots]
 
 
 def _are_copies(same: Counter, differing: Counter) -> bool:
@@ -153,6 +160,7 @@ def _main_texts(pages: pa.Array) -> list[list[str]]:
             Page(page["html"]),
             set(page["constants"] or ()),
             {slot["slot"]: slot["size"] for slot in page["slots"] or ()},
+            set(page["rotating"] or ()),
         )
         for page in pages.to_pylist()
     ]]

@@ -5,60 +5,76 @@ from collections.abc import Mapping, Set
 from itertools import takewhile
 from math import sqrt
 
-from wreckon.llm.dom import PROSE, Block, Node, Page
-
-# Elements that are parts of a text rather than regions of a page.
-_PARTS = PROSE - {"tr"} | {"ul", "ol", "dl", "figure", "hgroup"}
+from wreckon.llm.dom import HEADINGS, PROSE, Block, Node, Page
+from wreckon.llm.inserts import find_inserts
 
 _DECLARED_CONTENT_BONUS = 8
+_TITLE_BONUS = 3
 _MENU_LINK_SHARE = 0.6
 
 
-def main_text(page: Page, constants: Set[int], slot_sizes: Mapping[int, float]) -> str:
-    """The text of the region with the most varying prose, without the template inside it.
+def main_text(
+    page: Page,
+    constants: Set[int],
+    slot_sizes: Mapping[int, float],
+    rotating: Set[int] = frozenset(),
+) -> str:
+    """The text around the region with the most varying prose, without the template inside it.
 
     ``constants`` holds the keys of the host's template blocks. ``slot_sizes`` gives the varying
-    text that each slot usually holds, so that a short article is not lost to a long advert.
+    text that each slot usually holds, so that a short article is not lost to a long advert. The
+    slots in ``rotating`` are filled from a small stock of texts.
     """
-    furniture = _furniture(page)
-    blocks = [block for block in page.blocks if block.node not in furniture]
-    menus = _link_lists(page, blocks)
-    blocks = [block for block in blocks if block.node not in menus]
-    blocks = [block for block in blocks if block.key not in constants] or [
-        block for block in blocks if block.node.in_content
+    furniture = _furniture(page, constants)
+    readable = [block for block in page.blocks if block.node not in furniture]
+    menus = _link_lists(readable)
+    written = [block for block in readable if block.node not in menus]
+    varying = [block for block in written if block.key not in constants] or [
+        block for block in written if block.node.in_content
     ]
-    if not blocks:
+    if not varying:
         return ""
-    article = _article_around(_richest_region(page, blocks, slot_sizes), page, blocks)
-    return " ".join(block.text for block in blocks if block.node in article)
-
-
-def region_of(node: Node) -> Node:
-    """The nearest element around a node that is more than a paragraph or a list."""
-    while node.tag in _PARTS:
-        node = node.parent
-    return node
+    article, body = _article_around(_richest_region(page, varying, slot_sizes), page, varying)
+    article -= find_inserts(page, readable, body, constants, rotating)
+    return " ".join(block.text for block in varying if block.node in article)
 
 
-def _furniture(page: Page) -> set[Node]:
-    """Hints are overruled for a frame around the page: it has the title and most of the text."""
-    sizes = _totals(page, ((block.node, len(block.text)) for block in page.blocks))
-    titles = _totals(page, ((node, 1) for node in page.nodes if node.tag in ("h1", "main")))
-    bodies = _totals(page, ((node, 1) for node in page.nodes if node.tag == "p"))
-    return _below(page, {
-        node for node in page.nodes
-        if node.is_furniture
-        or node.looks_like_furniture
-        and not (titles[node] and bodies[node] > 1 and 2 * sizes[node] > sizes[page.nodes[0]])
-    })
+def _furniture(page: Page, constants: Set[int]) -> set[Node]:
+    """What the markup declares or hints to be furniture, but for a frame around the article.
 
-
-def _link_lists(page: Page, blocks: list[Block]) -> set[Node]:
+    Whole pages lie in a form or in a ``sidebar-left`` element. Such a frame holds a title, and more
+    varying text of its own than there is outside all furniture; far more if that has a title too.
+    """
+    root, owners = page.nodes[0], {}
+    for node in page.nodes:
+        is_marked = node is root or node.is_furniture or node.looks_like_furniture
+        owners[node] = node if is_marked else owners[node.parent]
+    sizes, titled = Counter({root: 0}), {root}
+    landmarks = [node for node in page.nodes if node.declares_content]
+    for block in page.blocks:
+        if block.key in constants:
+            continue
+        if block.node.tag not in HEADINGS:
+            sizes[owners[block.node]] += len(block.text) - block.linked
+        elif block.node.tag == "h1":
+            titled.update(block.node.lineage())
+            landmarks.append(block.node)
+        else:
+            titled.update(node for node in block.node.lineage() if node.tag == "form")
+    titled.update(above for node in page.nodes if node.tag == "main" for above in node.lineage())
+    if any(owners[node] is root for node in landmarks):
+        sizes[root] *= _DECLARED_CONTENT_BONUS
+    frame = max((node for node in sizes if node in titled and not node.is_furniture), key=sizes.get)
+    overruled = {node for node in frame.lineage() if not node.is_furniture}
+    return page.below(set(owners.values()) - overruled)
+
+
+def _link_lists(blocks: list[Block]) -> set[Node]:
     """Regions and lists with hardly any text outside their links."""
     sizes, linked = Counter(), Counter()
     holders = {}
     for block in blocks:
-        holder = next(node for node in _upwards(block.node) if node.tag not in PROSE)
+        holder = next(node for node in block.node.lineage() if node.tag not in PROSE)
         holders[block.node] = holder
         sizes[holder] += len(block.text)
         linked[holder] += block.linked
@@ -69,69 +85,70 @@ def _link_lists(page: Page, blocks: list[Block]) -> set[Node]:
 
 
 def _richest_region(page: Page, blocks: list[Block], slot_sizes: Mapping[int, float]) -> Node:
-    """A title counts, and so does an article element, unless it is one of a list of teasers."""
-    articles = Counter(node.path for node in page.nodes if node.declares_content)
-    teasers = _below(page, {node for node in page.nodes if articles[node.path] > 1})
-    sizes, titled = Counter(), set()
+    """A title over text counts, and so does an article element that is no teaser or reply."""
+    sizes = Counter()
     for block in blocks:
-        sizes[region_of(block.node)] += len(block.text) - block.linked
-        if block.node.tag == "h1":
-            titled.add(region_of(block.node))
+        sizes[block.node.region] += len(block.text) - block.linked
+    titled = {block.node.region for block in blocks if block.node.tag == "h1"}
+    titled &= {block.node.region for block in blocks if block.node.tag not in HEADINGS}
+    articles = Counter(node.path for node in page.nodes if node.declares_content)
+    teasers = page.below({node for node in page.nodes if articles[node.path] > 1})
+    trusts_markup = not titled or any(region.in_content for region in titled)
 
     def richness(region: Node) -> float:
         usual = slot_sizes.get(region.slot, sizes[region])
-        is_declared = region.in_content and region not in teasers
-        bonus = (_DECLARED_CONTENT_BONUS if is_declared else 1) * (1 + (region in titled))
+        bonus = _TITLE_BONUS if region in titled else 1
+        if trusts_markup and region.in_content and region not in teasers:
+            bonus *= _DECLARED_CONTENT_BONUS
         return bonus * sqrt((1 + usual) * (1 + sizes[region]))
 
     return max(sizes, key=richness)
 
 
-def _article_around(core: Node, page: Page, blocks: list[Block]) -> set[Node]:
-    """The declared article around a region, or else the region with its sections and its title."""
-    lineage = list(_upwards(core))
-    for node in lineage:
-        if node.declares_content and node.tag != "main":
-            inside = _below(page, {node})
-            replies = {other for other in inside if other.tag == "article" and other is not node}
-            return inside - _below(page, replies)
+def _article_around(core: Node, page: Page, blocks: list[Block]) -> tuple[set[Node], set[Node]]:
+    """The nodes of the article, and the regions among them that are certain to be its own.
 
+    It is the declared article around ``core``, or else ``core`` with its sections and its title.
+    """
     written = [block.node for block in blocks]
-    inside = _below(page, {core})
-    if any(node.tag == "h1" and node in inside for node in written):
-        return inside
-    if core.tag not in ("", "td") and (core.label != "div" or core.parent.parent):
-        siblings = (node for node in page.nodes if node.parent is core.parent)
-        inside = _below(page, {node for node in siblings if node.label == core.label})
-    before = list(takewhile(lambda node: node not in inside, written))
-    title = next((node for node in reversed(before) if node.tag == "h1"), None)
-    lead = before[before.index(title):] if title else before[-1:]
-    return inside | {
-        node for node in lead
-        if node is title or node.tag in PROSE and region_of(node) in lineage[:-1]
-    }
-
-
-def _upwards(node: Node | None):
-    while node:
-        yield node
-        node = node.parent
+    titles = [node for node in written if node.tag == "h1"]
+    sections = _sections(core, page, titles)
+    is_titled = any(core in title.lineage() for title in titles)
+    body = {core} if is_titled else sections
 
+    for node in core.lineage():
+        if node.declares_content and node.tag != "main":
+            inside = page.below({node})
+            replies = {other for other in inside if other.tag == "article" and other is not node}
+            own_titles = [title.region for title in titles if title in inside]
+            return inside - page.below(replies), body.union(own_titles[:1])
 
-def _below(page: Page, roots: set[Node]) -> set[Node]:
-    """``roots`` and all their descendants."""
-    found = set(roots)
-    for node in page.nodes:
-        if node.parent in found:
-            found.add(node)
-    return found
-
-
-def _totals(page: Page, amounts) -> Counter:
-    """The sum of ``(node, amount)`` pairs over each node's subtree."""
-    totals = Counter()
-    for node, amount in amounts:
-        totals[node] += amount
-    for node in reversed(page.nodes):
-        totals[node.parent] += totals[node]
-    return totals
+    if is_titled:
+        return page.below(sections if core.style or core.tag == "section" else body), body
+    inside = page.below(sections)
+    before = list(takewhile(lambda node: node not in inside, written))
+    starts = [place for place, node in enumerate(before) if node.tag == "h1"]
+    if starts:
+        title, *rest = before[starts[-1]:]
+        around = set(core.lineage()) - {page.nodes[0]}
+        lead = [title, *(
+            node for node in rest
+            if node.tag in PROSE and (node.region in around or title.region in around)
+        )]
+    else:
+        lead = [
+            node for node in before[-1:]
+            if node.tag in HEADINGS or node.tag in PROSE and node.region.parent
+            and node.region in core.lineage()
+        ]
+    return inside.union(lead), body.union(node.region for node in lead[:1] if node.region.parent)
+
+
+def _sections(core: Node, page: Page, titles: list[Node]) -> set[Node]:
+    """The regions that are marked up like ``core``: its siblings, or all under the same title."""
+    if core.tag in ("", "td") or core.label == "div" and not core.parent.parent:
+        return {core}
+    over_titles = {node for title in titles for node in title.lineage()} if core.style else ()
+    holders = (node for node in core.parent.lineage() if node in over_titles and node.parent)
+    near = page.below({next(holders, core.parent)})
+    return {node for node in near if (node.path, node.style) == (core.path, core.style)}
