@@ -70,6 +70,12 @@ def test_base_kinds_equal_their_regular_expressions():
         ('API_KEY = "0a1b2c3d4e5f"', [("secret", "0a1b2c3d4e5f")]),
         ("IBAN GB82 WEST 1234 5698 7654 32 is", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("Account number: 0012-345678.", [("account", "0012-345678")]),
+        ("(202) 555-0142 is mine", [("bare_phone", "(202) 555-0142")]),
+        ("Ring (202-555-0142).", [("bare_phone", "202-555-0142")]),
+        ("Ring +1 (202) 555-0142.", [("phone", "+1 (202) 555-0142")]),
+        ("It is 987-65-4320.", [("bare_account", "987-65-4320")]),
+        ("Pay to GB82 WEST 1234 5698 7654 32 now", [("bare_iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("DE89370400440532013000", [("bare_iban", "DE89370400440532013000")]),
     ],
 )
 def test_cues_and_neighbours_add_spans(text, expected):
@@ -82,13 +88,16 @@ def test_cues_and_neighbours_add_spans(text, expected):
         "At 10:30:15 on 2024-01-05, version 1.2.3 cost 1,200.50.",
         "The hotel 1234567 and a token of thanks; password: unknown. Take account of 12 cases.",
         "IBAN GB82 WEST 1234 5698 7654 33, std::vector, @handle, a@b, 1 + 2",
+        "Parts A-202-555-0142, 987-65-4320-7 and 1202-555-0142; hash 0DE89370400440532013000.",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert found_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "1 ", "a@", "+1", ":", "token:", "tel ", "iban "])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "1 ", "a@", "+1", ":", "token:", "tel ", "iban ", "de1", "de1 "]
+)
 def test_a_flood_of_anchors_takes_linear_time(unit):
     assert len(found_in(unit * 100_000)) <= 25_000
 

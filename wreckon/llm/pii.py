@@ -18,9 +18,11 @@ from wreckon.llm.pii_parsers import ANCHORS, Span
 
 # Kinds recognised by their form alone, then those that need a cue or a cut from their neighbours.
 BASE_KINDS = ("email", "ip", "card", "phone")
+# Numbers that are reported by their shape only if no other kind accounts for them.
+_BARE_KINDS = ("bare_phone", "bare_iban", "bare_account")
 KINDS = (
     *BASE_KINDS, "spelled_email", "ipv6", "adjoined_card", "adjoined_phone", "local_phone", "login",
-    "secret", "iban", "account",
+    "secret", "iban", "account", *_BARE_KINDS,
 )
 
 
@@ -78,6 +80,8 @@ def _expand_anchors(text: str) -> list[Span]:
             if start >= consumed[parser]:
                 consumed[parser], found = parser(text, start, last + 1, consumed[parser])
                 spans += found
+    accounted = {end for _, end, kind in spans if kind not in _BARE_KINDS}
+    spans = [span for span in spans if span[2] not in _BARE_KINDS or span[1] not in accounted]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

@@ -29,6 +29,22 @@ _PHONE_DIGITS = range(10, 16)
 _CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *((length,) for length in _CARD_DIGITS))
 _SPELLED_DOTS = (".", " [dot] ", "[dot]", " (dot) ", "(dot)", " dot ")
 
+# Numbers that their punctuation gives away, with 0 for any digit: North American telephone numbers
+# and social security numbers.
+_NUMBER_SHAPES = {
+    "(000) 000-0000": "bare_phone", "(000)000-0000": "bare_phone", "000-000-0000": "bare_phone",
+    "000.000.0000": "bare_phone", "000-00-0000": "bare_account",
+}
+_AS_SHAPE = str.maketrans(digits, "0" * len(digits))
+
+# The length of a bank account number in each country of the euro payments area.
+_IBAN_LENGTHS = {
+    "ad": 24, "at": 20, "be": 16, "bg": 22, "ch": 21, "cy": 28, "cz": 24, "de": 22, "dk": 18,
+    "ee": 20, "es": 24, "fi": 18, "fr": 27, "gb": 22, "gr": 27, "hr": 21, "hu": 28, "ie": 22,
+    "is": 26, "it": 27, "li": 21, "lt": 20, "lu": 20, "lv": 21, "mc": 27, "mt": 31, "nl": 18,
+    "no": 15, "pl": 28, "pt": 25, "ro": 24, "se": 24, "si": 19, "sk": 24, "sm": 27,
+}
+
 
 def email(text: str, start: int, end: int, consumed: int) -> Parsed:
     """A mailbox name left of an at-sign and a domain of two or more labels right of it."""
@@ -130,16 +146,24 @@ def secret(text: str, start: int, end: int, consumed: int) -> Parsed:
 
 
 def iban(text: str, start: int, end: int, consumed: int) -> Parsed:
-    """An international bank account number that passes its check modulo 97."""
-    first, code = _value_start(text, start, end), ""
-    for left, right in _groups(text, first, _ALPHANUMERIC, (" ",)):
-        code += text[left:right]
-        if len(code) > 34:
-            break
-        if len(code) >= 15 and code[:2].isalpha() and code[2:4].isdigit():
-            if int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1:
-                return right, [(first, right, "iban")]
-    return consumed, []
+    """A valid international bank account number of any country, after its cue."""
+    first = _value_start(text, start, end)
+    last = _iban_end(text, first, 15, 34)
+    return (last, [(first, last, "iban")]) if last else (consumed, [])
+
+
+def bare_number(text: str, start: int, end: int, consumed: int) -> Parsed:
+    """A telephone or account number that needs no cue, because nothing else is written like it."""
+    country = _run_start(text, start, _ALPHANUMERIC, max(start - 3, 0))
+    length = _IBAN_LENGTHS.get(text[country:start])
+    if length and (last := _iban_end(text, country, length, length)):
+        return last, [(country, last, "bare_iban")]
+    for shape, kind in _NUMBER_SHAPES.items():
+        first = max(start - shape.index("0"), 0)
+        last = first + len(shape)
+        if text[first:last].translate(_AS_SHAPE) == shape and _is_whole_number(text, first, last):
+            return last, [(first, last, kind)]
+    return _run_end(text, end, _DIGITS), []
 
 
 def account(text: str, start: int, end: int, consumed: int) -> Parsed:
@@ -165,6 +189,7 @@ ANCHORS = {
         "access_key", "secret_key", "private_key", "authorization: bearer",
     ),
     iban: ("iban",),
+    bare_number: tuple(digits),
     account: ("account", "acct", "passport", "ssn", "social security", "tax id", "customer id"),
 }
 
@@ -196,6 +221,25 @@ def _stands_alone(text: str, start: int, end: int) -> bool:
     return not (text[max(start - 1, 0):start].isalnum() or text[end:end + 1].isalnum())
 
 
+def _is_whole_number(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit continues a number, either directly or beyond a dot or a dash."""
+    first = _run_start(text, start, ".-", max(start - 1, 0))
+    return _stands_alone(text, first, end + text.startswith((".", "-"), end))
+
+
+def _iban_end(text: str, start: int, shortest: int, longest: int) -> int | None:
+    """Where the groups from ``start`` on first make a code that passes its check modulo 97."""
+    code = ""
+    for left, right in _groups(text, start, _ALPHANUMERIC, (" ",)):
+        code += text[left:right]
+        if len(code) > longest:
+            break
+        if len(code) >= shortest and code[:2].isalpha() and code[2:4].isdigit():
+            if int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1:
+                return right
+    return None
+
+
 def _value_start(text: str, start: int, end: int) -> int:
     """Where the value after a cue begins; the end of the text if the cue is part of a word."""
     if not _stands_alone(text, start, end):

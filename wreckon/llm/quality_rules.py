@@ -17,7 +17,7 @@ from wreckon.sources import scratch
 
 _REPETITIVE = "100 * n_repeat_words > 20 * n_words"
 _UNCLUTTERED = "10 * (n_symbols + n_exclamations) < n_words"
-_PLAIN = f"8 * (n_nonletters - 1) < word_chars AND 5 * (n_capitals - 1) < word_chars"
+_PLAIN = "8 * (n_nonletters - 1) < word_chars AND 5 * (n_capitals - 1) < word_chars"
 _VARIED = "(n_distinct >= least(n_words, 2 * sqrt(n_words)) AND 4 * n_echoes <= n_words)"
 _PROSE = f"{_UNCLUTTERED} AND {_VARIED}"
 
