@@ -11,12 +11,13 @@ from wreckon.accidents import conversions
 from wreckon.accidents.standardization import (
     fields_for_review,
     needs_review,
+    shortlist,
     standardize,
-    with_accident_id,
+    unusual_age,
 )
 from wreckon.config import Config
 from wreckon.functions import dates
-from wreckon.functions.numbers import format_decimal, to_integer, to_number, whole
+from wreckon.functions.numbers import to_integer, to_whole, with_places
 from wreckon.functions.sql import aggregate, assign, literal, one_of, project, quoted
 from wreckon.functions.text import as_read, by_fold, fold, yes_no
 from wreckon.operators import duplicates, rollup
@@ -160,7 +161,7 @@ def held_ids(summary: DataFrame) -> Lookup:
 
 def quarantine(rows: DataFrame, config: Config, held: Lookup) -> DataFrame:
     """The standardized rows of the :func:`held_ids` with the reason, each distinct row once."""
-    keyed = with_accident_id(project(rows, "linha_origem", *RAW_FIELDS), config)
+    keyed = shortlist(project(rows, "linha_origem", *RAW_FIELDS), config, held)
     return _quarantined(held.matching(keyed), config)
 
 
@@ -169,7 +170,8 @@ def set_aside(rows: DataFrame, config: Config, held: Lookup) -> tuple[DataFrame,
 
     All three concern few rows, which one pass finds.
     """
-    keyed = with_accident_id(project(rows, *conversions.LINEAGE, *RAW_FIELDS), config)
+    is_unusual = f"{unusual_age('idade')} OR {conversions.may_fail()}"
+    keyed = shortlist(project(rows, *conversions.LINEAGE, *RAW_FIELDS), config, held, is_unusual)
     is_notable = f"held OR {needs_review()} OR {conversions.may_fail()}"
     found = scratch.stage(held.attach(keyed, "left").where(is_notable))
     quarantined = _quarantined(found.where("held"), config)
@@ -222,9 +224,8 @@ def _earliest(identifier: str, line: str) -> str:
 
 
 def _with_numbers(accidents: DataFrame) -> DataFrame:
-    numbers = assign(accidents, **{name: to_number(name) for name in ("br", *_DECIMAL_PLACES)})
     return assign(
-        numbers,
-        br=whole("br"),
-        **{name: format_decimal(name, places) for name, places in _DECIMAL_PLACES.items()},
+        accidents,
+        br=to_whole("br"),
+        **{name: with_places(name, places) for name, places in _DECIMAL_PLACES.items()},
     )

@@ -1,19 +1,20 @@
 """The dates, times and numbers that cleaning cannot convert and so leaves null."""
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from wreckon.accidents.standardization import standardize
 from wreckon.config import Config
-from wreckon.functions.dates import to_date, to_hour
+from wreckon.functions.dates import DAY_OF_ANY_YEAR, TIME, to_date, to_hour
 from wreckon.functions.numbers import to_integer, to_number, whole
 from wreckon.functions.sql import case, let, literal, project
-from wreckon.functions.text import as_read, matches
+from wreckon.functions.text import matches
 from wreckon.operators.joins import union_all
 from wreckon.operators.profiling import melt
 from wreckon.operators.rollup import first_rows
-from wreckon.schema import INDICATORS
+from wreckon.schema import ABSENCE_MARKERS, INDICATORS
 
 LINEAGE = ("linha_origem", "arquivo_origem")
 
@@ -26,19 +27,17 @@ _OF_ACCIDENTS = {
 }
 _OF_PERSONS = dict.fromkeys(("idade", *INDICATORS), (to_integer, "inteiro_invalido"))
 
+# Spellings that are sure to convert; the other fields are plain numbers.
+_USUAL_FORMS = {"data_inversa": DAY_OF_ANY_YEAR, "horario": TIME, "br": "[0-9]{1,9}"}
+
 
 def may_fail() -> str:
     """SQL that holds for few raw rows, among them all whose accident attributes fail to convert."""
-    usual = {
-        "data_inversa": f"{to_date('data_inversa')} IS NOT NULL",
-        "horario": f"{to_hour('horario')} IS NOT NULL",
-        "br": matches("br", "[0-9]{1,9}"),
-    }
-    return " OR ".join(
-        f"NOT ({usual.get(name) or matches(name, '-?[0-9]{1,9}(?:,[0-9]+)?')})"
-        f" AND {as_read(name)} IS NOT NULL"
-        for name in _OF_ACCIDENTS
-    )
+    markers = "|".join(map(re.escape, ABSENCE_MARKERS))
+    cells = ", ".join(f"coalesce({name}, '')" for name in _OF_ACCIDENTS)
+    forms = (_USUAL_FORMS.get(name, "-?[0-9]{1,9}(?:,[0-9]+)?") for name in _OF_ACCIDENTS)
+    usual_row = ";".join(f"(?:{form}|{markers})" for form in forms)
+    return "NOT " + matches(f"concat_ws(';', {cells})", usual_row)
 
 
 def failures(kept_rows: DataFrame, person_rows: DataFrame, config: Config) -> DataFrame:

@@ -5,11 +5,13 @@ mapped to its standard label, and finally dropped if it is an impossible age. No
 and unknown labels stay, so that validation can find them.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wreckon.config import Config, RawField
 from wreckon.functions.numbers import to_number
@@ -28,13 +30,16 @@ from wreckon.functions.sql import (
     text_array,
 )
 from wreckon.functions.text import (
+    all_tidy,
     as_read,
     by_fold,
     components,
     empty_as_null,
     fold,
     is_plain,
+    matches,
     tidy,
+    usual_spellings,
 )
 from wreckon.operators.joins import Lookup
 from wreckon.operators.profiling import melt
@@ -78,7 +83,7 @@ def standardize(rows: DataFrame, config: Config) -> DataFrame:
     fields = [name for name in rows.columns if name in steps]
     columns = {name: quoted(name) for name in rows.columns}
     for place, name in enumerate(fields):
-        columns[name] = _apply(steps[name], f"_tidied[{place}]")
+        columns[name] = _apply(steps[name], _tidied_cell(name, place))
     return project(_with_tidied_row(rows, fields), **columns)
 
 
@@ -95,8 +100,19 @@ def select_accidents(
     ``keep`` must let a null ``accident`` pass. It first runs inside the scan, where an id that
     needs tidying counts as null, so that only the rows that remain are copied out of the scan.
     """
-    quick_id = f"IF({is_plain('id')}, {_apply(_field_steps(config)['id'], 'id')}, NULL)"
-    return keep(with_accident_id(keep(assign(rows, accident=quick_id)), config))
+    return keep(with_accident_id(keep(_with_quick_id(rows, config)), config))
+
+
+def shortlist(rows: DataFrame, config: Config, ids: Lookup, also: str = "FALSE") -> DataFrame:
+    """:func:`with_accident_id` for at least the rows of ``ids`` and those where ``also`` holds.
+
+    Ids that can be broadcast are looked up inside the scan, so that few rows are copied out of it.
+    """
+    if ids.is_small:
+        listed = F.broadcast(project(ids.table, "accident", _listed="TRUE"))
+        marked = _with_quick_id(rows, config).join(listed, "accident", "left")
+        rows = project(marked.where(f"_listed OR accident IS NULL OR {also}"), *rows.columns)
+    return with_accident_id(rows, config)
 
 
 def category_rule(field: str) -> str:
@@ -109,7 +125,9 @@ def audit(rows: DataFrame, config: Config) -> DataFrame:
     steps = _field_steps(config)
     outcomes, step_changes, standard = {}, [], {}
     for place, field in enumerate(steps):
-        before = value = f"_tidied[{place}]"
+        before, value = f"_before_{place}", _tidied_cell(field, place)
+        if steps[field]:
+            outcomes[before] = value
         for step in steps[field]:
             after = f"_after_{len(outcomes)}"
             outcomes[after] = value = step.rewrite(value)
@@ -121,7 +139,8 @@ def audit(rows: DataFrame, config: Config) -> DataFrame:
     untidy_cells = f"slice(_tidied, {len(steps) + 1}, {len(steps)})"
     tidy_changes = f"transform({untidy_cells}, (cell, place) -> {tidying})"
     traced = assign(_with_tidied_row(rows, list(steps)), id_origem=standard["id"], **outcomes)
-    changes = f"inline(array_compact(concat({tidy_changes}, {array(step_changes)})))"
+    all_changes = f"concat(coalesce({tidy_changes}, array()), {array(step_changes)})"
+    changes = f"inline(array_compact({all_changes}))"
     return project(
         traced.selectExpr("*", changes),
         "linha_origem", "coluna", "regra", "arquivo_origem", "id_origem",
@@ -192,7 +211,18 @@ def fields_for_review(rows: DataFrame) -> DataFrame:
 
 def needs_review() -> str:
     """SQL for whether a raw row is among the :func:`fields_for_review`."""
-    return f"octet_length(idade) > 1 AND {let(_tidied('idade'), _impossible_age)}"
+    return f"{unusual_age('idade')} AND {let(_tidied('idade'), _impossible_age)}"
+
+
+def unusual_age(value: str) -> str:
+    """A quick test that holds for every impossible age, raw or tidied, and for few others."""
+    return f"(octet_length({value}) > 2 OR startswith({value}, '-'))"
+
+
+def _with_quick_id(rows: DataFrame, config: Config) -> DataFrame:
+    """:func:`with_accident_id`, but null for an id that needs tidying."""
+    standard = _apply(_field_steps(config)["id"], "id")
+    return assign(rows, accident=f"IF({is_plain('id')}, {standard}, NULL)")
 
 
 def _tidied(field: str) -> str:
@@ -201,15 +231,23 @@ def _tidied(field: str) -> str:
 
 
 def _with_tidied_row(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the array ``_tidied``, which holds the tidied values of ``fields``.
+    """Add the array ``_tidied``: the tidied values of ``fields``, and then the values as read.
 
-    Plain values joined by single spaces are plain text, so a single match clears nearly every row.
-    In the other rows the array goes on with the values as read, for the audit.
+    It is null where there is nothing to tidy, which a single match shows for nearly every row.
     """
-    read = assign(rows, _read=array(as_read(quoted(name)) for name in fields))
-    all_plain = is_plain("concat_ws(' ', _read)")
-    cells = each("_read", lambda cell: f"IF(NOT {is_plain(cell)}, {tidy(cell)}, {cell})")
-    return assign(read, _tidied=f"IF({all_plain}, _read, concat({cells}, _read))").drop("_read")
+    values = [quoted(name) for name in fields] or ["''"]
+
+    def tidied_and_read(read: str) -> str:
+        cells = each(read, lambda cell: f"IF(NOT {is_plain(cell)}, {tidy(cell)}, {cell})")
+        return f"concat({cells}, {read})"
+
+    untidy = let(each(array(values), as_read), tidied_and_read)
+    return assign(rows, _tidied=f"IF({all_tidy(values)}, NULL, {untidy})")
+
+
+def _tidied_cell(field: str, place: int) -> str:
+    """SQL for the read and tidied value of a field, after :func:`_with_tidied_row`."""
+    return f"IF(_tidied IS NULL, {as_read(quoted(field))}, _tidied[{place}])"
 
 
 def _change(field: str, rule: str, before: str, after: str) -> str:
@@ -250,12 +288,19 @@ def _steps(field: RawField, labels: Mapping[str, str]) -> Iterator[_Step]:
 
 def _canonical_layout(value: str, labels: Mapping[str, str]) -> str:
     """SQL for the sorted, distinct labels of a tidied layout; null if it has no component."""
+    branches = {f"NOT contains({value}, ';')": by_fold(value, labels)}
+    usual = usual_spellings(labels)
+    if standard := [re.escape(word) for word in usual if usual[word] == word and ";" not in word]:
+        # Standard labels that occur once each need only be sorted.
+        label = f"({'|'.join(standard)})"
+        distinct_labels = matches(value, rf"(?:{label};(?!.*\1))++{label}")
+        branches[distinct_labels] = f"concat_ws(';', sort_array(split({value}, ';')))"
     mapped = each(components(value), partial(by_fold, labels=labels))
     joined = f"array_join(sort_array(array_distinct({mapped})), ';')"
-    return f"IF(contains({value}, ';'), {empty_as_null(joined)}, {by_fold(value, labels)})"
+    return case(branches, otherwise=empty_as_null(joined))
 
 
 def _impossible_age(value: str) -> str:
     """SQL for whether a text is a number outside the plausible ages; two digits never are."""
     implausible = let(to_number(value), lambda age: f"{age} < 0 OR {age} > {MAX_AGE}")
-    return f"((octet_length({value}) > 2 OR startswith({value}, '-')) AND {implausible})"
+    return f"({unusual_age(value)} AND {implausible})"

@@ -6,7 +6,12 @@ from wreckon.schema import CLOCK_BANDS, MONTHS, WEEKDAYS
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DAY_FIRST_DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# Every valid date but the 29th of February.
+DAY_OF_ANY_YEAR = (
+    "(?!0000)[0-9]{4}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+)
 
 
 def to_date(value: str) -> str:
@@ -16,7 +21,7 @@ def to_date(value: str) -> str:
 
 def valid_time(value: str) -> str:
     """The text itself if it is exactly HH:mm:ss within one day, else null."""
-    return f"IF({matches(value, _TIME)}, {value}, NULL)"
+    return f"IF({matches(value, TIME)}, {value}, NULL)"
 
 
 def to_hour(value: str) -> str:

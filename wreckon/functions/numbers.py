@@ -1,6 +1,6 @@
 """Reading and formatting numbers. Unreadable text gives null, never an error."""
 
-from wreckon.functions.sql import case, literal
+from wreckon.functions.sql import case, let, literal
 from wreckon.functions.text import matches, trim
 
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -48,5 +48,17 @@ def format_decimal(number: str, places: int) -> str:
     return f"replace(format_number(round({number}, {places}), {layout}), '.', ',')"
 
 
+def to_whole(value: str) -> str:
+    """:func:`whole` of :func:`to_number`; plain digits skip the decimal arithmetic."""
+    return f"IF({matches(value, _DIGITS)}, CAST({value} AS INT), {let(to_number(value), whole)})"
+
+
+def with_places(value: str, places: int) -> str:
+    """:func:`format_decimal` of :func:`to_number`; text that needs no rounding is only padded."""
+    exact = matches(value, rf"(?!-0,0*\z)-?(?:0|[1-9][0-9]{{0,8}}),[0-9]{{1,{places}}}")
+    rounded = let(to_number(value), lambda number: format_decimal(number, places))
+    return f"IF({exact}, rpad({value}, instr({value}, ',') + {places}, '0'), {rounded})"
+
+
 def _with_point(value: str) -> str:
     return f"replace({trim(value)}, ',', '.')"

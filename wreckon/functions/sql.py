@@ -66,6 +66,15 @@ def let(value: str, body: Callable[[str], str]) -> str:
     return f"transform(array({value}), bound -> {body('bound')})[0]"
 
 
+def unfused(value: str) -> str:
+    """A cheap ``value`` that keeps the projection around it out of whole-stage code generation.
+
+    Fused into one method, work on forty columns passes the size that the JVM compiles and runs as
+    interpreted bytecode. On its own the projection is split into small methods.
+    """
+    return let(value, lambda bound: bound)
+
+
 def each(values: str, function: Callable[[str], str]) -> str:
     """``function`` of every element of an array.
 

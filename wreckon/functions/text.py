@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from wreckon.functions.sql import case, each, let, literal, looked_up, one_of
 from wreckon.schema import ABSENCE_MARKERS, MISSING, NO, YES
@@ -52,6 +52,15 @@ def is_plain(value: str) -> str:
     return matches(value, _NO_MARKER + _PLAIN_LATIN)
 
 
+def all_tidy(values: Iterable[str]) -> str:
+    """One quick test that most rows pass: :func:`tidy` changes none of the filled ``values``.
+
+    They are joined by bars, so a space at the edge of a value stands next to a bar.
+    """
+    joined = f"concat_ws('|', '', {', '.join(values)}, '')"
+    return matches(joined, f"(?>[{_PRINTABLE}]+)(?:(?<![|]) (?![|])[{_PRINTABLE}]+)*+")
+
+
 def tidy(value: str) -> str:
     """Compose accents, blank out invisible characters, collapse spaces and trim; null if blank."""
     composed = f"java_method({_NORMALIZER}, 'compose', coalesce({value}, ''), FALSE)"
@@ -72,6 +81,12 @@ def by_fold(value: str, labels: Mapping[str, str]) -> str:
 
     The usual spellings are folded here, once, so that most values need only an exact lookup.
     """
+    unusual = let(value, lambda text: f"coalesce({looked_up(fold(text), labels)}, {text})")
+    return f"coalesce({looked_up(value, usual_spellings(labels))}, {unusual})"
+
+
+def usual_spellings(labels: Mapping[str, str]) -> dict[str, str]:
+    """What :func:`by_fold` makes of each label as it is, in lower case and capitalized."""
     usual = {}
     for word in (*labels.values(), YES, NO):
         for spelling in (word, word.lower(), word.capitalize()):
@@ -79,8 +94,7 @@ def by_fold(value: str, labels: Mapping[str, str]) -> str:
                 folded = unicodedata.normalize("NFKD", spelling.lower())
                 key = "".join(letter for letter in folded if not unicodedata.combining(letter))
                 usual[spelling] = labels.get(key, spelling)
-    unusual = let(value, lambda text: f"coalesce({looked_up(fold(text), labels)}, {text})")
-    return f"coalesce({looked_up(value, usual)}, {unusual})"
+    return usual
 
 
 def matches(value: str, pattern: str) -> str:

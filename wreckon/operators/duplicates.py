@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wreckon.functions.sql import aggregate, array, assign, each, quoted
+from wreckon.functions.sql import aggregate, assign, quoted, unfused
 
 
 def content(columns: Sequence[str], read: Callable[[str], str] | None = None) -> str:
@@ -16,9 +16,10 @@ def content(columns: Sequence[str], read: Callable[[str], str] | None = None) ->
     Cells are joined by the byte 0xFF, which UTF-8 never uses, so no value can fake a boundary.
     Grouping by it shuffles half the bytes of grouping by the columns themselves.
     """
-    cells = array(map(quoted, columns))
-    joined = f"array_join({each(cells, read) if read else cells}, CAST(X'FF' AS STRING), '')"
-    return f"CAST({joined} AS BINARY)"
+    cells = (read(quoted(name)) if read else quoted(name) for name in columns)
+    filled = ", ".join(f"coalesce({cell}, '')" for cell in cells)
+    separator = unfused("CAST(X'FF' AS STRING)")
+    return f"CAST(concat_ws({separator}, {filled}) AS BINARY)"
 
 
 def digest(columns: Sequence[str], read: Callable[[str], str] | None = None) -> str:
