@@ -41,6 +41,10 @@ _DECIMAL_PLACES = {"km": 1, "latitude": 8, "longitude": 8}
 _ENTITY_IDENTIFIERS = ("pesid", "id_veiculo", "causa_acidente", "tipo_acidente")
 _PERSON_FIELDS = ("tipo_envolvido", "estado_fisico", "idade", "sexo", *INDICATORS)
 _NO_OUTCOME = " + ".join(f"coalesce({name}, 0L)" for name in INDICATORS) + " = 0"
+_ENTITY_FIELDS = (*_ENTITY_IDENTIFIERS, "causa_principal", "ordem_tipo_acidente", *INDICATORS)
+
+# The columns of the raw rows that :func:`clean` reads.
+BASE_SOURCES = ("linha_origem", "id", *ACCIDENT_ATTRIBUTES, *_ENTITY_FIELDS)
 
 
 def attributes(rows: DataFrame, config: Config) -> DataFrame:
@@ -57,9 +61,8 @@ def contradictions(rows: DataFrame, config: Config) -> DataFrame:
 
 def entities(rows: DataFrame, config: Config) -> DataFrame:
     """One row per person, vehicle, cause and event type of each id, described by its first row."""
-    fields = ("id", *_ENTITY_IDENTIFIERS, "causa_principal", "ordem_tipo_acidente", *INDICATORS)
     values = assign(
-        standardize(project(rows, "linha_origem", *fields), config),
+        standardize(project(rows, "linha_origem", "id", *_ENTITY_FIELDS), config),
         **{name: to_integer(name) for name in INDICATORS},
         is_main_cause=f"{by_fold('causa_principal', {'sim': YES})} = {literal(YES)}",
         is_first_event="ordem_tipo_acidente = '1'",

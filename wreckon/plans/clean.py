@@ -1,5 +1,6 @@
 """Clean the raw rows into the accident base, with everything needed to account for the result."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents import accounting, cleaning, conversions, standardization
@@ -39,22 +40,23 @@ def trial(rows: DataFrame, config: Config, output: str, first_rows: int) -> Data
 
 
 def check_repeatable(rows: DataFrame, config: Config, output: str) -> DataFrame:
-    """Clean twice, the second time from reshuffled rows, and compare what the two runs wrote.
+    """Clean twice, the second time from reordered rows, and compare what the two runs wrote.
 
-    The comparison uses ``impressao_exata``; ``impressao`` is that sum modulo 2**63.
+    Each run leaves its ``base`` and its ``fingerprint`` in a folder of its own. The comparison uses
+    ``impressao_exata``; ``impressao`` is that sum modulo 2**63.
     """
 
     def fingerprinted(number: int, presented: DataFrame) -> DataFrame:
-        base = write_base(cleaning.clean(presented, config), config, f"{output}/run_{number}")
+        folder = f"{output}/run_{number}"
+        base = write_base(cleaning.clean(presented, config), config, folder)
         lines = project(base, line=delimited.line(base.columns))
-        return aggregate(
-            lines, execucao=str(number), linhas="count(*)", exata=fingerprint("line")
-        )
+        total = aggregate(lines, execucao=str(number), linhas="count(*)", exata=fingerprint("line"))
+        return write_table(total, f"{folder}/fingerprint")
 
     runs = concurrently(
         rows.sparkSession,
         lambda: fingerprinted(1, rows),
-        lambda: fingerprinted(2, rows.repartition("linha_origem")),
+        lambda: fingerprinted(2, _back_to_front(project(rows, *cleaning.BASE_SOURCES))),
     )
     return project(
         union_all(*runs),
@@ -89,6 +91,19 @@ def in_person_order(persons: DataFrame) -> DataFrame:
     return persons.sort(id_order("id", "pesid"))
 
 
+def _back_to_front(rows: DataFrame) -> DataFrame:
+    """The same rows with each Arrow batch reversed, so that whatever came first now comes last.
+
+    Nothing is shuffled, and neighbours stay together for the rollup to combine inside the scan.
+    """
+
+    def reverse_each(batches):
+        for batch in batches:
+            yield batch.take(np.arange(len(batch))[::-1])
+
+    return rows.mapInArrow(reverse_each, rows.schema)
+
+
 def _write_rollups(rows: DataFrame, config: Config, output: str) -> DataFrame:
     spark = rows.sparkSession
     summary, counted, total_rows = concurrently(
