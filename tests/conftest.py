@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tests.builders import write_dataset
 from wreckon.config import Config
+from wreckon.operators.joins import Lookup
 from wreckon.session import LAUNCH_SETTINGS, tune
 
 # On small tables the JVM's optimizing compiler costs more time than it wins.
@@ -53,3 +54,17 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """Tables without rows."""
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shuffled_columns(monkeypatch):
+    """The columns of all rows that are joined to a lookup too large to broadcast."""
+    columns, attach = set(), Lookup.attach
+
+    def recording(lookup, rows, how="inner"):
+        if not lookup.is_small:
+            columns.update(rows.columns)
+        return attach(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "attach", recording)
+    return columns

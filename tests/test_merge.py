@@ -45,6 +45,19 @@ def test_a_merge_opens_only_the_id_range_that_it_touches(spark, config, tmp_path
     assert len(elsewhere) >= 6 and actions(store.add_deliveries(late)) == {"5": "atualizada"}
 
 
+def test_many_new_accidents_do_not_shuffle_the_stored_rows(
+    spark, config, tmp_path, shuffled_columns
+):
+    store = AccidentStore(spark, config, str(tmp_path))
+    store.add_deliveries(frame(spark, "accident_rows", numbered([raw_row(id="5"), raw_row()])))
+    new = dict.fromkeys(map(str, range(1000, 2000)), "inserida")
+    late = numbered([raw_row(id=name, pesid="2") for name in ("5", *new)], start=100)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
+        changes = store.add_deliveries(frame(spark, "accident_rows", late))
+    assert actions(changes) == new | {"5": "atualizada"}
+    assert "accident" in shuffled_columns and "municipio" not in shuffled_columns
+
+
 def test_revisions_move_accidents_between_base_and_quarantine(spark, config, tmp_path, monkeypatch):
     def conflicting(accident):
         return [raw_row(id=accident, uf="MG"), raw_row(id=accident, uf="SP")]

@@ -22,7 +22,7 @@ ACCIDENT_RANGES = number_ranges("accident", 1_000_000)
 
 _KEY = ["accident"]
 _TABLES = ("changes", "raw", "base", "quarantine")
-_REPORTED = (CLASS_COLUMN, "qtd_pessoas", "qtd_feridos", "qtd_mortos")
+_REPORTED = f"struct({CLASS_COLUMN}, qtd_pessoas, qtd_feridos, qtd_mortos)"
 
 
 class AccidentStore:
@@ -57,13 +57,16 @@ class AccidentStore:
         """
         arrived = self._keyed(rows)
         if self.tables.next_version == 0:
-            return self._replace(arrived, touched=None)
-        touched = Lookup(arrived.select(_KEY).distinct(), _KEY)
-        fresh = self._not_yet_stored(arrived)
+            return self._replace(arrived, known=None)
+        known, fresh = concurrently(
+            self.spark,
+            lambda: self._known(Lookup(arrived.select(_KEY).distinct(), _KEY)),
+            lambda: self._not_yet_stored(arrived),
+        )
         if fresh.isEmpty():
-            ids, base = project(touched.table, id="accident"), self.tables.read("base", touched)
-            return self._changes(ids, base, touched).where("id IS NOT NULL")
-        return self._replace(union_all(self.tables.read("raw", touched), fresh), touched)
+            ids, base = project(known.table, id="accident"), self.tables.read("base", known)
+            return self._changes(ids, base, known).where("id IS NOT NULL")
+        return self._replace(union_all(fresh, self.tables.read("raw", known)), known)
 
     def apply_revisions(self, revisions: DataFrame) -> DataFrame:
         """Replace all raw rows of each revised accident by its most recently received version."""
@@ -74,12 +77,20 @@ class AccidentStore:
         touched = Lookup(aggregate(versions, _KEY, latest="max(recebido_em)"), _KEY)
         latest = touched.attach(versions).where("recebido_em = latest")
         current = latest.drop("recebido_em", "latest")
-        return self._replace(current, touched if self.tables.next_version else None)
+        return self._replace(current, self._known(touched) if self.tables.next_version else None)
 
     def _keyed(self, rows: DataFrame, *extra: str) -> DataFrame:
         require_columns(rows, ("linha_origem", *RAW_FIELDS), "the raw input")
         return with_accident_id(project(rows, "linha_origem", *RAW_FIELDS, *extra), self.config)
 
+    def _known(self, touched: Lookup) -> Lookup:
+        """The ``touched`` accidents that are already stored, found by comparing ids alone.
+
+        Only these have old rows, so the new accidents of a large delivery never make the stored
+        rows go through a shuffle.
+        """
+        return Lookup(self.tables.read("changes", touched).select(_KEY), _KEY)
+
     def _not_yet_stored(self, arrived: DataFrame) -> DataFrame:
         """Compare with the stored rows of the same numbers, unless the numbering goes on."""
         first, last = arrived.selectExpr("min(linha_origem)", "max(linha_origem)").first()
@@ -96,12 +107,12 @@ class AccidentStore:
             )
         return compared.where("stored IS NULL").drop("stored")
 
-    def _replace(self, rows: DataFrame, touched: Lookup | None) -> DataFrame:
-        """Make ``rows`` the only raw rows of their accidents; a new store has no ``touched``."""
+    def _replace(self, rows: DataFrame, known: Lookup | None) -> DataFrame:
+        """Make ``rows`` the only raw rows of their accidents; a new store has no ``known``."""
         version = self.tables.next_version
         store_raw = partial(self.tables.write, version, "raw", rows)
-        if touched:
-            changes = self._clean(version, raw := store_raw(), touched)
+        if known:
+            changes = self._clean(version, raw := store_raw(), known)
         else:
             raw, changes = concurrently(self.spark, store_raw, partial(self._clean, version, rows))
         (last,) = raw.selectExpr("coalesce(max(linha_origem), 0)").first()
@@ -109,7 +120,7 @@ class AccidentStore:
         self.tables.commit(version)
         return changes.where("id IS NOT NULL").drop("accident")
 
-    def _clean(self, version: int, raw: DataFrame, touched: Lookup | None = None) -> DataFrame:
+    def _clean(self, version: int, raw: DataFrame, known: Lookup | None = None) -> DataFrame:
         """Write the base, quarantine and changes that follow from ``raw``; return the changes."""
         summary = scratch.stage(cleaning.summarize(raw, self.config))
 
@@ -118,7 +129,7 @@ class AccidentStore:
 
         def write_base_and_changes() -> DataFrame:
             base = write("base", cleaning.to_base(summary, self.config))
-            return write("changes", self._changes(summary, base, touched))
+            return write("changes", self._changes(summary, base, known))
 
         def write_quarantine() -> None:
             write("quarantine", cleaning.quarantine(raw, self.config, cleaning.held_ids(summary)))
@@ -126,35 +137,31 @@ class AccidentStore:
         changes, _ = concurrently(self.spark, write_base_and_changes, write_quarantine)
         return changes
 
-    def _changes(self, summary: DataFrame, base: DataFrame, touched: Lookup | None) -> DataFrame:
+    def _changes(self, summary: DataFrame, base: DataFrame, known: Lookup | None) -> DataFrame:
         def before(table: str) -> DataFrame:
-            return self.tables.read(table, touched) if touched else base.limit(0)
+            return self.tables.read(table, known) if known else base.limit(0)
 
         whole_row = f"struct({', '.join(quoted(column.name) for column in self.config.columns)})"
         compared = project(summary, "id")
         for side in (
-            project(base, "id", new=whole_row),
-            project(before("base"), "id", old=whole_row),
+            project(base, "id", depois=_REPORTED),
+            project(known.matching(base) if known else base.limit(0), "id", new=whole_row),
+            project(before("base"), "id", antes=_REPORTED, old=whole_row),
             project(before("quarantine"), "id", held="TRUE").distinct(),
         ):
             compared = compared.join(side.hint("merge"), "id", "left")
         action = case(
             {
-                "new IS NULL": "IF(old IS NULL, 'retida', 'removida')",
+                "depois IS NULL": "IF(old IS NULL, 'retida', 'removida')",
                 "old IS NULL": "IF(held, 'liberada', 'inserida')",
                 "old <=> new": "'inalterada'",
             },
             otherwise="'atualizada'",
         )
-        return project(compared, "id", acao=action, antes=_reported("old"), depois=_reported("new"))
+        return project(compared, "id", acao=action, antes="antes", depois="depois")
 
 
 def with_untouched(changes: DataFrame, old_base: DataFrame) -> DataFrame:
     """A merge's ``changes``, completed by the accidents of the old base that it left alone."""
-    same = f"struct({', '.join(_REPORTED)})"
-    untouched = project(old_base, "id", acao="'inalterada'", antes=same, depois=same)
+    untouched = project(old_base, "id", acao="'inalterada'", antes=_REPORTED, depois=_REPORTED)
     return union_all(changes, untouched.join(changes, "id", "anti"))
-
-
-def _reported(row: str) -> str:
-    return f"IF({row} IS NULL, NULL, struct({', '.join(f'{row}.{name}' for name in _REPORTED)}))"
