@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.builders import arrow_table, numbered, raw_row
 from tests.support import assert_same_rows, rows_of, run_sql
 from wreckon.queries import operations_sql, shared_sql
 from wreckon.queries.validation import LIMITS
@@ -69,6 +70,30 @@ def test_replaying_a_batch_and_resuming_loses_and_doubles_nothing(
         assert_same_rows(rows_of(set_aside), run_sql(without_id, awkward))
 
 
+def deliver_accidents(path: Path, ids: list[str]) -> None:
+    """Put one raw row for each of ``ids`` into a file of the inbox."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table("accident_rows", numbered([raw_row(id=name) for name in ids])), path)
+
+
+def test_rows_without_copies_are_written_where_they_were_read(spark, config, tmp_path):
+    single = [str(number) for number in range(200)]
+    deliver_accidents(tmp_path / "inbox" / "0.parquet", ["twice", *single, "twice"])
+    rows.append_clean_rows(spark, Arrivals(f"{tmp_path}/inbox"), config, f"{tmp_path}/output")
+    parts = (tmp_path / "output" / "rows").rglob("*.parquet")
+    written = [pq.read_table(part)["id"].to_pylist() for part in parts]
+    assert sorted(filter(None, written)) == [single, ["twice"]]
+
+
+def test_rows_that_share_only_their_short_hash_all_stay(spark, config, tmp_path, monkeypatch):
+    monkeypatch.setattr(rows, "_MARK", "bigint(length(id))")
+    deliver_accidents(tmp_path / "inbox" / "0.parquet", ["1", "1", "2", "30"])
+    deliver_accidents(tmp_path / "inbox" / "1.parquet", ["2", "3", "40"])
+    arrivals = Arrivals(f"{tmp_path}/inbox", files_per_batch=1)
+    result = rows.append_clean_rows(spark, arrivals, config, f"{tmp_path}/output")
+    assert sorted(row["id"] for row in rows_of(result)) == ["1", "2", "3", "30", "40"]
+
+
 def test_a_batch_that_dies_before_its_commit_is_invisible_and_redone(
     spark, awkward, tmp_path, monkeypatch
 ):

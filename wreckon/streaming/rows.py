@@ -1,44 +1,62 @@
 """Standardize raw rows as they arrive and append each distinct one once."""
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.accidents.standardization import standardize
 from wreckon.config import Config
-from wreckon.functions.sql import project
+from wreckon.functions.sql import aggregate, assign, project
 from wreckon.functions.text import as_read
 from wreckon.operators import duplicates
-from wreckon.schema import RAW_FIELDS, RAW_ROWS_DDL
+from wreckon.operators.joins import Lookup, union_all
+from wreckon.schema import RAW_FIELDS, RAW_ROWS_DDL, text_columns
+from wreckon.sources import files, scratch
+from wreckon.sources.tables import small_table, write_table
 from wreckon.streaming.runner import Arrivals
 
+_DIGEST = duplicates.digest(RAW_FIELDS, as_read)
+_MARK = f"xxhash64({duplicates.content(RAW_FIELDS, as_read)})"
+
 
 def append_clean_rows(
     spark: SparkSession, arrivals: Arrivals, config: Config, output: str
 ) -> DataFrame:
     """Append to the table ``rows`` below ``output``, and return that table once caught up.
 
-    Copies are recognised as read, before standardization, however late they come. The state holds
-    one SHA-256 digest per distinct row.
+    Copies are recognised as read, before standardization, however late they come. The table
+    ``seen`` holds one SHA-256 digest per distinct row. Both tables are partitioned by ``batch``,
+    and a batch that is run again after a stop replaces its own partitions.
     """
-    arrived = arrivals.read(spark, RAW_ROWS_DDL)
-    identified = project(arrived, *RAW_FIELDS, digest=duplicates.digest(RAW_FIELDS, as_read))
-    unseen = _thin_out_copies(identified).dropDuplicates(["digest"]).drop("digest")
-    cleaned = standardize(unseen, config)
-    table = f"{output}/rows"
-    arrivals.drive(spark, cleaned.writeStream.format("parquet").option("path", table), output)
-    return spark.read.schema(cleaned.schema).parquet(table)
+    table, ddl = f"{output}/rows", text_columns(RAW_FIELDS)
 
+    def append(rows: DataFrame, batch: int) -> None:
+        with scratch.released_afterwards(spark):
+            unseen = _record_unseen(rows, f"{output}/seen", batch)
+            write_table(standardize(unseen, config), f"{table}/batch={batch}")
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+    arriving = arrivals.read(spark, RAW_ROWS_DDL)
+    arrivals.drive(spark, arriving.writeStream.foreachBatch(append), output)
+    if not files.exists(spark, table):
+        return small_table(spark, [], ddl)
+    return project(spark.read.schema(ddl).parquet(table), *RAW_FIELDS)
 
-    Streaming deduplication combines nothing before its shuffle, so without this a flood of
-    identical rows would land on a single task.
-    """
 
-    def first_of_each(batches):
-        for batch in batches:
-            digests = batch["digest"]
-            yield batch.take(pc.index_in(digests.unique(), digests))
+def _record_unseen(rows: DataFrame, folder: str, batch: int) -> DataFrame:
+    """The distinct rows that no earlier batch held; their digests are added to ``folder``.
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    Only digests are counted and compared with the earlier ones. A short hash of the copies then
+    picks out the rows that need the exact comparison, and all others stay where they were read.
+    """
+    marked = project(rows, *RAW_FIELDS, mark=_MARK)
+    counted = aggregate(assign(marked, digest=_DIGEST), ["mark", "digest"], copies="count(*)")
+    known = counted.limit(0)
+    if batch:
+        earlier = (f"{folder}/batch={number}" for number in range(batch))
+        seen = rows.sparkSession.read.schema(counted.schema).parquet(*earlier)
+        arrived = Lookup(counted, ["digest"])
+        counted, known = arrived.table, scratch.stage(arrived.matching(seen))
+    new = write_table(counted.join(known, "digest", "anti"), f"{folder}/batch={batch}")
+
+    copied = Lookup(union_all(new.where("copies > 1"), known).select("mark").distinct(), ["mark"])
+    suspects = assign(copied.matching(marked), digest=_DIGEST)
+    first_copies = suspects.dropDuplicates(["digest"]).join(known, "digest", "anti")
+    return project(union_all(copied.excluding(marked), first_copies), *RAW_FIELDS)
