@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.accidents.standardization import with_accident_id
-from wreckon.functions.sql import aggregate, assign, constant, project
+from wreckon.accidents.conversions import LINEAGE
+from wreckon.accidents.standardization import shortlist
+from wreckon.functions.sql import aggregate, constant, project
 from wreckon.functions.text import as_read
 from wreckon.operators import duplicates
 from wreckon.operators.joins import Lookup
@@ -22,13 +23,15 @@ def run(offences: DataFrame, rows: DataFrame, book: Rulebook, output: str) -> Da
     """
     offences = scratch.stage(project(offences, "regra", "valores", accident="id"))
     offenders = Lookup(offences.select("accident").distinct(), ["accident"])
-    behind = offenders.matching(with_accident_id(rows, book.config))
-    distinct = first_rows(
-        assign(behind, digest=duplicates.digest(RAW_FIELDS, as_read)),
-        ["accident", "digest"],
-        "linha_origem",
-        ["linha_origem", "arquivo_origem"],
+    # Digests come before the join, which shuffles every row once the offenders are many.
+    identified = project(
+        shortlist(rows, book.config, offenders),
+        "accident",
+        *LINEAGE,
+        digest=duplicates.digest(RAW_FIELDS, as_read),
     )
+    behind = offenders.matching(identified)
+    distinct = first_rows(behind, ["accident", "digest"], "linha_origem", LINEAGE)
     origins = aggregate(
         distinct,
         ["accident"],
